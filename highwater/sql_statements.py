@@ -1,8 +1,11 @@
 """Plain SQL statements of what the deterministic jobs return, in DuckDB's dialect.
 
-They live in `sql/` beside the jobs, one file per job, and share nothing with the Spark code,
-so they serve both as a compact definition and as an independent check. In a statement,
-`$name` stands for the text of the fragment or statement of that name.
+They live in `sql/` beside the jobs, one file per job. They share nothing with the Spark code
+and are written for clarity, not scale, so they serve as a compact definition and as an
+independent check on small data.
+
+In a statement, `$name` stands for the fragment or statement of that name. `$name(rows)` also
+puts `rows` wherever that fragment says `$input`.
 """
 
 from __future__ import annotations
@@ -11,14 +14,14 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_INCLUDE = re.compile(r"\$([a-z][a-z0-9_]*)")
+_INCLUDE = re.compile(r"\$([a-z]\w*)(?:\((\w+)\))?")
 
 
 def load_statements() -> dict[str, str]:
     """Each job's complete statement, over views named after the input tables."""
     texts = {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.glob("*/sql/**/*.sql")}
 
-    def expanded(name: str) -> str:
-        return _INCLUDE.sub(lambda include: expanded(include[1]), texts[name])
+    def expanded(name: str, rows: str | None = None) -> str:
+        return _INCLUDE.sub(lambda include: expanded(*include.groups()), texts[name].replace("$input", rows or ""))
 
     return {path.stem: expanded(path.stem) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
