@@ -19,9 +19,11 @@ def uniform(*parts: object) -> str:
     return f"((shiftrightunsigned({_hash(*parts)}, 12) + 0.5D) / {2**52}D)"
 
 
-def normal(*parts: object) -> str:
-    """A standard normal number, by the Box-Muller transform."""
-    return f"(sqrt(-2 * ln({uniform(*parts, 0)})) * cos(2 * pi() * {uniform(*parts, 1)}))"
+def normal(place: int, *parts: object) -> str:
+    """One of a row's independent standard normal numbers. The Box-Muller transform yields them in pairs."""
+    pair, is_second = divmod(place, 2)
+    radius, turn = (uniform(_hash(*parts), 2 * pair + half) for half in (0, 1))
+    return f"(sqrt(-2 * ln({radius})) * {'sin' if is_second else 'cos'}(2 * pi() * {turn}))"
 
 
 def distinct_draws(count: int, *parts: object) -> str:

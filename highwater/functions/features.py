@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from highwater.domain import DIVISOR_OFFSET, FACTORS, INDICES, PRESSURES, PRODUCT_PAIRS
-from highwater.functions.ratings import finite
+from highwater.domain import DIVISOR_OFFSET, INDICES, PRESSURES, PRODUCT_PAIRS
 from highwater.functions.sql import number, total
 
 
@@ -19,15 +18,17 @@ def derived_features(
     factors: Mapping[str, str],
     indices: Mapping[str, Sequence[str]] = INDICES,
     product_pairs: Sequence[Sequence[str]] = PRODUCT_PAIRS,
+    complete: bool = False,
 ) -> dict[str, str]:
     """Derive features from `factors`, which maps each name to its value, null where missing.
 
     An index averages those of its members that are given. A feature without inputs is skipped.
+    If the factors are known to be `complete`, the expressions leave out the handling of nulls.
     """
     features = {}
     for name, members in indices.items():
         if given := [factors[member] for member in members if member in factors]:
-            features[name] = mean_of_present(given)
+            features[name] = f"({total(given)} / {len(given)}D)" if complete else mean_of_present(given)
     pairings = {f"{left}_x_{right}": (left, "*", right) for left, right in product_pairs} | PRESSURES
     for name, (left, operation, right) in pairings.items():
         if left in factors and right in factors:
@@ -35,14 +36,9 @@ def derived_features(
     return features
 
 
-def all_features(factors: Mapping[str, str]) -> dict[str, str]:
+def all_features(factors: Mapping[str, str], complete: bool = False) -> dict[str, str]:
     """The factors followed by everything that derives from them."""
-    return dict(factors) | derived_features(factors)
-
-
-def raw_features() -> dict[str, str]:
-    """All features of a stored profile, neither filled nor capped; missing ones are null."""
-    return all_features({factor: finite(factor) for factor in FACTORS})
+    return dict(factors) | derived_features(factors, complete=complete)
 
 
 def _combine(left: str, operation: str, right: str) -> str:

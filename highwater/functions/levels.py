@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from highwater.domain import CONFIDENCE_FLOOR, LEVEL_CUTS, LEVELS, PROBABILITIES, TARGET, UNCERTAIN
 from highwater.functions.ratings import is_missing
-from highwater.functions.sql import first_match, number, text, total
+from highwater.functions.sql import first_match, number, rounded, text, total
 
 HIGHEST_PROBABILITY = f"greatest({', '.join(PROBABILITIES)})"
 
@@ -43,18 +43,18 @@ def decision(floor: float = CONFIDENCE_FLOOR) -> str:
 
 def shown(probability: str) -> str:
     """A probability as users see it."""
-    return f"round({probability}, 4)"
+    return rounded(probability, 4)
 
 
 def answer(floor: float = CONFIDENCE_FLOOR) -> dict[str, str]:
     """The columns of a served answer: class, confidence in percent and the three probabilities."""
-    headline = {"served_class": served_class(floor), "confidence": f"round(100 * {HIGHEST_PROBABILITY}, 2)"}
+    headline = {"served_class": served_class(floor), "confidence": rounded(f"100 * {HIGHEST_PROBABILITY}", 2)}
     return headline | {probability: shown(probability) for probability in PROBABILITIES}
 
 
 def risk_score() -> str:
     """The 0-100 gauge reading, computed from the probabilities that users see."""
-    return f"round({total(f'{points} * {shown(name)}' for name, points in GAUGE_POINTS.items())}, 3)"
+    return rounded(total(f"{points} * {shown(name)}" for name, points in GAUGE_POINTS.items()), 3)
 
 
 def risk_band(score: str) -> str:

@@ -35,12 +35,13 @@ class Learner(Estimator):
         super().__init__()
 
 
-def with_softmax(table: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """Append the three probabilities for one score per level."""
+def with_softmax(table: DataFrame, scores: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
+    """Append the three probabilities for one score per level, dropping columns that only served the scores."""
     names = [f"_score_{place}" for place in range(len(scores))]
     odds = {f"{name}_odds": f"exp({name} - greatest({', '.join(names)}))" for name in names}
     shares = {probability: f"{own} / {total(odds)}" for probability, own in zip(PROBABILITIES, odds)}
-    return with_columns(with_columns_once(with_columns(table, dict(zip(names, scores))), odds), shares, drop=[*names, *odds])
+    scored = with_columns(table, dict(zip(names, scores)), drop)
+    return with_columns(with_columns_once(scored, odds), shares, drop=[*names, *odds])
 
 
 def with_probabilities(model: Transformer, table: DataFrame, names: Sequence[str] = PROBABILITIES) -> DataFrame:

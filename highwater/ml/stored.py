@@ -34,9 +34,8 @@ class StoredModel(Stage):
         """Each factor as the model sees it: filled and capped."""
         return {factor: clipped(filled(factor), *self.caps.get(factor, (None, None))) for factor in FACTORS}
 
-    def scores(self, features: Mapping[str, str] | None = None) -> list[str]:
-        """Each level's score, from raw factor columns unless expressions for the features are given."""
-        features = features or all_features(self.seen_factors())
+    def scores(self, features: Mapping[str, str]) -> list[str]:
+        """Each level's score, given an expression for every feature."""
         scaled = {}
         for name in self.features_used:
             centre, spread = map(number, self.scales[name])
@@ -46,8 +45,14 @@ class StoredModel(Stage):
             for code, bias in enumerate(self.biases)
         ]
 
+    def in_two_steps(self, prefix: str) -> tuple[dict[str, str], list[str]]:
+        """Helper columns for the seen factors, and the scores computed from them, which keeps plans small."""
+        helpers = {factor: f"{prefix}_{factor}" for factor in FACTORS}
+        return dict(zip(helpers.values(), self.seen_factors().values())), self.scores(all_features(helpers, complete=True))
+
     def _transform(self, table: DataFrame) -> DataFrame:
-        return with_softmax(table, self.scores())
+        seen, scores = self.in_two_steps("_seen")
+        return with_softmax(with_columns(table, seen), scores, drop=list(seen))
 
 
 def parse_models(registry: DataFrame, terms: DataFrame) -> list[StoredModel]:
@@ -73,11 +78,12 @@ def parse_models(registry: DataFrame, terms: DataFrame) -> list[StoredModel]:
 
 def score_with_each(table: DataFrame, models: Sequence[StoredModel], keep: Sequence[str]) -> DataFrame:
     """One row per input row and model, with `model_version` and the probabilities, from a single scan."""
-    columns, variants = {}, []
+    seen, scores, variants = {}, {}, []
     for place, model in enumerate(models):
-        own = {f"_{level}": f"_{level}_{place}" for level in LEVELS}
-        columns |= dict(zip(own.values(), model.scores()))
-        variants.append({"model_version": text(model.version)} | own)
-    scores = [f"_{level}" for level in LEVELS]
-    stacked = with_variants(table.selectExpr(*keep, *aliased(columns)), variants).drop(*columns)
-    return with_softmax(stacked, scores).drop(*scores)
+        helpers, own_scores = model.in_two_steps(f"_seen_{place}")
+        names = {level: f"_{level}_{place}" for level in LEVELS}
+        seen |= helpers
+        scores |= dict(zip(names.values(), own_scores))
+        variants.append({"model_version": text(model.version)} | names)
+    side_by_side = table.selectExpr(*keep, *aliased(seen)).selectExpr(*keep, *aliased(scores))
+    return with_softmax(with_variants(side_by_side, variants), LEVELS, drop=[*LEVELS, *scores])

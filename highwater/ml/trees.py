@@ -32,12 +32,12 @@ from highwater.ml.tree_growth import BINS, Growth, Tree, grow
 from highwater.functions.levels import level_code
 from highwater.functions.matrices import as_lists, as_matrix
 from highwater.operators.quantiles import even_shares, exact_quantiles
-from highwater.runtime import concurrently, durable
+from highwater.runtime import checkpointed, concurrently
 
 # Shards hold about this many rows. Smaller tables are still cut into several, of a useful size.
 SHARD_ROWS = 32_768
 MIN_SHARD_ROWS = 1_000
-FEW_SHARDS = 8
+FEW_SHARDS = 16
 SHARDS_PER_TASK = 64
 
 # Leaf sums are added up as whole multiples of this unit, so the order of addition cannot matter.
@@ -202,7 +202,7 @@ class _Sharded:
         weights = balanced_weights(counts) if balanced else {}
         size = sum(counts.values())
         count = max(math.ceil(size / SHARD_ROWS), min(FEW_SHARDS, max(2, size // MIN_SHARD_ROWS)))
-        tasks = min(count, max(spark.sparkContext.defaultParallelism, math.ceil(count / SHARDS_PER_TASK)))
+        tasks = min(max(2, count // 2), max(spark.sparkContext.defaultParallelism, math.ceil(count / SHARDS_PER_TASK)))
 
         def pack(rows: pa.Table) -> pa.Table:
             ordered = rows.sort_by("draw")
@@ -217,7 +217,7 @@ class _Sharded:
         draw = f"xxhash64({key}, {seed})"
         rows = table.selectExpr(VECTOR, f"{level_code(label)} AS code", f"{draw} AS draw")
         groups = rows.selectExpr("*", f"int(pmod(draw, {count})) AS shard").repartitionById(tasks, "shard").groupBy("shard")
-        shards = durable(groups.applyInArrow(pack, "shard int, bins binary, codes binary, scores binary"))
+        shards = checkpointed(groups.applyInArrow(pack, "shard int, bins binary, codes binary, scores binary"))
         return cls(shards, edges, np.array([weights.get(level, 1.0) for level in LEVELS]))
 
     def growers(self, count: int) -> np.ndarray:
@@ -268,7 +268,7 @@ class _Sharded:
                 scores = pa.array([(shard.scores + steps.T).astype(np.float32).tobytes()])
                 yield packed.drop_columns("scores").append_column("scores", scores)
 
-        shards = durable(self.shards.mapInArrow(run, self.shards.schema))
+        shards = checkpointed(self.shards.mapInArrow(run, self.shards.schema))
         shared.unpersist()
         return _Sharded(shards, self.edges, level_weights)
 

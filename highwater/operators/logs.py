@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from highwater.domain import FACTORS
 from highwater.functions import strict_json
 from highwater.functions.levels import answer, decision
-from highwater.functions.ratings import is_present
+from highwater.functions.ratings import finite
 from highwater.functions.sql import aggregate, aliased, array, text, texts, with_columns
 
 HASH_DIGITS = 16
@@ -18,23 +18,17 @@ LATENCY_PERCENTS = (50, 95, 99)
 _UTC_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z\z"
 
 
-def plain_decimal(value: str) -> str:
-    """A rating in the shortest decimal form that reads back equal, never with an exponent.
+def input_hash() -> str:
+    """A short fingerprint of an in-range profile: the SHA-256 of its given factors as JSON, sorted by name.
 
-    The JVM writes values below 0.001 with one, so for those the digits are found and padded here.
+    Numbers take their shortest plain decimal form. The JVM writes that for all but values
+    below 0.001, so only the rare profile with such a value takes the slower, general way.
     """
-    spellings = f"transform(sequence(0, 16), places -> format_string(concat('%.', places, 'e'), {value}))"
-    shortest = f"filter({spellings}, spelling -> double(spelling) = {value})[0]"
-    digits, exponent = (f"substring_index({shortest}, 'e', {side})" for side in (1, -1))
-    tiny = f"concat('0.', repeat('0', -1 - int({exponent})), replace({digits}, '.'))"
-    return f"IF({value} > 0 AND {value} < 0.001D, {tiny}, string({value} + 0D))"
-
-
-def input_hash() -> str:
-    """A short fingerprint of a profile: the SHA-256 of its given factors as JSON, sorted by name."""
     names = sorted(FACTORS)
-    member = f"""IF({is_present("rating")}, concat('"', name, '": ', {plain_decimal("rating")}), NULL)"""
-    members = f"array_join(zip_with({texts(names)}, {array(names)}, (name, rating) -> {member}), ', ')"
+    usual = ", ".join(f"""concat('"{name}": ', string({finite(name)} + 0D))""" for name in names)
+    member = f"""concat('"', name, '": ', {_plain_decimal(finite("rating"))})"""
+    general = f"array_join(zip_with({texts(names)}, {array(names)}, (name, rating) -> {member}), ', ')"
+    members = f"IF({' OR '.join(map(_is_tiny, names))}, {general}, concat_ws(', ', {usual}))"
     return f"left(sha2(concat('{{', {members}, '}}'), 256), {HASH_DIGITS})"
 
 
@@ -96,3 +90,15 @@ def daily_latency(predictions: DataFrame) -> DataFrame:
     days = aggregate(with_columns(predictions, {"day": "date(logged_at)"}), ["day"], measures)
     percentiles = {f"p{percent}_ms": f"latencies[{place}]" for place, percent in enumerate(LATENCY_PERCENTS)}
     return with_columns(days, percentiles).drop("latencies")
+
+
+def _is_tiny(value: str) -> str:
+    return f"({value} > 0 AND {value} < 0.001D)"
+
+
+def _plain_decimal(value: str) -> str:
+    spellings = f"transform(sequence(0, 16), places -> format_string(concat('%.', places, 'e'), {value}))"
+    shortest = f"filter({spellings}, spelling -> double(spelling) = {value})[0]"
+    digits, exponent = (f"substring_index({shortest}, 'e', {side})" for side in (1, -1))
+    padded = f"concat('0.', repeat('0', -1 - int({exponent})), replace({digits}, '.'))"
+    return f"IF({_is_tiny(value)}, {padded}, string({value} + 0D))"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS, PROBABILITIES
 from highwater.functions.levels import level_code, top_level
-from highwater.functions.sql import aggregate, aliased, number, over, text, total, with_variants
+from highwater.functions.sql import aggregate, aliased, number, over, rounded, text, total, with_variants
 from highwater.operators.ordering import running_totals
 from highwater.operators.reshape import melt_all, name_at
 
@@ -125,14 +125,14 @@ def roc_areas(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFr
         sums = {"wins": "sum(wins + double(positives) * beaten)", "positives": "sum(positives)", "negatives": "sum(negatives)"}
         return aggregate(beaten, groups, sums)
 
-    bands = count_wins(counts.selectExpr("*", "double(positives) * negatives / 2 AS wins"), [*series, "band"], "value")
+    bands = count_wins(counts.selectExpr("*", "double(positives) * negatives / 2 AS wins"), ["band", *series], "value")
     area = "try_divide(wins, double(positives) * negatives)"
     return count_wins(bands, series, "band").selectExpr(*keys, f"{name_at(LEVELS)} AS level", f"{area} AS auc")
 
 
 def roc_points(scored: DataFrame, label: str) -> DataFrame:
     """Each level's ROC curve, one point per distinct probability in millionths, with the area under it."""
-    millionths = [f"round({probability} * 1000000)" for probability in PROBABILITIES]
+    millionths = [rounded(f"{probability} * 1e6D", 0) for probability in PROBABILITIES]
     counts = _score_counts(scored, label, [], millionths)
     running = running_totals(counts, ["position"], [F.desc("value")], ["positives", "negatives"])
     strip = "try_divide(negatives * (running_positives - positives / 2), double(total_positives) * total_negatives)"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from highwater.functions.sql import aggregate, aliased, over
-from highwater.runtime import durable
+from highwater.runtime import checkpointed
 
 
 def running_totals(table: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]) -> DataFrame:
@@ -18,7 +18,7 @@ def running_totals(table: DataFrame, keys: Sequence[str], order: Sequence[str |
     slices of even size, each slice is summed up alone, and it starts from the sum of the slices
     before it. `keys` must be non-null, and `order` must leave no ties within a group.
     """
-    sliced = durable(table.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"))
+    sliced = checkpointed(table.repartitionByRange(*keys, *order).selectExpr("*", "spark_partition_id() AS _slice"))
     slice_keys = [*keys, "_slice"]
     before = {f"_before_{amount}": f"sum({amount}) {over(keys, '_slice')} - {amount}" for amount in amounts}
     totals = {f"total_{amount}": f"sum({amount}) {over(keys)}" for amount in amounts}

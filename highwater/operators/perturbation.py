@@ -53,7 +53,7 @@ def noisy_factors(
     noisy = {}
     for position, (factor, spread) in enumerate(spreads.items()):
         bounds = (spread.low, spread.high) if to_percentiles else (spread.minimum, spread.maximum)
-        noise = f"{number(spread.deviation / 100)} * {percent} * {normal(*draw, percent, position)}"
+        noise = f"{number(spread.deviation / 100)} * {percent} * {normal(position, *draw, percent)}"
         noisy[factor] = clipped(f"{factor} + {noise}", *bounds)
     return noisy
 

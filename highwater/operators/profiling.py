@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS
 from highwater.functions.levels import level_code
-from highwater.functions.ratings import is_present
-from highwater.functions.sql import aggregate, number, numbers, over, text, with_variants
+from highwater.functions.ratings import finite, is_present
+from highwater.functions.sql import aggregate, number, numbers, over, struct, text, total, with_variants
 from highwater.operators.quantiles import column_medians, exact_quantiles
 from highwater.operators.reshape import for_every_column, melt, melt_all, name_at
 from highwater.runtime import small_table
@@ -137,13 +137,13 @@ def sketched_percentiles(table: DataFrame, columns: Sequence[str], percents: Seq
 
 def top_values(table: DataFrame, key: str, columns: Sequence[str], keep: int) -> DataFrame:
     """Each row's `keep` highest values as `ratings`, with the names of their columns as `factors`."""
-    entries = ", ".join(f"struct(-{column} AS negated, {place} AS place)" for place, column in enumerate(columns))
-    best = f"slice(sort_array(filter(array({entries}), entry -> {is_present('entry.negated')})), 1, {keep})"
-    return table.selectExpr(key, f"{best} AS best").selectExpr(
-        key,
-        f"transform(best, entry -> {name_at(columns, 'entry.place')}) AS factors",
-        "transform(best, entry -> -entry.negated) AS ratings",
+    entries = (
+        struct({"rating": finite(column), "precedence": -place, "factor": text(column)})
+        for place, column in enumerate(columns)
     )
+    given = total(f"int({is_present(column)} IS TRUE)" for column in columns)
+    best = f"slice(sort_array({array(entries)}, false), 1, least({keep}, {given}))"
+    return table.selectExpr(key, f"{best} AS best").selectExpr(key, "best.factor AS factors", "best.rating AS ratings")
 
 
 def _values_by_level(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

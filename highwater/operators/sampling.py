@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from highwater.domain import SEED
 from highwater.functions.draws import ticket
-from highwater.functions.sql import first_match, text, total
+from highwater.functions.sql import lookup, text, total
 
 HOLDOUT_SHARE = Fraction(1, 5)
 FOLDS = 5
@@ -64,11 +64,12 @@ def with_folds(table: DataFrame, key: str, stratum: str, folds: int = FOLDS, see
 def _with_part(table: DataFrame, key: str, stratum: str, seed: int | str, ends: Callable[[int], Sequence[int]]) -> DataFrame:
     """Append `_part`, cutting each of a few strata, in ticket order, after the ranks `ends(size)`."""
     ticketed = table.selectExpr("*", f"string({stratum}) AS _stratum", f"{ticket(key, seed)} AS _ticket")
-    parts = [
-        (f"_stratum = {text(name)}", total(f"int(_ticket > {text(cutoff)})" for cutoff in cutoffs))
-        for name, cutoffs in sorted(_cutoffs(ticketed, ends).items())
-    ]
-    return ticketed.selectExpr("* EXCEPT (_stratum, _ticket)", f"int({first_match(parts)}) AS _part")
+    cutoffs = _cutoffs(ticketed, ends)
+    passed = (
+        f"int(_ticket > {lookup(dict(zip(cutoffs, map(text, tickets))), '_stratum')})"
+        for tickets in zip(*cutoffs.values())
+    )
+    return ticketed.selectExpr("* EXCEPT (_stratum, _ticket)", f"{total(passed)} AS _part")
 
 
 def _cutoffs(ticketed: DataFrame, ends: Callable[[int], Sequence[int]]) -> dict[str, list[str]]:

@@ -11,7 +11,7 @@ from highwater.domain import DOMAIN_FEATURES, FACTORS, PROBABILITIES
 from highwater.functions.features import derived_features
 from highwater.functions.levels import served_class, shown
 from highwater.functions.ratings import default_profile, in_range
-from highwater.functions.sql import aliased, array, first_match, names_where, number, with_columns
+from highwater.functions.sql import aliased, array, first_match, names_where, number, rounded, with_columns
 from highwater.ml.stage import with_probabilities
 from highwater.operators.joins import salted_join
 from highwater.operators.reshape import name_at
@@ -30,7 +30,7 @@ def with_verdict(profiles: DataFrame, model: Transformer, side: str) -> DataFram
 
 def risk_change(before: str, after: str) -> dict[str, str]:
     """The columns that compare two verdicts: both of them, the shift in points and its direction."""
-    points = f"round(100 * ({after}_high - {before}_high), 2)"
+    points = rounded(f"100 * ({after}_high - {before}_high)", 2)
     impact = first_match([(f"{points} > 0", "'INCREASE'"), (f"{points} < 0", "'REDUCTION'")], "'NO CHANGE'")
     verdicts = [f"{side}_{part}" for part in ("class", "high") for side in (before, after)]
     return {name: name for name in verdicts} | {"delta_points": points, "impact": impact}
@@ -59,9 +59,9 @@ def factor_changes(scenarios: DataFrame, districts: DataFrame, keep: int = LISTE
 
 def feature_changes(scenarios: DataFrame, districts: DataFrame) -> DataFrame:
     """How each scenario moves the domain features; differences at the level of rounding count as none."""
-    derived = derived_features(default_profile())
+    derived = derived_features(default_profile(), complete=True)
     features = {name: derived[name] for name in DOMAIN_FEATURES}
-    changes = _ranked_changes(scenarios, districts, features, "feature", "round(abs(after - before), 9)")
+    changes = _ranked_changes(scenarios, districts, features, "feature", rounded("abs(after - before)", 9))
     return with_columns(changes, {"delta": "IF(abs(delta) < 1e-9D, 0D, delta)"})
 
 

@@ -23,12 +23,9 @@ def variance_analysis(table: DataFrame, columns: Sequence[str], label: str) -> D
     `levels` counts the levels in the table, and `all_vary` tells whether the column takes two
     values or more in each of them. F is null where it is undefined or infinite.
     """
-    value = finite("value")
-    groups = aggregate(
-        melt_all(_coded(table, columns, label), columns, ["_code"]),
-        ["position", "_code"],
-        {"n": f"count({value})", "mean": f"avg({value})", "variance": f"var_pop({value})", "low": f"min({value})", "high": f"max({value})"},
-    )
+    values = with_columns(melt_all(_coded(table, columns, label), columns, ["_code"]), {"value": finite("value")})
+    functions = {"n": "count", "mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
+    groups = aggregate(values, ["position", "_code"], {name: f"{own}(value)" for name, own in functions.items()})
     column = over(["position"])
     sums = aggregate(
         groups.selectExpr("*", f"try_divide(sum(n * mean) {column}, sum(n) {column}) AS overall"),

@@ -71,7 +71,7 @@ def noise_stress(
 
 def seen_medians(profiles: DataFrame, model: StoredModel, features: Sequence[str] = FEATURES) -> dict[str, float | None]:
     """The median of each feature as the model sees it, filled and capped."""
-    return column_medians(profiles.selectExpr(*aliased(all_features(model.seen_factors()))), features)
+    return column_medians(profiles.selectExpr(*aliased(all_features(model.seen_factors(), complete=True))), features)
 
 
 def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mapping[str, float | None]) -> DataFrame:
@@ -90,7 +90,7 @@ def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mappi
     columns = {factor: factor for factor in FACTORS}
     seen = profiles.selectExpr(label, *aliased(model.seen_factors()))
     variants = with_columns(seen.selectExpr("*", f"explode(sequence(0, {len(medians)})) AS position"), held(columns))
-    scored = with_softmax(variants, model.scores(columns | held(derived_features(columns))))
+    scored = with_softmax(variants, model.scores(columns | held(derived_features(columns, complete=True))))
     measured = quality(scored, label, ["position"]).selectExpr(f"{name_at(names)} AS ablated", "accuracy", "f1_weighted")
     return with_columns(measured, _drops("ablated")).selectExpr("*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank")
 

@@ -17,7 +17,7 @@ from highwater.ml.transforms import DomainFeatures
 from highwater.operators import correlation, significance, stress
 from highwater.operators.splitting import Split
 from highwater.plans.preparation import KEY, LABEL, compare_sides, prepared_workspace
-from highwater.runtime import durable, for_each, small_table
+from highwater.runtime import durable, for_each, frozen, small_table
 from highwater.sources.registry import current_model
 from highwater.sources.splits import read_split
 from highwater.sources.tables import labelled_surveys, read_table
@@ -73,7 +73,7 @@ def target_leakage_check(spark: SparkSession, data_dir: str, strict: bool = Fals
     features = DomainFeatures().transform(read_table(spark, data_dir, "surveys", KEY))
     report = correlation.leakage_report(features, FEATURES, TARGET)
     if strict:
-        report = durable(report)
+        report = frozen(report)
         correlation.require_no_leakage(report)
     return report
 

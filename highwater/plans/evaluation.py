@@ -10,7 +10,7 @@ from highwater.functions.sql import aliased, first_match, over, text, texts, wit
 from highwater.ml.stored import StoredModel, score_with_each
 from highwater.operators import metrics
 from highwater.plans.preparation import KEY
-from highwater.runtime import concurrently, durable
+from highwater.runtime import concurrently, frozen
 from highwater.sources.registry import CURRENT_VERSION, current_model, stored_models, upsert_entries
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -38,11 +38,11 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def publish_comparison(workspace: Workspace, scored: DataFrame, label: str, key: str, served: str) -> DataFrame:
     """Store and return the leaderboard of the models named by the column `key`, with details for the served one."""
-    tallies = durable(metrics.tally(scored, label, [key]))
+    tallies = frozen(metrics.tally(scored, label, [key]))
     is_served = f"{key} = {text(served)}"
     board, *_ = concurrently(
         workspace.spark,
-        lambda: durable(metrics.leaderboard(tallies, metrics.roc_areas(scored, label, [key]), key)),
+        lambda: frozen(metrics.leaderboard(tallies, metrics.roc_areas(scored, label, [key]), key)),
         lambda: workspace.write(CONFUSION, metrics.confusion_counts(tallies.where(is_served))),
         lambda: workspace.write(ROC_POINTS, metrics.roc_points(scored.where(is_served), label)),
     )

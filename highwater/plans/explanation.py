@@ -89,4 +89,4 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _survey_centres(spark: SparkSession, data_dir: str) -> list[Centre]:
     surveys = read_table(spark, data_dir, "surveys", KEY).where(in_range()).sortWithinPartitions(KEY)
-    return typical_profiles(durable(surveys.selectExpr(*aliased(default_profile()))))
+    return typical_profiles(surveys.selectExpr(*aliased(default_profile())))

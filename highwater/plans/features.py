@@ -10,7 +10,7 @@ from highwater.functions.sql import names_where, texts, total, with_columns
 from highwater.ml.stage import VECTOR
 from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures, Fill, MedianImputer, OutlierCapper, feature_chain
 from highwater.operators.significance import rank_features
-from highwater.plans.preparation import KEY, LABEL, survey_split
+from highwater.plans.preparation import KEY, LABEL, working_split
 from highwater.sources.model_store import save_models
 from highwater.sources.tables import labelled_surveys, read_table, requests
 from highwater.sources.workspace import Workspace
@@ -52,7 +52,7 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store the transform chain on train, and give the twelve numbers a classifier sees for every row."""
-    split = survey_split(spark, data_dir)
+    split = working_split(spark, data_dir)
     chain = feature_chain(LABEL).fit(split.train)
     save_models(Workspace(spark, out_dir), {"transforms": chain})
     features = f"{texts(chain.stages[-1].selected)} AS features"

@@ -23,7 +23,7 @@ HEADLINE_INDICES = ("environmental_risk", "infrastructure_vulnerability", "anthr
 def district_risk_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every in-range district its served class, a 0-100 risk score with its band, and three indices."""
     scored = current_model(spark, data_dir).transform(valid_districts(spark, data_dir))
-    indices = derived_features(default_profile())
+    indices = derived_features(default_profile(), complete=True)
     return with_columns(scored, {"risk_score": risk_score()}).selectExpr(
         "district_id",
         "district_name",

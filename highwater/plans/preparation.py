@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from highwater.operators.drift import ks_test
 from highwater.operators.profiling import class_balance
 from highwater.operators.sampling import with_folds, with_holdout
 from highwater.operators.splitting import Split
-from highwater.runtime import concurrently
+from highwater.runtime import concurrently, durable, spread
 from highwater.sources.splits import read_split, write_split
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -29,7 +30,13 @@ UNLABELLED = "splits/unlabelled.parquet"
 
 def survey_split(spark: SparkSession, data_dir: str) -> Split:
     """The standard split of the surveys, as a view that stores nothing."""
-    return splitting.stratified_split(read_table(spark, data_dir, "surveys", KEY), KEY)
+    return splitting.stratified_split(read_table(spark, data_dir, "surveys"), KEY)
+
+
+def working_split(spark: SparkSession, data_dir: str) -> Split:
+    """The standard split, computed once for jobs that pass over it several times."""
+    split = survey_split(spark, data_dir)
+    return replace(split, rows=durable(spread(split.rows, KEY)))
 
 
 def prepare(workspace: Workspace, data_dir: str) -> None:

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from highwater.errors import HighwaterError
+from highwater.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SETTINGS_ROWS = 100_000
@@ -52,13 +54,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def durable(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it in the shared folder, where it outlives any executor."""
+    """Compute a table once and keep it as Parquet in the shared folder, where it outlives any executor.
+
+    The new folder made for it is removed when the application ends.
+    """
+    spark = table.sparkSession
+    folder = f"{shared_folder(spark)}/highwater-scratch/{uuid4().hex}"
+    table.write.parquet(folder)
+    Files(spark, folder).remove_on_exit(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """Like `durable`, for tables whose partitions must stay as they are. Rows are stored uncompressed."""
     context = table.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(table.sparkSession))
     return table.checkpoint()
 
 
+def frozen(report: DataFrame) -> DataFrame:
+    """Compute a report of a few lines once, for several uses."""
+    return small_table(report.sparkSession, report.collect(), report.schema)
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a freshly read table over all cores if it has too few splits to occupy them.
 

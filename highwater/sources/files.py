@@ -15,9 +15,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def qualified(self, path: str) -> str:
-        """The absolute form of a path, with its scheme."""
-        return self._system.makeQualified(self._path(path)).toString()
+    def remove_on_exit(self, scratch_folder: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self._system.deleteOnExit(self._path(scratch_folder))
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
