@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from highwater.functions.sql import text, with_columns_once, with_columns
+from highwater.functions.sql import text, with_columns, with_columns_once
 
 _MARK = "s"
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'

@@ -11,7 +11,7 @@ from highwater.domain import FACTORS, FEATURES, LEVELS
 from highwater.errors import HighwaterError
 from highwater.functions.features import all_features
 from highwater.functions.ratings import clipped, filled
-from highwater.functions.sql import aliased, number, text, total, with_variants
+from highwater.functions.sql import aliased, number, text, total, with_columns, with_variants
 from highwater.ml.stage import Stage, with_softmax
 from highwater.runtime import collect_settings, for_each
 

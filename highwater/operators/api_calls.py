@@ -9,7 +9,7 @@ from highwater.domain import FACTORS
 from highwater.functions import strict_json
 from highwater.functions.levels import answer
 from highwater.functions.ratings import first_off_scale
-from highwater.functions.sql import aliased, first_match, over, text, texts, with_columns_once, with_columns
+from highwater.functions.sql import aliased, first_match, over, text, texts, with_columns, with_columns_once
 
 MAX_BATCH_ITEMS = 100
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from highwater.domain import FACTORS, MAX_RATING, MIN_RATING
 from highwater.functions.ratings import clipped, default_profile
-from highwater.functions.sql import aggregate, aliased, array, numbers, text, with_columns_once, with_columns
+from highwater.functions.sql import aggregate, aliased, array, numbers, text, with_columns, with_columns_once
 from highwater.operators.scenarios import risk_change, with_verdict
 from highwater.runtime import collect_settings
 

@@ -9,7 +9,7 @@ from highwater.domain import FACTORS
 from highwater.functions import strict_json
 from highwater.functions.levels import answer, decision
 from highwater.functions.ratings import finite
-from highwater.functions.sql import aggregate, aliased, array, text, texts, with_columns
+from highwater.functions.sql import aggregate, array, text, texts, with_columns
 
 HASH_DIGITS = 16
 LOG_LINE = ["log_file", "line_no"]

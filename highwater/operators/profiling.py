@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from highwater.domain import LEVELS
 from highwater.functions.levels import level_code
 from highwater.functions.ratings import finite, is_present
-from highwater.functions.sql import aggregate, number, numbers, over, struct, text, total, with_variants
+from highwater.functions.sql import aggregate, array, number, numbers, over, struct, text, total, with_variants
 from highwater.operators.quantiles import column_medians, exact_quantiles
 from highwater.operators.reshape import for_every_column, melt, melt_all, name_at
 from highwater.runtime import small_table

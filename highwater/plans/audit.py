@@ -21,7 +21,6 @@ from highwater.runtime import durable, for_each, frozen, small_table
 from highwater.sources.registry import current_model
 from highwater.sources.splits import read_split
 from highwater.sources.tables import labelled_surveys, read_table
-from highwater.sources.workspace import Workspace
 
 AUDIT_REPORT = "audit/report.json"
 
