@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 from highwater.domain import DIVISOR_OFFSET, INDICES, PRESSURES, PRODUCT_PAIRS
 from highwater.functions.sql import number, total
 
@@ -29,8 +31,7 @@ def derived_features(
     for name, members in indices.items():
         if given := [factors[member] for member in members if member in factors]:
             features[name] = f"({total(given)} / {len(given)}D)" if complete else mean_of_present(given)
-    pairings = {f"{left}_x_{right}": (left, "*", right) for left, right in product_pairs} | PRESSURES
-    for name, (left, operation, right) in pairings.items():
+    for name, (left, operation, right) in _pairings(product_pairs).items():
         if left in factors and right in factors:
             features[name] = _combine(factors[left], operation, factors[right])
     return features
@@ -41,6 +42,19 @@ def all_features(factors: Mapping[str, str], complete: bool = False) -> dict[str
     return dict(factors) | derived_features(factors, complete=complete)
 
 
+def feature_arrays(factors: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Like `all_features`, for arrays of complete factors inside a task."""
+    features = {name: sum(factors[member] for member in members) / len(members) for name, members in INDICES.items()}
+    for name, (left, operation, right) in _pairings(PRODUCT_PAIRS).items():
+        load, other = factors[left], factors[right]
+        features[name] = load * other if operation == "*" else load / (other + DIVISOR_OFFSET)
+    return dict(factors) | features
+
+
+def _pairings(product_pairs: Sequence[Sequence[str]]) -> dict[str, tuple[str, str, str]]:
+    return {f"{left}_x_{right}": (left, "*", right) for left, right in product_pairs} | PRESSURES
+
+
 def _combine(left: str, operation: str, right: str) -> str:
     if operation == "*":
         return f"({left} * {right})"

@@ -29,7 +29,9 @@ def level_code(level: str, levels: Sequence[str] = LEVELS) -> str:
 def top_level(scores: Sequence[str] = PROBABILITIES) -> str:
     """The level with the highest score, the first by name on a tie."""
     low, medium, high = scores
-    return first_match([(f"{high} >= {low} AND {high} >= {medium}", "'High'"), (f"{low} >= {medium}", "'Low'")], "'Medium'")
+    return first_match(
+        [(f"{high} >= {low} AND {high} >= {medium}", "'High'"), (f"{low} >= {medium}", "'Low'")], "'Medium'"
+    )
 
 
 def served_class(floor: float = CONFIDENCE_FLOOR) -> str:
@@ -41,6 +43,11 @@ def decision(floor: float = CONFIDENCE_FLOOR) -> str:
     return f"IF({HIGHEST_PROBABILITY} < {number(floor)}, {text(UNCERTAIN)}, 'PREDICTED')"
 
 
+def probability_band(probability: str) -> str:
+    """One of some 160,000 ordered bands, even in log-odds so that near-certain scores do not crowd into one."""
+    return f"floor(200 * (ln(greatest({probability}, 1e-320D)) - ln(greatest(1 - {probability}, 1e-17D))))"
+
+
 def shown(probability: str) -> str:
     """A probability as users see it."""
     return rounded(probability, 4)

@@ -1,4 +1,4 @@
-"""Converting Arrow columns of equally long lists to numpy matrices and back, inside tasks."""
+"""Numpy matrices inside tasks, and their conversion from and to Arrow columns of equally long lists."""
 
 from __future__ import annotations
 
@@ -15,3 +15,9 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """One list per matrix row."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from a `levels x rows` matrix of scores."""
+    odds = np.exp(scores - scores.max(axis=0))
+    return odds / odds.sum(axis=0)

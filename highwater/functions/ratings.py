@@ -33,6 +33,13 @@ def clipped(value: str, low: float | None, high: float | None) -> str:
     return raised if high is None else f"least({raised}, {number(high)})"
 
 
+def filled_within(value: str, low: float | None, high: float | None) -> str:
+    """The value, or the default rating if it is missing, held between two bounds."""
+    if low is None and high is None:
+        return filled(value)
+    return f"IF({is_present(value)}, {clipped(value, low, high)}, {clipped(number(DEFAULT_RATING), low, high)})"
+
+
 def default_profile(factors: Sequence[str] = FACTORS) -> dict[str, str]:
     """Every factor with the default rating in place of a missing one."""
     return {factor: filled(factor) for factor in factors}
@@ -56,4 +63,6 @@ def offence(factors: Sequence[str] = FACTORS) -> dict[str, str]:
 
 def in_range(factors: Sequence[str] = FACTORS) -> str:
     """True if no factor of the profile is rated beyond the scale."""
-    return f"(({' OR '.join(map(is_off_scale, factors))}) IS NOT TRUE)"
+    low, high = number(MIN_RATING), number(MAX_RATING)
+    comparable = (f"nanvl({factor}, {high})" for factor in factors)
+    return f"(least({low}, {', '.join(factors)}) >= {low} AND greatest({high}, {', '.join(comparable)}) <= {high})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -90,6 +90,11 @@ def with_columns_once(table: DataFrame, expressions: Mapping[str, str]) -> DataF
     return with_variants(table, [expressions])
 
 
+def with_column_once(table: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like `with_columns_once`, for a single `Column` such as the call of a Python function."""
+    return table.withColumn(name, F.explode(F.array(column)))
+
+
 def with_variants(table: DataFrame, variants: Iterable[Mapping[str, object]]) -> DataFrame:
     """Repeat each row once per variant of a fixed list, appending the variant's columns."""
     return table.selectExpr("*", f"inline({array(map(struct, variants))})")

@@ -11,13 +11,18 @@ from highwater.functions.sql import first_match, number, total
 
 SMALLEST_P = 1e-300
 _MAX_TERMS = 10_000
+_HUGE_SAMPLE = 4e6
 
 
 def kolmogorov_tail(x: str) -> str:
     """The upper tail of the limiting Kolmogorov distribution, by whichever series converges faster."""
     near = total(f"exp(-pow({2 * k - 1} * pi() / {x}, 2) / 8)" for k in range(1, 5))
     far = total(f"{2 * (-1) ** (k - 1)} * exp({-2 * k * k} * pow({x}, 2))" for k in range(1, 6))
-    cases = [(f"{x} = 0", "1D"), (f"{x} < 1", f"1 - sqrt(2 * pi()) / {x} * {near}"), (f"{far} < {number(SMALLEST_P)}", "0D")]
+    cases = [
+        (f"{x} = 0", "1D"),
+        (f"{x} < 1", f"1 - sqrt(2 * pi()) / {x} * {near}"),
+        (f"{far} < {number(SMALLEST_P)}", "0D"),
+    ]
     return first_match(cases, far)
 
 
@@ -68,6 +73,9 @@ def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
     """The regularised I_x(a, b) by its continued fraction (DLMF 8.17.22); `rest` is 1 - x."""
     if x <= 0 or rest <= 0:
         return float(x > 0)
+    if a > _HUGE_SAMPLE * b:
+        # The fraction would lose its digits, while the chi-square limit is off by terms in 1 / a^2 only.
+        return _chi_square_tail((2 * a + b - 1) * math.log1p(rest / x), 2 * b)
     if rest * (a + 1) < x * (b + 1):
         return 1 - _incomplete_beta(b, a, rest, x)
     fraction, upper, lower = 1.0, 1.0, 0.0
@@ -80,12 +88,5 @@ def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
         if term % 2 and abs(upper * lower - 1) < 1e-15:
             break
     log_x, log_rest = (math.log1p(-rest), math.log(rest)) if rest < x else (math.log(x), math.log1p(-x))
-    return math.exp(a * log_x + b * log_rest - _log_beta(a, b) - math.log(a * fraction))
-
-
-def _log_beta(a: float, b: float) -> float:
-    """ln B(a, b). With billions of rows two log-gammas would cancel, so their ratio is expanded."""
-    small, large = sorted((a, b))
-    if large > 1e6 * small:
-        return math.lgamma(small) - small * math.log(large) - small * (small - 1) / (2 * large)
-    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    return math.exp(a * log_x + b * log_rest - log_beta - math.log(a * fraction))

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from highwater.domain import FACTORS, FEATURES, LEVELS
 from highwater.errors import HighwaterError
-from highwater.functions.features import all_features
-from highwater.functions.ratings import clipped, filled
-from highwater.functions.sql import aliased, number, text, total, with_columns, with_variants
+from highwater.functions.features import all_features, feature_arrays
+from highwater.functions.matrices import softmax
+from highwater.functions.ratings import filled_within
+from highwater.functions.sql import aliased, number, text, total, with_variants
 from highwater.ml.stage import Stage, with_softmax
 from highwater.runtime import collect_settings, for_each
 
+_UNCAPPED = (None, None)
+
 
 @dataclass(eq=False)
 class StoredModel(Stage):
     """Fill and cap the factors, derive the rest, and take the softmax of three weighted sums."""
 
-    version: str
     biases: Sequence[float]
     caps: Mapping[str, Sequence[float | None]]
     scales: Mapping[str, Sequence[float]]
     weights: Mapping[str, Sequence[float]]
+    version: str | None = None
 
     @property
     def features_used(self) -> list[str]:
@@ -32,27 +36,43 @@ class StoredModel(Stage):
 
     def seen_factors(self) -> dict[str, str]:
         """Each factor as the model sees it: filled and capped."""
-        return {factor: clipped(filled(factor), *self.caps.get(factor, (None, None))) for factor in FACTORS}
-
-    def scores(self, features: Mapping[str, str]) -> list[str]:
-        """Each level's score, given an expression for every feature."""
-        scaled = {}
+        return {factor: filled_within(factor, *self.caps.get(factor, _UNCAPPED)) for factor in FACTORS}
+
+    def seen_features(self) -> dict[str, str]:
+        return all_features(self.seen_factors(), complete=True)
+
+    def scores(self, features: Mapping[str, str] | None = None) -> list[str]:
+        """Each level's score, from the raw factors unless an expression for every feature is given."""
+        features = features or self.seen_features()
+        terms = [[number(bias)] for bias in self.biases]
+        for name, centre, slopes in self._terms():
+            for own, slope in zip(terms, slopes):
+                own.append(f"{number(slope)} * coalesce({features[name]} - {number(centre)}, 0D)")
+        return [total(own) for own in terms]
+
+    def on_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The model as a function from a `factors x rows` matrix of complete profiles to a `levels x rows` one."""
+        caps = np.array([self.caps.get(factor, _UNCAPPED) for factor in FACTORS], float)
+        names = self.features_used
+        centres = np.array([centre for _, centre, _ in self._terms()])[:, None]
+        slopes = np.array([own for *_, own in self._terms()]).reshape(-1, len(LEVELS)).T
+        biases = np.array(self.biases)[:, None]
+
+        def probabilities(profiles: np.ndarray) -> np.ndarray:
+            features = feature_arrays(dict(zip(FACTORS, np.fmin(np.fmax(profiles, caps[:, :1]), caps[:, 1:]))))
+            used = np.array([features[name] for name in names]).reshape(-1, profiles.shape[1])
+            return softmax(biases + slopes @ (used - centres))
+
+        return probabilities
+
+    def _terms(self) -> Iterator[tuple[str, float, list[float]]]:
+        """Each used feature with its centre, and each level's weight per unit of it."""
         for name in self.features_used:
-            centre, spread = map(number, self.scales[name])
-            scaled[name] = f"(({features[name]} - {centre}) / {spread})"
-        return [
-            total([number(bias), *(f"{number(self.weights[name][code])} * {scaled[name]}" for name in scaled)])
-            for code, bias in enumerate(self.biases)
-        ]
-
-    def in_two_steps(self, prefix: str) -> tuple[dict[str, str], list[str]]:
-        """Helper columns for the seen factors, and the scores computed from them, which keeps plans small."""
-        helpers = {factor: f"{prefix}_{factor}" for factor in FACTORS}
-        return dict(zip(helpers.values(), self.seen_factors().values())), self.scores(all_features(helpers, complete=True))
+            centre, spread = self.scales[name]
+            yield name, centre, [weight / spread for weight in self.weights[name]]
 
     def _transform(self, table: DataFrame) -> DataFrame:
-        seen, scores = self.in_two_steps("_seen")
-        return with_softmax(with_columns(table, seen), scores, drop=list(seen))
+        return with_softmax(table, self.scores())
 
 
 def parse_models(registry: DataFrame, terms: DataFrame) -> list[StoredModel]:
@@ -78,12 +98,10 @@ def parse_models(registry: DataFrame, terms: DataFrame) -> list[StoredModel]:
 
 def score_with_each(table: DataFrame, models: Sequence[StoredModel], keep: Sequence[str]) -> DataFrame:
     """One row per input row and model, with `model_version` and the probabilities, from a single scan."""
-    seen, scores, variants = {}, {}, []
+    scores, variants = {}, []
     for place, model in enumerate(models):
-        helpers, own_scores = model.in_two_steps(f"_seen_{place}")
         names = {level: f"_{level}_{place}" for level in LEVELS}
-        seen |= helpers
-        scores |= dict(zip(names.values(), own_scores))
+        scores |= dict(zip(names.values(), model.scores()))
         variants.append({"model_version": text(model.version)} | names)
-    side_by_side = table.selectExpr(*keep, *aliased(seen)).selectExpr(*keep, *aliased(scores))
+    side_by_side = table.selectExpr(*keep, *aliased(scores))
     return with_softmax(with_variants(side_by_side, variants), LEVELS, drop=[*LEVELS, *scores])

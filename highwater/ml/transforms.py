@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from highwater.domain import FACTORS, FEATURES, INDICES, PRODUCT_PAIRS, ROW_TOTALS
 from highwater.errors import HighwaterError
 from highwater.functions.features import derived_features
-from highwater.functions.ratings import filled, finite
-from highwater.functions.sql import array, first_match, number, quoted, with_columns
+from highwater.functions.ratings import clipped, filled, finite
+from highwater.functions.sql import array, number, quoted, with_columns
 from highwater.ml.stage import VECTOR, Learner, Stage
 from highwater.operators.quantiles import column_medians, column_quantiles
 from highwater.operators.significance import rank_features
@@ -48,9 +48,7 @@ class Caps(Stage):
     bounds: Mapping[str, Sequence[float | None]]
 
     def expression(self, column: str) -> str:
-        low, high = map(number, self.bounds[column])
-        cases = [(f"isnan({column})", "NULL"), (f"{column} < {low}", low), (f"{column} > {high}", high)]
-        return first_match(cases, column)
+        return f"IF({column} <= double('inf'), {clipped(column, *self.bounds[column])}, NULL)"
 
     def _transform(self, table: DataFrame) -> DataFrame:
         return with_columns(table, {name: self.expression(name) for name in table.columns if name in self.bounds})

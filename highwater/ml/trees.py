@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS, PROBABILITIES, SEED
-from highwater.functions.sql import aggregate, with_columns
+from highwater.functions.levels import level_code
+from highwater.functions.matrices import as_lists, as_matrix, softmax
+from highwater.functions.sql import aggregate, with_column_once, with_columns
 from highwater.ml.linear import balanced_weights, level_counts
 from highwater.ml.stage import VECTOR, Learner, Stage
 from highwater.ml.tree_growth import BINS, Growth, Tree, grow
-from highwater.functions.levels import level_code
-from highwater.functions.matrices import as_lists, as_matrix
 from highwater.operators.quantiles import even_shares, exact_quantiles
 from highwater.runtime import checkpointed, concurrently
 
@@ -67,11 +67,10 @@ class TreeEnsemble(Stage):
             for vectors in batches:
                 bins = _binned(as_matrix(vectors), edges)
                 sums = sum(values.reshape(-1, _CLASSES).take(tree.leaves(bins), axis=0) for tree, values in members)
-                yield as_lists(_softmax(sums.T).T if boosted else sums / sums.sum(axis=1, keepdims=True))
+                yield as_lists(softmax(sums.T).T if boosted else sums / sums.sum(axis=1, keepdims=True))
 
         listed = {probability: f"_shares[{code}]" for code, probability in enumerate(PROBABILITIES)}
-        # As a generator, the call is not copied into each expression that later reads its result.
-        return with_columns(table.withColumn("_shares", F.explode(F.array(shares(VECTOR)))), listed).drop("_shares")
+        return with_columns(with_column_once(table, "_shares", shares(VECTOR)), listed, drop=["_shares"])
 
 
 @dataclass(eq=False)
@@ -176,7 +175,7 @@ class _Shard(NamedTuple):
 
     def slopes(self) -> np.ndarray:
         """Per level, the weighted residual and a bound on the curvature of the loss."""
-        shares = _softmax(self.scores)
+        shares = softmax(self.scores)
         return np.stack([self.truth - shares, 2 * shares * (1 - shares)], axis=1) * self.weights
 
     def step(self, code: int, tree: Tree, slopes: np.ndarray, rate: float, ridge: float) -> np.ndarray:
@@ -216,7 +215,9 @@ class _Sharded:
 
         draw = f"xxhash64({key}, {seed})"
         rows = table.selectExpr(VECTOR, f"{level_code(label)} AS code", f"{draw} AS draw")
-        groups = rows.selectExpr("*", f"int(pmod(draw, {count})) AS shard").repartitionById(tasks, "shard").groupBy("shard")
+        groups = rows.selectExpr(
+            "*", f"int(pmod(draw, {count})) AS shard"
+        ).repartitionById(tasks, "shard").groupBy("shard")
         shards = checkpointed(groups.applyInArrow(pack, "shard int, bins binary, codes binary, scores binary"))
         return cls(shards, edges, np.array([weights.get(level, 1.0) for level in LEVELS]))
 
@@ -238,7 +239,9 @@ class _Sharded:
         chosen = self.shards.where(f"shard IN ({', '.join(map(str, np.unique(growers)))})")
         return chosen.mapInArrow(run, _TREE_SCHEMA).toArrow().sort_by("tree")
 
-    def leaf_sums(self, trees: pa.Table, sums_of: Callable[[_Shard, list[Tree]], Iterator[np.ndarray]], width: int) -> np.ndarray:
+    def leaf_sums(
+        self, trees: pa.Table, sums_of: Callable[[_Shard, list[Tree]], Iterator[np.ndarray]], width: int
+    ) -> np.ndarray:
         """Add up over all shards the `width` sums that each reports per node of each tree."""
         level_weights, shared = self.level_weights, self.shards.sparkSession.sparkContext.broadcast(trees)
         names, nodes = [f"sum_{place}" for place in range(width)], int(_node_counts(trees).sum())
@@ -264,7 +267,9 @@ class _Sharded:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = list(zip(_unpack_trees(shared.value), _arrays(shared.value["value"])))
             for packed, shard in _unpack_shards(batches, level_weights):
-                steps = sum(values.reshape(-1, _CLASSES).take(tree.leaves(shard.bins), axis=0) for tree, values in members)
+                steps = sum(
+                    values.reshape(-1, _CLASSES).take(tree.leaves(shard.bins), axis=0) for tree, values in members
+                )
                 scores = pa.array([(shard.scores + steps.T).astype(np.float32).tobytes()])
                 yield packed.drop_columns("scores").append_column("scores", scores)
 
@@ -285,11 +290,6 @@ def _binned(vectors: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray
     return np.array([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)], np.int8)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
-
-
 def _per_node(tree: Tree, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     return np.array([np.bincount(leaves, amount, len(tree.child)) for amount in amounts])
 
@@ -303,7 +303,9 @@ def _node_counts(trees: pa.Table) -> np.ndarray:
 
 
 def _unpack_trees(trees: pa.Table) -> list[Tree]:
-    parts = zip(_arrays(trees["feature"]), _arrays(trees["threshold"]), _arrays(trees["child"]), trees["depth"].to_pylist())
+    parts = zip(
+        _arrays(trees["feature"]), _arrays(trees["threshold"]), _arrays(trees["child"]), trees["depth"].to_pylist()
+    )
     return [Tree(*part) for part in parts]
 
 
@@ -312,7 +314,9 @@ def _with_values(trees: pa.Table, values: np.ndarray) -> pa.Table:
     return trees.append_column("value", pa.ListArray.from_arrays(ends, values.ravel()))
 
 
-def _unpack_shards(batches: Iterator[pa.RecordBatch], level_weights: np.ndarray) -> Iterator[tuple[pa.RecordBatch, _Shard]]:
+def _unpack_shards(
+    batches: Iterator[pa.RecordBatch], level_weights: np.ndarray
+) -> Iterator[tuple[pa.RecordBatch, _Shard]]:
     for batch in batches:
         for place in range(batch.num_rows):
             packed = batch.slice(place, 1)

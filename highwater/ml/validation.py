@@ -47,7 +47,9 @@ def cross_validate(
         fitted = transforms.fit(folded.where(f"fold != {fold}"))
         vectors = durable(fitted.transform(folded).selectExpr(key, label, VECTOR, f"fold = {fold} AS held_out"))
         train, valid = vectors.where("NOT held_out"), vectors.where("held_out")
-        scores = for_each(spark, lambda own: measure(own.fit(train).transform(valid), label, rule), classifiers.values())
+        scores = for_each(
+            spark, lambda own: measure(own.fit(train).transform(valid), label, rule), classifiers.values()
+        )
         n_valid = sizes.get(fold, 0)
         return FoldResult(fold, sum(sizes.values()) - n_valid, n_valid, fitted, dict(zip(classifiers, scores)))
 

@@ -43,7 +43,9 @@ def answer_batch_calls(calls: DataFrame, model: Transformer, max_items: int = MA
     ]
     kept = with_columns(judged, {"status": first_match(refusals, "'OK'")}).where(f"status = 'OK' OR {is_first}")
     position = "IF(status = 'OK', place + 1, 0) AS position"
-    return model.transform(kept).selectExpr("call_id", "body", position, "status", "item_count", "first_invalid", *_answer_if_ok())
+    return model.transform(kept).selectExpr(
+        "call_id", "body", position, "status", "item_count", "first_invalid", *_answer_if_ok()
+    )
 
 
 def _with_checked_profile(table: DataFrame, marked_json: str) -> DataFrame:
@@ -58,7 +60,10 @@ def _with_checked_profile(table: DataFrame, marked_json: str) -> DataFrame:
         "OUT_OF_RANGE": first_off_scale(),
     }
     failures = [("json_names IS NULL", "'MALFORMED'"), *((f"{name} IS NOT NULL", text(name)) for name in offenders)]
-    verdict = {"status": first_match(failures, "'OK'"), "field": f"IF(json_names IS NULL, NULL, coalesce({', '.join(offenders)}))"}
+    verdict = {
+        "status": first_match(failures, "'OK'"),
+        "field": f"IF(json_names IS NULL, NULL, coalesce({', '.join(offenders)}))",
+    }
     return with_columns(with_columns(profiles, offenders), verdict).drop("json_names", "json_values", *offenders)
 
 

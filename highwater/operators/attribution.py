@@ -6,7 +6,7 @@ value is the mean credit over all orders. A few orders per row estimate it well
 paired with its reverse (Mitchell et al., 2022) and started at evenly spaced points.
 
 Every walk ends at the row itself, so the credits add up exactly, and a factor that equals the
-background gets none. All steps of all walks are scored in one `transform`.
+background gets none.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from highwater.domain import FACTORS, LEVELS, PROBABILITIES, SEED
 from highwater.functions.levels import top_level
+from highwater.functions.matrices import as_lists
 from highwater.functions.sql import aggregate, aliased, array, numbers, over, text, with_variants
 from highwater.ml.stage import with_probabilities
 from highwater.operators.reshape import name_at
@@ -31,6 +33,7 @@ STARTING_POINTS = 4
 
 # Rows take one of several sets of orders, so that the errors of different rows average out.
 _DESIGNS = 64
+_CACHED_ROWS = 2_048
 _PHI = tuple(f"phi_{level.lower()}" for level in LEVELS)
 
 
@@ -50,32 +53,21 @@ def shapley_values(
     seed: int = SEED,
 ) -> DataFrame:
     """`phi` per complete profile, `level` and factor `position`."""
-    designs = list(_designs(len(background), starting_points, seed))
-    listed = f"from_json({text(json.dumps(designs))}, 'array<array<array<int>>>')"
-    design = f"{listed}[pmod(hash({', '.join(FACTORS)}), {len(designs)})]"
-    source = f"int(walk DIV {2 * starting_points})"
-    walks = profiles.selectExpr(key, *FACTORS, f"posexplode({design}) AS (walk, turns)").selectExpr(
-        "*",
-        f"{array(numbers(entry.profile) for entry in background)}[{source}] AS origin",
-        f"{numbers(entry.weight / (2 * starting_points) for entry in background)}[{source}] AS share",
-    )
-    switched = {factor: f"IF(turns[{at}] < step, {factor}, origin[{at}])" for at, factor in enumerate(FACTORS)}
-    steps = walks.selectExpr("*", f"explode(sequence(0, {len(FACTORS)})) AS step").selectExpr(
-        key,
-        "share",
-        "int(array_position(turns, step - 1)) - 1 AS last_switched",
-        "int(array_position(turns, step)) - 1 AS next_switched",
-        *aliased(switched),
-    )
-    # A step's probability counts for the factor that led to it, and against the one that follows.
-    sides = [{"position": "last_switched", "credit": "share"}, {"position": "next_switched", "credit": "-share"}]
-    credits = with_variants(model.transform(steps), sides).where("position >= 0")
-    sums = aggregate(credits, [key, "position"], {phi: f"sum(credit * {p})" for phi, p in zip(_PHI, PROBABILITIES)})
-    return with_variants(sums, ({"level": text(level), "phi": phi} for level, phi in zip(LEVELS, _PHI))).drop(*_PHI)
+    designs = np.array(list(_designs(len(background), starting_points, seed)))
+    assigned = profiles.selectExpr(key, *FACTORS, f"pmod(hash({', '.join(FACTORS)}), {len(designs)}) AS design")
+    starts = [Background(entry.profile, entry.weight / (2 * starting_points)) for entry in background]
+    starts = [start for start in starts for _ in range(2 * starting_points)]
+    walk = _walk_in_arrays if hasattr(model, "on_arrays") else _walk_in_rows
+    levels = ({"level": text(level), "phi": phi} for level, phi in zip(LEVELS, _PHI))
+    return with_variants(walk(assigned, key, model, designs, starts), levels).drop(*_PHI)
 
 
 def explanations(
-    profiles: DataFrame, key: str, model: Transformer, background: Sequence[Background], starting_points: int = STARTING_POINTS
+    profiles: DataFrame,
+    key: str,
+    model: Transformer,
+    background: Sequence[Background],
+    starting_points: int = STARTING_POINTS,
 ) -> DataFrame:
     """Shapley values with their context: the factor and its value, the base value and the prediction."""
     facts = with_probabilities(model, profiles.selectExpr(key, *FACTORS)).selectExpr(
@@ -117,11 +109,60 @@ def importance(values: DataFrame) -> DataFrame:
     """Mean and mean absolute `phi` per level and factor, and their average over the levels as ALL."""
     means = aggregate(values, ["level", "position"], {"n": "count(*)", "mean": "avg(phi)", "size": "avg(abs(phi))"})
     measures = {"n": "max(n)", "mean_phi": "avg(mean)", "mean_abs_phi": "avg(size)"}
-    both = aggregate(means.selectExpr("* EXCEPT (level)", "explode(array(level, 'ALL')) AS level"), ["level", "position"], measures)
+    both = aggregate(
+        means.selectExpr("* EXCEPT (level)", "explode(array(level, 'ALL')) AS level"), ["level", "position"], measures
+    )
     rank = f"row_number() {over(['level'], 'mean_abs_phi DESC, position')} AS rank"
     return both.selectExpr("level", f"{name_at(FACTORS)} AS factor", *measures, rank)
 
 
+def _walk_in_rows(
+    profiles: DataFrame, key: str, model: Transformer, designs: np.ndarray, starts: Sequence[Background]
+) -> DataFrame:
+    """For any model: every step of every walk becomes a row, and one `transform` scores them all."""
+    listed = f"from_json({text(json.dumps(designs.tolist()))}, 'array<array<array<int>>>')"
+    walks = profiles.selectExpr(key, *FACTORS, f"posexplode({listed}[design]) AS (walk, turns)")
+    switched = {
+        factor: f"IF(turns[{at}] < step, {factor}, {numbers(start.profile[at] for start in starts)}[walk])"
+        for at, factor in enumerate(FACTORS)
+    }
+    steps = walks.selectExpr("*", f"explode(sequence(0, {len(FACTORS)})) AS step").selectExpr(
+        key,
+        f"{numbers(start.weight for start in starts)}[walk] AS share",
+        "int(array_position(turns, step - 1)) - 1 AS last_switched",
+        "int(array_position(turns, step)) - 1 AS next_switched",
+        *aliased(switched),
+    )
+    # A step's probability counts for the factor that led to it, and against the one that follows.
+    sides = [{"position": "last_switched", "credit": "share"}, {"position": "next_switched", "credit": "-share"}]
+    credits = with_variants(model.transform(steps), sides).where("position >= 0")
+    return aggregate(credits, [key, "position"], {phi: f"sum(credit * {p})" for phi, p in zip(_PHI, PROBABILITIES)})
+
+
+def _walk_in_arrays(
+    profiles: DataFrame, key: str, model: Transformer, designs: np.ndarray, starts: Sequence[Background]
+) -> DataFrame:
+    """For a model that offers `on_arrays`: the task that reads a row walks it, so nothing is multiplied or shuffled."""
+    probabilities = model.on_arrays()
+
+    def credits(rows: pa.RecordBatch) -> np.ndarray:
+        own, phi = np.array([rows[factor] for factor in FACTORS]), 0
+        for walk, (origin, share) in enumerate(starts):
+            turns, origin = designs[rows["design"], walk].T.copy(), np.array(origin)[:, None]
+            worth = [probabilities(np.where(turns < step, own, origin)) for step in range(len(FACTORS) + 1)]
+            phi += share * np.take_along_axis(np.diff(worth, axis=0), turns[:, None], axis=0)
+        return phi
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pa.Table.from_batches([batch]).to_batches(_CACHED_ROWS):
+                yield pa.record_batch([rows[key], *map(as_lists, credits(rows).transpose(1, 2, 0))], [key, *_PHI])
+
+    schema = ", ".join([f"{key} {dict(profiles.dtypes)[key]}", *(f"{phi} array<double>" for phi in _PHI)])
+    listed = profiles.mapInArrow(run, schema).selectExpr("*", f"explode(sequence(0, {len(FACTORS) - 1})) AS position")
+    return listed.selectExpr(key, "position", *(f"{phi}[position] AS {phi}" for phi in _PHI))
+
+
 def _by_strength(explained: DataFrame, key: str, name: str) -> DataFrame:
     return explained.selectExpr("*", f"row_number() {over([key], 'abs(phi) DESC, position')} AS {name}")
 
@@ -131,5 +172,9 @@ def _designs(backgrounds: int, starting_points: int, seed: int) -> Iterator[list
     rng, width = np.random.default_rng(seed), len(FACTORS)
     starts = [point * width // starting_points for point in range(starting_points)]
     for _ in range(max(1, _DESIGNS // backgrounds)):
-        forward = [(turns + start) % width for turns in (rng.permutation(width) for _ in range(backgrounds)) for start in starts]
+        forward = [
+            (turns + start) % width
+            for turns in (rng.permutation(width) for _ in range(backgrounds))
+            for start in starts
+        ]
         yield [walk.tolist() for turns in forward for walk in (turns, width - 1 - turns)]

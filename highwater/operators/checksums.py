@@ -27,7 +27,9 @@ def file_hashes(files: DataFrame) -> DataFrame:
 
 def manifest_entries(files: DataFrame) -> DataFrame:
     """The `expected` hash of every listed file; of repeated entries, the last."""
-    members = _manifests(files).selectExpr("folder", "posexplode(arrays_zip(json_names, json_values)) AS (place, member)")
+    members = _manifests(files).selectExpr(
+        "folder", "posexplode(arrays_zip(json_names, json_values)) AS (place, member)"
+    )
     name, value = strict_json.as_string("member.json_names"), strict_json.as_string("member.json_values")
     entries = members.selectExpr("folder", "place", f"{name} AS file_name", f"{value} AS expected")
     return aggregate(entries, _FILE, {"expected": "min_by(expected, place)"})
@@ -45,7 +47,9 @@ def verify(files: DataFrame) -> DataFrame:
         ("expected != actual", "'MISMATCH'"),
     ]
     status = first_match(failures, "'OK'")
-    return present.join(listed, _FILE, "full").selectExpr(*_FILE, "expected", "actual", "size_bytes", f"{status} AS status")
+    return present.join(listed, _FILE, "full").selectExpr(
+        *_FILE, "expected", "actual", "size_bytes", f"{status} AS status"
+    )
 
 
 def merge_hashes(files: DataFrame) -> DataFrame:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from highwater.domain import FACTORS, SEED
-from highwater.functions.sql import aggregate, array, number, total
+from highwater.functions.sql import aggregate, array
+from highwater.operators.sampling import simple_sample
 
 CENTRES = 10
+SEEDING_ROWS = 30_000
 
 # A centre is settled once each coordinate is this close to the mean of its members.
 SETTLED_WITHIN = 0.05
 _CENTRE_DECIMALS = 6
+_SEEDING_TASKS = 2
 
 
 class Centre(NamedTuple):
@@ -28,31 +32,61 @@ class Centre(NamedTuple):
 
 
 def typical_profiles(
-    profiles: DataFrame, factors: Sequence[str] = FACTORS, count: int = CENTRES, seed: int = SEED
+    profiles: DataFrame,
+    key: str,
+    factors: Sequence[str] = FACTORS,
+    count: int = CENTRES,
+    seeding_rows: int = SEEDING_ROWS,
 ) -> list[Centre]:
-    """Cluster all rows of complete profiles by k-means.
+    """Cluster all rows of complete profiles by k-means; fewer than `count` groups only if no more are distinct.
 
-    MLlib stops by how far centres moved. The pass that counts the members also checks that every
-    centre has some and lies at their mean, and is repeated as a further step until that holds.
+    The many early iterations need no precision, so they run on a sample. From there, a few
+    iterations over all rows move every centre to the mean of its members.
     """
     if profiles.isEmpty():
         return []
-    points = profiles.select(array_to_vector(F.expr(array(factors))).alias("features"))
-    centres = np.array(KMeans(k=count, seed=seed, maxIter=100, tol=SETTLED_WITHIN).fit(points).clusterCenters())
+    centres = _starting_centres(simple_sample(profiles, key, seeding_rows), key, factors, count)
     while True:
         centres = np.unique(centres.round(_CENTRE_DECIMALS), axis=0)
-        groups = sorted(_groups(profiles, factors, centres).collect())
-        means = np.array([group.mean for group in groups])
-        if means.shape == centres.shape and np.abs(means - centres).max() <= SETTLED_WITHIN:
-            return [Centre(centre, group.members, group.squared_error) for centre, group in zip(centres.tolist(), groups)]
-        centres = means
-
-
-def _groups(profiles: DataFrame, factors: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Assign each row to its nearest centre, the first on a tie, and summarise the groups."""
-    distances = array(total(f"pow({name} - {number(at)}, 2)" for name, at in zip(factors, centre)) for centre in centres)
-    assigned = profiles.selectExpr(*factors, f"{distances} AS distances").selectExpr(
-        *factors, "array_min(distances) AS distance", "array_position(distances, array_min(distances)) AS centre"
-    )
-    measures = {"members": "count(*)", "squared_error": "sum(distance)", "mean": array(f"avg({name})" for name in factors)}
-    return aggregate(assigned, ["centre"], measures)
+        groups = _groups(profiles.select(*factors), centres)
+        moved = np.array([group.mean for group in groups])
+        distance, outlier = max(group.farthest for group in groups)
+        if len(groups) < count and distance > 10.0**-_CENTRE_DECIMALS:
+            moved = np.vstack([moved, outlier])
+        elif moved.shape == centres.shape and np.abs(moved - centres).max() <= SETTLED_WITHIN:
+            return [Centre(at, group.members, group.squared_error) for at, group in zip(centres.tolist(), groups)]
+        centres = moved
+
+
+def _starting_centres(sample: DataFrame, key: str, factors: Sequence[str], count: int) -> np.ndarray:
+    """MLlib's draws follow the layout of the rows, so the sample is given a fixed one."""
+    ordered = sample.repartition(_SEEDING_TASKS, key).sortWithinPartitions(key)
+    points = ordered.select(array_to_vector(F.expr(array(factors))).alias("features")).cache()
+    try:
+        return np.array(KMeans(k=count, seed=SEED, maxIter=100, tol=SETTLED_WITHIN).fit(points).clusterCenters())
+    finally:
+        points.unpersist()
+
+
+def _groups(profiles: DataFrame, centres: np.ndarray) -> list[Row]:
+    """Assign each row to its nearest centre, the first on a tie, and summarise the groups in their order."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack(batch.columns)
+            distances = np.array([np.square(points - centre).sum(axis=1) for centre in centres])
+            nearest, parts = distances.argmin(axis=0), []
+            for centre in np.unique(nearest):
+                own, errors = points[nearest == centre], distances[centre, nearest == centre]
+                sums = {"centre": centre, "n": len(own), "sums": own.sum(axis=0), "error": errors.sum()}
+                parts.append(sums | {"reach": errors.max(), "outlier": own[errors.argmax()]})
+            yield pa.RecordBatch.from_pylist(parts)
+
+    schema = "centre bigint, n bigint, sums array<double>, error double, reach double, outlier array<double>"
+    measures = {
+        "members": "sum(n)",
+        "squared_error": "sum(error)",
+        "mean": array(f"sum(sums[{at}]) / sum(n)" for at in range(centres.shape[1])),
+        "farthest": "max(struct(reach, outlier))",
+    }
+    return sorted(aggregate(profiles.mapInArrow(partial_sums, schema), ["centre"], measures).collect())

@@ -25,10 +25,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its `status` and, if that is OK, its factors and target as numbers."""
     picked = _data_lines(lines).selectExpr("*", "transform(places, place -> coalesce(get(cells, place), '')) AS picked")
     parsed = with_columns_once(picked, {"parsed": f"transform(picked, cell -> {cell_number('cell')})"})
-    has_text = f"array_contains(zip_with(picked, parsed, (cell, value) -> value IS NULL AND NOT {is_gap('cell')}), true)"
+    is_text = f"(cell, value) -> value IS NULL AND NOT {is_gap('cell')}"
+    has_text = f"array_contains(zip_with(picked, parsed, {is_text}), true)"
     status = first_match([(f"NOT ({_WELL_FORMED})", "'MALFORMED'"), (has_text, "'NOT_NUMERIC'")], "'OK'")
     values = {name: f"IF(status = 'OK', parsed[{place}], NULL)" for place, name in enumerate(EXPECTED_COLUMNS)}
-    return with_columns_once(parsed, {"status": status}).selectExpr("file_name", "line_no", "line", "status", *aliased(values))
+    return with_columns_once(parsed, {"status": status}).selectExpr(
+        "file_name", "line_no", "line", "status", *aliased(values)
+    )
 
 
 def schema_report(lines: DataFrame) -> DataFrame:
@@ -36,7 +39,9 @@ def schema_report(lines: DataFrame) -> DataFrame:
     kinds = {"filled": "count(*)", "numbers": f"count({cell_number('cell')})", "gaps": f"count_if({is_gap('cell')})"}
     counts = aggregate(_cells(lines), _COLUMN, kinds)
     names = f"concat(header, array_except({texts(EXPECTED_COLUMNS)}, header))"
-    columns = _headers(lines).selectExpr("file_name", "size(header) AS width", f"posexplode({names}) AS (place, column_name)")
+    columns = _headers(lines).selectExpr(
+        "file_name", "size(header) AS width", f"posexplode({names}) AS (place, column_name)"
+    )
     statuses = [
         ("place >= width", "'MISSING'"),
         (f"array_contains({texts(EXPECTED_COLUMNS)}, column_name)", "'OK'"),
@@ -51,7 +56,9 @@ def schema_report(lines: DataFrame) -> DataFrame:
     }
     delivered = {name: f"IF(place < width, {fact}, NULL)" for name, fact in facts.items()}
     status = first_match(statuses, "'UNKNOWN'")
-    return columns.join(counts, _COLUMN, "left").selectExpr("file_name", "column_name", f"{status} AS status", *aliased(delivered))
+    return columns.join(counts, _COLUMN, "left").selectExpr(
+        "file_name", "column_name", f"{status} AS status", *aliased(delivered)
+    )
 
 
 def proxy_report(lines: DataFrame, limit: float = LEAKAGE_LIMIT) -> DataFrame:
@@ -63,7 +70,9 @@ def proxy_report(lines: DataFrame, limit: float = LEAKAGE_LIMIT) -> DataFrame:
     return (
         columns.where("place != target_place")
         .join(found, _COLUMN, "left")
-        .selectExpr("file_name", "column_name", "coalesce(n, 0) AS n", "correlation", f"{leaks('correlation', limit)} AS leaks")
+        .selectExpr(
+            "file_name", "column_name", "coalesce(n, 0) AS n", "correlation", f"{leaks('correlation', limit)} AS leaks"
+        )
     )
 
 
@@ -73,7 +82,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     target_place = f"int(coalesce(nullif(array_position(header, {text(TARGET)}), 0), size(header))) - 1"
     factor_places = f"transform({texts(FACTORS)}, name -> int(array_position(header, name)) - 1)"
     return with_columns_once(named, {"header": f"coalesce({cells('bare')}, array())"}).selectExpr(
-        "file_name", "header", f"{target_place} AS target_place", f"array_append({factor_places}, {target_place}) AS places"
+        "file_name",
+        "header",
+        f"{target_place} AS target_place",
+        f"array_append({factor_places}, {target_place}) AS places",
     )
 
 
@@ -86,5 +98,7 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the well-formed lines, with its `place` and its line's `target`."""
-    targets = with_columns_once(_data_lines(lines).where(_WELL_FORMED), {"target": cell_number("get(cells, target_place)")})
+    targets = with_columns_once(
+        _data_lines(lines).where(_WELL_FORMED), {"target": cell_number("get(cells, target_place)")}
+    )
     return targets.selectExpr("file_name", "target", "posexplode(cells) AS (place, cell)")

@@ -6,15 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
 from highwater.functions.sql import aggregate, aliased, array, number, numbers, over, total, with_columns
 from highwater.functions.tails import kolmogorov_tail
+from highwater.operators.buckets import refined_buckets
 from highwater.operators.joins import salted_join
 from highwater.operators.ordering import running_totals
 from highwater.operators.quantiles import column_quantiles, even_shares
 from highwater.operators.reshape import for_every_column, melt, name_at
+from highwater.runtime import small_table
 
 # Drift is flagged above these values; with fewer values on a side, no distance is given.
 KS_LIMIT = 0.20
@@ -44,7 +48,9 @@ def ks_test(sides: DataFrame, columns: Sequence[str], limit: float = KS_LIMIT) -
     """The exact two-sample Kolmogorov-Smirnov distance of each column, with its asymptotic p-value."""
     found = with_columns(for_every_column(_ks_distances(sides, columns, [], limit), columns, "factor"), _ZERO_FILLED)
     usable = with_columns(found, {"ks_stat": f"IF({_ENOUGH}, ks_stat, NULL)"})
-    scaled = usable.selectExpr("*", "ks_stat * sqrt(try_divide(double(n_reference) * n_live, n_reference + n_live)) AS scaled")
+    scaled = usable.selectExpr(
+        "*", "ks_stat * sqrt(try_divide(double(n_reference) * n_live, n_reference + n_live)) AS scaled"
+    )
     return scaled.selectExpr(
         "factor",
         "n_reference",
@@ -67,26 +73,27 @@ def ks_by_group(sides: DataFrame, columns: Sequence[str], group: str, salt: str,
     return found.selectExpr(group, f"{name_at(columns)} AS factor", "n_reference", "n_live", "ks_stat", "drifted")
 
 
-def sketched_ks(sides: DataFrame, columns: Sequence[str], points: int = 1000, limit: float = KS_LIMIT) -> DataFrame:
-    """Estimate each column's distance in one pass, to within `2 / points`.
+def estimated_ks(sides: DataFrame, columns: Sequence[str], tolerance: float, limit: float = KS_LIMIT) -> DataFrame:
+    """Each column's distance to within `tolerance`, usually from one pass and without shuffling any values.
 
-    Each side is replaced by `points` evenly spaced quantiles from a mergeable sketch. The steps
-    and the sketch each move its cumulative shares by `0.5 / points` at most, tied values included.
+    The gap between the sides is known exactly at the end of every bucket. A bucket is only
+    sliced if the gap inside it could exceed the widest known one by more than the tolerance.
     """
-    shares = numbers((step + 0.5) / points for step in range(points))
-    sketch = {"n": "count(*)", "quantiles": f"percentile_approx(value, {shares}, {2 * points})"}
-    sketches = aggregate(melt(sides, columns, ["is_live"]), ["position", "is_live"], sketch)
-    steps = sketches.selectExpr("position", "is_live", "n", "explode(quantiles) AS value")
-    gaps = steps.selectExpr("*", "sum(IF(is_live, 1, -1)) OVER (PARTITION BY position ORDER BY value) AS gap")
-    measures = {"n_reference": "max(IF(is_live, 0, n))", "n_live": "max(IF(is_live, n, 0))", "gap": f"max(abs(gap)) / {points}"}
-    found = with_columns(for_every_column(aggregate(gaps, ["position"], measures), columns, "feature"), _ZERO_FILLED)
-    return found.selectExpr(
-        "feature",
-        "n_reference",
-        "n_live",
-        f"IF({_ENOUGH}, gap, NULL) AS ks_estimate",
-        f"{_ENOUGH} AND gap > {number(limit)} AS drifted",
-    )
+
+    def too_coarse(buckets: pd.DataFrame) -> np.ndarray:
+        past, live = _shares(buckets)
+        gaps = np.cumsum(live - past)
+        return np.maximum(gaps + past, live - gaps) > np.abs(gaps).max() + tolerance
+
+    found, rows = refined_buckets(melt(sides, columns, ["is_live"]), ["position"], too_coarse, _SIDES), []
+    for position, column in enumerate(columns):
+        sizes, estimate = (0, 0), None
+        if (buckets := found.get((position,))) is not None:
+            sizes, (past, live) = (buckets.past.sum(), buckets.live.sum()), _shares(buckets)
+            estimate = min(1.0, np.abs(np.cumsum(live - past)).max()) if min(sizes) >= MIN_SAMPLES else None
+        rows.append((column, *sizes, estimate, estimate is not None and estimate > limit))
+    schema = "feature string, n_reference bigint, n_live bigint, ks_estimate double, drifted boolean"
+    return small_table(sides.sparkSession, rows, schema)
 
 
 def with_drift_count(distances: DataFrame, group: str) -> DataFrame:
@@ -134,7 +141,9 @@ class StabilityBaseline:
 def stability_index(history: DataFrame, live: DataFrame, columns: Sequence[str], limit: float = PSI_LIMIT) -> DataFrame:
     """The population stability index of every column; null where a side has no values."""
     found = StabilityBaseline.fit(history, columns).compare(live, limit=limit).drop("factor")
-    return for_every_column(found, columns, "factor").selectExpr("factor", "psi", "outside_share", "alert IS TRUE AS alert")
+    return for_every_column(found, columns, "factor").selectExpr(
+        "factor", "psi", "outside_share", "alert IS TRUE AS alert"
+    )
 
 
 def _bucket_counts(table: DataFrame, columns: Sequence[str], edges: list[list], keys: Sequence[str]) -> DataFrame:
@@ -154,7 +163,9 @@ def _ks_distances(sides: DataFrame, columns: Sequence[str], keys: Sequence[str],
     counts = aggregate(melt(sides, columns, [*keys, "is_live"]), [*series, "value"], _SIDES)
     running = running_totals(counts, series, ["value"], list(_SIDES))
     gap = f"abs({_product('running_past', 'total_live')} - {_product('running_live', 'total_past')})"
-    widest = aggregate(running, series, {"n_reference": "max(total_past)", "n_live": "max(total_live)", "gap": f"max({gap})"})
+    widest = aggregate(
+        running, series, {"n_reference": "max(total_past)", "n_live": "max(total_live)", "gap": f"max({gap})"}
+    )
     whole, bound = _product("n_reference", "n_live"), Fraction(str(limit))
     return widest.selectExpr(
         *series,
@@ -165,5 +176,10 @@ def _ks_distances(sides: DataFrame, columns: Sequence[str], keys: Sequence[str],
     )
 
 
+def _shares(buckets: pd.DataFrame) -> list[np.ndarray]:
+    """Each bucket's share of the historical and of the live values."""
+    return [buckets[side].to_numpy() / max(buckets[side].sum(), 1) for side in _SIDES]
+
+
 def _product(left: str, right: str) -> str:
     return f"(CAST({left} AS decimal(15)) * CAST({right} AS decimal(15)))"

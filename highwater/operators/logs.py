@@ -47,13 +47,16 @@ def prediction_records(requests: DataFrame, model: Transformer) -> DataFrame:
 def parse_log(lines: DataFrame) -> DataFrame:
     """Append `is_json` and the fields of a prediction to each line; a field of the wrong type is null."""
     stamp = strict_json.as_string(strict_json.member("timestamp"))
+    utc_stamp = f"IF({stamp} RLIKE {text(_UTC_TIMESTAMP)}, replace({stamp}, 'Z'), NULL)"
     fields = {
         "is_json": "json_names IS NOT NULL",
-        "logged_at": f"try_cast(IF({stamp} RLIKE {text(_UTC_TIMESTAMP)}, replace({stamp}, 'Z'), NULL) AS timestamp_ntz)",
+        "logged_at": f"try_cast({utc_stamp} AS timestamp_ntz)",
         **{name: strict_json.as_string(strict_json.member(name)) for name in ("predicted_class", "input_hash")},
         **{name: strict_json.as_number(strict_json.member(name)) for name in ("confidence", "latency_ms")},
     }
-    return with_columns(strict_json.with_members(lines, strict_json.marked("line")), fields).drop("json_names", "json_values")
+    return with_columns(strict_json.with_members(lines, strict_json.marked("line")), fields).drop(
+        "json_names", "json_values"
+    )
 
 
 def logged_predictions(lines: DataFrame) -> DataFrame:
@@ -82,9 +85,10 @@ def hourly_summary(predictions: DataFrame) -> DataFrame:
 def daily_latency(predictions: DataFrame) -> DataFrame:
     """Sketched latency percentiles (rank error 0.0001) and distinct inputs (about 1% error) per UTC day."""
     shares = array(f"{percent / 100}D" for percent in LATENCY_PERCENTS)
+    inputs = "hll_sketch_agg(IF(input_hash IS NULL, NULL, xxhash64(input_hash)), 14)"
     measures = {
         "predictions": "count(*)",
-        "distinct_inputs": "hll_sketch_estimate(hll_sketch_agg(IF(input_hash IS NULL, NULL, xxhash64(input_hash)), 14))",
+        "distinct_inputs": f"hll_sketch_estimate({inputs})",
         "latencies": f"percentile_approx(latency_ms, {shares}, 10000)",
     }
     days = aggregate(with_columns(predictions, {"day": "date(logged_at)"}), ["day"], measures)

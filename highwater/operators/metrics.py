@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS, PROBABILITIES
-from highwater.functions.levels import level_code, top_level
+from highwater.functions.levels import HIGHEST_PROBABILITY, level_code, probability_band, top_level
 from highwater.functions.sql import aggregate, aliased, number, over, rounded, text, total, with_variants
 from highwater.operators.ordering import running_totals
 from highwater.operators.reshape import melt_all, name_at
@@ -24,6 +24,9 @@ MISS_COST = 5
 THRESHOLD_PERCENTS = range(10, 90, 5)
 FALLBACK_PERCENT = 50
 
+# Confidence floors that are tried, in percent. The top level always has a third at least.
+FLOOR_PERCENTS = range(30, 100, 5)
+
 
 def cell(actual: str, predicted: str) -> str:
     """The tally's count of rows of one level that were predicted as another."""
@@ -104,7 +107,11 @@ def level_report(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def miss_cost(tallies: DataFrame, keys: Sequence[str] = (), cost: int = MISS_COST) -> DataFrame:
     """Price missed and false High predictions, also relative to missing every High."""
     hits = cell("High", "High")
-    counts = {"high_support": support("High"), "missed": f"{support('High')} - {hits}", "false_alarms": f"{predicted_as('High')} - {hits}"}
+    counts = {
+        "high_support": support("High"),
+        "missed": f"{support('High')} - {hits}",
+        "false_alarms": f"{predicted_as('High')} - {hits}",
+    }
     priced = tallies.selectExpr(*keys, *aliased(counts)).selectExpr("*", f"{cost} * missed + false_alarms AS cost")
     return priced.selectExpr("*", f"try_divide(cost, {cost} * high_support) AS normalised_cost")
 
@@ -113,16 +120,19 @@ def roc_areas(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFr
     """The exact one-against-rest `auc` per group and level, tied probabilities counting half.
 
     The area is the share of won comparisons between a row of the level and any other row.
-    Scores are cut into narrow bands of log-odds, some 160,000 at most. Comparisons within a band
+    Scores are cut into a bounded number of narrow bands. Comparisons within a band
     are counted where the band lands, and those between bands need only the bands' totals.
     """
     series = [*keys, "position"]
-    log_odds = "ln(greatest(value, 1e-320D)) - ln(greatest(1 - value, 1e-17D))"
-    counts = _score_counts(scored, label, keys, PROBABILITIES).selectExpr("*", f"floor(200 * ({log_odds})) AS band")
+    counts = _score_counts(scored, label, keys, PROBABILITIES).selectExpr("*", f"{probability_band('value')} AS band")
 
     def count_wins(table: DataFrame, groups: list[str], order: str) -> DataFrame:
         beaten = table.selectExpr("*", f"sum(negatives) {over(groups, order)} - negatives AS beaten")
-        sums = {"wins": "sum(wins + double(positives) * beaten)", "positives": "sum(positives)", "negatives": "sum(negatives)"}
+        sums = {
+            "wins": "sum(wins + double(positives) * beaten)",
+            "positives": "sum(positives)",
+            "negatives": "sum(negatives)",
+        }
         return aggregate(beaten, groups, sums)
 
     bands = count_wins(counts.selectExpr("*", "double(positives) * negatives / 2 AS wins"), ["band", *series], "value")
@@ -151,30 +161,52 @@ def roc_points(scored: DataFrame, label: str) -> DataFrame:
 def leaderboard(tallies: DataFrame, areas: DataFrame, key: str) -> DataFrame:
     """One row per model with its headline measures, ranked by weighted F1 to four decimals."""
     mean_area = aggregate(areas, [key], {"roc_auc": f"IF(count(auc) = {len(LEVELS)}, avg(auc), NULL)"})
-    measures = {"accuracy": ACCURACY, "f1_weighted": F1_WEIGHTED, "f1_macro": F1_MACRO, "roc_auc": "roc_auc", "brier": BRIER_SUM}
+    measures = {
+        "accuracy": ACCURACY,
+        "f1_weighted": F1_WEIGHTED,
+        "f1_macro": F1_MACRO,
+        "roc_auc": "roc_auc",
+        "brier": BRIER_SUM,
+    }
     measured = tallies.join(mean_area, key, "left").selectExpr(key, "n", *aliased(measures))
     return measured.selectExpr("*", f"row_number() {over(order=f'round(f1_weighted, 4) DESC, {key}')} AS rank")
 
 
 def threshold_sweep(scored: DataFrame, label: str, percents: Sequence[int] = THRESHOLD_PERCENTS) -> DataFrame:
     """Precision, recall and F1 of flagging High at each threshold; the lowest of the best is marked."""
-    passed = total(f"int(p_high >= {number(percent / 100)})" for percent in percents)
-    steps = scored.selectExpr(f"{passed} AS passed", f"{label} = 'High' AS is_high").groupBy("passed", "is_high").count()
-    sums, rows = {"highs": "coalesce(sum(IF(is_high, count, 0)), 0)"}, []
-    for place, percent in enumerate(sorted(percents)):
-        sums[f"flagged_{place}"] = f"coalesce(sum(IF(passed > {place}, count, 0)), 0)"
-        sums[f"hits_{place}"] = f"coalesce(sum(IF(passed > {place} AND is_high, count, 0)), 0)"
-        rows.append({"threshold_percent": percent, "flagged": f"flagged_{place}", "hits": f"hits_{place}"})
     rates = {
-        "precision": ratio_or_zero("hits", "flagged"),
-        "recall": ratio_or_zero("hits", "highs"),
-        "f1": ratio_or_zero("2 * hits", "flagged + highs"),
+        "precision": ratio_or_zero("hits", "passed"),
+        "recall": ratio_or_zero("hits", "all_hits"),
+        "f1": ratio_or_zero("2 * hits", "passed + all_hits"),
     }
-    swept = with_variants(aggregate(steps, [], sums), rows).selectExpr(*rows[0], *aliased(rates))
+    counts = _counts_from(scored, "p_high", f"{label} = 'High'", percents)
+    swept = counts.selectExpr("percent AS threshold_percent", "passed AS flagged", "hits", *aliased(rates))
     preference = f"f1 DESC, (f1 = 0 AND threshold_percent = {FALLBACK_PERCENT}) DESC, threshold_percent"
     return swept.selectExpr("*", f"row_number() {over(order=preference)} = 1 AS is_best")
 
 
+def floor_sweep(scored: DataFrame, label: str, percents: Sequence[int] = FLOOR_PERCENTS) -> DataFrame:
+    """For each confidence floor: how many rows would be `answered`, their share, and how right those answers are."""
+    return _counts_from(scored, HIGHEST_PROBABILITY, f"{label} = {top_level()}", percents).selectExpr(
+        "percent AS floor_percent",
+        "passed AS answered",
+        "try_divide(passed, n) AS coverage",
+        "try_divide(hits, passed) AS accuracy",
+    )
+
+
+def _counts_from(scored: DataFrame, score: str, is_hit: str, percents: Sequence[int]) -> DataFrame:
+    """Per `percent`, the rows whose score reaches it (`passed`) and the `hits` among them, of `n` and `all_hits`."""
+    reached = total(f"int({score} >= {number(percent / 100)})" for percent in percents)
+    steps = scored.selectExpr(f"{reached} AS reached", f"{is_hit} AS is_hit").groupBy("reached", "is_hit").count()
+    conditions, rows = {"n": "true", "all_hits": "is_hit"}, []
+    for place, percent in enumerate(sorted(percents)):
+        conditions |= {f"passed_{place}": f"reached > {place}", f"hits_{place}": f"reached > {place} AND is_hit"}
+        rows.append({"percent": percent, "passed": f"passed_{place}", "hits": f"hits_{place}"})
+    sums = {name: f"coalesce(sum(count) FILTER (WHERE {condition}), 0)" for name, condition in conditions.items()}
+    return with_variants(aggregate(steps, [], sums), rows)
+
+
 def _score_counts(scored: DataFrame, label: str, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """Per level and distinct score, how many rows are of that level and how many are not."""
     coded = scored.selectExpr(*keys, *PROBABILITIES, f"{level_code(label)} AS _actual")

@@ -11,7 +11,9 @@ from highwater.functions.sql import aggregate, aliased, over
 from highwater.runtime import checkpointed
 
 
-def running_totals(table: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]) -> DataFrame:
+def running_totals(
+    table: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+) -> DataFrame:
     """Append `running_<amount>`, up to and including each row, and the group's `total_<amount>`.
 
     A plain window would sort each group in one task. Instead the ordered rows are cut into

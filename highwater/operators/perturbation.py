@@ -71,13 +71,17 @@ def refilled_factors(medians: Mapping[str, float | None]) -> dict[str, str]:
     return {name: f"IF(lost[{at}], {number(median)}, {name})" for at, (name, median) in enumerate(medians.items())}
 
 
-def noisy_copies(profiles: DataFrame, key: str, percents: Sequence[int] = STRESS_PERCENTS, seed: int = SEED) -> DataFrame:
+def noisy_copies(
+    profiles: DataFrame, key: str, percents: Sequence[int] = STRESS_PERCENTS, seed: int = SEED
+) -> DataFrame:
     """One copy of each complete profile per `noise_percent`."""
     copies = with_variants(profiles, ({"noise_percent": percent} for percent in percents))
     return with_columns(copies, noisy_factors(factor_spreads(profiles), "noise_percent", [key, seed]))
 
 
-def dropout_copies(profiles: DataFrame, key: str, percents: Sequence[int] = STRESS_PERCENTS, seed: int = SEED) -> DataFrame:
+def dropout_copies(
+    profiles: DataFrame, key: str, percents: Sequence[int] = STRESS_PERCENTS, seed: int = SEED
+) -> DataFrame:
     """One copy of each complete profile per `drop_percent`, with that share of factors set to their medians."""
     variants = ({"drop_percent": percent, "n_dropped": len(FACTORS) * percent // 100} for percent in percents)
     copies = with_lost_factors(with_variants(profiles, variants), "n_dropped", [key, seed])

@@ -44,7 +44,13 @@ def audit_values(table: DataFrame, ranges: Mapping[str, tuple[float, float]]) ->
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact median and maximum of each column."""
-    measures = {"n": "count(*)", "mean": "avg(value)", "std": "stddev_samp(value)", "low": "min(value)", "high": "max(value)"}
+    measures = {
+        "n": "count(*)",
+        "mean": "avg(value)",
+        "std": "stddev_samp(value)",
+        "low": "min(value)",
+        "high": "max(value)",
+    }
     found = for_every_column(aggregate(melt(table, columns), ["position"], measures), columns, "factor")
     median = f"{numbers(column_medians(table, columns).values())}[position]"
     return found.selectExpr(
@@ -70,10 +76,13 @@ def histograms(table: DataFrame, columns: Sequence[str], label: str, bins: int =
     values = _values_by_level(table, columns, label)
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
     ranges = aggregate(values, _GROUP, {"range_low": f"min(value) - {margin}", "range_high": f"max(value) + {margin}"})
-    place = f"int(least(floor(try_divide({bins} * (value - range_low), range_high - range_low) + {_EDGE_TOLERANCE}), {bins - 1}))"
+    scaled = f"try_divide({bins} * (value - range_low), range_high - range_low)"
+    place = f"int(least(floor({scaled} + {_EDGE_TOLERANCE}), {bins - 1}))"
     binned = values.join(F.broadcast(ranges), _GROUP).selectExpr(*ranges.columns, f"{place} AS bin")
     counts = aggregate(binned, binned.columns, {"n": "count(*)"})
-    groups = aggregate(counts, ranges.columns, {"counts": "map_from_entries(collect_list(struct(bin, n)))", "size": "sum(n)"})
+    groups = aggregate(
+        counts, ranges.columns, {"counts": "map_from_entries(collect_list(struct(bin, n)))", "size": "sum(n)"}
+    )
     count = "coalesce(try_element_at(counts, bin), 0)"
     return groups.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
         *_group_names(columns),
@@ -113,7 +122,9 @@ def density_curves(table: DataFrame, columns: Sequence[str], label: str, points:
     """
     values = _values_by_level(table, columns, label)
     bandwidth = "stddev_samp(value) * pow(count(*), -0.2D)"
-    shapes = aggregate(values, _GROUP, {"n": "count(*)", "low": "min(value)", "high": "max(value)", "bandwidth": bandwidth})
+    shapes = aggregate(
+        values, _GROUP, {"n": "count(*)", "low": "min(value)", "high": "max(value)", "bandwidth": bandwidth}
+    )
     shapes = shapes.selectExpr("*", f"sum(n) {over(['position'])} AS overall").where("low < high AND bandwidth > 0")
     grid = (
         aggregate(values, [*_GROUP, "value"], {"copies": "count(*)"})
@@ -123,16 +134,9 @@ def density_curves(table: DataFrame, columns: Sequence[str], label: str, points:
     )
     kernel = "copies * exp(-pow((x - value) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()) * overall)"
     curves = aggregate(grid, [*_GROUP, "point", "bandwidth", "x"], {"density": f"sum({kernel})"})
-    return curves.selectExpr(*_group_names(columns), "point", "bandwidth", "x", "IF(density < 1e-12D, 0D, density) AS density")
-
-
-def sketched_percentiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
-    """Percentiles from one pass of mergeable sketches; each is off by at most `rank_error` in rank."""
-    sketch = f"percentile_approx(value, {numbers(percent / 100 for percent in percents)}, {round(1 / rank_error)})"
-    found = aggregate(melt(table, columns), ["position"], {"n": "count(*)", "estimates": sketch})
-    listed = ({"percent": percent, "estimate": f"estimates[{place}]"} for place, percent in enumerate(percents))
-    rows = with_variants(for_every_column(found, columns, "feature"), listed)
-    return rows.selectExpr("feature", "percent", "coalesce(n, 0) AS n", "estimate")
+    return curves.selectExpr(
+        *_group_names(columns), "point", "bandwidth", "x", "IF(density < 1e-12D, 0D, density) AS density"
+    )
 
 
 def top_values(table: DataFrame, key: str, columns: Sequence[str], keep: int) -> DataFrame:

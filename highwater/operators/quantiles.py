@@ -1,57 +1,26 @@
-"""Exact quantiles of any number of rows, without sorting or shuffling the values.
+"""Quantiles of any number of rows, without sorting or shuffling the values.
 
-Spark's `percentile` gathers all distinct values of a group in one task. Here, one pass counts
-the values in a fixed set of ordered buckets, which tells the bucket of each wanted rank. If
-that bucket holds a single distinct value, as it does for ratings, the search is over.
-Otherwise another pass slices just that bucket a thousandfold, and so on. Only bucket counts
-leave the tasks, and their number does not depend on the number of rows.
+Spark's `percentile` gathers all distinct values of a group in one task. Here, bucket counts tell
+where each wanted rank lies, and only those buckets are looked at more closely.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from highwater.functions.sql import aggregate
+from highwater.operators.buckets import refined_buckets
 from highwater.operators.reshape import melt
 from highwater.runtime import small_table
 
 MEDIAN = Fraction(1, 2)
 
-# Even steps near zero and logarithmic ones beyond: under 60,000 buckets cover all doubles.
-_FIRST_BUCKET = """IF(abs(value) <= 64, floor(value * 256),
-                      bigint(signum(value)) * (16384 + floor(16 * ln(abs(value)))))"""
-_NEXT_BUCKET = "floor((value - span_low) / (span_high - span_low) * 1024)"
-
-
-class _Span(NamedTuple):
-    """The wanted value is the one at `rank`, from 0, among the values from `low` to `high`."""
-
-    low: float
-    high: float
-    rank: int
-
-
-class _Histogram:
-    def __init__(self, buckets: list[tuple[float, float, int]]):
-        self.buckets = sorted(buckets)
-        self.ends = np.cumsum([count for _, _, count in self.buckets])
-        self.size = int(self.ends[-1])
-
-    def narrow(self, rank: int) -> _Span:
-        place = int(np.searchsorted(self.ends, rank, side="right"))
-        low, high, count = self.buckets[place]
-        rank -= int(self.ends[place]) - count
-        if rank == 0:
-            return _Span(low, low, 0)
-        return _Span(high, high, 0) if rank == count - 1 else _Span(low, high, rank)
+Shares = Sequence[Fraction | float]
 
 
 def even_shares(parts: int) -> list[Fraction]:
@@ -59,32 +28,25 @@ def even_shares(parts: int) -> list[Fraction]:
     return [Fraction(step, parts) for step in range(parts + 1)]
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Sequence[Fraction | float]) -> dict[tuple, list[float]]:
-    """Linearly interpolated quantiles of the finite column `value`, for each of a few groups.
+def exact_quantiles(values: DataFrame, keys: Sequence[str], shares: Shares) -> dict[tuple, list[float]]:
+    """Linearly interpolated quantiles of the finite column `value`, for each of a few groups."""
+
+    def places(buckets: pd.DataFrame) -> list[Fraction]:
+        last = int(buckets.n.sum()) - 1
+        return [Fraction(str(share)) * last for share in shares]
 
-    `keys` must be non-null and take a fixed number of values, such as features and levels.
-    """
-    histograms = _histograms(values, keys, _FIRST_BUCKET)
-    places = {group: [Fraction(str(share)) * (found.size - 1) for share in shares] for group, found in histograms.items()}
-    spans = {
-        (group, rank): histograms[group].narrow(rank)
-        for group in places
-        for place in places[group]
-        for rank in (math.floor(place), math.ceil(place))
-    }
-    while unsettled := {search: span for search, span in spans.items() if span.low < span.high}:
-        spans |= _narrow_further(values, keys, unsettled)
+    def holders(buckets: pd.DataFrame) -> np.ndarray:
+        return _buckets_of(buckets, [(math.floor(place), math.ceil(place)) for place in places(buckets)])
 
-    def interpolate(group: tuple, place: Fraction) -> float:
-        below, above = spans[group, math.floor(place)].low, spans[group, math.ceil(place)].low
-        return float(Fraction(below) + (Fraction(above) - Fraction(below)) * (place % 1))
+    def interpolated(buckets: pd.DataFrame) -> list[float]:
+        around = (map(Fraction, pair) for pair in buckets.low.to_numpy()[holders(buckets)])
+        return [float(below + (above - below) * (place % 1)) for (below, above), place in zip(around, places(buckets))]
 
-    return {group: [interpolate(group, place) for place in places[group]] for group in places}
+    found = refined_buckets(values, keys, lambda buckets: np.isin(np.arange(len(buckets)), holders(buckets)))
+    return {group: interpolated(buckets) for group, buckets in found.items()}
 
 
-def column_quantiles(
-    table: DataFrame, columns: Sequence[str], shares: Sequence[Fraction | float]
-) -> dict[str, list[float | None]]:
+def column_quantiles(table: DataFrame, columns: Sequence[str], shares: Shares) -> dict[str, list[float | None]]:
     """Exact quantiles of each column's non-missing values; None where it has none."""
     found = exact_quantiles(melt(table, columns), ["position"], shares)
     return {column: found.get((position,), [None] * len(shares)) for position, column in enumerate(columns)}
@@ -94,19 +56,27 @@ def column_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float
     return {column: median for column, (median,) in column_quantiles(table, columns, [MEDIAN]).items()}
 
 
-def _histograms(values: DataFrame, keys: Sequence[str], bucket: str) -> dict[tuple, _Histogram]:
-    bucketed = values.selectExpr(*keys, "value", f"{bucket} AS bucket")
-    counts = aggregate(bucketed, [*keys, "bucket"], {"low": "min(value)", "high": "max(value)", "n": "count(*)"})
-    buckets = defaultdict(list)
-    for *group, _, low, high, count in zip(*counts.toArrow().to_pydict().values()):
-        buckets[tuple(group)].append((low, high, count))
-    return {group: _Histogram(found) for group, found in buckets.items()}
+def estimated_percentiles(
+    table: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
+) -> DataFrame:
+    """Per `feature` and `percent`, one of its `n` values whose rank is off by a share `rank_error` at most."""
+
+    def holders(buckets: pd.DataFrame) -> np.ndarray:
+        size = int(buckets.n.sum())
+        return _buckets_of(buckets, [max(math.ceil(Fraction(percent * size, 100)) - 1, 0) for percent in percents])
+
+    def too_coarse(buckets: pd.DataFrame) -> np.ndarray:
+        return np.isin(np.arange(len(buckets)), holders(buckets)) & (buckets.n > rank_error * buckets.n.sum())
+
+    found, rows = refined_buckets(melt(table, columns), ["position"], too_coarse), []
+    for position, column in enumerate(columns):
+        size, estimates = 0, [None] * len(percents)
+        if (buckets := found.get((position,))) is not None:
+            size, estimates = buckets.n.sum(), buckets.low.iloc[holders(buckets)]
+        rows += [(column, percent, size, estimate) for percent, estimate in zip(percents, estimates)]
+    return small_table(table.sparkSession, rows, "feature string, percent int, n bigint, estimate double")
 
 
-def _narrow_further(values: DataFrame, keys: Sequence[str], spans: dict[tuple, _Span]) -> dict[tuple, _Span]:
-    """One more pass over the values in the given spans, of which there are two per quantile at most."""
-    ranges = {(*group, span.low, span.high) for (group, _), span in spans.items()}
-    schema = values.selectExpr(*keys, "value AS span_low", "value AS span_high").schema
-    inside = values.join(F.broadcast(small_table(values.sparkSession, ranges, schema)), list(keys))
-    histograms = _histograms(inside.where("value >= span_low AND value <= span_high"), schema.names, _NEXT_BUCKET)
-    return {(group, rank): histograms[*group, span.low, span.high].narrow(span.rank) for (group, rank), span in spans.items()}
+def _buckets_of(buckets: pd.DataFrame, ranks: Sequence) -> np.ndarray:
+    """The position of the bucket that holds each rank, both counted from 0."""
+    return np.searchsorted(buckets.n.to_numpy().cumsum(), ranks, side="right")

@@ -14,7 +14,6 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from highwater.domain import SEED
 from highwater.functions.draws import ticket
@@ -37,12 +36,17 @@ class _Search(NamedTuple):
 
 
 def simple_sample(table: DataFrame, key: str, size: int, seed: int | str = SEED) -> DataFrame:
-    """A sample without replacement: the rows with the lowest tickets."""
-    return table.orderBy(F.expr(ticket(key, seed))).limit(size)
+    """A sample without replacement: the `size` rows with the lowest tickets."""
+    parted = _with_part(table, key, "'all'", seed, lambda rows: [min(size, rows)])
+    return parted.where("_part = 0").drop("_part")
 
 
 def with_holdout(
-    table: DataFrame, key: str, stratum: str, share: Fraction | float = HOLDOUT_SHARE, seed: int | str = f"holdout{SEED}"
+    table: DataFrame,
+    key: str,
+    stratum: str,
+    share: Fraction | float = HOLDOUT_SHARE,
+    seed: int | str = f"holdout{SEED}",
 ) -> DataFrame:
     """Append `holdout`, true for `share` of each stratum's rows, rounded half up."""
 
@@ -52,7 +56,9 @@ def with_holdout(
     return _with_part(table, key, stratum, seed, held_out).selectExpr("* EXCEPT (_part)", "_part = 0 AS holdout")
 
 
-def with_folds(table: DataFrame, key: str, stratum: str, folds: int = FOLDS, seed: int | str = f"fold{SEED}") -> DataFrame:
+def with_folds(
+    table: DataFrame, key: str, stratum: str, folds: int = FOLDS, seed: int | str = f"fold{SEED}"
+) -> DataFrame:
     """Append `fold`, from 0. Within each stratum, fold sizes differ by one at most."""
 
     def fold_ends(size: int) -> list[int]:
@@ -61,7 +67,9 @@ def with_folds(table: DataFrame, key: str, stratum: str, folds: int = FOLDS, see
     return _with_part(table, key, stratum, seed, fold_ends).withColumnRenamed("_part", "fold")
 
 
-def _with_part(table: DataFrame, key: str, stratum: str, seed: int | str, ends: Callable[[int], Sequence[int]]) -> DataFrame:
+def _with_part(
+    table: DataFrame, key: str, stratum: str, seed: int | str, ends: Callable[[int], Sequence[int]]
+) -> DataFrame:
     """Append `_part`, cutting each of a few strata, in ticket order, after the ranks `ends(size)`."""
     ticketed = table.selectExpr("*", f"string({stratum}) AS _stratum", f"{ticket(key, seed)} AS _ticket")
     cutoffs = _cutoffs(ticketed, ends)
@@ -89,7 +97,9 @@ def _cutoffs(ticketed: DataFrame, ends: Callable[[int], Sequence[int]]) -> dict[
         crowded = any(search.size > _FEW_TICKETS for _, search in pending)
         digits = digits + _DIGITS_PER_PASS if crowded else _TICKET_DIGITS
         counts = _prefix_counts(candidates, digits)
-        searches = {stratum: [_narrow(search, counts[stratum]) for search in found] for stratum, found in searches.items()}
+        searches = {
+            stratum: [_narrow(search, counts[stratum]) for search in found] for stratum, found in searches.items()
+        }
     return {stratum: [search.prefix for search in found] for stratum, found in searches.items()}
 
 

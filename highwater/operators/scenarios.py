@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from highwater.domain import DOMAIN_FEATURES, FACTORS, PROBABILITIES
 from highwater.functions.features import derived_features
 from highwater.functions.levels import served_class, shown
 from highwater.functions.ratings import default_profile, in_range
-from highwater.functions.sql import aliased, array, first_match, names_where, number, rounded, with_columns
+from highwater.functions.sql import aliased, array, first_match, names_where, number, rounded, struct, with_columns
 from highwater.ml.stage import with_probabilities
 from highwater.operators.joins import salted_join
 from highwater.operators.reshape import name_at
@@ -44,16 +45,21 @@ def what_if(scenarios: DataFrame, districts: DataFrame, model: Transformer) -> D
 
     planned = judged(scenarios.selectExpr("scenario_id", "district_id", *FACTORS), "scenario")
     baselines = judged(districts.selectExpr("district_id", *FACTORS), "baseline")
-    problems = [("baseline_valid IS NULL", "'NO_DISTRICT'"), ("NOT (baseline_valid AND scenario_valid)", "'OUT_OF_RANGE'")]
+    problems = [
+        ("baseline_valid IS NULL", "'NO_DISTRICT'"),
+        ("NOT (baseline_valid AND scenario_valid)", "'OUT_OF_RANGE'"),
+    ]
     joined = salted_join(planned, baselines, "district_id", salt="scenario_id", how="left")
-    compared = {name: f"IF(status = 'OK', {value}, NULL)" for name, value in risk_change("baseline", "scenario").items()}
+    compared = {
+        name: f"IF(status = 'OK', {value}, NULL)" for name, value in risk_change("baseline", "scenario").items()
+    }
     checked = with_columns(joined, {"status": first_match(problems, "'OK'")})
     return checked.selectExpr("scenario_id", "district_id", "status", *aliased(compared))
 
 
 def factor_changes(scenarios: DataFrame, districts: DataFrame, keep: int = LISTED_CHANGES) -> DataFrame:
     """Each scenario's largest notable changes of single factors."""
-    changes = _ranked_changes(scenarios, districts, default_profile(), "factor", "abs(after - before)")
+    changes = _ranked_changes(scenarios, districts, default_profile(), "factor")
     return changes.where(f"abs(delta) > {number(NOTABLE_CHANGE)} AND rank <= {keep}")
 
 
@@ -61,7 +67,7 @@ def feature_changes(scenarios: DataFrame, districts: DataFrame) -> DataFrame:
     """How each scenario moves the domain features; differences at the level of rounding count as none."""
     derived = derived_features(default_profile(), complete=True)
     features = {name: derived[name] for name in DOMAIN_FEATURES}
-    changes = _ranked_changes(scenarios, districts, features, "feature", rounded("abs(after - before)", 9))
+    changes = _ranked_changes(scenarios, districts, features, "feature", decimals=9)
     return with_columns(changes, {"delta": "IF(abs(delta) < 1e-9D, 0D, delta)"})
 
 
@@ -70,13 +76,13 @@ def matching_interventions(
 ) -> DataFrame:
     """The interventions whose every delta shows in a scenario. Features other than factors count as unchanged."""
     changes = {factor: f"scenario[{at}] - baseline[{at}]" for at, factor in enumerate(FACTORS)}
-    matches = {
-        name: " AND ".join(
-            f"abs({changes.get(feature, 0)} - {number(delta)}) <= {number(MATCH_TOLERANCE)}" for feature, delta in deltas.items()
-        )
-        for name, deltas in sorted(templates.items())
-    }
-    detected = _paired(scenarios, districts, default_profile()).selectExpr("scenario_id", f"{names_where(matches)} AS detected")
+
+    def shows(feature: str, delta: float) -> str:
+        return f"abs({changes.get(feature, 0)} - {number(delta)}) <= {number(MATCH_TOLERANCE)}"
+
+    matches = {name: " AND ".join(starmap(shows, deltas.items())) for name, deltas in sorted(templates.items())}
+    paired = _paired(scenarios, districts, default_profile())
+    detected = paired.selectExpr("scenario_id", f"{names_where(matches)} AS detected")
     return detected.selectExpr("*", "size(detected) = 0 AS is_custom")
 
 
@@ -88,10 +94,14 @@ def _paired(scenarios: DataFrame, districts: DataFrame, values: Mapping[str, str
     return salted_join(planned, baselines, "district_id", salt="scenario_id")
 
 
-def _ranked_changes(scenarios: DataFrame, districts: DataFrame, values: Mapping[str, str], name: str, size: str) -> DataFrame:
-    """One row per scenario and value, ranked within the row by `size` of `before` and `after`."""
-    sizes = f"zip_with(baseline, scenario, (before, after) -> {size})"
-    order = f"sort_array(transform({sizes}, (size, position) -> struct(-size, position AS position))).position"
+def _ranked_changes(
+    scenarios: DataFrame, districts: DataFrame, values: Mapping[str, str], name: str, decimals: int | None = None
+) -> DataFrame:
+    """One row per scenario and value, ranked within the row by the size of the change, to so many decimals."""
+    sizes = (f"abs(scenario[{at}] - baseline[{at}])" for at in range(len(values)))
+    compared = sizes if decimals is None else (rounded(size, decimals) for size in sizes)
+    entries = array(struct({"size": f"-{size}", "position": at}) for at, size in enumerate(compared))
+    order = f"sort_array({entries}).position"
     ranked = _paired(scenarios, districts, values).selectExpr("*", f"posexplode({order}) AS (place, position)")
     return ranked.selectExpr(
         "scenario_id",

@@ -82,7 +82,9 @@ def quantile_contingency(table: DataFrame, columns: Sequence[str], label: str, b
     own_edges = f"{array(map(numbers, edges))}[position]"
     place = total(f"int((value > get({own_edges}, {edge})) IS TRUE)" for edge in range(1, bins))
     binned = melt(_coded(table, columns, label), columns, ["_code"]).selectExpr("position", "_code", f"{place} AS bin")
-    counts = aggregate(binned, ["position", "bin"], {name: f"count_if(_code = {code})" for code, name in enumerate(LEVEL_COUNTS)})
+    counts = aggregate(
+        binned, ["position", "bin"], {name: f"count_if(_code = {code})" for code, name in enumerate(LEVEL_COUNTS)}
+    )
     return counts.where(f"size({own_edges}) > 1").selectExpr(
         "position",
         f"{name_at(columns)} AS factor",
@@ -93,7 +95,9 @@ def quantile_contingency(table: DataFrame, columns: Sequence[str], label: str, b
     )
 
 
-def chi_square(table: DataFrame, columns: Sequence[str], label: str, bins: int = 3, alpha: float = SIGNIFICANCE) -> DataFrame:
+def chi_square(
+    table: DataFrame, columns: Sequence[str], label: str, bins: int = 3, alpha: float = SIGNIFICANCE
+) -> DataFrame:
     """Test each quantile-binned column for independence from the level, with Yates' correction at 2 x 2."""
     cells = quantile_contingency(table, columns, label, bins).selectExpr(
         "position", "bin", f"{total(LEVEL_COUNTS)} AS in_bin", f"posexplode({array(LEVEL_COUNTS)}) AS (code, observed)"
@@ -110,7 +114,10 @@ def chi_square(table: DataFrame, columns: Sequence[str], label: str, bins: int =
             "corrected": "sum(pow(greatest(abs(observed - expected) - 0.5D, 0D), 2) / expected)",
         },
     )
-    statistic = {"chi2": "CASE WHEN dof = 1 THEN corrected WHEN dof > 1 THEN plain END", "dof": "IF(dof > 0, dof, NULL)"}
+    statistic = {
+        "chi2": "CASE WHEN dof = 1 THEN corrected WHEN dof > 1 THEN plain END",
+        "dof": "IF(dof > 0, dof, NULL)",
+    }
     found = with_columns(for_every_column(sums, columns, "factor"), statistic)
     tested = found.withColumn("p_value", chi_square_tail("chi2", "dof"))
     return tested.selectExpr("factor", "chi2", "dof", "p_value", *_verdict("chi2", alpha, "Insufficient bins"))

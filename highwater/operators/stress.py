@@ -13,8 +13,18 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
 from highwater.domain import FACTORS, FEATURES, SEED
-from highwater.functions.features import all_features, derived_features
-from highwater.functions.sql import aggregate, aliased, first_match, number, over, text, texts, with_columns, with_variants
+from highwater.functions.features import derived_features
+from highwater.functions.sql import (
+    aggregate,
+    aliased,
+    first_match,
+    number,
+    over,
+    text,
+    texts,
+    with_columns,
+    with_variants,
+)
 from highwater.ml.stage import with_softmax
 from highwater.ml.stored import StoredModel
 from highwater.operators import perturbation
@@ -44,7 +54,9 @@ def robustness(profiles: DataFrame, key: str, label: str, model: Transformer, se
     worst = f"max(greatest(accuracy_drop, f1_drop)) {over()}"
     summary = {
         "shifted": f"IF(startswith(variant, 'scale_'), {texts(shifted)}, array())",
-        "verdict": first_match(((f"{worst} > {number(drop)}", text(name)) for name, drop in VERDICT_DROPS.items()), text(ROBUST)),
+        "verdict": first_match(
+            ((f"{worst} > {number(drop)}", text(name)) for name, drop in VERDICT_DROPS.items()), text(ROBUST)
+        ),
     }
     return with_columns(with_columns(measured, drops), summary)
 
@@ -59,7 +71,9 @@ def noise_stress(
     seed: int = SEED,
 ) -> DataFrame:
     """Weighted F1 over several trials per noise level, and its loss against the mildest level."""
-    runs = with_variants(profiles, ({"noise_percent": percent, "trial": trial} for percent in percents for trial in range(trials)))
+    runs = with_variants(
+        profiles, ({"noise_percent": percent, "trial": trial} for percent in percents for trial in range(trials))
+    )
     spreads = perturbation.factor_spreads(profiles)
     noisy = perturbation.noisy_factors(spreads, "noise_percent", [key, seed, "trial"], to_percentiles=True)
     scores = quality(model.transform(with_columns(runs, noisy)), label, ["noise_percent", "trial"])
@@ -69,9 +83,11 @@ def noise_stress(
     return levels.selectExpr("*", f"min_by(f1_mean, noise_percent) {over()} - f1_mean AS degradation")
 
 
-def seen_medians(profiles: DataFrame, model: StoredModel, features: Sequence[str] = FEATURES) -> dict[str, float | None]:
+def seen_medians(
+    profiles: DataFrame, model: StoredModel, features: Sequence[str] = FEATURES
+) -> dict[str, float | None]:
     """The median of each feature as the model sees it, filled and capped."""
-    return column_medians(profiles.selectExpr(*aliased(all_features(model.seen_factors(), complete=True))), features)
+    return column_medians(profiles.selectExpr(*aliased(model.seen_features())), features)
 
 
 def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mapping[str, float | None]) -> DataFrame:
@@ -91,8 +107,12 @@ def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mappi
     seen = profiles.selectExpr(label, *aliased(model.seen_factors()))
     variants = with_columns(seen.selectExpr("*", f"explode(sequence(0, {len(medians)})) AS position"), held(columns))
     scored = with_softmax(variants, model.scores(columns | held(derived_features(columns, complete=True))))
-    measured = quality(scored, label, ["position"]).selectExpr(f"{name_at(names)} AS ablated", "accuracy", "f1_weighted")
-    return with_columns(measured, _drops("ablated")).selectExpr("*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank")
+    measured = quality(scored, label, ["position"]).selectExpr(
+        f"{name_at(names)} AS ablated", "accuracy", "f1_weighted"
+    )
+    return with_columns(measured, _drops("ablated")).selectExpr(
+        "*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank"
+    )
 
 
 def _drops(variant: str) -> dict[str, str]:
@@ -106,14 +126,18 @@ def _robustness_variants(
     profiles: DataFrame, key: str, spreads: Mapping[str, FactorSpread], shifted: Sequence[str], seed: int
 ) -> list[DataFrame]:
     def at_percents(kind: str) -> DataFrame:
-        return with_variants(profiles, ({"variant": text(f"{kind}_{share / 100}"), "percent": share} for share in STRESS_PERCENTS))
+        return with_variants(
+            profiles, ({"variant": text(f"{kind}_{share / 100}"), "percent": share} for share in STRESS_PERCENTS)
+        )
 
     noisy = with_columns(at_percents("noise"), perturbation.noisy_factors(spreads, "percent", [key, seed]))
     lossy = perturbation.with_lost_factors(at_percents("drop"), f"int({len(FACTORS)} * percent DIV 100)", [key, seed])
     refilled = with_columns(lossy, perturbation.refilled_factors({name: own.median for name, own in spreads.items()}))
 
     scales = {BASELINE: 1.0, EDGE_CASES: 1.0} | {f"scale_{shift}": shift for shift in SCALE_SHIFTS}
-    scaled = with_variants(profiles, ({"variant": text(name), "scale": number(scale)} for name, scale in scales.items()))
+    scaled = with_variants(
+        profiles, ({"variant": text(name), "scale": number(scale)} for name, scale in scales.items())
+    )
     extremes = (
         {"variant": text(EDGE_CASES)} | {name: number(getattr(own, point)) for name, own in spreads.items()}
         for point in ("maximum", "minimum", "median")

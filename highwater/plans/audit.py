@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import DOMAIN_FEATURES, FACTORS, FEATURES, SIGNIFICANCE, TARGET
+from highwater.domain import DERIVED_FEATURES, DOMAIN_FEATURES, FACTORS, FEATURES, SIGNIFICANCE, TARGET
 from highwater.functions.levels import level_code
 from highwater.functions.ratings import default_profile
 from highwater.functions.sql import aliased, number, over, text, with_columns
@@ -67,6 +67,13 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.variance_inflation(read_table(spark, data_dir, "surveys"), FACTORS)
 
 
+def derived_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each derived feature repeats the others. The fits have an intercept, so 1 means not at all."""
+    features = DomainFeatures().transform(read_table(spark, data_dir, "surveys"))
+    report = correlation.variance_inflation(features, DERIVED_FEATURES, centred=True)
+    return report.withColumnRenamed("factor", "feature")
+
+
 def target_leakage_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check that no raw or derived feature stands in for the target. If `strict`, fail and name those that do."""
     features = DomainFeatures().transform(read_table(spark, data_dir, "surveys", KEY))
@@ -97,7 +104,9 @@ def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     records, summaries = zip(*for_each(spark, run, sections))
     workspace.write_document(AUDIT_REPORT, dict(zip(sections, records)))
     inflated = f"section = 'vif' AND statistic > {correlation.MODERATE_INFLATION}"
-    lines = with_columns(reduce(DataFrame.union, summaries), {"flagged": f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"})
+    lines = with_columns(
+        reduce(DataFrame.union, summaries), {"flagged": f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"}
+    )
     return lines.selectExpr("*", f"sum(int(flagged)) {over(['section'])} AS section_flagged")
 
 

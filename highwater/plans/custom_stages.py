@@ -58,7 +58,7 @@ def fit_with_user_stages(
     save_models(Workspace(spark, out_dir), {"custom": model})
 
     profiles = with_columns(surveys.select(KEY, *FACTORS), default_profile())
-    ranking = attribution.importance(attribution.shapley_values(profiles, KEY, model, background))
+    ranking = attribution.importance(attribution.shapley_values(profiles, KEY, model, background, starting_points=1))
     mean, deviation = map(number, summarise(folds, "custom"))
     scores = {"fold_scores": numbers(fold.scores["custom"] for fold in folds), "cv_mean": mean, "cv_std": deviation}
     return with_columns(ranking.where("level = 'ALL'").select("factor", "n", "mean_abs_phi", "rank"), scores)

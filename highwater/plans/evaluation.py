@@ -10,7 +10,7 @@ from highwater.functions.sql import aliased, first_match, over, text, texts, wit
 from highwater.ml.stored import StoredModel, score_with_each
 from highwater.operators import metrics
 from highwater.plans.preparation import KEY
-from highwater.runtime import concurrently, frozen
+from highwater.runtime import concurrently, durable, frozen
 from highwater.sources.registry import CURRENT_VERSION, current_model, stored_models, upsert_entries
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -31,7 +31,8 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     measures are entered in the workspace's copy of the registry.
     """
     workspace, models = Workspace(spark, out_dir), stored_models(spark, data_dir)
-    board = publish_comparison(workspace, _scored(spark, data_dir, models), "level", "model_version", models[-1].version)
+    scored = durable(_scored(spark, data_dir, models))
+    board = publish_comparison(workspace, scored, "level", "model_version", models[-1].version)
     _register(workspace, data_dir, models, board)
     return board
 
@@ -61,7 +62,9 @@ def upsert_registry_metrics(spark: SparkSession, data_dir: str, out_dir: str | N
     """Merge the current model's test measures into the workspace's registry, and return that registry."""
     models = stored_models(spark, data_dir)
     scored = _scored(spark, data_dir, models[-1:])
-    board = metrics.leaderboard(metrics.tally(scored, "level", _MODEL), metrics.roc_areas(scored, "level", _MODEL), *_MODEL)
+    board = metrics.leaderboard(
+        metrics.tally(scored, "level", _MODEL), metrics.roc_areas(scored, "level", _MODEL), *_MODEL
+    )
     is_current = f"model_version = {CURRENT_VERSION} {over()} AS is_current"
     registry = _register(Workspace(spark, out_dir), data_dir, models, board)
     return registry.selectExpr("model_version", "model_name", "trained_at", is_current, "features_used", *_REGISTERED)
@@ -82,12 +85,17 @@ def per_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the current model's whole one-against-rest ROC curve for each level."""
-    return metrics.roc_points(current_model(spark, data_dir).transform(labelled_surveys(spark, data_dir, KEY)), "level")
+    return metrics.roc_points(_scored_by_current(spark, data_dir), "level")
 
 
 def high_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try thresholds from 10% to 85% on the current model's probability of High, and mark the one with the best F1."""
-    return metrics.threshold_sweep(current_model(spark, data_dir).transform(labelled_surveys(spark, data_dir)), "level")
+    return metrics.threshold_sweep(_scored_by_current(spark, data_dir), "level")
+
+
+def confidence_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what moving the floor for UNCERTAIN would do to the current model's coverage and accuracy."""
+    return metrics.floor_sweep(_scored_by_current(spark, data_dir), "level")
 
 
 def high_miss_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +103,10 @@ def high_miss_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.miss_cost(metrics.tally(_scored(spark, data_dir), "level", _MODEL), _MODEL)
 
 
+def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_model(spark, data_dir).transform(labelled_surveys(spark, data_dir))
+
+
 def _scored(spark: SparkSession, data_dir: str, models: Sequence[StoredModel] | None = None) -> DataFrame:
     return score_with_each(labelled_surveys(spark, data_dir, KEY), models or stored_models(spark, data_dir), ["level"])
 

@@ -33,7 +33,9 @@ def background_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the in-range surveys as ten weighted typical profiles."""
     centres = _survey_centres(spark, data_dir)
     size = sum(centre.members for centre in centres)
-    rows = [(at, own.profile, own.members, size, own.members / size, own.squared_error) for at, own in enumerate(centres)]
+    rows = [
+        (at, own.profile, own.members, size, own.members / size, own.squared_error) for at, own in enumerate(centres)
+    ]
     schema = "centre_id int, centre array<double>, members bigint, n_total bigint, weight double, squared_error double"
     return small_table(spark, rows, schema)
 
@@ -41,14 +43,18 @@ def background_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each district's three probabilities to its twenty factors, against the median survey."""
     background = median_background(read_table(spark, data_dir, "surveys"))
-    explained = attribution.explanations(_districts(spark, data_dir), _DISTRICT, current_model(spark, data_dir), background)
+    explained = attribution.explanations(
+        _districts(spark, data_dir), _DISTRICT, current_model(spark, data_dir), background
+    )
     return explained.select(_DISTRICT, "level", *_ATTRIBUTION)
 
 
 def high_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show factor by factor how each High-risk district's probability builds up from that of the median survey."""
     model, background = current_model(spark, data_dir), median_background(read_table(spark, data_dir, "surveys"))
-    at_risk = with_columns_once(model.transform(_districts(spark, data_dir)), {"top": top_level()}).where("top = 'High'")
+    at_risk = with_columns_once(
+        model.transform(_districts(spark, data_dir)), {"top": top_level()}
+    ).where("top = 'High'")
     steps = attribution.waterfall(attribution.explanations(at_risk, _DISTRICT, model, background), _DISTRICT, "High")
     return steps.select(_DISTRICT, *_ATTRIBUTION, "step", "running_total")
 
@@ -68,7 +74,9 @@ def explain_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace, centres = Workspace(spark, out_dir), _survey_centres(spark, data_dir)
     size = sum(centre.members for centre in centres)
     background = [Background(centre.profile, centre.members / size) for centre in centres]
-    workspace.write_document(BACKGROUND, [{"weight": own.weight, **dict(zip(FACTORS, own.profile))} for own in background])
+    workspace.write_document(
+        BACKGROUND, [{"weight": own.weight, **dict(zip(FACTORS, own.profile))} for own in background]
+    )
     districts, model = _districts(spark, data_dir), current_model(spark, data_dir)
     explained = durable(attribution.explanations(districts, _DISTRICT, model, background, _CLUSTERED_STARTING_POINTS))
     workspace.write_all({ATTRIBUTIONS: explained.drop("position"), IMPORTANCE: attribution.importance(explained)})
@@ -88,5 +96,5 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _survey_centres(spark: SparkSession, data_dir: str) -> list[Centre]:
-    surveys = read_table(spark, data_dir, "surveys", KEY).where(in_range()).sortWithinPartitions(KEY)
-    return typical_profiles(surveys.selectExpr(*aliased(default_profile())))
+    surveys = read_table(spark, data_dir, "surveys").where(in_range())
+    return typical_profiles(surveys.selectExpr(KEY, *aliased(default_profile())), KEY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import CATEGORIES, FACTORS, FEATURES, INDICES, OTHER_CATEGORY
+from highwater.domain import CATEGORIES, DERIVED_FEATURES, FACTORS, FEATURES, INDICES, OTHER_CATEGORY
 from highwater.functions.sql import first_match, number, text, texts
 from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures
 from highwater.operators import profiling
@@ -48,12 +48,16 @@ def explore(workspace: Workspace) -> DataFrame:
     charts = {
         "exploration/class_counts.csv": profiling.class_balance(train, LABEL).select("level", "n", "percent"),
         "exploration/histograms.csv": profiling.histograms(train, chosen[:HISTOGRAM_FEATURES], LABEL),
-        "exploration/pair_plot.csv": simple_sample(train.select(KEY, LABEL, *chosen[:PAIR_PLOT_FEATURES]), KEY, PAIR_PLOT_ROWS),
+        "exploration/pair_plot.csv": simple_sample(
+            train.select(KEY, LABEL, *chosen[:PAIR_PLOT_FEATURES]), KEY, PAIR_PLOT_ROWS
+        ),
     }
     stored, *_ = concurrently(
         workspace.spark,
         lambda: workspace.publish("exploration/correlations.csv", correlations),
-        lambda: workspace.write("exploration/box_plots.csv", profiling.box_plots(train, chosen[:BOX_PLOT_FEATURES], LABEL)),
+        lambda: workspace.write(
+            "exploration/box_plots.csv", profiling.box_plots(train, chosen[:BOX_PLOT_FEATURES], LABEL)
+        ),
         lambda: workspace.write_all(charts),
     )
     return stored
@@ -63,7 +67,15 @@ def factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the centre, spread and range of each factor over all surveys, under its category."""
     headings = [(f"array_contains({texts(members)}, factor)", text(name)) for name, members in CATEGORIES.items()]
     described = profiling.describe(read_table(spark, data_dir, "surveys"), FACTORS)
-    return described.selectExpr("factor", f"{first_match(headings, text(OTHER_CATEGORY))} AS category", "* EXCEPT (factor)")
+    return described.selectExpr(
+        "factor", f"{first_match(headings, text(OTHER_CATEGORY))} AS category", "* EXCEPT (factor)"
+    )
+
+
+def derived_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the fourteen derived features over all surveys, which shows how far zero ratings throw the quotients."""
+    features = DomainFeatures().transform(read_table(spark, data_dir, "surveys"))
+    return profiling.describe(features, DERIVED_FEATURES).withColumnRenamed("factor", "feature")
 
 
 def level_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

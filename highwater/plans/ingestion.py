@@ -1,4 +1,7 @@
-"""Jobs that bring data in, inspect it as it comes, and send it out again."""
+"""Jobs that bring data in, inspect it as it comes, and send it out again.
+
+Deliveries are read from the table `csv_lines` or, if `files` names a folder, from the CSV files in it.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from highwater.domain import FACTORS, MAX_RATING, MIN_RATING, TARGET
 from highwater.functions.ratings import finite
 from highwater.functions.sql import text, with_columns
-from highwater.operators import deliveries
+from highwater.operators import deliveries, drift
 from highwater.operators.profiling import audit_values
 from highwater.runtime import durable, for_each
+from highwater.sources.raw_files import read_lines
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
 
@@ -20,32 +24,38 @@ LINE_QUARANTINE = "ingested/quarantine.parquet"
 EXPORT_TARGETS = ("scenarios.csv", "scenarios.json", "scenarios.bin")
 
 
-def ingest_factor_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_factor_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load the delivered CSV files into one typed factor table, and quarantine the lines that do not fit.
 
     Returns every data line with its status: MALFORMED, NOT_NUMERIC or OK. Factors are found by
     name in each file's own header; a file that does not name the target has it in its last column.
     """
-    return ingest_lines(_delivered_lines(spark, data_dir), Workspace(spark, out_dir))
-
-
-def ingest_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """Ingest any table of delivered lines, such as `raw_files.read_lines` makes from a folder of files."""
-    typed = durable(deliveries.typed_lines(lines))
+    typed = durable(deliveries.typed_lines(_delivered_lines(spark, data_dir, files)))
     accepted = typed.where("status = 'OK'").drop("line", "status")
     refused = typed.where("status != 'OK'").select("file_name", "line_no", "status", "line")
-    workspace.write_all({FACTOR_TABLE: accepted, LINE_QUARANTINE: refused})
+    Workspace(spark, out_dir).write_all({FACTOR_TABLE: accepted, LINE_QUARANTINE: refused})
     return typed.drop("line")
 
 
-def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_check(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Tell for each delivered file which columns are expected, absent, forbidden or unknown, and which are numeric."""
-    return deliveries.schema_report(_delivered_lines(spark, data_dir))
+    return deliveries.schema_report(_delivered_lines(spark, data_dir, files))
 
 
-def csv_proxy_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_proxy_columns(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Find delivered columns that give their file's target away, whatever their name."""
-    return deliveries.proxy_report(_delivered_lines(spark, data_dir))
+    return deliveries.proxy_report(_delivered_lines(spark, data_dir, files))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Before deliveries join the surveys, compare the two in every numeric column they share, the target included."""
+    surveys = read_table(spark, data_dir, "surveys")
+    delivered = deliveries.typed_lines(_delivered_lines(spark, data_dir, files)).where("status = 'OK'")
+    columns = drift.shared_numeric_columns(surveys, delivered)
+    report = drift.ks_test(drift.both_sides(surveys, delivered, columns), columns)
+    return report.withColumnsRenamed({"factor": "column_name", "n_live": "n_delivered"})
 
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +80,5 @@ def export_by_extension(spark: SparkSession, data_dir: str, out_dir: str | None
     return reduce(DataFrame.union, for_each(spark, export, EXPORT_TARGETS))
 
 
-def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_lines", "file_name", "line_no")
+def _delivered_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_lines(spark, files) if files else read_table(spark, data_dir, "csv_lines", "file_name", "line_no")

@@ -1,4 +1,7 @@
-"""Jobs that keep the files left by training runs honest. They read the files and never load or alter one."""
+"""Jobs that keep the files left by training runs honest. They read the files and never load or alter one.
+
+Files come from the table `artifacts` or, if `files` names a folder, from the folders below it.
+"""
 
 from __future__ import annotations
 
@@ -6,25 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from highwater.operators import checksums
 from highwater.runtime import durable
+from highwater.sources.raw_files import read_artifacts
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
 
 MANIFESTS = "integrity/manifests.parquet"
 
 
-def verify_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_artifacts(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Check every file against its folder's manifest.
 
     `status` is the first that applies of FILE_MISSING, MANIFEST_MISSING, UNREGISTERED, MISMATCH and OK.
     """
-    return checksums.verify(read_table(spark, data_dir, "artifacts"))
+    return checksums.verify(_artifacts(spark, data_dir, files))
 
 
-def update_checksum_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_checksum_manifests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Merge the present hash of every file into its folder's manifest, and store the manifests as JSON text.
 
     Returns all entries, each ADDED, UPDATED, UNCHANGED or, if its file is gone, KEPT.
     """
-    entries = durable(checksums.merge_hashes(read_table(spark, data_dir, "artifacts")))
+    entries = durable(checksums.merge_hashes(_artifacts(spark, data_dir, files)))
     Workspace(spark, out_dir).write(MANIFESTS, checksums.render_manifests(entries))
     return entries
+
+
+def _artifacts(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_artifacts(spark, files) if files else read_table(spark, data_dir, "artifacts")

@@ -13,7 +13,7 @@ from highwater.functions.sql import aliased, text, with_columns
 from highwater.ml.transforms import DomainFeatures
 from highwater.operators import drift, logs, metrics
 from highwater.operators.outcomes import with_outcome
-from highwater.operators.profiling import sketched_percentiles
+from highwater.operators.quantiles import estimated_percentiles
 from highwater.runtime import concurrently, durable, small_table
 from highwater.sources.registry import current_model
 from highwater.sources.tables import REQUEST_TIME, labelled_surveys, once_per_request, read_table, requests
@@ -25,8 +25,10 @@ RETRAIN_PSI = 0.20
 RETRAIN_DRIFTED_FACTORS = 3
 RETRAIN_F1_DROP = 0.05
 
-SKETCHED_PERCENTS = (1, 25, 50, 75, 99)
-SKETCH_RANK_ERROR = 0.00025
+# What the screening jobs estimate, and by how much a rank or a distance may be off.
+SCREENED_PERCENTS = (1, 25, 50, 75, 99)
+RANK_ERROR = 0.001
+DISTANCE_ERROR = 0.002
 
 _TRIGGER_SCHEMA = (
     "model_version string, max_psi double, drifted_factors int, monitored bigint, reference_f1 double, "
@@ -59,15 +61,15 @@ def district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all 34 features for drift in one pass, estimating each distance to within 0.002."""
+    """Screen all 34 features for drift, estimating each distance to within 0.002."""
     sides = drift.both_sides(read_table(spark, data_dir, "surveys", "survey_id"), requests(spark, data_dir), FACTORS)
-    return drift.sketched_ks(DomainFeatures().transform(sides), FEATURES)
+    return drift.estimated_ks(DomainFeatures().transform(sides), FEATURES, DISTANCE_ERROR)
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the caps, quartiles and median of all 34 features over the requests, in one pass."""
+    """Estimate the caps, quartiles and median of all 34 features over the requests, to a thousandth in rank."""
     features = DomainFeatures().transform(requests(spark, data_dir))
-    return sketched_percentiles(features, FEATURES, SKETCHED_PERCENTS, SKETCH_RANK_ERROR)
+    return estimated_percentiles(features, FEATURES, SCREENED_PERCENTS, RANK_ERROR)
 
 
 def approx_log_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +83,14 @@ def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = current_model(spark, data_dir).transform(read_table(spark, data_dir, "live_inputs", "request_id"))
     answers = once_per_request(scored.selectExpr("request_id", *aliased(facts), *PROBABILITIES))
     matched = with_outcome(answers, read_table(spark, data_dir, "outcomes"), "left")
-    served = with_columns(matched, {"served": f"IF(valid, {served_class()}, NULL)", "actual": "IF(valid, actual, NULL)"})
-    counts = {"requests": "count(*)", "rejected": "count_if(NOT valid)", "uncertain": f"count_if(served = {text(UNCERTAIN)})"}
+    served = with_columns(
+        matched, {"served": f"IF(valid, {served_class()}, NULL)", "actual": "IF(valid, actual, NULL)"}
+    )
+    counts = {
+        "requests": "count(*)",
+        "rejected": "count_if(NOT valid)",
+        "uncertain": f"count_if(served = {text(UNCERTAIN)})",
+    }
     decided = {"decided_accuracy": f"avg(IF(served != {text(UNCERTAIN)}, int(served = actual), NULL))"}
     measures = {"monitored": "n", "accuracy": metrics.ACCURACY, "f1_weighted": metrics.F1_WEIGHTED}
     weeks = metrics.tally(served, "actual", ["week_start"], also=counts | decided)

@@ -106,7 +106,9 @@ def score_districts(workspace: Workspace, districts: DataFrame) -> None:
         "test_f1": number(summary["test_f1"]),
     }
     scored = load_model(workspace, FINAL_MODEL).transform(districts)
-    answers = scored.selectExpr("district_id", *aliased(provenance), *PROBABILITIES, f"{served_class()} AS served_class")
+    answers = scored.selectExpr(
+        "district_id", *aliased(provenance), *PROBABILITIES, f"{served_class()} AS served_class"
+    )
     workspace.write(DISTRICT_SCORES, answers)
 
 

@@ -92,7 +92,7 @@ def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scenarios_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "scenarios"), read_table(spark, data_dir, "districts")
+    return read_table(spark, data_dir, "scenarios", "scenario_id"), read_table(spark, data_dir, "districts")
 
 
 def _templates(spark: SparkSession, data_dir: str) -> interventions.Templates:

@@ -37,13 +37,20 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     `defaulted` counts the factors that were not given.
     """
     workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
-    facts = {"model_version": text(model.version), "defaulted": total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS)}
+    facts = {
+        "model_version": text(model.version),
+        "defaulted": total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS),
+    }
     inputs = with_columns(read_table(spark, data_dir, "live_inputs", "request_id"), facts)
 
-    scored = once_per_request(model.transform(inputs.where(in_range())).select("request_id", "defaulted", *PROBABILITIES))
+    scored = once_per_request(
+        model.transform(inputs.where(in_range())).select("request_id", "defaulted", *PROBABILITIES)
+    )
     verdict = {"model_version": facts["model_version"], "decision": decision(), "defaulted": "defaulted"}
     answers = scored.selectExpr("request_id", *aliased(verdict | answer()))
-    refusals = inputs.where(f"NOT {in_range()}").selectExpr("request_id", *facts, "'REJECTED' AS decision", *aliased(offence()))
+    refusals = inputs.where(f"NOT {in_range()}").selectExpr(
+        "request_id", *facts, "'REJECTED' AS decision", *aliased(offence())
+    )
     accepted, rejected = concurrently(
         spark,
         lambda: workspace.publish(PREDICTIONS, answers),

@@ -63,7 +63,9 @@ def publish_robustness(workspace: Workspace, surveys: DataFrame, label: str, mod
         sections[_SECTIONS.get(line.variant.partition("_")[0], line.variant)][line.variant] = line.asDict()
     workspace.write_document(ROBUSTNESS_REPORT, sections)
     if lines and lines[0].verdict != stress.ROBUST:
-        log.warning("The model is %s under disturbed inputs; see %s", lines[0].verdict, workspace.path(ROBUSTNESS_REPORT))
+        log.warning(
+            "The model is %s under disturbed inputs; see %s", lines[0].verdict, workspace.path(ROBUSTNESS_REPORT)
+        )
     return small_table(workspace.spark, lines, report.schema)
 
 

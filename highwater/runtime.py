@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -25,6 +26,11 @@ MAX_SETTINGS_ROWS = 100_000
 METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
 METHOD_LIMIT = "8000"
 
+# Spark cuts no splits below 4 MB, although a far smaller piece of ratings is worth a task of its own.
+_MIN_SPLIT_BYTES = 4 << 20
+_MIN_TASK_BYTES = 64 << 10
+_MAX_SPREAD_TASKS = 64
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs; without `master`, spark-submit decides where it runs."""
@@ -79,12 +85,18 @@ def frozen(report: DataFrame) -> DataFrame:
 
 
 def spread(table: DataFrame, *keys: str) -> DataFrame:
-    """Deal a freshly read table over all cores if it has too few splits to occupy them.
+    """Deal a freshly read table over more cores if its files are too small for Spark to split.
 
-    Large inputs already have plenty of splits and pass through without a shuffle.
+    Larger inputs already have plenty of splits and pass through without a shuffle.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if 2 * table.rdd.getNumPartitions() > cores else table.repartition(cores, *keys)
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = min(spark.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
+    if len(files) >= cores:
+        return table
+    size = sum(Files(spark, path).size(path) for path in map(unquote, files))
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    splits = max(len(files), size // _MIN_SPLIT_BYTES + 1)
+    return table.repartition(tasks, *keys) if tasks > 2 * splits else table
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

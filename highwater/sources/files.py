@@ -15,6 +15,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def remove_on_exit(self, scratch_folder: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(scratch_folder))

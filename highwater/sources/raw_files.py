@@ -16,10 +16,13 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     length of the splits before it, so no file passes through a single task.
     """
     lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=pattern)
-    split = "struct(url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name, _metadata.file_block_start AS start)"
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    split = f"struct({name} AS file_name, _metadata.file_block_start AS start)"
     read = durable(lines.selectExpr(f"{split} AS split", "monotonically_increasing_id() AS serial", "value AS line"))
     splits = aggregate(read, ["split"], {"size": "count(*)", "first": "min(serial)"})
-    shifts = splits.selectExpr("split", f"sum(size) {over(['split.file_name'], 'split.start')} - size - first + 1 AS shift")
+    shifts = splits.selectExpr(
+        "split", f"sum(size) {over(['split.file_name'], 'split.start')} - size - first + 1 AS shift"
+    )
     numbered = salted_join(read, shifts, "split", salt="serial")
     return numbered.selectExpr("split.file_name", "serial + shift AS line_no", "line")
 

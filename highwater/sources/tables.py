@@ -13,7 +13,9 @@ PROFILE = ", ".join(f"{factor} double" for factor in FACTORS)
 
 SCHEMAS = {
     "surveys": f"survey_id bigint, district_id bigint, {PROFILE}, {TARGET} double",
-    "live_inputs": f"request_id bigint, district_id bigint, observed_at timestamp_ntz, received_at timestamp_ntz, {PROFILE}",
+    "live_inputs": (
+        f"request_id bigint, district_id bigint, observed_at timestamp_ntz, received_at timestamp_ntz, {PROFILE}"
+    ),
     "outcomes": f"request_id bigint, reported_at timestamp_ntz, {TARGET} double",
     "districts": (
         f"district_id bigint, district_name string, {PROFILE}, population bigint, property_value double, "

@@ -30,7 +30,9 @@ _CELL = ["actual", "served_class"]
 
 def stream_daily_stability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each day's stability index per factor against the surveys from the stream of live inputs, and return it."""
-    workspace, baseline = Workspace(spark, out_dir), StabilityBaseline.fit(read_table(spark, data_dir, "surveys"), FACTORS)
+    workspace, baseline = Workspace(spark, out_dir), StabilityBaseline.fit(
+        read_table(spark, data_dir, "surveys"), FACTORS
+    )
     return follow_stability(replay(workspace, data_dir, "live_inputs"), baseline, Streams(workspace)).finish()
 
 

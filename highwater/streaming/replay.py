@@ -27,4 +27,6 @@ def replay(workspace: Workspace, data_dir: str, name: str, batches: int = REPLAY
     folder = workspace.find(copy) or folder
     files = len(workspace.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    return workspace.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return workspace.spark.readStream.schema(SCHEMAS[name]).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(folder)

@@ -25,7 +25,9 @@ _REQUEST = ("request_id", "district_id", f"{REQUEST_TIME} AS request_time")
 def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the live inputs as a stream, each request once however late its copies come; return all predictions."""
     workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
-    return follow_requests(replay(workspace, data_dir, "live_inputs"), model, model.version, Streams(workspace)).finish()
+    return follow_requests(
+        replay(workspace, data_dir, "live_inputs"), model, model.version, Streams(workspace)
+    ).finish()
 
 
 def stream_district_risk_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +50,9 @@ def follow_district_risk(inputs: DataFrame, model: Transformer, streams: Streams
     newest = f"max(struct(request_time, request_id, {', '.join(PROBABILITIES)}))"
     districts = aggregate(_scored(inputs.where("district_id IS NOT NULL"), model), ["district_id"], {"newest": newest})
     verdict = aliased({"served_class": served_class(), "risk_score": risk_score()})
-    risks = districts.select("district_id", "newest.*").selectExpr("district_id", "request_id", "request_time", *verdict)
+    risks = districts.select("district_id", "newest.*").selectExpr(
+        "district_id", "request_id", "request_time", *verdict
+    )
     table = KeyedTable(streams.workspace, DISTRICT_RISK, ["district_id"], risks.schema)
     return Following([streams.on_change(risks, DISTRICT_RISK, table.upsert)], table.read)
 

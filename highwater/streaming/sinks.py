@@ -15,8 +15,9 @@ from highwater.sources.workspace import Workspace
 
 COMPACT_EVERY = 20
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -39,7 +40,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id")
         if batch_id and batch_id % self.compact_every == 0:
-            self.workspace.write(self.name, stamped.union(self._latest(self._changes().where(f"batch_id < {batch_id}"))))
+            self.workspace.write(
+                self.name, stamped.union(self._latest(self._changes().where(f"batch_id < {batch_id}")))
+            )
         else:
             self.workspace.append(self.name, stamped)
 
@@ -55,7 +58,9 @@ class KeyedTable:
         return self.workspace.read(self.name, schema) if exists else small_table(self.workspace.spark, [], schema)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return changes.selectExpr("*", f"row_number() {over(self.keys, 'batch_id DESC')} AS _age").where("_age = 1").drop("_age")
+        return changes.selectExpr(
+            "*", f"row_number() {over(self.keys, 'batch_id DESC')} AS _age"
+        ).where("_age = 1").drop("_age")
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,9 @@ class Streams:
         try:
             for key, value in defaults.items():
                 conf.set(key, value)
-            return writer.trigger(**trigger).option("checkpointLocation", self.workspace.path(f"checkpoints/{name}")).start()
+            return writer.trigger(**trigger).option(
+                "checkpointLocation", self.workspace.path(f"checkpoints/{name}")
+            ).start()
         finally:
             for key in defaults:
                 conf.unset(key)

@@ -1,22 +1,52 @@
-"""Helpers that tests share: small made-up tables, and comparing results whatever their row order."""
+"""Helpers that tests share: looking at results, and comparing them whatever their row order."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import duckdb
-import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import FACTORS
 from highwater.sources.tables import SCHEMAS
+from highwater.sources.workspace import Workspace
 
 NAN, INF = float("nan"), float("inf")
 
 
+@dataclass(frozen=True)
+class Run:
+    """What a job returned, and where it stored its outputs."""
+
+    table: pa.Table
+    workspace: Workspace
+
+    def frame(self, *key: str) -> pd.DataFrame:
+        """The result, ordered and indexed by a key, which must be unique."""
+        rows = self.table.to_pandas()
+        return rows.set_index(list(key), verify_integrity=True).sort_index() if key else rows
+
+    def stored(self, name: str, *order: str) -> pd.DataFrame:
+        return frame(self.workspace.read(name), *order)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings that the test session otherwise leaves at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
 def profile(default: float | None = 5.0, **ratings: float | None) -> dict[str, float | None]:
     return dict.fromkeys(FACTORS, default) | ratings
 
@@ -52,16 +82,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert not differing, f"{differing} in {got}"
 
 
-def weighted_f1(actual: Iterable[str], predicted: Iterable[str]) -> float:
-    actual, predicted = np.asarray(actual), np.asarray(predicted)
-    scores = (
-        np.mean(actual == level) * 2 * np.sum((actual == level) & (predicted == level))
-        / (np.sum(actual == level) + np.sum(predicted == level))
-        for level in set(actual)
-    )
-    return float(sum(scores))
-
-
 def _sorted_rows(table: pa.Table, key: list[str]) -> list[Mapping]:
     return sorted(table.to_pylist(), key=lambda row: [str(row[name]) for name in key])
 
