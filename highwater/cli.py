@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 _OPTIONS = {
     "start_at": {"choices": PHASES, "help": "take a stopped run up again at this phase"},
     "strict": {"action": "store_true", "help": "fail if the check does not pass"},
+    "trained": {"action": "store_true", "help": "answer with the model trained in the output folder"},
     "files": {"metavar": "FOLDER", "help": "read the plain files in this folder instead of the input table"},
 }
 

@@ -78,6 +78,10 @@ TARGET = "flood_probability"
 LEVELS = ("Low", "Medium", "High")
 LEVEL_CUTS = (0.475, 0.52)
 
+# What identifies a survey, and the level that a split gives it with cut points learned from train.
+KEY = "survey_id"
+LABEL = "risk_level"
+
 # Every model adds these columns; below the floor, the answer is withheld.
 PROBABILITIES = ("p_low", "p_medium", "p_high")
 CONFIDENCE_FLOOR = 0.65

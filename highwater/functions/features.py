@@ -12,7 +12,7 @@ from highwater.functions.sql import number, total
 
 def mean_of_present(values: Sequence[str]) -> str:
     """The mean of the values that are not null, or null if all are."""
-    count = total(f"int({value} IS NOT NULL)" for value in values)
+    count = total(f"IF({value} IS NULL, 0D, 1D)" for value in values)
     return f"try_divide({total(f'coalesce({value}, 0D)' for value in values)}, {count})"
 
 

@@ -1,0 +1,158 @@
+"""Training rows for tree ensembles: binned, and hashed by key into shards of bounded size."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from highwater.domain import LEVELS
+from highwater.functions.levels import level_code
+from highwater.functions.matrices import as_matrix
+from highwater.functions.sql import aggregate
+from highwater.ml.linear import balanced_weights, level_counts
+from highwater.ml.stage import VECTOR
+from highwater.ml.tree_growth import BINS, Tree
+from highwater.ml.tree_table import TREE_SCHEMA, leaf_adder, node_counts, pack_trees, unpack_trees
+from highwater.operators.quantiles import even_shares, exact_quantiles
+from highwater.runtime import checkpointed, concurrently
+
+# Shards hold about this many rows. Smaller tables are still cut into several, of a useful size.
+SHARD_ROWS = 32_768
+MIN_SHARD_ROWS = 1_000
+FEW_SHARDS = 16
+SHARDS_PER_TASK = 64
+
+# Leaf sums are added up as whole multiples of this unit, so the order of addition cannot matter.
+SUM_UNIT = 2.0**-20
+
+_PACKED = "shard int, bins binary, codes binary, scores binary"
+
+
+class Shard(NamedTuple):
+    """One shard inside a task. Matrices have one column per row."""
+
+    number: int
+    bins: np.ndarray
+    truth: np.ndarray
+    weights: np.ndarray
+    scores: np.ndarray
+
+
+@dataclass(frozen=True)
+class ShardedRows:
+    """A checkpointed table with one packed row per shard, and the passes that training makes over it."""
+
+    shards: DataFrame
+    edges: list[list[float]]
+    level_weights: np.ndarray
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str, label: str, balanced: bool, seed: int) -> ShardedRows:
+        spark = table.sparkSession
+        counts, edges = concurrently(spark, lambda: level_counts(table, label), lambda: _bin_edges(table))
+        weights = balanced_weights(counts) if balanced else {}
+        shard_count, tasks = _layout(sum(counts.values()), spark.sparkContext.defaultParallelism)
+
+        def pack(rows: pa.Table) -> pa.Table:
+            ordered = rows.sort_by("draw")
+            packed = {
+                "shard": ordered["shard"][:1],
+                "bins": [binned(as_matrix(ordered[VECTOR]), edges).tobytes()],
+                "codes": [ordered["code"].to_numpy().astype(np.int8).tobytes()],
+                "scores": [np.zeros((len(LEVELS), len(ordered)), np.float32).tobytes()],
+            }
+            return pa.table(packed)
+
+        shards = (
+            table.selectExpr(VECTOR, f"{level_code(label)} AS code", f"xxhash64({key}, {seed}) AS draw")
+            .selectExpr("*", f"int(pmod(draw, {shard_count})) AS shard")
+            .repartitionById(tasks, "shard")
+            .groupBy("shard")
+            .applyInArrow(pack, _PACKED)
+        )
+        return cls(checkpointed(shards), edges, np.array([weights.get(level, 1.0) for level in LEVELS]))
+
+    def growers(self, count: int) -> np.ndarray:
+        """The shards that take turns at choosing splits, one entry per turn."""
+        return np.resize([row.shard for row in self.shards.select("shard").orderBy("shard").take(count)], count)
+
+    def grow(self, grow_trees: Callable[[Shard], Iterator[tuple[int, Tree]]], growers: np.ndarray) -> pa.Table:
+        """Let the given shards grow numbered trees, and gather these."""
+        level_weights = self.level_weights
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pack_trees(grow_trees(shard)) for _, shard in _unpacked(batches, level_weights))
+
+        chosen = self.shards.where(f"shard IN ({', '.join(map(str, np.unique(growers)))})")
+        return chosen.mapInArrow(run, TREE_SCHEMA).toArrow().sort_by("tree")
+
+    def leaf_sums(
+        self, trees: pa.Table, sums_of: Callable[[Shard, list[Tree]], Iterator[np.ndarray]], width: int
+    ) -> np.ndarray:
+        """Add up over all shards the `width` sums that each reports per node of each tree."""
+        level_weights, shared = self.level_weights, self.shards.sparkSession.sparkContext.broadcast(trees)
+        names, nodes = [f"sum_{place}" for place in range(width)], int(node_counts(trees).sum())
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            listed, units = unpack_trees(shared.value), np.zeros((width, nodes), np.int64)
+            for _, shard in _unpacked(batches, level_weights):
+                units += np.rint(np.hstack(list(sums_of(shard, listed))) / SUM_UNIT).astype(np.int64)
+            reached = np.flatnonzero(units.any(axis=0))
+            yield pa.record_batch([reached, *units[:, reached]], ["node", *names])
+
+        partial = self.shards.mapInArrow(run, ", ".join(f"{name} bigint" for name in ["node", *names]))
+        totals = aggregate(partial, ["node"], {name: f"sum({name})" for name in names}).toArrow()
+        shared.unpersist()
+        sums = np.zeros((nodes, width))
+        sums[totals["node"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names]) * SUM_UNIT
+        return sums
+
+    def advanced_by(self, trees: pa.Table) -> ShardedRows:
+        """The same shards, with the values of finished trees added to their scores."""
+        level_weights, shared = self.level_weights, self.shards.sparkSession.sparkContext.broadcast(trees)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            steps = leaf_adder(shared.value)
+            for packed, shard in _unpacked(batches, level_weights):
+                scores = pa.array([(shard.scores + steps(shard.bins)).astype(np.float32).tobytes()])
+                yield packed.drop_columns("scores").append_column("scores", scores)
+
+        shards = checkpointed(self.shards.mapInArrow(run, _PACKED))
+        shared.unpersist()
+        return replace(self, shards=shards)
+
+
+def binned(vectors: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """The `features x rows` matrix of bin numbers."""
+    return np.array([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)], np.int8)
+
+
+def _bin_edges(table: DataFrame) -> list[list[float]]:
+    """Midpoints between each feature's distinct quantiles, so that rounding noise moves no value across."""
+    values = table.selectExpr(f"posexplode({VECTOR}) AS (position, value)")
+    quantiles = exact_quantiles(values, ["position"], even_shares(BINS - 1))
+    distinct = [np.unique(np.round(found, 12)) for _, found in sorted(quantiles.items())]
+    return [((found[:-1] + found[1:]) / 2 + 1e-9).tolist() for found in distinct]
+
+
+def _layout(rows: int, cores: int) -> tuple[int, int]:
+    """The number of shards, which depends on the rows alone, and of tasks to deal them over."""
+    shards = max(math.ceil(rows / SHARD_ROWS), min(FEW_SHARDS, max(2, rows // MIN_SHARD_ROWS)))
+    return shards, min(max(2, shards // 2), max(cores, math.ceil(shards / SHARDS_PER_TASK)))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], level_weights: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Shard]]:
+    for batch in batches:
+        for place in range(batch.num_rows):
+            packed = batch.slice(place, 1)
+            (row,) = packed.to_pylist()
+            codes = np.frombuffer(row["codes"], np.int8)
+            bins = np.frombuffer(row["bins"], np.int8).reshape(-1, len(codes))
+            scores = np.frombuffer(row["scores"], np.float32).reshape(len(LEVELS), -1).astype(float)
+            yield packed, Shard(row["shard"], bins, np.eye(len(LEVELS))[:, codes], level_weights[codes], scores)

@@ -15,9 +15,8 @@ the size of the cluster affects the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS, PROBABILITIES, SEED
-from highwater.functions.levels import level_code
 from highwater.functions.matrices import as_lists, as_matrix, softmax
-from highwater.functions.sql import aggregate, with_column_once, with_columns
-from highwater.ml.linear import balanced_weights, level_counts
+from highwater.functions.sql import with_column_once, with_columns
+from highwater.ml.shards import SUM_UNIT, Shard, ShardedRows, binned
 from highwater.ml.stage import VECTOR, Learner, Stage
-from highwater.ml.tree_growth import BINS, Growth, Tree, grow
-from highwater.operators.quantiles import even_shares, exact_quantiles
-from highwater.runtime import checkpointed, concurrently
-
-# Shards hold about this many rows. Smaller tables are still cut into several, of a useful size.
-SHARD_ROWS = 32_768
-MIN_SHARD_ROWS = 1_000
-FEW_SHARDS = 16
-SHARDS_PER_TASK = 64
-
-# Leaf sums are added up as whole multiples of this unit, so the order of addition cannot matter.
-_SUM_UNIT = 2.0**-20
-_TREE_SCHEMA = "tree int, feature array<smallint>, threshold array<tinyint>, child array<int>, depth int"
-_CLASSES = len(LEVELS)
+from highwater.ml.tree_growth import Growth, Tree, grow
+from highwater.ml.tree_table import leaf_adder, node_counts, with_leaf_values
 
 
 @dataclass(eq=False)
@@ -62,12 +48,10 @@ class TreeEnsemble(Stage):
 
         @F.arrow_udf("array<double>")
         def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = shared.value.sort_by("tree")
-            members = list(zip(_unpack_trees(trees), _arrays(trees["value"])))
+            add_leaves = leaf_adder(shared.value)
             for vectors in batches:
-                bins = _binned(as_matrix(vectors), edges)
-                sums = sum(values.reshape(-1, _CLASSES).take(tree.leaves(bins), axis=0) for tree, values in members)
-                yield as_lists(softmax(sums.T).T if boosted else sums / sums.sum(axis=1, keepdims=True))
+                sums = add_leaves(binned(as_matrix(vectors), edges))
+                yield as_lists((softmax(sums) if boosted else sums / sums.sum(axis=0)).T)
 
         listed = {probability: f"_shares[{code}]" for code, probability in enumerate(PROBABILITIES)}
         return with_columns(with_column_once(table, "_shares", shares(VECTOR)), listed, drop=["_shares"])
@@ -84,10 +68,10 @@ class RandomForest(Learner):
     seed: int = SEED
 
     def _fit(self, table: DataFrame) -> TreeEnsemble:
-        data = _Sharded.of(table, self.key, self.label, balanced=True, seed=self.seed)
+        data = ShardedRows.of(table, self.key, self.label, balanced=True, seed=self.seed)
         growers, max_depth, seed = data.growers(self.trees), self.max_depth, self.seed
 
-        def grow_trees(shard: _Shard) -> Iterator[tuple[int, Tree]]:
+        def grow_trees(shard: Shard) -> Iterator[tuple[int, Tree]]:
             limits = Growth(max_depth, min_weight=1e-6, ridge=0.0, candidates=math.isqrt(len(shard.bins)))
             size = len(shard.weights)
             for number in np.flatnonzero(growers == shard.number):
@@ -97,14 +81,14 @@ class RandomForest(Learner):
                 bins, targets = shard.bins.compress(drawn, axis=1), (shard.truth * weights)[:, drawn]
                 yield number, grow(bins, targets, weights[drawn], limits, rng)
 
-        def count_votes(shard: _Shard, trees: list[Tree]) -> Iterator[np.ndarray]:
+        def count_votes(shard: Shard, trees: list[Tree]) -> Iterator[np.ndarray]:
             votes = shard.truth * shard.weights
             return (_per_node(tree, tree.leaves(shard.bins), votes) for tree in trees)
 
         trees = data.grow(grow_trees, growers)
-        votes = data.leaf_sums(trees, count_votes, _CLASSES)
-        values = votes / np.maximum(votes.sum(axis=1, keepdims=True), _SUM_UNIT)
-        return TreeEnsemble(data.edges, _with_values(trees, values), boosted=False)
+        votes = data.leaf_sums(trees, count_votes, len(LEVELS))
+        values = votes / np.maximum(votes.sum(axis=1, keepdims=True), SUM_UNIT)
+        return TreeEnsemble(data.edges, with_leaf_values(trees, values), boosted=False)
 
 
 @dataclass(eq=False)
@@ -127,7 +111,7 @@ class BoostedTrees(Learner):
     seed: int = SEED
 
     def _fit(self, table: DataFrame) -> TreeEnsemble:
-        data = _Sharded.of(table, self.key, self.label, self.balanced, self.seed)
+        data = ShardedRows.of(table, self.key, self.label, self.balanced, self.seed)
         growers, passes = data.growers(self.iterations), []
         for first in range(0, self.iterations, self.iterations_per_pass):
             if passes:
@@ -136,192 +120,47 @@ class BoostedTrees(Learner):
             passes.append(self._fit_leaves(data, trees))
         return TreeEnsemble(data.edges, pa.concat_tables(passes), boosted=True)
 
-    def _grow(self, data: _Sharded, first: int, growers: np.ndarray) -> pa.Table:
+    def _grow(self, data: ShardedRows, first: int, growers: np.ndarray) -> pa.Table:
         # Between two of its own trees, a shard allows for the steps that the other growers take.
         stride = 1 - (1 - self.learning_rate) ** len(set(growers))
         limits, seed = Growth(self.max_depth, self.min_leaf_weight, self.ridge, len(data.edges)), self.seed
 
-        def grow_trees(shard: _Shard) -> Iterator[tuple[int, Tree]]:
+        def grow_trees(shard: Shard) -> Iterator[tuple[int, Tree]]:
             rng = np.random.default_rng(seed)
             for iteration in first + np.flatnonzero(growers == shard.number):
-                for code, slopes in enumerate(shard.slopes()):
+                for code, slopes in enumerate(_slopes(shard)):
                     tree = grow(shard.bins, slopes[:1], slopes[1], limits, rng)
-                    shard.step(code, tree, slopes, stride, limits.ridge)
-                    yield iteration * _CLASSES + code, tree
+                    _newton_step(shard, code, tree, slopes, stride, limits.ridge)
+                    yield iteration * len(LEVELS) + code, tree
 
         return data.grow(grow_trees, growers)
 
-    def _fit_leaves(self, data: _Sharded, trees: pa.Table) -> pa.Table:
+    def _fit_leaves(self, data: ShardedRows, trees: pa.Table) -> pa.Table:
         rate, ridge = self.learning_rate, self.ridge
 
-        def sum_slopes(shard: _Shard, listed: list[Tree]) -> Iterator[np.ndarray]:
-            for start in range(0, len(listed), _CLASSES):
-                for code, slopes in enumerate(shard.slopes()):
-                    yield shard.step(code, listed[start + code], slopes, rate, ridge)
+        def sum_slopes(shard: Shard, listed: list[Tree]) -> Iterator[np.ndarray]:
+            for start in range(0, len(listed), len(LEVELS)):
+                for code, slopes in enumerate(_slopes(shard)):
+                    yield _newton_step(shard, code, listed[start + code], slopes, rate, ridge)
 
         residual, curvature = data.leaf_sums(trees, sum_slopes, 2).T
-        codes = np.repeat(trees["tree"].to_numpy() % _CLASSES, _node_counts(trees))
-        return _with_values(trees, np.eye(_CLASSES)[codes] * (rate * residual / (curvature + ridge))[:, None])
-
-
-class _Shard(NamedTuple):
-    """One shard inside a task. Matrices have one column per row."""
-
-    number: int
-    bins: np.ndarray
-    truth: np.ndarray
-    weights: np.ndarray
-    scores: np.ndarray
-
-    def slopes(self) -> np.ndarray:
-        """Per level, the weighted residual and a bound on the curvature of the loss."""
-        shares = softmax(self.scores)
-        return np.stack([self.truth - shares, 2 * shares * (1 - shares)], axis=1) * self.weights
-
-    def step(self, code: int, tree: Tree, slopes: np.ndarray, rate: float, ridge: float) -> np.ndarray:
-        """Move one level's scores by a Newton step in each leaf, and return the sums it was taken from."""
-        leaves = tree.leaves(self.bins)
-        sums = _per_node(tree, leaves, slopes)
-        self.scores[code] += (rate * sums[0] / (sums[1] + ridge)).take(leaves)
-        return sums
-
-
-@dataclass(frozen=True)
-class _Sharded:
-    """Binned training rows, packed into one checkpointed row per shard."""
-
-    shards: DataFrame
-    edges: list[list[float]]
-    level_weights: np.ndarray
-
-    @classmethod
-    def of(cls, table: DataFrame, key: str, label: str, balanced: bool, seed: int) -> _Sharded:
-        spark = table.sparkSession
-        counts, edges = concurrently(spark, lambda: level_counts(table, label), lambda: _bin_edges(table))
-        weights = balanced_weights(counts) if balanced else {}
-        size = sum(counts.values())
-        count = max(math.ceil(size / SHARD_ROWS), min(FEW_SHARDS, max(2, size // MIN_SHARD_ROWS)))
-        tasks = min(max(2, count // 2), max(spark.sparkContext.defaultParallelism, math.ceil(count / SHARDS_PER_TASK)))
-
-        def pack(rows: pa.Table) -> pa.Table:
-            ordered = rows.sort_by("draw")
-            packed = {
-                "shard": ordered["shard"][:1],
-                "bins": [_binned(as_matrix(ordered[VECTOR]), edges).tobytes()],
-                "codes": [ordered["code"].to_numpy().astype(np.int8).tobytes()],
-                "scores": [np.zeros((_CLASSES, len(ordered)), np.float32).tobytes()],
-            }
-            return pa.table(packed)
-
-        draw = f"xxhash64({key}, {seed})"
-        rows = table.selectExpr(VECTOR, f"{level_code(label)} AS code", f"{draw} AS draw")
-        groups = rows.selectExpr(
-            "*", f"int(pmod(draw, {count})) AS shard"
-        ).repartitionById(tasks, "shard").groupBy("shard")
-        shards = checkpointed(groups.applyInArrow(pack, "shard int, bins binary, codes binary, scores binary"))
-        return cls(shards, edges, np.array([weights.get(level, 1.0) for level in LEVELS]))
-
-    def growers(self, count: int) -> np.ndarray:
-        """The shards that take turns at choosing splits, one entry per turn."""
-        return np.resize([row.shard for row in self.shards.select("shard").orderBy("shard").take(count)], count)
-
-    def grow(self, grow_trees: Callable[[_Shard], Iterator[tuple[int, Tree]]], growers: np.ndarray) -> pa.Table:
-        """Let the given shards grow numbered trees, and gather these."""
-        level_weights = self.level_weights
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, shard in _unpack_shards(batches, level_weights):
-                numbers, trees = zip(*grow_trees(shard))
-                *arrays, depths = zip(*trees)
-                columns = [pa.array(numbers, pa.int32()), *map(pa.array, arrays), pa.array(depths, pa.int32())]
-                yield pa.record_batch(columns, ["tree", *Tree._fields])
-
-        chosen = self.shards.where(f"shard IN ({', '.join(map(str, np.unique(growers)))})")
-        return chosen.mapInArrow(run, _TREE_SCHEMA).toArrow().sort_by("tree")
-
-    def leaf_sums(
-        self, trees: pa.Table, sums_of: Callable[[_Shard, list[Tree]], Iterator[np.ndarray]], width: int
-    ) -> np.ndarray:
-        """Add up over all shards the `width` sums that each reports per node of each tree."""
-        level_weights, shared = self.level_weights, self.shards.sparkSession.sparkContext.broadcast(trees)
-        names, nodes = [f"sum_{place}" for place in range(width)], int(_node_counts(trees).sum())
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            listed, units = _unpack_trees(shared.value), np.zeros((width, nodes), np.int64)
-            for _, shard in _unpack_shards(batches, level_weights):
-                units += np.rint(np.hstack(list(sums_of(shard, listed))) / _SUM_UNIT).astype(np.int64)
-            reached = np.flatnonzero(units.any(axis=0))
-            yield pa.record_batch([reached, *units[:, reached]], ["node", *names])
-
-        partial = self.shards.mapInArrow(run, ", ".join(f"{name} bigint" for name in ["node", *names]))
-        totals = aggregate(partial, ["node"], {name: f"sum({name})" for name in names}).toArrow()
-        shared.unpersist()
-        sums = np.zeros((nodes, width))
-        sums[totals["node"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names]) * _SUM_UNIT
-        return sums
-
-    def advanced_by(self, trees: pa.Table) -> _Sharded:
-        """The same shards, with the values of finished trees added to their scores."""
-        level_weights, shared = self.level_weights, self.shards.sparkSession.sparkContext.broadcast(trees)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            members = list(zip(_unpack_trees(shared.value), _arrays(shared.value["value"])))
-            for packed, shard in _unpack_shards(batches, level_weights):
-                steps = sum(
-                    values.reshape(-1, _CLASSES).take(tree.leaves(shard.bins), axis=0) for tree, values in members
-                )
-                scores = pa.array([(shard.scores + steps.T).astype(np.float32).tobytes()])
-                yield packed.drop_columns("scores").append_column("scores", scores)
-
-        shards = checkpointed(self.shards.mapInArrow(run, self.shards.schema))
-        shared.unpersist()
-        return _Sharded(shards, self.edges, level_weights)
-
-
-def _bin_edges(table: DataFrame) -> list[list[float]]:
-    """Midpoints between each feature's distinct quantiles, so that rounding noise moves no value across."""
-    values = table.selectExpr(f"posexplode({VECTOR}) AS (position, value)")
-    quantiles = exact_quantiles(values, ["position"], even_shares(BINS - 1))
-    distinct = [np.unique(found) for _, found in sorted(quantiles.items())]
-    return [((found[:-1] + found[1:]) / 2 + 1e-9).tolist() for found in distinct]
-
-
-def _binned(vectors: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
-    return np.array([np.searchsorted(own, values) for own, values in zip(edges, vectors.T)], np.int8)
-
-
-def _per_node(tree: Tree, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(leaves, amount, len(tree.child)) for amount in amounts])
+        codes = np.repeat(trees["tree"].to_numpy() % len(LEVELS), node_counts(trees))
+        return with_leaf_values(trees, np.eye(len(LEVELS))[codes] * (rate * residual / (curvature + ridge))[:, None])
 
 
-def _arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    return [item.values.to_numpy() for item in lists]
+def _slopes(shard: Shard) -> np.ndarray:
+    """Per level, the weighted residual and a bound on the curvature of the loss."""
+    shares = softmax(shard.scores)
+    return np.stack([shard.truth - shares, 2 * shares * (1 - shares)], axis=1) * shard.weights
 
 
-def _node_counts(trees: pa.Table) -> np.ndarray:
-    return trees["child"].combine_chunks().value_lengths().to_numpy()
+def _newton_step(shard: Shard, code: int, tree: Tree, slopes: np.ndarray, rate: float, ridge: float) -> np.ndarray:
+    """Move a shard's scores for one level by a step in each leaf, and return the sums it was taken from."""
+    leaves = tree.leaves(shard.bins)
+    sums = _per_node(tree, leaves, slopes)
+    shard.scores[code] += (rate * sums[0] / (sums[1] + ridge)).take(leaves)
+    return sums
 
 
-def _unpack_trees(trees: pa.Table) -> list[Tree]:
-    parts = zip(
-        _arrays(trees["feature"]), _arrays(trees["threshold"]), _arrays(trees["child"]), trees["depth"].to_pylist()
-    )
-    return [Tree(*part) for part in parts]
-
-
-def _with_values(trees: pa.Table, values: np.ndarray) -> pa.Table:
-    ends = np.concatenate([[0], np.cumsum(_node_counts(trees))]) * _CLASSES
-    return trees.append_column("value", pa.ListArray.from_arrays(ends, values.ravel()))
-
-
-def _unpack_shards(
-    batches: Iterator[pa.RecordBatch], level_weights: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, _Shard]]:
-    for batch in batches:
-        for place in range(batch.num_rows):
-            packed = batch.slice(place, 1)
-            (row,) = packed.to_pylist()
-            codes = np.frombuffer(row["codes"], np.int8)
-            bins = np.frombuffer(row["bins"], np.int8).reshape(-1, len(codes))
-            scores = np.frombuffer(row["scores"], np.float32).reshape(_CLASSES, -1).astype(float)
-            yield packed, _Shard(row["shard"], bins, np.eye(_CLASSES)[:, codes], level_weights[codes], scores)
+def _per_node(tree: Tree, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(leaves, amount, len(tree.child)) for amount in amounts])

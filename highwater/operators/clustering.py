@@ -22,6 +22,9 @@ SEEDING_ROWS = 30_000
 # A centre is settled once each coordinate is this close to the mean of its members.
 SETTLED_WITHIN = 0.05
 _CENTRE_DECIMALS = 6
+
+# Seeding ends once no centre moves farther than this, in all coordinates together.
+_SEEDING_STEP = 0.1
 _SEEDING_TASKS = 2
 
 
@@ -63,7 +66,7 @@ def _starting_centres(sample: DataFrame, key: str, factors: Sequence[str], count
     ordered = sample.repartition(_SEEDING_TASKS, key).sortWithinPartitions(key)
     points = ordered.select(array_to_vector(F.expr(array(factors))).alias("features")).cache()
     try:
-        return np.array(KMeans(k=count, seed=SEED, maxIter=100, tol=SETTLED_WITHIN).fit(points).clusterCenters())
+        return np.array(KMeans(k=count, seed=SEED, maxIter=100, tol=_SEEDING_STEP).fit(points).clusterCenters())
     finally:
         points.unpersist()
 

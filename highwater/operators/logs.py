@@ -10,6 +10,7 @@ from highwater.functions import strict_json
 from highwater.functions.levels import answer, decision
 from highwater.functions.ratings import finite
 from highwater.functions.sql import aggregate, array, text, texts, with_columns
+from highwater.operators.copies import drop_copies
 
 HASH_DIGITS = 16
 LOG_LINE = ["log_file", "line_no"]
@@ -62,12 +63,12 @@ def parse_log(lines: DataFrame) -> DataFrame:
 def logged_predictions(lines: DataFrame) -> DataFrame:
     """The lines that record a prediction, parsed and each once. `lines` may be a stream."""
     records = parse_log(lines).where("predicted_class IS NOT NULL AND logged_at IS NOT NULL")
-    return records.drop("line", "is_json").dropDuplicates(LOG_LINE)
+    return drop_copies(records.drop("line", "is_json"), LOG_LINE)
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not JSON objects, each once. `lines` may be a stream."""
-    return parse_log(lines).where("NOT is_json").select(*LOG_LINE, "line").dropDuplicates(LOG_LINE)
+    return drop_copies(parse_log(lines).where("NOT is_json").select(*LOG_LINE, "line"), LOG_LINE)
 
 
 def hourly_summary(predictions: DataFrame) -> DataFrame:

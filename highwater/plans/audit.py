@@ -8,21 +8,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import DERIVED_FEATURES, DOMAIN_FEATURES, FACTORS, FEATURES, SIGNIFICANCE, TARGET
+from highwater.domain import DERIVED_FEATURES, DOMAIN_FEATURES, FACTORS, FEATURES, KEY, LABEL, SIGNIFICANCE, TARGET
 from highwater.functions.levels import level_code
 from highwater.functions.ratings import default_profile
-from highwater.functions.sql import aliased, number, over, text, with_columns
+from highwater.functions.sql import aggregate, aliased, number, over, text, with_columns
 from highwater.ml.stored import StoredModel
 from highwater.ml.transforms import DomainFeatures
 from highwater.operators import correlation, significance, stress
 from highwater.operators.splitting import Split
-from highwater.plans.preparation import KEY, LABEL, compare_sides, prepared_workspace
+from highwater.plans.preparation import compare_sides, split_workspace
 from highwater.runtime import durable, for_each, frozen, small_table
 from highwater.sources.registry import current_model
 from highwater.sources.splits import read_split
 from highwater.sources.tables import labelled_surveys, read_table
 
 AUDIT_REPORT = "audit/report.json"
+AUDIT_COUNTS = "audit/summary_counts.csv"
 
 # Which columns of each section's full table make up its lines in the audit's summary.
 _SUMMARY_COLUMNS = {
@@ -89,7 +90,7 @@ def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A line is `flagged` if its p-value is below 0.05 or its variance inflation above 5.
     """
-    workspace = prepared_workspace(spark, data_dir, out_dir)
+    workspace = split_workspace(spark, data_dir, out_dir)
     split = read_split(workspace)
     sections = _sections(replace(split, rows=durable(split.rows)), current_model(spark, data_dir))
 
@@ -107,6 +108,8 @@ def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = with_columns(
         reduce(DataFrame.union, summaries), {"flagged": f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"}
     )
+    counts = {"items": "count(*)", "flagged": "count_if(flagged)", "largest_statistic": "max(abs(statistic))"}
+    workspace.write(AUDIT_COUNTS, aggregate(lines.coalesce(1), ["section"], counts))
     return lines.selectExpr("*", f"sum(int(flagged)) {over(['section'])} AS section_flagged")
 
 

@@ -8,7 +8,7 @@ from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import CATEGORIES, FACTORS, FEATURES
+from highwater.domain import CATEGORIES, FACTORS, FEATURES, KEY
 from highwater.functions.ratings import default_profile
 from highwater.functions.sql import number, numbers, with_columns
 from highwater.ml.linear import MllibClassifier
@@ -17,7 +17,6 @@ from highwater.ml.validation import cross_validate, summarise
 from highwater.operators import attribution
 from highwater.operators.metrics import F1_MACRO
 from highwater.plans.explanation import median_background
-from highwater.plans.preparation import KEY
 from highwater.runtime import concurrently
 from highwater.sources.model_store import save_models
 from highwater.sources.tables import labelled_surveys

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highwater.domain import KEY
 from highwater.functions.sql import aliased, first_match, over, text, texts, with_columns
 from highwater.ml.stored import StoredModel, score_with_each
 from highwater.operators import metrics
-from highwater.plans.preparation import KEY
 from highwater.runtime import concurrently, durable, frozen
 from highwater.sources.registry import CURRENT_VERSION, current_model, stored_models, upsert_entries
 from highwater.sources.tables import labelled_surveys, read_table

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import DEFAULT_RATING, FACTORS
+from highwater.domain import DEFAULT_RATING, FACTORS, KEY
 from highwater.functions.levels import top_level
 from highwater.functions.ratings import default_profile, in_range
 from highwater.functions.sql import aliased, with_columns_once
@@ -12,7 +12,6 @@ from highwater.operators import attribution
 from highwater.operators.attribution import Background
 from highwater.operators.clustering import Centre, typical_profiles
 from highwater.operators.quantiles import column_medians
-from highwater.plans.preparation import KEY
 from highwater.runtime import durable, small_table
 from highwater.sources.registry import current_model
 from highwater.sources.tables import read_table, valid_districts

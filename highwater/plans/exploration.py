@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import CATEGORIES, DERIVED_FEATURES, FACTORS, FEATURES, INDICES, OTHER_CATEGORY
+from highwater.domain import CATEGORIES, DERIVED_FEATURES, FACTORS, FEATURES, INDICES, KEY, LABEL, OTHER_CATEGORY
 from highwater.functions.sql import first_match, number, text, texts
 from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures
 from highwater.operators import profiling
 from highwater.operators.correlation import correlation_matrix
 from highwater.operators.sampling import simple_sample
 from highwater.operators.significance import rank_features
-from highwater.plans.preparation import KEY, LABEL, prepared_workspace
+from highwater.plans.preparation import split_workspace
 from highwater.runtime import concurrently, durable
 from highwater.sources.splits import read_side
 from highwater.sources.tables import labelled_surveys, read_table
@@ -27,7 +27,7 @@ TOP_FACTORS = 10
 
 def explore_training_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store class counts and distributions of the twelve most telling train features; return their correlations."""
-    return explore(prepared_workspace(spark, data_dir, out_dir))
+    return explore(split_workspace(spark, data_dir, out_dir))
 
 
 def explore(workspace: Workspace) -> DataFrame:

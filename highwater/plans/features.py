@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import DERIVED_FEATURES, FACTORS, FEATURES
+from highwater.domain import DERIVED_FEATURES, FACTORS, FEATURES, KEY, LABEL
 from highwater.functions.ratings import is_missing
 from highwater.functions.sql import names_where, texts, total, with_columns
 from highwater.ml.stage import VECTOR
 from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures, Fill, MedianImputer, OutlierCapper, feature_chain
 from highwater.operators.significance import rank_features
-from highwater.plans.preparation import KEY, LABEL, working_split
+from highwater.plans.preparation import working_split
 from highwater.sources.model_store import save_models
 from highwater.sources.tables import labelled_surveys, read_table, requests
 from highwater.sources.workspace import Workspace

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import PROBABILITIES
+from highwater.domain import KEY, LABEL, PROBABILITIES
 from highwater.errors import PhaseError
 from highwater.functions.levels import served_class
 from highwater.functions.sql import aliased, number, text
@@ -19,7 +19,7 @@ from highwater.operators import attribution, metrics
 from highwater.plans.evaluation import publish_comparison, registry_fields
 from highwater.plans.explanation import median_background
 from highwater.plans.exploration import explore
-from highwater.plans.preparation import KEY, LABEL, prepare
+from highwater.plans.preparation import prepare
 from highwater.plans.stress import publish_robustness
 from highwater.plans.training import FINAL_MODEL, train
 from highwater.runtime import concurrently, durable, for_each

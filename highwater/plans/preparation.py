@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import FACTORS, LEVELS, SIGNIFICANCE, TARGET
+from highwater.domain import FACTORS, KEY, LABEL, LEVELS, SIGNIFICANCE, TARGET
 from highwater.functions.levels import level_code, level_of
 from highwater.functions.ratings import is_missing
 from highwater.functions.sql import aggregate, number, text
@@ -23,8 +23,6 @@ from highwater.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-KEY = "survey_id"
-LABEL = "risk_level"
 UNLABELLED = "splits/unlabelled.parquet"
 
 
@@ -53,10 +51,11 @@ def prepare(workspace: Workspace, data_dir: str) -> None:
         log.warning("The raw factors hold missing values; they are filled with the medians of the train rows")
 
 
-def prepared_workspace(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
-    """A workspace that holds a fresh split of the surveys, for jobs that start from the stored one."""
+def split_workspace(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
+    """Where a job finds the stored split. `out_dir` must hold one already; without it, a new one is prepared."""
     workspace = Workspace(spark, out_dir)
-    prepare(workspace, data_dir)
+    if out_dir is None:
+        prepare(workspace, data_dir)
     return workspace
 
 
@@ -66,12 +65,14 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Missing factors are filled with medians, and `risk_level` cuts the target at its tertiles.
     Both are learned from the train rows alone. Ratings stay on their raw scale.
     """
-    return read_split(prepared_workspace(spark, data_dir, out_dir)).rows
+    workspace = Workspace(spark, out_dir)
+    prepare(workspace, data_dir)
+    return read_split(workspace).rows
 
 
 def split_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the stored sets for gaps, size, shared rows, raw scale and ordered cut points; report class shares."""
-    return splitting.quality_checks(read_split(prepared_workspace(spark, data_dir, out_dir)))
+    return splitting.quality_checks(read_split(split_workspace(spark, data_dir, out_dir)))
 
 
 def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

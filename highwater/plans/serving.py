@@ -1,4 +1,7 @@
-"""Jobs that answer incoming profiles with the current model."""
+"""Jobs that answer incoming profiles with the current model.
+
+With `trained`, they use the model that `train_and_register` has left in `out_dir` instead.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from highwater.functions.ratings import in_range, offence
 from highwater.functions.sql import aggregate, aliased, struct, text, total, with_columns
 from highwater.operators import api_calls, logs
 from highwater.runtime import concurrently, durable
-from highwater.sources.registry import current_model
+from highwater.sources.registry import served_model
 from highwater.sources.tables import once_per_request, read_table, valid_inputs
 from highwater.sources.workspace import Workspace
 
@@ -30,15 +33,16 @@ _RESULT = {
 }
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False) -> DataFrame:
     """Score every request once, store the predictions, and quarantine profiles that lie beyond the scale.
 
     `decision` is PREDICTED, UNCERTAIN if the model gives no level 65%, or REJECTED.
     `defaulted` counts the factors that were not given.
     """
-    workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    model, version = served_model(workspace, data_dir, trained)
     facts = {
-        "model_version": text(model.version),
+        "model_version": text(version),
         "defaulted": total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS),
     }
     inputs = with_columns(read_table(spark, data_dir, "live_inputs", "request_id"), facts)
@@ -60,42 +64,49 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return everything.selectExpr("request_id", "model_version", "decision", "bad_factor", "defaulted", *answer())
 
 
-def score_api_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_api_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False) -> DataFrame:
     """Check each single-profile call against the closed request schema; answer it or quarantine it.
 
     `status` is the first that applies of MALFORMED, MISSING_FIELD, UNKNOWN_FIELD, NOT_NUMERIC,
     OUT_OF_RANGE and OK, and `field` names the first offender.
     """
-    model = current_model(spark, data_dir)
+    workspace = Workspace(spark, out_dir)
+    model, version = served_model(workspace, data_dir, trained)
     answered = api_calls.answer_single_calls(_calls(spark, data_dir, "/predict"), model)
-    calls = _kept(answered, model.version)
+    calls = _kept(answered, version)
     answers = calls.where("status = 'OK'").selectExpr("call_id", *aliased(_RESULT))
     refused = calls.where("status != 'OK'").select("call_id", "status", "field", "body")
-    Workspace(spark, out_dir).write_all({CALL_ANSWERS: answers, REFUSED_CALLS: refused})
+    workspace.write_all({CALL_ANSWERS: answers, REFUSED_CALLS: refused})
     return calls.selectExpr("call_id", "status", "field", "model_version", *answer())
 
 
-def score_api_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_api_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False
+) -> DataFrame:
     """Accept or refuse each batch call as a whole, and answer the items of accepted ones in order.
 
     `status` is MALFORMED, BAD_SIZE (not 1 to 100 items), INVALID_ITEM or OK. A refused call has position 0.
     """
-    model = current_model(spark, data_dir)
-    items = _kept(api_calls.answer_batch_calls(_calls(spark, data_dir, "/predict/batch"), model), model.version)
+    workspace = Workspace(spark, out_dir)
+    model, version = served_model(workspace, data_dir, trained)
+    items = _kept(api_calls.answer_batch_calls(_calls(spark, data_dir, "/predict/batch"), model), version)
     results = f"sort_array(collect_list({struct({'position': 'position'} | _RESULT)}))"
     answers = aggregate(items.where("status = 'OK'"), ["call_id"], {"results": results, "count": "count(*)"})
     refused = items.where("status != 'OK'").select("call_id", "status", "first_invalid", "body")
-    Workspace(spark, out_dir).write_all({BATCH_ANSWERS: answers, REFUSED_BATCHES: refused})
+    workspace.write_all({BATCH_ANSWERS: answers, REFUSED_BATCHES: refused})
     return items.drop("body", "model_version")
 
 
-def write_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_prediction_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False
+) -> DataFrame:
     """Append a JSON line for every in-range request that is not logged yet, and return the whole log.
 
     A record identifies its input by a short hash, so the log can be shared without the ratings.
     """
     workspace = Workspace(spark, out_dir)
-    records = logs.prediction_records(valid_inputs(spark, data_dir), current_model(spark, data_dir)).distinct()
+    model, _ = served_model(workspace, data_dir, trained)
+    records = logs.prediction_records(valid_inputs(spark, data_dir), model).distinct()
     unlogged = records
     if workspace.find(PREDICTION_LOG):
         unlogged = records.join(workspace.read(PREDICTION_LOG, "request_id bigint"), "request_id", "left_anti")

@@ -8,11 +8,10 @@ from collections import defaultdict
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import FACTORS
+from highwater.domain import FACTORS, KEY
 from highwater.functions.ratings import default_profile
 from highwater.functions.sql import with_columns
 from highwater.operators import perturbation, stress
-from highwater.plans.preparation import KEY
 from highwater.runtime import small_table
 from highwater.sources.registry import current_model
 from highwater.sources.tables import labelled_surveys, read_table

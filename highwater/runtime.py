@@ -37,7 +37,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("highwater")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    defaults = {
+        "spark.ui.enabled": "false",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     return tuned(builder.config(map=defaults | (settings or {})).getOrCreate())
 
 

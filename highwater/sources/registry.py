@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from highwater.ml.stored import StoredModel, parse_models
+from highwater.sources.model_store import load_model
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
 
 REGISTRY = "registry.parquet"
 UNKNOWN_VERSION = "unknown"
 
+# The name under which training stores the model that it registers.
+FINAL_MODEL = "final"
+
 # An aggregate over registry entries: the version trained last, the greatest on a tie.
 CURRENT_VERSION = "max_by(model_version, struct(trained_at, model_version))"
 
@@ -25,6 +30,14 @@ def current_model(spark: SparkSession, data_dir: str) -> StoredModel:
     return stored_models(spark, data_dir)[-1]
 
 
+def served_model(workspace: Workspace, data_dir: str, trained: bool) -> tuple[Transformer, str]:
+    """The model to answer with and its version: the current one or, if `trained`, the workspace's verified own."""
+    if trained:
+        return load_model(workspace, FINAL_MODEL), registered_version(workspace)
+    model = current_model(workspace.spark, data_dir)
+    return model, model.version
+
+
 def upsert_entries(workspace: Workspace, entries: DataFrame) -> DataFrame:
     """Merge entries into the workspace's registry by version. Fields they leave out or null are kept."""
     if workspace.find(REGISTRY):

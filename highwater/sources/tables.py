@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from highwater.domain import FACTORS, TARGET
 from highwater.functions.levels import level_of
 from highwater.functions.ratings import in_range, is_present
+from highwater.operators.copies import drop_copies
 from highwater.runtime import spread, tuned
 
 PROFILE = ", ".join(f"{factor} double" for factor in FACTORS)
@@ -60,7 +61,7 @@ def labelled_surveys(spark: SparkSession, data_dir: str, *spread_by: str) -> Dat
 
 def once_per_request(rows: DataFrame) -> DataFrame:
     """Drop redelivered copies. They are exact, so this may follow a step that narrows the rows."""
-    return rows.dropDuplicates(["request_id"])
+    return drop_copies(rows, ["request_id"])
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:

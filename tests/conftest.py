@@ -12,11 +12,14 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from highwater.plans.preparation import prepare
 from highwater.runtime import build_session
 from highwater.sources.workspace import Workspace
 from tests import samples
 from tests.support import Run
 
+READ_THE_STORED_SPLIT = {"split_quality_gate", "explore_training_split", "statistical_audit", "train_and_register"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -64,6 +67,8 @@ def run(spark, tmp_path_factory) -> Callable[[Callable[..., DataFrame], str], Ru
     def run_once(job: Callable[..., DataFrame], data_dir: str) -> Run:
         workspace = Workspace(spark, str(outputs / uuid4().hex))
         options = {"out_dir": workspace.root} if "out_dir" in inspect.signature(job).parameters else {}
+        if job.__name__ in READ_THE_STORED_SPLIT:
+            prepare(workspace, data_dir)
         return Run(job(spark, data_dir, **options).toArrow(), workspace)
 
     return run_once

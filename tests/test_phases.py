@@ -2,15 +2,14 @@
 
 import pytest
 
-from highwater.domain import LEVELS, TARGET
+from highwater.domain import KEY, LABEL, LEVELS, TARGET
 from highwater.errors import LeakageError, MissingOutputError, PhaseError, SchemaError
 from highwater.ml.linear import BalancedLogistic
 from highwater.ml.trees import RandomForest
-from highwater.plans import evaluation, exploration, phases, preparation, training
-from highwater.plans.preparation import KEY, LABEL
+from highwater.plans import evaluation, exploration, phases, preparation, serving, training
 from highwater.sources import splits
 from highwater.sources.model_store import load_model
-from highwater.sources.registry import REGISTRY
+from highwater.sources.registry import FINAL_MODEL, REGISTRY, registered_version
 from tests import brute_force, samples
 from tests.support import frame
 
@@ -26,9 +25,9 @@ def test_preparing_again_replaces_the_stored_split(spark, awkward, tables, works
     assert "missing values" in caplog.text
 
 
-def test_unusable_stored_splits_are_refused(run, awkward, workspace):
+def test_unusable_stored_splits_are_refused(spark, run, awkward, workspace):
     with pytest.raises(MissingOutputError):
-        exploration.explore(workspace)
+        exploration.explore_training_split(spark, awkward, workspace.root)
     train = splits.read_side(run(preparation.prepare_splits, awkward).workspace, "train")
     for column, damaged in {
         "siltation": train.drop("siltation"),
@@ -64,14 +63,22 @@ def test_all_five_candidates_compete_and_are_stored(run, supplied):
     assert (found.cv_f1_mean > 0.55).all()
     assert list(found.index[found.is_best]) == list(found.calibration.dropna().index) == [found.cv_f1_mean.idxmax()]
     assert entry.model_name == found.model_name[found.is_best].item()
-    for name in [*found.model_name, training.FINAL_MODEL]:
+    for name in [*found.model_name, FINAL_MODEL]:
         assert load_model(result.workspace, name)
 
 
 def test_a_winner_other_than_logistic_is_calibrated(awkward, workspace):
     preparation.prepare(workspace, awkward)
     assert training.train(workspace, {"forest": QUICK["forest"]}).first().calibration in ("sigmoid", "isotonic")
-    assert len(load_model(workspace, training.FINAL_MODEL).curves) == 5
+    assert len(load_model(workspace, FINAL_MODEL).curves) == 5
+
+
+def test_a_newly_trained_model_can_be_served(spark, awkward, workspace):
+    preparation.prepare(workspace, awkward)
+    training.train(workspace, {"logistic": QUICK["logistic"]})
+    answers = frame(serving.score_requests(spark, awkward, workspace.root, trained=True))
+    assert set(answers.model_version) == {registered_version(workspace)}
+    assert set(answers.decision) == {"PREDICTED", "UNCERTAIN", "REJECTED"}
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, supplied, workspace):
