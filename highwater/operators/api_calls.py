@@ -27,21 +27,22 @@ def answer_batch_calls(calls: DataFrame, model: Transformer, max_items: int = MA
     """
     opened = strict_json.with_members(calls.select("call_id", "body"), strict_json.marked("body"))
     listed = with_columns_once(opened, {"items": strict_json.as_list(strict_json.member("predictions"))})
-    unpacked = listed.selectExpr(
-        "call_id",
-        "body",
-        "array_size(items) AS item_count",
-        f"posexplode_outer(IF(array_size(items) <= {max_items}, items, NULL)) AS (place, item)",
+    # The raw body travels with the first item alone, rather than being copied to each.
+    parts = f"arrays_zip(IF(array_size(items) <= {max_items}, items, array()), array(body))"
+    unpacked = (
+        listed.selectExpr("call_id", "array_size(items) AS item_count", f"{parts} AS parts")
+        .selectExpr("call_id", "item_count", "posexplode(parts) AS (place, part)")
+        .selectExpr("call_id", "item_count", "place", "part.`0` AS item", "part.`1` AS body")
     )
-    is_first = "coalesce(place, 0) = 0"
-    items = _with_checked_profile(with_columns(unpacked, {"body": f"IF({is_first}, body, NULL)"}), "item").drop("item")
-    judged = items.selectExpr("*", f"min(IF(status != 'OK', place + 1, NULL)) {over(['call_id'])} AS first_invalid")
+    items = _with_checked_profile(unpacked, "item").drop("item")
+    is_invalid = f"item_count BETWEEN 1 AND {max_items} AND status != 'OK'"
+    judged = items.selectExpr("*", f"min(IF({is_invalid}, place + 1, NULL)) {over(['call_id'])} AS first_invalid")
     refusals = [
         ("item_count IS NULL", "'MALFORMED'"),
-        ("place IS NULL", "'BAD_SIZE'"),
+        (f"item_count NOT BETWEEN 1 AND {max_items}", "'BAD_SIZE'"),
         ("first_invalid IS NOT NULL", "'INVALID_ITEM'"),
     ]
-    kept = with_columns(judged, {"status": first_match(refusals, "'OK'")}).where(f"status = 'OK' OR {is_first}")
+    kept = with_columns(judged, {"status": first_match(refusals, "'OK'")}).where("status = 'OK' OR place = 0")
     position = "IF(status = 'OK', place + 1, 0) AS position"
     return model.transform(kept).selectExpr(
         "call_id", "body", position, "status", "item_count", "first_invalid", *_answer_if_ok()

@@ -1,14 +1,15 @@
 """Ordered histograms that gain detail only where a question needs it.
 
 One pass counts the values in a fixed set of ordered buckets. A bucket that holds a single
-distinct value, as those of ratings do, says all there is to say. Any other that is too coarse
-for the question at hand is sliced by a further pass, and so on. Only bucket counts leave the
-tasks, and their number does not depend on the number of rows.
+distinct value, as those of ratings do, says all there is to say. If others are too coarse for
+the question at hand, a second pass counts just their distinct values, and these are sliced ever
+finer. So the input is read twice at most, and only a bounded number of counts is collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from highwater.functions.sql import aggregate
 from highwater.runtime import small_table
 
 _SLICES = 512
+_ENDS = {"low": "min(value)", "high": "max(value)"}
 
 
 def refined_buckets(
@@ -29,19 +31,23 @@ def refined_buckets(
 ) -> dict[tuple, pd.DataFrame]:
     """Per group, the buckets of the finite column `value` in order: `low`, `high`, `n` and the counts in `also`.
 
-    `too_coarse` flags a bounded number of one group's buckets for slicing. `keys` must be
-    non-null and take a fixed number of values, such as features and levels.
+    `too_coarse` flags a bounded number of one group's buckets for slicing, and never one that it
+    has passed before. `keys` must be non-null and take few values, such as features and levels.
     """
-    measures = {"low": "min(value)", "high": "max(value)", "n": "count(*)"} | dict(also or {})
+    counts = {"n": "count(*)"} | dict(also or {})
     filed = values.selectExpr("*", f"{_first_bucket('value')} AS bucket")
-    buckets = aggregate(filed, [*keys, "bucket"], measures).toArrow().to_pandas()
-    while True:
-        groups = dict(iter(buckets.sort_values("low").groupby(list(keys))))
-        coarse = [row for own in groups.values() for row in own.index[too_coarse(own) & (own.low < own.high)]]
-        if not coarse:
-            return groups
-        slices = _slices(filed, keys, buckets.loc[coarse], measures)
-        buckets = pd.concat([buckets.drop(coarse), slices[buckets.columns]], ignore_index=True)
+    buckets, detail = aggregate(filed, [*keys, "bucket"], _ENDS | counts).toArrow().to_pandas(), None
+    with ExitStack() as cleanup:
+        while True:
+            groups = dict(iter(buckets.sort_values("low").groupby(list(keys))))
+            coarse = [row for own in groups.values() for row in own.index[too_coarse(own) & (own.low < own.high)]]
+            if not coarse:
+                return groups
+            if detail is None:
+                detail = aggregate(_inside(filed, keys, buckets.loc[coarse]), [*keys, "bucket", "value"], counts)
+                cleanup.callback(detail.persist().unpersist)
+            slices = _slices(_inside(detail, keys, buckets.loc[coarse]), keys, counts)
+            buckets = pd.concat([buckets.drop(coarse), slices[buckets.columns]], ignore_index=True)
 
 
 def _first_bucket(value: str) -> str:
@@ -50,10 +56,14 @@ def _first_bucket(value: str) -> str:
     return f"floor(IF(abs({value}) <= 64, {value} * 256, {far}))"
 
 
-def _slices(filed: DataFrame, keys: Sequence[str], coarse: pd.DataFrame, measures: Mapping[str, str]) -> pd.DataFrame:
-    """Count even slices of the given buckets, which values find by a hash lookup on their first bucket."""
+def _inside(filed: DataFrame, keys: Sequence[str], buckets: pd.DataFrame) -> DataFrame:
+    """The values in the given buckets, each with its bucket's `start` and `stop`, found by a hash lookup."""
     schema = filed.selectExpr(*keys, "bucket", "value AS start", "value AS stop").schema
-    spans = small_table(filed.sparkSession, coarse[[*keys, "bucket", "low", "high"]].itertuples(index=False), schema)
-    inside = filed.join(F.broadcast(spans), [*keys, "bucket"]).where("value >= start AND value <= stop")
+    spans = small_table(filed.sparkSession, buckets[[*keys, "bucket", "low", "high"]].itertuples(index=False), schema)
+    return filed.join(F.broadcast(spans), [*keys, "bucket"]).where("value >= start AND value <= stop")
+
+
+def _slices(inside: DataFrame, keys: Sequence[str], counts: Iterable[str]) -> pd.DataFrame:
     sliced = inside.selectExpr("*", f"floor((value - start) / (stop - start) * {_SLICES}) AS slice")
-    return aggregate(sliced, [*keys, "bucket", "start", "slice"], measures).toArrow().to_pandas()
+    sums = {name: f"sum({name})" for name in counts}
+    return aggregate(sliced, [*keys, "bucket", "start", "slice"], _ENDS | sums).toArrow().to_pandas()

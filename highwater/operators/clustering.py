@@ -20,7 +20,7 @@ CENTRES = 10
 SEEDING_ROWS = 30_000
 
 # A centre is settled once each coordinate is this close to the mean of its members.
-SETTLED_WITHIN = 0.05
+SETTLED_WITHIN = 0.09
 _CENTRE_DECIMALS = 6
 
 # Seeding ends once no centre moves farther than this, in all coordinates together.

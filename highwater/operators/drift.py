@@ -74,7 +74,7 @@ def ks_by_group(sides: DataFrame, columns: Sequence[str], group: str, salt: str,
 
 
 def estimated_ks(sides: DataFrame, columns: Sequence[str], tolerance: float, limit: float = KS_LIMIT) -> DataFrame:
-    """Each column's distance to within `tolerance`, usually from one pass and without shuffling any values.
+    """Each column's distance to within `tolerance`, from one or two passes and without sorting.
 
     The gap between the sides is known exactly at the end of every bucket. A bucket is only
     sliced if the gap inside it could exceed the widest known one by more than the tolerance.

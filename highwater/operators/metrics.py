@@ -16,6 +16,7 @@ from highwater.functions.levels import HIGHEST_PROBABILITY, level_code, probabil
 from highwater.functions.sql import aggregate, aliased, number, over, rounded, text, total, with_variants
 from highwater.operators.ordering import running_totals
 from highwater.operators.reshape import melt_all, name_at
+from highwater.runtime import small_table
 
 # A missed High costs this many false alarms.
 MISS_COST = 5
@@ -71,6 +72,12 @@ def tally(scored: DataFrame, label: str, keys: Sequence[str] = (), also: dict[st
     return aggregate(coded, keys, measures | (also or {}))
 
 
+def tally_each(scored: DataFrame, label: str, key: str, names: Sequence[str]) -> DataFrame:
+    """One tally for each of the given values of `key`, even if it has no rows."""
+    blanks = small_table(scored.sparkSession, zip(names), f"{key} string")
+    return tally(scored.unionByName(blanks, allowMissingColumns=True), label, [key])
+
+
 def quality(scored: DataFrame, label: str, keys: Sequence[str] = ()) -> DataFrame:
     """Row count, accuracy and support-weighted F1 per group."""
     return tally(scored, label, keys).selectExpr(*keys, "n", f"{ACCURACY} AS accuracy", f"{F1_WEIGHTED} AS f1_weighted")

@@ -1,4 +1,4 @@
-"""Quantiles of any number of rows, without sorting or shuffling the values.
+"""Quantiles of any number of rows, in one or two passes and without sorting.
 
 Spark's `percentile` gathers all distinct values of a group in one task. Here, bucket counts tell
 where each wanted rank lies, and only those buckets are looked at more closely.

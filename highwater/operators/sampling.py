@@ -24,7 +24,7 @@ FOLDS = 5
 
 _TICKET_DIGITS = 32
 _DIGITS_PER_PASS = 2
-_FEW_TICKETS = 1024
+_FEW_TICKETS = 4096
 
 
 class _Search(NamedTuple):

@@ -23,9 +23,9 @@ def variance_analysis(table: DataFrame, columns: Sequence[str], label: str) -> D
     `levels` counts the levels in the table, and `all_vary` tells whether the column takes two
     values or more in each of them. F is null where it is undefined or infinite.
     """
-    values = with_columns(melt_all(_coded(table, columns, label), columns, ["_code"]), {"value": finite("value")})
     functions = {"n": "count", "mean": "avg", "variance": "var_pop", "low": "min", "high": "max"}
-    groups = aggregate(values, ["position", "_code"], {name: f"{own}(value)" for name, own in functions.items()})
+    moments = {name: f"{function}({finite('value')})" for name, function in functions.items()}
+    groups = aggregate(melt_all(_coded(table, columns, label), columns, ["_code"]), ["position", "_code"], moments)
     column = over(["position"])
     sums = aggregate(
         groups.selectExpr("*", f"try_divide(sum(n * mean) {column}, sum(n) {column}) AS overall"),
@@ -128,7 +128,8 @@ def _coded(table: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
 
 
 def _rank_by(statistic: str) -> str:
-    return f"row_number() {over(order=f'{statistic} DESC NULLS LAST, position')}"
+    """Statistics that differ by rounding error alone are tied, and the earlier column comes first."""
+    return f"row_number() {over(order=f'round({statistic}, 9) DESC NULLS LAST, position')}"
 
 
 def _verdict(statistic: str, alpha: float, note: str) -> list[str]:

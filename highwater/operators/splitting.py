@@ -130,7 +130,8 @@ def _overlap_check(split: Split, content: Sequence[str]) -> DataFrame:
 
 def _scale_check(split: Split, factors: Sequence[str]) -> DataFrame:
     low, high = map(number, RAW_MEAN_RANGE)
-    is_raw = f"avg(value) > {low} AND avg(value) < {high} AND stddev_samp(value) > {number(RAW_MIN_DEVIATION)}"
+    mean, deviation = "round(avg(value), 9)", "round(stddev_samp(value), 9)"
+    is_raw = f"{mean} > {low} AND {mean} < {high} AND {deviation} > {number(RAW_MIN_DEVIATION)}"
     scales = aggregate(melt(split.train, factors), ["position"], {"is_raw": is_raw})
     rescaled = aggregate(scales, [], {"n": f"{len(factors)} - count_if(is_raw)"})
     return rescaled.selectExpr(f"inline(array({_check('rescaled_factors', 'n', 'n = 0')}))")

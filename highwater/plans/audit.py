@@ -38,33 +38,52 @@ _SUMMARY_COLUMNS = {
 
 
 def tertile_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each factor at its tertiles and count the surveys of each level in every bin."""
+    """Cut each factor at its tertiles and count the surveys of each level in every bin.
+
+    Equal ratings always share a bin, so a factor with few distinct ratings has fewer than three.
+    """
     return significance.quantile_contingency(labelled_surveys(spark, data_dir), FACTORS, "level").drop("position")
 
 
 def anova_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test for each factor whether its mean differs between the risk levels, and rank the factors by F."""
+    """Test for each factor whether its mean differs between the risk levels, and rank the factors by F.
+
+    A factor that is constant or unrated within any level cannot be tested and gets a `note` instead.
+    """
     return significance.anova(labelled_surveys(spark, data_dir), FACTORS, "level")
 
 
 def chi_square_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each tertile-binned factor for independence from the risk level, and rank the factors."""
+    """Test each tertile-binned factor for independence from the risk level, and rank the factors.
+
+    Unlike a comparison of means, this also notices a factor whose effect is not monotone.
+    """
     return significance.chi_square(labelled_surveys(spark, data_dir), FACTORS, "level")
 
 
 def level_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each factor with the risk level coded 0, 1, 2, and test the correlation."""
+    """Correlate each factor with the risk level coded 0, 1, 2, and test the correlation.
+
+    The sign tells whether a higher rating goes with higher or with lower risk.
+    """
     return correlation.correlation_tests(labelled_surveys(spark, data_dir), FACTORS, level_code("level"))
 
 
 def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every two factors over the surveys that have both, and test each correlation."""
+    """Correlate every two factors over the surveys that have both, and test each correlation.
+
+    Strongly correlated factors carry the same information and blur each other's weights.
+    """
     matrix = correlation.correlation_matrix(read_table(spark, data_dir, "surveys"), FACTORS)
     return correlation.with_p_value(matrix).withColumnsRenamed({"earlier": "factor_a", "later": "factor_b"})
 
 
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure over the complete surveys how far each factor is explained by the others."""
+    """Measure over the complete surveys how far each factor is explained by the others.
+
+    The fits have no intercept, so even independent ratings near 5 reach a `vif` of about 5. `concern` is
+    MODERATE above 5, and SEVERE above 10 or for a perfect fit.
+    """
     return correlation.variance_inflation(read_table(spark, data_dir, "surveys"), FACTORS)
 
 
@@ -76,7 +95,11 @@ def derived_variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_leakage_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check that no raw or derived feature stands in for the target. If `strict`, fail and name those that do."""
+    """Check that no raw or derived feature stands in for the target. If `strict`, fail and name those that do.
+
+    A feature `leaks` if its correlation with the target is 0.85 or more in size. A model trained with it would
+    look far better than it is.
+    """
     features = DomainFeatures().transform(read_table(spark, data_dir, "surveys", KEY))
     report = correlation.leakage_report(features, FEATURES, TARGET)
     if strict:

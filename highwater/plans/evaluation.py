@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import KEY
-from highwater.functions.sql import aliased, first_match, over, text, texts, with_columns
+from highwater.functions.sql import aliased, first_match, text, texts, with_columns
 from highwater.ml.stored import StoredModel, score_with_each
 from highwater.operators import metrics
 from highwater.runtime import concurrently, durable, frozen
-from highwater.sources.registry import CURRENT_VERSION, current_model, stored_models, upsert_entries
+from highwater.sources.registry import current_model, registered_version, stored_models, upsert_entries
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
 
@@ -31,16 +31,18 @@ def evaluate_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
     measures are entered in the workspace's copy of the registry.
     """
     workspace, models = Workspace(spark, out_dir), stored_models(spark, data_dir)
-    scored = durable(_scored(spark, data_dir, models))
-    board = publish_comparison(workspace, scored, "level", "model_version", models[-1].version)
+    scored, versions = durable(_scored(spark, data_dir, models)), [model.version for model in models]
+    board = publish_comparison(workspace, scored, "level", "model_version", versions)
     _register(workspace, data_dir, models, board)
     return board
 
 
-def publish_comparison(workspace: Workspace, scored: DataFrame, label: str, key: str, served: str) -> DataFrame:
-    """Store and return the leaderboard of the models named by the column `key`, with details for the served one."""
-    tallies = frozen(metrics.tally(scored, label, [key]))
-    is_served = f"{key} = {text(served)}"
+def publish_comparison(
+    workspace: Workspace, scored: DataFrame, label: str, key: str, names: Sequence[str]
+) -> DataFrame:
+    """Store and return the leaderboard of the models that the column `key` names, with details for the last one."""
+    tallies = frozen(metrics.tally_each(scored, label, key, names))
+    is_served = f"{key} = {text(names[-1])}"
     board, *_ = concurrently(
         workspace.spark,
         lambda: frozen(metrics.leaderboard(tallies, metrics.roc_areas(scored, label, [key]), key)),
@@ -59,37 +61,51 @@ def registry_fields(board: DataFrame, version: str) -> DataFrame:
 
 
 def upsert_registry_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the current model's test measures into the workspace's registry, and return that registry."""
-    models = stored_models(spark, data_dir)
-    scored = _scored(spark, data_dir, models[-1:])
-    board = metrics.leaderboard(
-        metrics.tally(scored, "level", _MODEL), metrics.roc_areas(scored, "level", _MODEL), *_MODEL
-    )
-    is_current = f"model_version = {CURRENT_VERSION} {over()} AS is_current"
-    registry = _register(Workspace(spark, out_dir), data_dir, models, board)
+    """Merge the current model's test measures into the workspace's registry, and return that registry.
+
+    Other entries and fields stay as they are, so the job can be repeated after every new batch of surveys.
+    """
+    workspace, models = Workspace(spark, out_dir), stored_models(spark, data_dir)
+    scored, tallies = _judged(spark, data_dir, models[-1:])
+    board = metrics.leaderboard(tallies, metrics.roc_areas(scored, "level", _MODEL), "model_version")
+    registry = _register(workspace, data_dir, models, board)
+    is_current = f"model_version = {text(registered_version(workspace))} AS is_current"
     return registry.selectExpr("model_version", "model_name", "trained_at", is_current, "features_used", *_REGISTERED)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every stored model how often each true level is predicted as each level."""
-    return metrics.confusion_counts(metrics.tally(_scored(spark, data_dir), "level", _MODEL), _MODEL)
+    """Count for every stored model how often each true level is predicted as each level.
+
+    Each model has nine rows, zeros included. The prediction is the top level, never UNCERTAIN.
+    """
+    _, tallies = _judged(spark, data_dir, stored_models(spark, data_dir))
+    return metrics.confusion_counts(tallies, _MODEL)
 
 
 def per_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give precision, recall, F1, ROC area and Brier score for every stored model and level."""
-    scored = _scored(spark, data_dir)
-    report = metrics.level_report(metrics.tally(scored, "level", _MODEL), _MODEL)
+    """Give precision, recall, F1, ROC area and Brier score for every stored model and level.
+
+    Each level is judged against the other two together, which shows weaknesses that averages hide.
+    """
+    scored, tallies = _judged(spark, data_dir, stored_models(spark, data_dir))
+    report = metrics.level_report(tallies, _MODEL)
     joined = report.join(metrics.roc_areas(scored, "level", _MODEL), [*_MODEL, "level"], "left")
     return joined.selectExpr("* EXCEPT (brier)", "brier")
 
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current model's whole one-against-rest ROC curve for each level."""
+    """Give the current model's whole one-against-rest ROC curve for each level.
+
+    There is one point per distinct probability in millionths, `score_ppm`, to choose an operating point from.
+    """
     return metrics.roc_points(_scored_by_current(spark, data_dir), "level")
 
 
 def high_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try thresholds from 10% to 85% on the current model's probability of High, and mark the one with the best F1."""
+    """Try thresholds from 10% to 85% on the current model's probability of High, and mark the one with the best F1.
+
+    A warning service may want to flag High well before it becomes the most probable level.
+    """
     return metrics.threshold_sweep(_scored_by_current(spark, data_dir), "level")
 
 
@@ -99,16 +115,26 @@ def confidence_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_miss_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every stored model's errors, a missed High costing as much as five false alarms."""
-    return metrics.miss_cost(metrics.tally(_scored(spark, data_dir), "level", _MODEL), _MODEL)
+    """Price every stored model's errors, a missed High costing as much as five false alarms.
+
+    A `normalised_cost` of 1 is as bad as never predicting High.
+    """
+    _, tallies = _judged(spark, data_dir, stored_models(spark, data_dir))
+    return metrics.miss_cost(tallies, _MODEL)
 
 
 def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_model(spark, data_dir).transform(labelled_surveys(spark, data_dir))
 
 
-def _scored(spark: SparkSession, data_dir: str, models: Sequence[StoredModel] | None = None) -> DataFrame:
-    return score_with_each(labelled_surveys(spark, data_dir, KEY), models or stored_models(spark, data_dir), ["level"])
+def _scored(spark: SparkSession, data_dir: str, models: Sequence[StoredModel]) -> DataFrame:
+    return score_with_each(labelled_surveys(spark, data_dir, KEY), models, ["level"])
+
+
+def _judged(spark: SparkSession, data_dir: str, models: Sequence[StoredModel]) -> tuple[DataFrame, DataFrame]:
+    """The labelled surveys as each model scores them, and each model's tally."""
+    scored = _scored(spark, data_dir, models)
+    return scored, metrics.tally_each(scored, "level", "model_version", [model.version for model in models])
 
 
 def _register(workspace: Workspace, data_dir: str, models: Sequence[StoredModel], board: DataFrame) -> DataFrame:

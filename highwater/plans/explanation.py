@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import DEFAULT_RATING, FACTORS, KEY
+from highwater.errors import HighwaterError
 from highwater.functions.levels import top_level
 from highwater.functions.ratings import default_profile, in_range
 from highwater.functions.sql import aliased, with_columns_once
@@ -29,7 +30,11 @@ _ATTRIBUTION = ("factor", "factor_value", "base_value", "probability", "phi")
 
 
 def background_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the in-range surveys as ten weighted typical profiles."""
+    """Summarise the in-range surveys as ten weighted typical profiles.
+
+    Explanations compare a district with these instead of with every survey. `centre` lists the ratings in
+    factor order, and `weight` is the share of surveys nearest to it.
+    """
     centres = _survey_centres(spark, data_dir)
     size = sum(centre.members for centre in centres)
     rows = [
@@ -40,7 +45,10 @@ def background_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each district's three probabilities to its twenty factors, against the median survey."""
+    """Attribute each district's three probabilities to its twenty factors, against the median survey.
+
+    For each level, `base_value` plus a district's twenty `phi` gives its `probability`.
+    """
     background = median_background(read_table(spark, data_dir, "surveys"))
     explained = attribution.explanations(
         _districts(spark, data_dir), _DISTRICT, current_model(spark, data_dir), background
@@ -49,7 +57,10 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show factor by factor how each High-risk district's probability builds up from that of the median survey."""
+    """Show factor by factor how each High-risk district's probability builds up from that of the median survey.
+
+    Steps go from the strongest factor to the weakest, and `running_total` ends at the probability of High.
+    """
     model, background = current_model(spark, data_dir), median_background(read_table(spark, data_dir, "surveys"))
     at_risk = with_columns_once(
         model.transform(_districts(spark, data_dir)), {"top": top_level()}
@@ -59,7 +70,10 @@ def high_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain every survey, and rank the factors by their mean absolute attribution, per level and overall."""
+    """Explain every survey, and rank the factors by their mean absolute attribution, per level and overall.
+
+    This shows what the model relies on in practice, derived features traced back to their factors.
+    """
     background = median_background(read_table(spark, data_dir, "surveys"))
     profiles = read_table(spark, data_dir, "surveys", KEY).selectExpr(KEY, *aliased(default_profile()))
     return attribution.importance(attribution.shapley_values(profiles, KEY, current_model(spark, data_dir), background))
@@ -71,6 +85,8 @@ def explain_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
     The background, all attributions and their mean size per level and factor are stored as well.
     """
     workspace, centres = Workspace(spark, out_dir), _survey_centres(spark, data_dir)
+    if not centres:
+        raise HighwaterError("There are no in-range surveys to make a background of")
     size = sum(centre.members for centre in centres)
     background = [Background(centre.profile, centre.members / size) for centre in centres]
     workspace.write_document(

@@ -26,7 +26,10 @@ TOP_FACTORS = 10
 
 
 def explore_training_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store class counts and distributions of the twelve most telling train features; return their correlations."""
+    """Store class counts and distributions of the twelve most telling train features; return their correlations.
+
+    Features are chosen by their F statistic across the levels. Test rows are never looked at.
+    """
     return explore(split_workspace(spark, data_dir, out_dir))
 
 
@@ -64,7 +67,10 @@ def explore(workspace: Workspace) -> DataFrame:
 
 
 def factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the centre, spread and range of each factor over all surveys, under its category."""
+    """Describe the centre, spread and range of each factor over all surveys, under its category.
+
+    Missing values are left out; ratings beyond the scale count, so slips show in the range.
+    """
     headings = [(f"array_contains({texts(members)}, factor)", text(name)) for name, members in CATEGORIES.items()]
     described = profiling.describe(read_table(spark, data_dir, "surveys"), FACTORS)
     return described.selectExpr(
@@ -79,17 +85,26 @@ def derived_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a 25-bin density histogram of every feature for each risk level."""
+    """Give a 25-bin density histogram of every feature for each risk level.
+
+    Each feature and level has its own range, and empty bins are listed too.
+    """
     return profiling.histograms(_survey_features(spark, data_dir), FEATURES, "level")
 
 
 def level_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the quartiles, whiskers and outlier count of every feature for each risk level."""
+    """Give the quartiles, whiskers and outlier count of every feature for each risk level.
+
+    An outlier lies more than one and a half interquartile ranges beyond a quartile.
+    """
     return profiling.box_plots(_survey_features(spark, data_dir), FEATURES, "level")
 
 
 def level_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a smooth 200-point density curve of each index for each risk level."""
+    """Give a smooth 200-point density curve of each index for each risk level.
+
+    The area under a curve is that level's share of the surveys, so the three can be drawn together.
+    """
     return profiling.density_curves(_survey_features(spark, data_dir), list(INDICES), "level")
 
 
@@ -100,7 +115,10 @@ def pair_plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_factors_per_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten highest-rated factors of every survey, with their ratings."""
+    """List the ten highest-rated factors of every survey, with their ratings.
+
+    Ties go by factor order, and missing ratings are left out.
+    """
     return profiling.top_values(read_table(spark, data_dir, "surveys", KEY), KEY, FACTORS, TOP_FACTORS)
 
 

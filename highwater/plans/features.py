@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import DERIVED_FEATURES, FACTORS, FEATURES, KEY, LABEL
+from highwater.domain import FACTORS, FEATURES, INDICES, KEY, LABEL, PRODUCT_PAIRS
 from highwater.functions.ratings import is_missing
 from highwater.functions.sql import names_where, texts, total, with_columns
 from highwater.ml.stage import VECTOR
@@ -12,7 +14,7 @@ from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures, Fill, MedianI
 from highwater.operators.significance import rank_features
 from highwater.plans.preparation import working_split
 from highwater.sources.model_store import save_models
-from highwater.sources.tables import labelled_surveys, read_table, requests
+from highwater.sources.tables import labelled_surveys, read_table, requests, table_path
 from highwater.sources.workspace import Workspace
 
 CAPS = "parameters/caps.json"
@@ -20,7 +22,10 @@ MEDIANS = "parameters/medians.json"
 
 
 def cap_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clip each request's factors to the surveys' 1st and 99th percentiles, counting the values `capped`."""
+    """Clip each request's factors to the surveys' 1st and 99th percentiles, counting the values `capped`.
+
+    This keeps slips of the pen from dominating a score. The caps are stored for use on later data.
+    """
     caps = OutlierCapper().fit(read_table(spark, data_dir, "surveys"))
     Workspace(spark, out_dir).write_document(CAPS, caps.bounds)
     changed = total(f"int(({caps.expression(factor)} != {factor}) IS TRUE)" for factor in FACTORS)
@@ -29,7 +34,10 @@ def cap_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def impute_medians(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill each request's missing factors from the surveys' stored medians, listing those `imputed`."""
+    """Fill each request's missing factors from the surveys' stored medians, listing those `imputed`.
+
+    The medians come from the surveys alone, so live traffic cannot shift them.
+    """
     workspace = Workspace(spark, out_dir)
     workspace.write_document(MEDIANS, MedianImputer().fit(read_table(spark, data_dir, "surveys")).values)
     gaps = names_where({factor: is_missing(factor) for factor in FACTORS})
@@ -37,13 +45,27 @@ def impute_medians(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Fill(workspace.read_document(MEDIANS)).transform(listed).selectExpr("request_id", *FACTORS, "imputed")
 
 
-def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the fourteen indices, products and pressures from each survey's raw factors."""
-    return DomainFeatures().transform(read_table(spark, data_dir, "surveys")).selectExpr(KEY, *DERIVED_FEATURES)
+def engineer_features(
+    spark: SparkSession,
+    data_dir: str,
+    indices: Mapping[str, Sequence[str]] = INDICES,
+    product_pairs: Sequence[Sequence[str]] = PRODUCT_PAIRS,
+) -> DataFrame:
+    """Derive the fourteen indices, products and pressures from each survey's raw factors.
+
+    Nothing is filled or capped. The surveys are read with the columns they really have, and a
+    feature whose inputs are absent is left out.
+    """
+    surveys = spark.read.parquet(table_path(data_dir, "surveys"))
+    extended = DomainFeatures(indices, product_pairs).transform(surveys)
+    return extended.drop(*(set(surveys.columns) - {KEY}))
 
 
 def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all features of the filled and capped surveys by how well they separate the levels; select twelve."""
+    """Rank all features of the filled and capped surveys by how well they separate the levels; select twelve.
+
+    `centre` and `spread` are the mean and the population deviation that scaling would use.
+    """
     rows = labelled_surveys(spark, data_dir, KEY)
     for learner in (MedianImputer(), OutlierCapper()):
         rows = learner.fit(rows).transform(rows)
@@ -51,7 +73,11 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and store the transform chain on train, and give the twelve numbers a classifier sees for every row."""
+    """Fit and store the transform chain on train, and give the twelve numbers a classifier sees for every row.
+
+    The chain caps the factors, derives the other features, standardises them and keeps those with the largest
+    F.
+    """
     split = working_split(spark, data_dir)
     chain = feature_chain(LABEL).fit(split.train)
     save_models(Workspace(spark, out_dir), {"transforms": chain})

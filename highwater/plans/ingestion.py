@@ -40,12 +40,19 @@ def ingest_factor_csv(
 
 
 def csv_schema_check(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Tell for each delivered file which columns are expected, absent, forbidden or unknown, and which are numeric."""
+    """Tell for each delivered file which columns are expected, absent, forbidden or unknown, and which are numeric.
+
+    `status` is OK, MISSING, FORBIDDEN for a total over the row, or UNKNOWN. Cells of well-formed lines are
+    counted as `numbers`, `gaps` or `texts`.
+    """
     return deliveries.schema_report(_delivered_lines(spark, data_dir, files))
 
 
 def csv_proxy_columns(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
-    """Find delivered columns that give their file's target away, whatever their name."""
+    """Find delivered columns that give their file's target away, whatever their name.
+
+    A column `leaks` if its correlation with the target of its own file is 0.85 or more in size.
+    """
     return deliveries.proxy_report(_delivered_lines(spark, data_dir, files))
 
 
@@ -59,7 +66,10 @@ def delivery_drift(spark: SparkSession, data_dir: str, files: str | None = None)
 
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, NaN, infinite and out-of-range values per column of the surveys and the live inputs."""
+    """Count null, NaN, infinite and out-of-range values per column of the surveys and the live inputs.
+
+    Every stored row counts, copies too. A column is `complete` if none of its values is missing.
+    """
     ratings = dict.fromkeys(FACTORS, (MIN_RATING, MAX_RATING))
     ranges = {"surveys": ratings | {TARGET: (0.0, 1.0)}, "live_inputs": ratings}
     audits = (
@@ -70,7 +80,10 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_by_extension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the scenarios as CSV, JSON and Parquet, and return what each `target` reads back as."""
+    """Export the scenarios as CSV, JSON and Parquet, and return what each `target` reads back as.
+
+    Missing factors become null. All else survives exactly, quotes and line breaks in titles included.
+    """
     workspace = Workspace(spark, out_dir)
     scenarios = with_columns(read_table(spark, data_dir, "scenarios"), {factor: finite(factor) for factor in FACTORS})
 

@@ -37,7 +37,11 @@ _TRIGGER_SCHEMA = (
 
 
 def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each factor's exact Kolmogorov-Smirnov distance between surveys and requests; warn where it exceeds 0.20."""
+    """Give each factor's exact Kolmogorov-Smirnov distance between surveys and requests; warn where it exceeds 0.20.
+
+    The distance is the widest gap between the two cumulative distributions. A model cannot be trusted on inputs
+    unlike those it learned from.
+    """
     sides = drift.both_sides(read_table(spark, data_dir, "surveys"), requests(spark, data_dir), FACTORS)
     report = drift.ks_test(sides, FACTORS)
     lines = report.collect()
@@ -48,12 +52,19 @@ def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each factor's population stability index between surveys and requests, with an alert above 0.10."""
+    """Give each factor's population stability index between surveys and requests, with an alert above 0.10.
+
+    The index compares shares in ten buckets cut at the surveys' deciles. Values beyond the surveys' range are
+    in no bucket and are reported as `outside_share`.
+    """
     return drift.stability_index(read_table(spark, data_dir, "surveys"), requests(spark, data_dir), FACTORS)
 
 
 def district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate drift by comparing each district's requests with its own surveys, factor by factor."""
+    """Locate drift by comparing each district's requests with its own surveys, factor by factor.
+
+    A district and factor is listed if both sides have twenty values or more.
+    """
     history = read_table(spark, data_dir, "surveys").withColumnRenamed("survey_id", "row_id")
     live = requests(spark, data_dir).withColumnRenamed("request_id", "row_id")
     sides = drift.both_sides(history, live, ["district_id", "row_id", *FACTORS])
@@ -61,7 +72,10 @@ def district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all 34 features for drift, estimating each distance to within 0.002."""
+    """Screen all 34 features for drift, estimating each distance to within 0.002.
+
+    Derived features can drift while every factor looks stable, if the factors start to move together.
+    """
     sides = drift.both_sides(read_table(spark, data_dir, "surveys", "survey_id"), requests(spark, data_dir), FACTORS)
     return drift.estimated_ks(DomainFeatures().transform(sides), FEATURES, DISTANCE_ERROR)
 
@@ -78,7 +92,11 @@ def approx_log_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per week how many requests are rejected or left uncertain, and how right the others prove."""
+    """Track per week how many requests are rejected or left uncertain, and how right the others prove.
+
+    A request is `monitored` once it has an outcome: its latest report with a value. `decided_accuracy` leaves
+    out the requests that were answered UNCERTAIN.
+    """
     facts = {"week_start": f"trunc(date({REQUEST_TIME}), 'week')", "valid": in_range()}
     scored = current_model(spark, data_dir).transform(read_table(spark, data_dir, "live_inputs", "request_id"))
     answers = once_per_request(scored.selectExpr("request_id", *aliased(facts), *PROBABILITIES))
@@ -98,7 +116,11 @@ def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retraining_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide from stability, drift and live F1 whether the current model must be retrained, and give the reasons."""
+    """Decide from stability, drift and live F1 whether the current model must be retrained, and give the reasons.
+
+    The reasons are PSI (any index above 0.20), KS (three factors drifted) and F1 (down by more than 5% against
+    the surveys). A measure without data triggers nothing.
+    """
     model, surveys = current_model(spark, data_dir), read_table(spark, data_dir, "surveys")
     live = durable(requests(spark, data_dir).selectExpr("request_id", *FACTORS))
     monitored = with_outcome(live.where(in_range()), read_table(spark, data_dir, "outcomes"))

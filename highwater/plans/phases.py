@@ -54,7 +54,7 @@ def run_all_phases(
         "prepare": lambda: prepare(workspace, data_dir),
         "explore": lambda: explore(workspace),
         "train": lambda: workspace.write("training/candidates.csv", train(workspace, classifiers).coalesce(1)),
-        "evaluate": lambda: evaluate(workspace, [FINAL_MODEL, *classifiers]),
+        "evaluate": lambda: evaluate(workspace, list(classifiers)),
         "score": lambda: score_districts(workspace, valid_districts(spark, data_dir)),
     }
     first = PHASES.index(start_at)
@@ -65,9 +65,9 @@ def run_all_phases(
     return workspace.read(DISTRICT_SCORES)
 
 
-def evaluate(workspace: Workspace, names: list[str]) -> None:
+def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
     """Compare the stored models on the stored test set, examine the final one, and register its measures."""
-    spark = workspace.spark
+    spark, names = workspace.spark, [*candidate_names, FINAL_MODEL]
     test = durable(read_side(workspace, "test"))
     models = dict(zip(names, for_each(spark, lambda name: load_model(workspace, name), names)))
 
@@ -88,7 +88,7 @@ def evaluate(workspace: Workspace, names: list[str]) -> None:
     }
     board, *_ = concurrently(
         spark,
-        lambda: publish_comparison(workspace, reduce(DataFrame.union, scored.values()), LABEL, "model", FINAL_MODEL),
+        lambda: publish_comparison(workspace, reduce(DataFrame.union, scored.values()), LABEL, "model", names),
         lambda: publish_robustness(workspace, test, LABEL, models[FINAL_MODEL]),
         lambda: workspace.write_all(details),
         publish_importance,

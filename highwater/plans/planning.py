@@ -21,7 +21,10 @@ HEADLINE_INDICES = ("environmental_risk", "infrastructure_vulnerability", "anthr
 
 
 def district_risk_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every in-range district its served class, a 0-100 risk score with its band, and three indices."""
+    """Give every in-range district its served class, a 0-100 risk score with its band, and three indices.
+
+    The score gives High 100 points, Medium 50 and Low 10, each weighted by its probability.
+    """
     scored = current_model(spark, data_dir).transform(valid_districts(spark, data_dir))
     indices = derived_features(default_profile(), complete=True)
     return with_columns(scored, {"risk_score": risk_score()}).selectExpr(
@@ -35,47 +38,73 @@ def district_risk_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def what_if_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare every saved scenario with its district's baseline: the class, and the probability of High in points."""
+    """Compare every saved scenario with its district's baseline: the class, and the probability of High in points.
+
+    A scenario that cannot be compared keeps its row, with the status NO_DISTRICT or OUT_OF_RANGE.
+    """
     compared = scenarios.what_if(*_scenarios_and_districts(spark, data_dir), current_model(spark, data_dir))
     return Workspace(spark, out_dir).publish(WHAT_IF_REPORT, compared)
 
 
 def scenario_factor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten largest factor changes of each scenario against its district's baseline."""
+    """List the ten largest factor changes of each scenario against its district's baseline.
+
+    Changes of 0.01 or less are left out, as are scenarios without an in-range baseline.
+    """
     return scenarios.factor_changes(*_scenarios_and_districts(spark, data_dir))
 
 
 def scenario_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each scenario moves the nine domain features, the largest change first."""
+    """Show how each scenario moves the nine domain features, the largest change first.
+
+    Models see these features, so they tell why a small change of one factor can have a large effect.
+    """
     return scenarios.feature_changes(*_scenarios_and_districts(spark, data_dir))
 
 
 def detect_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise which intervention templates each scenario contains; one with none is custom."""
+    """Recognise which intervention templates each scenario contains; one with none is custom.
+
+    A template is contained if each of its deltas lies within 0.5 of the scenario's change.
+    """
     return scenarios.matching_interventions(*_scenarios_and_districts(spark, data_dir), _templates(spark, data_dir))
 
 
 def intervention_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every intervention template on every in-range district, and report the change in risk."""
+    """Try every intervention template on every in-range district, and report the change in risk.
+
+    Each one starts from the baseline. `delta_points` is the shift in the probability of High.
+    """
     districts = valid_districts(spark, data_dir, "district_id")
     return interventions.try_each(districts, _templates(spark, data_dir), current_model(spark, data_dir))
 
 
 def apply_planned_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each district's planned interventions in order, skipping unknown ones, and score the result."""
+    """Apply each district's planned interventions in order, skipping unknown ones, and score the result.
+
+    Ratings are clipped to the scale after every step, so the order can matter.
+    """
     changed = interventions.apply_in_order(valid_districts(spark, data_dir), _templates(spark, data_dir))
     verdict = {"served_class": served_class(), "p_high": shown("p_high")}
     return current_model(spark, data_dir).transform(changed).selectExpr(*changed.columns, *aliased(verdict))
 
 
 def best_intervention_by_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each district's most effective intervention, and rank districts by the annual loss it would avoid."""
+    """Pick each district's most effective intervention, and rank districts by the annual loss it would avoid.
+
+    `priority` 1 is where a budget does most good. Districts that no template helps are left out.
+    """
     choices = interventions.most_effective(intervention_impact(spark, data_dir))
     return economics.prioritise(choices, read_table(spark, data_dir, "districts"))
 
 
 def business_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Value an early-warning system for each in-range district, and decide whether to deploy it there."""
+    """Value an early-warning system for each in-range district, and decide whether to deploy it there.
+
+    Expected annual loss is the exposed value times vulnerability and flood frequency, raised by the probability
+    of High. `reasons` against deploying are NPV (savings worth no more than the cost) and PAYBACK (not within
+    the horizon).
+    """
     workspace = Workspace(spark, out_dir)
     invalid = read_table(spark, data_dir, "districts").where(f"NOT {in_range()}")
     report, _ = concurrently(
@@ -87,7 +116,10 @@ def business_impact(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vary flood frequency, vulnerability and mitigation per district, and keep the twenty most valuable cases."""
+    """Vary flood frequency, vulnerability and mitigation per district, and keep the twenty most valuable cases.
+
+    These three are the least certain inputs of the business case.
+    """
     return economics.sensitivity(_economic_inputs(spark, data_dir))
 
 

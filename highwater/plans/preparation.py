@@ -71,7 +71,10 @@ def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def split_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Check the stored sets for gaps, size, shared rows, raw scale and ordered cut points; report class shares."""
+    """Check the stored sets for gaps, size, shared rows, raw scale and ordered cut points; report class shares.
+
+    Every check is reported with its `observed` value and whether it `passed`; a failure stops no other.
+    """
     return splitting.quality_checks(read_split(split_workspace(spark, data_dir, out_dir)))
 
 
@@ -81,7 +84,10 @@ def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test for each factor whether train and test follow the same distribution."""
+    """Test for each factor whether train and test follow the same distribution.
+
+    If they do not, test measures say little about the model. A p-value below 0.05 is flagged.
+    """
     return compare_sides(survey_split(spark, data_dir))
 
 
@@ -116,11 +122,17 @@ def encode_tertile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_level_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how the labelled surveys divide among the levels, and the weights that even this out."""
+    """Report how the labelled surveys divide among the levels, and the weights that even this out.
+
+    With these weights, every level that occurs counts the same in training.
+    """
     return class_balance(labelled_surveys(spark, data_dir), "level")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each labelled survey one of five folds and, independently, a fifth of each level to a hold-out."""
+    """Assign each labelled survey one of five folds and, independently, a fifth of each level to a hold-out.
+
+    Both follow a hash of the survey's id, so they are the same however the rows are stored.
+    """
     surveys = labelled_surveys(spark, data_dir).select(KEY, "level")
     return with_holdout(with_folds(surveys, KEY, "level"), KEY, "level")

@@ -11,7 +11,8 @@ SELECT 'shared_rows', count(*), count(*) = 0 FROM fitted JOIN held_out USING ($f
 UNION ALL
 SELECT 'rescaled_factors', 20 - count(*), count(*) = 20
 FROM (SELECT factor FROM $factor_values(fitted)
-      GROUP BY factor HAVING avg(value) > 3 AND avg(value) < 7 AND stddev_samp(value) > 1.5)
+      GROUP BY factor
+      HAVING round(avg(value), 9) > 3 AND round(avg(value), 9) < 7 AND round(stddev_samp(value), 9) > 1.5)
 UNION ALL
 SELECT 'cut_gap', round(cut[2], 4) - round(cut[1], 4) AS observed, observed > 0
 FROM (SELECT quantile_cont(flood_probability, [0.33333, 0.66667]) AS cut FROM fitted)

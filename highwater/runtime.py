@@ -52,12 +52,16 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise HighwaterError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="highwater-"))
     return spark.sparkContext.getCheckpointDir()

@@ -18,7 +18,7 @@ UNKNOWN_VERSION = "unknown"
 FINAL_MODEL = "final"
 
 # An aggregate over registry entries: the version trained last, the greatest on a tie.
-CURRENT_VERSION = "max_by(model_version, struct(trained_at, model_version))"
+_CURRENT_VERSION = "max_by(model_version, struct(trained_at, model_version))"
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
@@ -53,4 +53,4 @@ def registered_version(workspace: Workspace) -> str:
     """The current version in the workspace's registry, or "unknown" if there is none."""
     if not workspace.find(REGISTRY):
         return UNKNOWN_VERSION
-    return workspace.read(REGISTRY).selectExpr(CURRENT_VERSION).collect()[0][0] or UNKNOWN_VERSION
+    return workspace.read(REGISTRY).selectExpr(_CURRENT_VERSION).collect()[0][0] or UNKNOWN_VERSION

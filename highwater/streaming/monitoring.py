@@ -29,7 +29,10 @@ _CELL = ["actual", "served_class"]
 
 
 def stream_daily_stability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each day's stability index per factor against the surveys from the stream of live inputs, and return it."""
+    """Keep each day's stability index per factor against the surveys from the stream of live inputs, and return it.
+
+    A request belongs to the day on which it was rated, so a late one revises a past day.
+    """
     workspace, baseline = Workspace(spark, out_dir), StabilityBaseline.fit(
         read_table(spark, data_dir, "surveys"), FACTORS
     )
@@ -37,7 +40,10 @@ def stream_daily_stability(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_outcome_confusion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match the streams of live inputs and of outcomes, keep the confusion matrix current, and return it."""
+    """Match the streams of live inputs and of outcomes, keep the confusion matrix current, and return it.
+
+    Returns twelve counts: each reported level against each served class, UNCERTAIN included.
+    """
     workspace = Workspace(spark, out_dir)
     inputs, outcomes = for_each(spark, lambda name: replay(workspace, data_dir, name), ["live_inputs", "outcomes"])
     return follow_confusion(inputs, outcomes, current_model(spark, data_dir), Streams(workspace)).finish()

@@ -31,7 +31,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_district_risk_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of each district's latest assessment from the stream of live inputs, and return it."""
+    """Keep a table of each district's latest assessment from the stream of live inputs, and return it.
+
+    A late, older request never replaces a newer one.
+    """
     workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
     return follow_district_risk(replay(workspace, data_dir, "live_inputs"), model, Streams(workspace)).finish()
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from highwater.functions.sql import over
-from highwater.runtime import small_table
+from highwater.runtime import is_local, small_table
 from highwater.sources.workspace import Workspace
 
 COMPACT_EVERY = 20
@@ -86,10 +86,10 @@ class Streams:
         return self._start(groups.writeStream.outputMode("update").foreachBatch(handle), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        conf = self.workspace.spark.conf
+        conf, wanted = self.workspace.spark.conf, _state_settings(self.workspace.spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A query takes a copy of the session's settings when it starts.
-        defaults = {key: value for key, value in _STATE_ON_DISK.items() if conf.get(key, None) is None}
+        defaults = {key: value for key, value in wanted.items() if conf.get(key, None) is None}
         try:
             for key, value in defaults.items():
                 conf.set(key, value)
@@ -123,3 +123,9 @@ class Following:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has a state store to commit in each batch, so one machine gets only one per core."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return _STATE_ON_DISK | ({"spark.sql.shuffle.partitions": cores} if is_local(spark) else {})

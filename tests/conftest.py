@@ -47,6 +47,12 @@ def awkward(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory) -> str:
+    """A made-up set of input tables that are empty or nearly so."""
+    return samples.write_tables(tmp_path_factory.mktemp("sparse"), **samples.sparse_rows())
+
+
 @pytest.fixture
 def tables(tmp_path_factory) -> Callable[..., str]:
     """Writes the made-up tables, with the given rows in place of some of them."""

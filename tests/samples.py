@@ -61,6 +61,14 @@ def default_rows() -> dict[str, list[dict]]:
     }
 
 
+def sparse_rows() -> dict[str, list[dict]]:
+    """Hardly any data: a dozen surveys of two levels, one factor never rated and one constant, and no traffic."""
+    fixed = {"siltation": None, "watersheds": 3.0}
+    surveys = [row | fixed | {TARGET: (0.4, 0.6, 0.6)[at % 3]} for at, row in enumerate(default_rows()["surveys"][:12])]
+    empty = ("outcomes", "scenarios", "csv_lines", "api_calls", "service_log", "artifacts")
+    return {"surveys": surveys, "live_inputs": [request(1, siltation=INF, landslides=None)]} | dict.fromkeys(empty, [])
+
+
 def request(number: int, hours: float = 0, district: int | None = 1, **ratings: float | None) -> dict:
     times = dict.fromkeys(["observed_at", "received_at"], START + timedelta(hours=hours))
     return {"request_id": number, "district_id": district, **times, **profile(**ratings)}
