@@ -29,9 +29,8 @@ def level_code(level: str, levels: Sequence[str] = LEVELS) -> str:
 def top_level(scores: Sequence[str] = PROBABILITIES) -> str:
     """The level with the highest score, the first by name on a tie."""
     low, medium, high = scores
-    return first_match(
-        [(f"{high} >= {low} AND {high} >= {medium}", "'High'"), (f"{low} >= {medium}", "'Low'")], "'Medium'"
-    )
+    cases = [(f"{high} >= {low} AND {high} >= {medium}", "'High'"), (f"{low} >= {medium}", "'Low'")]
+    return first_match(cases, "'Medium'")
 
 
 def served_class(floor: float = CONFIDENCE_FLOOR) -> str:

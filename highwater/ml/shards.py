@@ -15,7 +15,7 @@ from highwater.domain import LEVELS
 from highwater.functions.levels import level_code
 from highwater.functions.matrices import as_matrix
 from highwater.functions.sql import aggregate
-from highwater.ml.linear import balanced_weights, level_counts
+from highwater.ml.linear import MIN_TASK_ROWS, balanced_weights, level_counts
 from highwater.ml.stage import VECTOR
 from highwater.ml.tree_growth import BINS, Tree
 from highwater.ml.tree_table import TREE_SCHEMA, leaf_adder, node_counts, pack_trees, unpack_trees
@@ -144,7 +144,7 @@ def _bin_edges(table: DataFrame) -> list[list[float]]:
 def _layout(rows: int, cores: int) -> tuple[int, int]:
     """The number of shards, which depends on the rows alone, and of tasks to deal them over."""
     shards = max(math.ceil(rows / SHARD_ROWS), min(FEW_SHARDS, max(2, rows // MIN_SHARD_ROWS)))
-    return shards, min(max(2, shards // 2), max(cores, math.ceil(shards / SHARDS_PER_TASK)))
+    return shards, min(shards, max(2, rows // MIN_TASK_ROWS + 1), max(cores, math.ceil(shards / SHARDS_PER_TASK)))
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch], level_weights: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Shard]]:

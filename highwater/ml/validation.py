@@ -5,6 +5,7 @@ from __future__ import annotations
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame
@@ -47,9 +48,7 @@ def cross_validate(
         fitted = transforms.fit(folded.where(f"fold != {fold}"))
         vectors = durable(fitted.transform(folded).selectExpr(key, label, VECTOR, f"fold = {fold} AS held_out"))
         train, valid = vectors.where("NOT held_out"), vectors.where("held_out")
-        scores = for_each(
-            spark, lambda own: measure(own.fit(train).transform(valid), label, rule), classifiers.values()
-        )
+        scores = for_each(spark, partial(_score, train, valid, label, rule), classifiers.values())
         n_valid = sizes.get(fold, 0)
         return FoldResult(fold, sum(sizes.values()) - n_valid, n_valid, fitted, dict(zip(classifiers, scores)))
 
@@ -60,3 +59,7 @@ def summarise(results: Sequence[FoldResult], name: str) -> tuple[float, float]:
     """The mean and the population deviation of one classifier's scores; empty folds have none."""
     scores = [result.scores[name] for result in results if result.scores[name] is not None]
     return statistics.fmean(scores), statistics.pstdev(scores)
+
+
+def _score(train: DataFrame, valid: DataFrame, label: str, rule: str, classifier: Estimator) -> float | None:
+    return measure(classifier.fit(train).transform(valid), label, rule)

@@ -109,9 +109,8 @@ def importance(values: DataFrame) -> DataFrame:
     """Mean and mean absolute `phi` per level and factor, and their average over the levels as ALL."""
     means = aggregate(values, ["level", "position"], {"n": "count(*)", "mean": "avg(phi)", "size": "avg(abs(phi))"})
     measures = {"n": "max(n)", "mean_phi": "avg(mean)", "mean_abs_phi": "avg(size)"}
-    both = aggregate(
-        means.selectExpr("* EXCEPT (level)", "explode(array(level, 'ALL')) AS level"), ["level", "position"], measures
-    )
+    twice = means.selectExpr("* EXCEPT (level)", "explode(array(level, 'ALL')) AS level")
+    both = aggregate(twice, ["level", "position"], measures)
     rank = f"row_number() {over(['level'], 'mean_abs_phi DESC, position')} AS rank"
     return both.selectExpr("level", f"{name_at(FACTORS)} AS factor", *measures, rank)
 
@@ -172,9 +171,6 @@ def _designs(backgrounds: int, starting_points: int, seed: int) -> Iterator[list
     rng, width = np.random.default_rng(seed), len(FACTORS)
     starts = [point * width // starting_points for point in range(starting_points)]
     for _ in range(max(1, _DESIGNS // backgrounds)):
-        forward = [
-            (turns + start) % width
-            for turns in (rng.permutation(width) for _ in range(backgrounds))
-            for start in starts
-        ]
+        orders = [rng.permutation(width) for _ in range(backgrounds)]
+        forward = [(turns + start) % width for turns in orders for start in starts]
         yield [walk.tolist() for turns in forward for walk in (turns, width - 1 - turns)]

@@ -1,7 +1,7 @@
 """SHA-256 manifests of stored files: reading, checking and updating them.
 
-Files come as rows of `folder`, `file_name` and `content`. Content is hashed where it is read,
-so only names and hashes are ever shuffled.
+Files come as rows of `folder`, `file_name` and `content`. Content is read once, to take an
+inventory, and everything else works on that, so only names and hashes are ever shuffled.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from highwater.functions import strict_json
-from highwater.functions.sql import aggregate, first_match, text
+from highwater.functions.sql import aggregate, aliased, first_match, text
 from highwater.operators.joins import salted_join
 from highwater.operators.ordering import running_totals
+from highwater.runtime import durable
 
 MANIFEST = "checksums.json"
 ENTRIES_PER_PIECE = 10_000
@@ -19,15 +20,19 @@ ENTRIES_PER_PIECE = 10_000
 _FILE = ["folder", "file_name"]
 
 
-def file_hashes(files: DataFrame) -> DataFrame:
-    """The `actual` hash and the size of every file but the manifests."""
-    content = files.where(f"file_name != {text(MANIFEST)}")
-    return content.selectExpr(*_FILE, "sha2(content, 256) AS actual", "bigint(length(content)) AS size_bytes")
+def take_inventory(contents: DataFrame) -> DataFrame:
+    """The `actual` hash and the size of every file, with its text as `manifest` if it is meant to be one."""
+    facts = {
+        "actual": "sha2(content, 256)",
+        "size_bytes": "bigint(length(content))",
+        "manifest": f"IF(file_name = {text(MANIFEST)}, try_validate_utf8(string(content)), NULL)",
+    }
+    return durable(contents.selectExpr(*_FILE, *aliased(facts)))
 
 
-def manifest_entries(files: DataFrame) -> DataFrame:
+def manifest_entries(inventory: DataFrame) -> DataFrame:
     """The `expected` hash of every listed file; of repeated entries, the last."""
-    members = _manifests(files).selectExpr(
+    members = _manifests(inventory).selectExpr(
         "folder", "posexplode(arrays_zip(json_names, json_values)) AS (place, member)"
     )
     name, value = strict_json.as_string("member.json_names"), strict_json.as_string("member.json_values")
@@ -35,11 +40,11 @@ def manifest_entries(files: DataFrame) -> DataFrame:
     return aggregate(entries, _FILE, {"expected": "min_by(expected, place)"})
 
 
-def verify(files: DataFrame) -> DataFrame:
+def verify(inventory: DataFrame) -> DataFrame:
     """The `status` of every file that exists or is listed in its folder's manifest."""
-    listed = manifest_entries(files).where(f"file_name != {text(MANIFEST)}")
-    covered = _manifests(files).selectExpr("folder", "true AS has_manifest")
-    present = salted_join(file_hashes(files), covered, "folder", salt="file_name", how="left")
+    listed = manifest_entries(inventory).where(f"file_name != {text(MANIFEST)}")
+    covered = _manifests(inventory).selectExpr("folder", "true AS has_manifest")
+    present = salted_join(_hashed_files(inventory), covered, "folder", salt="file_name", how="left")
     failures = [
         ("actual IS NULL", "'FILE_MISSING'"),
         ("has_manifest IS NULL", "'MANIFEST_MISSING'"),
@@ -52,11 +57,11 @@ def verify(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_hashes(files: DataFrame) -> DataFrame:
+def merge_hashes(inventory: DataFrame) -> DataFrame:
     """The entries of all manifests once each file's present hash is entered, and how each changed."""
     changes = [("actual IS NULL", "'KEPT'"), ("expected IS NULL", "'ADDED'"), ("expected != actual", "'UPDATED'")]
     change = first_match(changes, "'UNCHANGED'")
-    merged = file_hashes(files).join(manifest_entries(files), _FILE, "full")
+    merged = _hashed_files(inventory).join(manifest_entries(inventory), _FILE, "full")
     return merged.selectExpr(*_FILE, "coalesce(actual, expected) AS sha256", f"{change} AS change")
 
 
@@ -78,10 +83,14 @@ def render_manifests(entries: DataFrame, entries_per_piece: int = ENTRIES_PER_PI
     return aggregate(members, ["folder", "piece"], {"json": joined})
 
 
-def _manifests(files: DataFrame) -> DataFrame:
+def _hashed_files(inventory: DataFrame) -> DataFrame:
+    return inventory.where(f"file_name != {text(MANIFEST)}").drop("manifest")
+
+
+def _manifests(inventory: DataFrame) -> DataFrame:
     """The members of those manifest files that are UTF-8 JSON objects of strings."""
-    candidates = files.where(f"file_name = {text(MANIFEST)}").select("folder", "content")
-    parsed = strict_json.with_members(candidates, strict_json.marked("try_validate_utf8(string(content))"))
+    candidates = inventory.where("manifest IS NOT NULL").select("folder", "manifest")
+    parsed = strict_json.with_members(candidates, strict_json.marked("manifest"))
     counts = "array_position(json_names, json_names[place]) = place + 1"
     others = f"filter(json_values, (value, place) -> {strict_json.as_string('value')} IS NULL AND {counts})"
-    return parsed.where(f"json_names IS NOT NULL AND size({others}) = 0").drop("content")
+    return parsed.where(f"json_names IS NOT NULL AND size({others}) = 0").drop("manifest")

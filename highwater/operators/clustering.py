@@ -24,7 +24,7 @@ SETTLED_WITHIN = 0.09
 _CENTRE_DECIMALS = 6
 
 # Seeding ends once no centre moves farther than this, in all coordinates together.
-_SEEDING_STEP = 0.1
+_SEEDING_STEP = 0.05
 _SEEDING_TASKS = 2
 
 

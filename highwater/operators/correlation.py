@@ -32,9 +32,8 @@ def pearson(x: str, y: str) -> str:
 
 def correlation_with(table: DataFrame, columns: Sequence[str], target: str, name: str) -> DataFrame:
     """Per column, its `correlation` with the target over the `n` rows that have both."""
-    values = melt(
-        table.where(is_present(target)).selectExpr(*columns, f"double({target}) AS _target"), columns, ["_target"]
-    )
+    known = table.where(is_present(target)).selectExpr(*columns, f"double({target}) AS _target")
+    values = melt(known, columns, ["_target"])
     found = aggregate(values, ["position"], {"n": "count(*)", "correlation": pearson("value", "_target")})
     return for_every_column(found, columns, name).selectExpr(name, "coalesce(n, 0) AS n", "correlation")
 
@@ -56,18 +55,16 @@ def leaks(correlation: str, limit: float = LEAKAGE_LIMIT) -> str:
 
 def leakage_report(table: DataFrame, columns: Sequence[str], target: str, limit: float = LEAKAGE_LIMIT) -> DataFrame:
     """Flag the columns that correlate so strongly with the target that they give it away."""
-    flagged = correlation_with(table, columns, target, "feature").selectExpr(
-        "*", f"{leaks('correlation', limit)} AS leaks"
-    )
+    correlations = correlation_with(table, columns, target, "feature")
+    flagged = with_columns(correlations, {"leaks": leaks("correlation", limit)})
     return flagged.selectExpr("*", f"NOT bool_or(leaks) {over()} AS gate_passed")
 
 
 def require_no_leakage(report: DataFrame) -> None:
     """Fail, naming the culprits, if a leakage report flags any column."""
     if leaking := report.where("leaks").select("feature", "correlation").collect():
-        raise LeakageError(
-            "Stand-ins for the target: " + ", ".join(f"{name} (r = {r:.3f})" for name, r in sorted(leaking))
-        )
+        culprits = ", ".join(f"{name} (r = {r:.3f})" for name, r in sorted(leaking))
+        raise LeakageError(f"Stand-ins for the target: {culprits}")
 
 
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,9 +91,8 @@ def variance_inflation(table: DataFrame, columns: Sequence[str], centred: bool =
     complete = table.where(" AND ".join(map(is_present, columns)))
     gram, varying, size = np.zeros((len(columns), len(columns))), [], 0
     for pair in _pair_moments(complete, columns).where("n > 0").collect():
-        gram[pair.a, pair.b] = gram[pair.b, pair.a] = pair.products + (
-            0 if centred else pair.n * pair.mean_a * pair.mean_b
-        )
+        offset = 0 if centred else pair.n * pair.mean_a * pair.mean_b
+        gram[pair.a, pair.b] = gram[pair.b, pair.a] = pair.products + offset
         size = int(pair.n)
         if pair.a == pair.b and pair.min_a < pair.max_a:
             varying.append(pair.a)
@@ -166,6 +162,5 @@ def _partition_moments(batches: Iterator[pa.RecordBatch], width: int) -> Iterato
     means, squares, products = origin[:, None] + offsets, squares - sums * offsets, products - sums * offsets.T
     a, b = np.triu_indices(width)
     matrices = (n, means, means.T, squares, squares.T, products, low, high, low.T, high.T)
-    yield pa.record_batch(
-        [a.astype("int32"), b.astype("int32"), *(matrix[a, b] for matrix in matrices)], ["a", "b", *_MOMENTS]
-    )
+    columns = [a.astype("int32"), b.astype("int32"), *(matrix[a, b] for matrix in matrices)]
+    yield pa.record_batch(columns, ["a", "b", *_MOMENTS])

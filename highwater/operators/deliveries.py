@@ -29,9 +29,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     has_text = f"array_contains(zip_with(picked, parsed, {is_text}), true)"
     status = first_match([(f"NOT ({_WELL_FORMED})", "'MALFORMED'"), (has_text, "'NOT_NUMERIC'")], "'OK'")
     values = {name: f"IF(status = 'OK', parsed[{place}], NULL)" for place, name in enumerate(EXPECTED_COLUMNS)}
-    return with_columns_once(parsed, {"status": status}).selectExpr(
-        "file_name", "line_no", "line", "status", *aliased(values)
-    )
+    judged = with_columns_once(parsed, {"status": status})
+    return judged.selectExpr("file_name", "line_no", "line", "status", *aliased(values))
 
 
 def schema_report(lines: DataFrame) -> DataFrame:
@@ -98,7 +97,6 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 def _cells(lines: DataFrame) -> DataFrame:
     """One row per cell of the well-formed lines, with its `place` and its line's `target`."""
-    targets = with_columns_once(
-        _data_lines(lines).where(_WELL_FORMED), {"target": cell_number("get(cells, target_place)")}
-    )
+    well_formed = _data_lines(lines).where(_WELL_FORMED)
+    targets = with_columns_once(well_formed, {"target": cell_number("get(cells, target_place)")})
     return targets.selectExpr("file_name", "target", "posexplode(cells) AS (place, cell)")

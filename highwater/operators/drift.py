@@ -48,9 +48,8 @@ def ks_test(sides: DataFrame, columns: Sequence[str], limit: float = KS_LIMIT) -
     """The exact two-sample Kolmogorov-Smirnov distance of each column, with its asymptotic p-value."""
     found = with_columns(for_every_column(_ks_distances(sides, columns, [], limit), columns, "factor"), _ZERO_FILLED)
     usable = with_columns(found, {"ks_stat": f"IF({_ENOUGH}, ks_stat, NULL)"})
-    scaled = usable.selectExpr(
-        "*", "ks_stat * sqrt(try_divide(double(n_reference) * n_live, n_reference + n_live)) AS scaled"
-    )
+    effective_size = "try_divide(double(n_reference) * n_live, n_reference + n_live)"
+    scaled = usable.selectExpr("*", f"ks_stat * sqrt({effective_size}) AS scaled")
     return scaled.selectExpr(
         "factor",
         "n_reference",
@@ -141,9 +140,8 @@ class StabilityBaseline:
 def stability_index(history: DataFrame, live: DataFrame, columns: Sequence[str], limit: float = PSI_LIMIT) -> DataFrame:
     """The population stability index of every column; null where a side has no values."""
     found = StabilityBaseline.fit(history, columns).compare(live, limit=limit).drop("factor")
-    return for_every_column(found, columns, "factor").selectExpr(
-        "factor", "psi", "outside_share", "alert IS TRUE AS alert"
-    )
+    listed = for_every_column(found, columns, "factor")
+    return listed.selectExpr("factor", "psi", "outside_share", "alert IS TRUE AS alert")
 
 
 def _bucket_counts(table: DataFrame, columns: Sequence[str], edges: list[list], keys: Sequence[str]) -> DataFrame:
@@ -163,9 +161,8 @@ def _ks_distances(sides: DataFrame, columns: Sequence[str], keys: Sequence[str],
     counts = aggregate(melt(sides, columns, [*keys, "is_live"]), [*series, "value"], _SIDES)
     running = running_totals(counts, series, ["value"], list(_SIDES))
     gap = f"abs({_product('running_past', 'total_live')} - {_product('running_live', 'total_past')})"
-    widest = aggregate(
-        running, series, {"n_reference": "max(total_past)", "n_live": "max(total_live)", "gap": f"max({gap})"}
-    )
+    sizes = {"n_reference": "max(total_past)", "n_live": "max(total_live)"}
+    widest = aggregate(running, series, sizes | {"gap": f"max({gap})"})
     whole, bound = _product("n_reference", "n_live"), Fraction(str(limit))
     return widest.selectExpr(
         *series,

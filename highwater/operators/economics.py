@@ -78,9 +78,8 @@ def sensitivity(inputs: DataFrame, keep: int = SENSITIVITY_CASES) -> DataFrame:
 
 def prioritise(choices: DataFrame, districts: DataFrame) -> DataFrame:
     """Append the annual loss that going from `baseline_high` to `new_high` avoids, and rank by it."""
-    exposures = districts.selectExpr("district_id", *_filled_inputs()).selectExpr(
-        "district_id", f"{_EXPOSURE} AS exposure"
-    )
+    inputs = districts.selectExpr("district_id", *_filled_inputs())
+    exposures = inputs.selectExpr("district_id", f"{_EXPOSURE} AS exposure")
     avoided = "exposure * (baseline_high - new_high) AS avoided_loss"
     valued = choices.join(exposures, "district_id").selectExpr("* EXCEPT (exposure)", avoided)
     return with_rank(valued, "priority", [F.desc("avoided_loss"), "district_id"])

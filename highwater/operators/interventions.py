@@ -48,9 +48,8 @@ def most_effective(impacts: DataFrame) -> DataFrame:
 def apply_in_order(districts: DataFrame, templates: Templates) -> DataFrame:
     """Each district's profile after its `planned` interventions, clipped to the scale after each one."""
     lookup = f"try_element_at({_deltas_by_name(templates)}, name)"
-    steps = districts.selectExpr(
-        "*", f"array_compact(transform(coalesce(planned, array()), name -> {lookup})) AS steps"
-    )
+    known = f"array_compact(transform(coalesce(planned, array()), name -> {lookup}))"
+    steps = districts.selectExpr("*", f"{known} AS steps")
     step = f"zip_with(profile, deltas, (rating, delta) -> {_moved('rating', 'delta')})"
     final = f"aggregate(steps, {array(default_profile().values())}, (profile, deltas) -> {step})"
     return with_columns_once(steps, {"final": final}).selectExpr(

@@ -55,9 +55,8 @@ def parse_log(lines: DataFrame) -> DataFrame:
         **{name: strict_json.as_string(strict_json.member(name)) for name in ("predicted_class", "input_hash")},
         **{name: strict_json.as_number(strict_json.member(name)) for name in ("confidence", "latency_ms")},
     }
-    return with_columns(strict_json.with_members(lines, strict_json.marked("line")), fields).drop(
-        "json_names", "json_values"
-    )
+    opened = strict_json.with_members(lines, strict_json.marked("line"))
+    return with_columns(opened, fields, drop=["json_names", "json_values"])
 
 
 def logged_predictions(lines: DataFrame) -> DataFrame:

@@ -80,9 +80,8 @@ def histograms(table: DataFrame, columns: Sequence[str], label: str, bins: int =
     place = f"int(least(floor({scaled} + {_EDGE_TOLERANCE}), {bins - 1}))"
     binned = values.join(F.broadcast(ranges), _GROUP).selectExpr(*ranges.columns, f"{place} AS bin")
     counts = aggregate(binned, binned.columns, {"n": "count(*)"})
-    groups = aggregate(
-        counts, ranges.columns, {"counts": "map_from_entries(collect_list(struct(bin, n)))", "size": "sum(n)"}
-    )
+    by_bin = {"counts": "map_from_entries(collect_list(struct(bin, n)))", "size": "sum(n)"}
+    groups = aggregate(counts, ranges.columns, by_bin)
     count = "coalesce(try_element_at(counts, bin), 0)"
     return groups.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
         *_group_names(columns),
@@ -122,9 +121,8 @@ def density_curves(table: DataFrame, columns: Sequence[str], label: str, points:
     """
     values = _values_by_level(table, columns, label)
     bandwidth = "stddev_samp(value) * pow(count(*), -0.2D)"
-    shapes = aggregate(
-        values, _GROUP, {"n": "count(*)", "low": "min(value)", "high": "max(value)", "bandwidth": bandwidth}
-    )
+    extent = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
+    shapes = aggregate(values, _GROUP, extent | {"bandwidth": bandwidth})
     shapes = shapes.selectExpr("*", f"sum(n) {over(['position'])} AS overall").where("low < high AND bandwidth > 0")
     grid = (
         aggregate(values, [*_GROUP, "value"], {"copies": "count(*)"})

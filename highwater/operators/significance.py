@@ -82,9 +82,8 @@ def quantile_contingency(table: DataFrame, columns: Sequence[str], label: str, b
     own_edges = f"{array(map(numbers, edges))}[position]"
     place = total(f"int((value > get({own_edges}, {edge})) IS TRUE)" for edge in range(1, bins))
     binned = melt(_coded(table, columns, label), columns, ["_code"]).selectExpr("position", "_code", f"{place} AS bin")
-    counts = aggregate(
-        binned, ["position", "bin"], {name: f"count_if(_code = {code})" for code, name in enumerate(LEVEL_COUNTS)}
-    )
+    by_level = {name: f"count_if(_code = {code})" for code, name in enumerate(LEVEL_COUNTS)}
+    counts = aggregate(binned, ["position", "bin"], by_level)
     return counts.where(f"size({own_edges}) > 1").selectExpr(
         "position",
         f"{name_at(columns)} AS factor",

@@ -52,11 +52,10 @@ def robustness(profiles: DataFrame, key: str, label: str, model: Transformer, se
     measured = quality(model.transform(stacked), label, ["variant"])
     drops = {name: f"IF(variant = {text(EDGE_CASES)}, NULL, {drop})" for name, drop in _drops("variant").items()}
     worst = f"max(greatest(accuracy_drop, f1_drop)) {over()}"
+    verdicts = ((f"{worst} > {number(drop)}", text(name)) for name, drop in VERDICT_DROPS.items())
     summary = {
         "shifted": f"IF(startswith(variant, 'scale_'), {texts(shifted)}, array())",
-        "verdict": first_match(
-            ((f"{worst} > {number(drop)}", text(name)) for name, drop in VERDICT_DROPS.items()), text(ROBUST)
-        ),
+        "verdict": first_match(verdicts, text(ROBUST)),
     }
     return with_columns(with_columns(measured, drops), summary)
 
@@ -71,9 +70,8 @@ def noise_stress(
     seed: int = SEED,
 ) -> DataFrame:
     """Weighted F1 over several trials per noise level, and its loss against the mildest level."""
-    runs = with_variants(
-        profiles, ({"noise_percent": percent, "trial": trial} for percent in percents for trial in range(trials))
-    )
+    settings = ({"noise_percent": percent, "trial": trial} for percent in percents for trial in range(trials))
+    runs = with_variants(profiles, settings)
     spreads = perturbation.factor_spreads(profiles)
     noisy = perturbation.noisy_factors(spreads, "noise_percent", [key, seed, "trial"], to_percentiles=True)
     scores = quality(model.transform(with_columns(runs, noisy)), label, ["noise_percent", "trial"])
@@ -107,12 +105,10 @@ def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mappi
     seen = profiles.selectExpr(label, *aliased(model.seen_factors()))
     variants = with_columns(seen.selectExpr("*", f"explode(sequence(0, {len(medians)})) AS position"), held(columns))
     scored = with_softmax(variants, model.scores(columns | held(derived_features(columns, complete=True))))
-    measured = quality(scored, label, ["position"]).selectExpr(
-        f"{name_at(names)} AS ablated", "accuracy", "f1_weighted"
-    )
-    return with_columns(measured, _drops("ablated")).selectExpr(
-        "*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank"
-    )
+    by_position = quality(scored, label, ["position"])
+    measured = by_position.selectExpr(f"{name_at(names)} AS ablated", "accuracy", "f1_weighted")
+    compared = with_columns(measured, _drops("ablated"))
+    return compared.selectExpr("*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank")
 
 
 def _drops(variant: str) -> dict[str, str]:
@@ -126,18 +122,16 @@ def _robustness_variants(
     profiles: DataFrame, key: str, spreads: Mapping[str, FactorSpread], shifted: Sequence[str], seed: int
 ) -> list[DataFrame]:
     def at_percents(kind: str) -> DataFrame:
-        return with_variants(
-            profiles, ({"variant": text(f"{kind}_{share / 100}"), "percent": share} for share in STRESS_PERCENTS)
-        )
+        variants = ({"variant": text(f"{kind}_{percent / 100}"), "percent": percent} for percent in STRESS_PERCENTS)
+        return with_variants(profiles, variants)
 
     noisy = with_columns(at_percents("noise"), perturbation.noisy_factors(spreads, "percent", [key, seed]))
     lossy = perturbation.with_lost_factors(at_percents("drop"), f"int({len(FACTORS)} * percent DIV 100)", [key, seed])
     refilled = with_columns(lossy, perturbation.refilled_factors({name: own.median for name, own in spreads.items()}))
 
     scales = {BASELINE: 1.0, EDGE_CASES: 1.0} | {f"scale_{shift}": shift for shift in SCALE_SHIFTS}
-    scaled = with_variants(
-        profiles, ({"variant": text(name), "scale": number(scale)} for name, scale in scales.items())
-    )
+    multipliers = ({"variant": text(name), "scale": number(scale)} for name, scale in scales.items())
+    scaled = with_variants(profiles, multipliers)
     extremes = (
         {"variant": text(EDGE_CASES)} | {name: number(getattr(own, point)) for name, own in spreads.items()}
         for point in ("maximum", "minimum", "median")

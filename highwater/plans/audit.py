@@ -128,9 +128,8 @@ def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     records, summaries = zip(*for_each(spark, run, sections))
     workspace.write_document(AUDIT_REPORT, dict(zip(sections, records)))
     inflated = f"section = 'vif' AND statistic > {correlation.MODERATE_INFLATION}"
-    lines = with_columns(
-        reduce(DataFrame.union, summaries), {"flagged": f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"}
-    )
+    flagged = f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"
+    lines = with_columns(reduce(DataFrame.union, summaries), {"flagged": flagged})
     counts = {"items": "count(*)", "flagged": "count_if(flagged)", "largest_statistic": "max(abs(statistic))"}
     workspace.write(AUDIT_COUNTS, aggregate(lines.coalesce(1), ["section"], counts))
     return lines.selectExpr("*", f"sum(int(flagged)) {over(['section'])} AS section_flagged")

@@ -50,9 +50,8 @@ def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     For each level, `base_value` plus a district's twenty `phi` gives its `probability`.
     """
     background = median_background(read_table(spark, data_dir, "surveys"))
-    explained = attribution.explanations(
-        _districts(spark, data_dir), _DISTRICT, current_model(spark, data_dir), background
-    )
+    districts, model = _districts(spark, data_dir), current_model(spark, data_dir)
+    explained = attribution.explanations(districts, _DISTRICT, model, background)
     return explained.select(_DISTRICT, "level", *_ATTRIBUTION)
 
 
@@ -62,9 +61,8 @@ def high_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     Steps go from the strongest factor to the weakest, and `running_total` ends at the probability of High.
     """
     model, background = current_model(spark, data_dir), median_background(read_table(spark, data_dir, "surveys"))
-    at_risk = with_columns_once(
-        model.transform(_districts(spark, data_dir)), {"top": top_level()}
-    ).where("top = 'High'")
+    scored = model.transform(_districts(spark, data_dir))
+    at_risk = with_columns_once(scored, {"top": top_level()}).where("top = 'High'")
     steps = attribution.waterfall(attribution.explanations(at_risk, _DISTRICT, model, background), _DISTRICT, "High")
     return steps.select(_DISTRICT, *_ATTRIBUTION, "step", "running_total")
 
@@ -89,9 +87,8 @@ def explain_predictions(spark: SparkSession, data_dir: str, out_dir: str | None
         raise HighwaterError("There are no in-range surveys to make a background of")
     size = sum(centre.members for centre in centres)
     background = [Background(centre.profile, centre.members / size) for centre in centres]
-    workspace.write_document(
-        BACKGROUND, [{"weight": own.weight, **dict(zip(FACTORS, own.profile))} for own in background]
-    )
+    records = [{"weight": own.weight, **dict(zip(FACTORS, own.profile))} for own in background]
+    workspace.write_document(BACKGROUND, records)
     districts, model = _districts(spark, data_dir), current_model(spark, data_dir)
     explained = durable(attribution.explanations(districts, _DISTRICT, model, background, _CLUSTERED_STARTING_POINTS))
     workspace.write_all({ATTRIBUTIONS: explained.drop("position"), IMPORTANCE: attribution.importance(explained)})

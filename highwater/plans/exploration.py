@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import CATEGORIES, DERIVED_FEATURES, FACTORS, FEATURES, INDICES, KEY, LABEL, OTHER_CATEGORY
-from highwater.functions.sql import first_match, number, text, texts
+from highwater.functions.sql import aliased, first_match, lookup, number, text, texts
 from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures
 from highwater.operators import profiling
 from highwater.operators.correlation import correlation_matrix
 from highwater.operators.sampling import simple_sample
 from highwater.operators.significance import rank_features
 from highwater.plans.preparation import split_workspace
-from highwater.runtime import concurrently, durable
-from highwater.sources.splits import read_side
+from highwater.runtime import for_each
+from highwater.sources.splits import working_side
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
 
@@ -35,35 +35,27 @@ def explore_training_split(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def explore(workspace: Workspace) -> DataFrame:
     """Explore the stored train set. Fails if there is none."""
-    train = DomainFeatures().transform(durable(read_side(workspace, "train")))
+    train = DomainFeatures().transform(working_side(workspace, "train"))
     ranked = rank_features(train, FEATURES, LABEL, KEPT_FEATURES)
     strengths = dict(ranked.where("selected").select("feature", "f_statistic").collect())
     chosen = [name for name in FEATURES if name in strengths]
-    strength = f"map({', '.join(f'{text(name)}, {number(strengths[name])}' for name in chosen)})"
-    correlations = correlation_matrix(train, chosen).selectExpr(
-        "later AS feature_a",
-        "earlier AS feature_b",
-        f"{strength}[later] AS f_a",
-        f"{strength}[earlier] AS f_b",
-        "n",
-        "correlation",
-    )
+    f_statistics = {name: number(strengths[name]) for name in chosen}
+    pair = {"feature_a": "later", "feature_b": "earlier"}
+    pair |= {"f_a": lookup(f_statistics, "later"), "f_b": lookup(f_statistics, "earlier")}
+    scattered = train.select(KEY, LABEL, *chosen[:PAIR_PLOT_FEATURES])
     charts = {
-        "exploration/class_counts.csv": profiling.class_balance(train, LABEL).select("level", "n", "percent"),
-        "exploration/histograms.csv": profiling.histograms(train, chosen[:HISTOGRAM_FEATURES], LABEL),
-        "exploration/pair_plot.csv": simple_sample(
-            train.select(KEY, LABEL, *chosen[:PAIR_PLOT_FEATURES]), KEY, PAIR_PLOT_ROWS
-        ),
+        "correlations": lambda: correlation_matrix(train, chosen).selectExpr(*aliased(pair), "n", "correlation"),
+        "class_counts": lambda: profiling.class_balance(train, LABEL).select("level", "n", "percent"),
+        "histograms": lambda: profiling.histograms(train, chosen[:HISTOGRAM_FEATURES], LABEL),
+        "box_plots": lambda: profiling.box_plots(train, chosen[:BOX_PLOT_FEATURES], LABEL),
+        "pair_plot": lambda: simple_sample(scattered, KEY, PAIR_PLOT_ROWS),
     }
-    stored, *_ = concurrently(
-        workspace.spark,
-        lambda: workspace.publish("exploration/correlations.csv", correlations),
-        lambda: workspace.write(
-            "exploration/box_plots.csv", profiling.box_plots(train, chosen[:BOX_PLOT_FEATURES], LABEL)
-        ),
-        lambda: workspace.write_all(charts),
-    )
-    return stored
+
+    def publish(name: str) -> DataFrame:
+        return workspace.publish(f"exploration/{name}.csv", charts[name]())
+
+    correlations, *_ = for_each(workspace.spark, publish, charts)
+    return correlations
 
 
 def factor_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def verify_artifacts(spark: SparkSession, data_dir: str, files: str | None = Non
 
     `status` is the first that applies of FILE_MISSING, MANIFEST_MISSING, UNREGISTERED, MISMATCH and OK.
     """
-    return checksums.verify(_artifacts(spark, data_dir, files))
+    return checksums.verify(_inventory(spark, data_dir, files))
 
 
 def update_checksum_manifests(
@@ -31,10 +31,11 @@ def update_checksum_manifests(
 
     Returns all entries, each ADDED, UPDATED, UNCHANGED or, if its file is gone, KEPT.
     """
-    entries = durable(checksums.merge_hashes(_artifacts(spark, data_dir, files)))
+    entries = durable(checksums.merge_hashes(_inventory(spark, data_dir, files)))
     Workspace(spark, out_dir).write(MANIFESTS, checksums.render_manifests(entries))
     return entries
 
 
-def _artifacts(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return read_artifacts(spark, files) if files else read_table(spark, data_dir, "artifacts")
+def _inventory(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    contents = read_artifacts(spark, files) if files else read_table(spark, data_dir, "artifacts")
+    return checksums.take_inventory(contents)

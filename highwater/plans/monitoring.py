@@ -14,7 +14,7 @@ from highwater.ml.transforms import DomainFeatures
 from highwater.operators import drift, logs, metrics
 from highwater.operators.outcomes import with_outcome
 from highwater.operators.quantiles import estimated_percentiles
-from highwater.runtime import concurrently, durable, small_table
+from highwater.runtime import concurrently, durable, small_table, spread
 from highwater.sources.registry import current_model
 from highwater.sources.tables import REQUEST_TIME, labelled_surveys, once_per_request, read_table, requests
 
@@ -88,7 +88,7 @@ def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_log_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each day's latency percentiles and number of distinct inputs from the service's log."""
-    return logs.daily_latency(logs.logged_predictions(read_table(spark, data_dir, "service_log", *logs.LOG_LINE)))
+    return logs.daily_latency(logs.logged_predictions(spread(read_table(spark, data_dir, "service_log"))))
 
 
 def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     out the requests that were answered UNCERTAIN.
     """
     facts = {"week_start": f"trunc(date({REQUEST_TIME}), 'week')", "valid": in_range()}
-    scored = current_model(spark, data_dir).transform(read_table(spark, data_dir, "live_inputs", "request_id"))
+    scored = current_model(spark, data_dir).transform(read_table(spark, data_dir, "live_inputs"))
     answers = once_per_request(scored.selectExpr("request_id", *aliased(facts), *PROBABILITIES))
     matched = with_outcome(answers, read_table(spark, data_dir, "outcomes"), "left")
     served = with_columns(

@@ -25,7 +25,7 @@ from highwater.plans.training import FINAL_MODEL, train
 from highwater.runtime import concurrently, durable, for_each
 from highwater.sources.model_store import load_model
 from highwater.sources.registry import registered_version, upsert_entries
-from highwater.sources.splits import read_side
+from highwater.sources.splits import read_side, working_side
 from highwater.sources.tables import valid_districts
 from highwater.sources.workspace import Workspace
 
@@ -68,7 +68,7 @@ def run_all_phases(
 def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
     """Compare the stored models on the stored test set, examine the final one, and register its measures."""
     spark, names = workspace.spark, [*candidate_names, FINAL_MODEL]
-    test = durable(read_side(workspace, "test"))
+    test = working_side(workspace, "test")
     models = dict(zip(names, for_each(spark, lambda name: load_model(workspace, name), names)))
 
     def predict(name: str) -> DataFrame:
@@ -76,7 +76,7 @@ def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
 
     def publish_importance() -> None:
         background = median_background(read_side(workspace, "train"))
-        values = attribution.shapley_values(test, KEY, models[FINAL_MODEL], background)
+        values = attribution.shapley_values(test, KEY, models[FINAL_MODEL], background, starting_points=1)
         workspace.write("evaluation/importance.csv", attribution.importance(values))
 
     scored = dict(zip(names, for_each(spark, predict, names)))

@@ -12,9 +12,10 @@ from highwater.functions.levels import answer, decision
 from highwater.functions.ratings import in_range, offence
 from highwater.functions.sql import aggregate, aliased, struct, text, total, with_columns
 from highwater.operators import api_calls, logs
-from highwater.runtime import concurrently, durable
+from highwater.operators.copies import drop_copies
+from highwater.runtime import concurrently, durable, spread
 from highwater.sources.registry import served_model
-from highwater.sources.tables import once_per_request, read_table, valid_inputs
+from highwater.sources.tables import once_per_request, read_table, requests
 from highwater.sources.workspace import Workspace
 
 PREDICTIONS = "requests/predictions.parquet"
@@ -45,7 +46,7 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "model_version": text(version),
         "defaulted": total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS),
     }
-    inputs = with_columns(read_table(spark, data_dir, "live_inputs", "request_id"), facts)
+    inputs = with_columns(read_table(spark, data_dir, "live_inputs"), facts)
 
     scored = once_per_request(
         model.transform(inputs.where(in_range())).select("request_id", "defaulted", *PROBABILITIES)
@@ -106,7 +107,7 @@ def write_prediction_log(
     """
     workspace = Workspace(spark, out_dir)
     model, _ = served_model(workspace, data_dir, trained)
-    records = logs.prediction_records(valid_inputs(spark, data_dir), model).distinct()
+    records = logs.prediction_records(requests(spark, data_dir).where(in_range()), model)
     unlogged = records
     if workspace.find(PREDICTION_LOG):
         unlogged = records.join(workspace.read(PREDICTION_LOG, "request_id bigint"), "request_id", "left_anti")
@@ -115,8 +116,8 @@ def write_prediction_log(
 
 
 def _calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    calls = read_table(spark, data_dir, "api_calls", "call_id").where(f"endpoint = {text(endpoint)}")
-    return calls.select("call_id", "body").dropDuplicates(["call_id"])
+    calls = read_table(spark, data_dir, "api_calls").where(f"endpoint = {text(endpoint)}")
+    return spread(drop_copies(calls.select("call_id", "body"), ["call_id"]), "call_id")
 
 
 def _kept(answered: DataFrame, version: str) -> DataFrame:

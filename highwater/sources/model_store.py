@@ -129,6 +129,8 @@ def _restore(spark: SparkSession, description: object, folder: str):
             return spark.read.parquet(f"{folder}/{part}").toArrow()
         case dict():
             return {key: restored(item) for key, item in description.items()}
+        case [dict(), *_]:
+            return for_each(spark, restored, description)
         case list():
             return [restored(item) for item in description]
     return description

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from highwater.domain import FACTORS, LEVELS, TARGET
+from highwater.domain import FACTORS, KEY, LEVELS, TARGET
 from highwater.functions.sql import quoted, text
 from highwater.operators.splitting import Split, require_model_columns
-from highwater.runtime import for_each
+from highwater.runtime import durable, for_each, spread
 from highwater.sources.workspace import Workspace
 
 SIDES = {"train": "splits/train.csv", "test": "splits/test.csv"}
@@ -28,10 +28,19 @@ def read_side(workspace: Workspace, side: str) -> DataFrame:
     """The stored train or test rows. Fails if they are absent, lack a factor or carry a row total."""
     header = workspace.read(SIDES[side]).columns
     require_model_columns(header)
-    rows = workspace.read(SIDES[side], ", ".join(f"{quoted(name)} {_TYPES.get(name, 'string')}" for name in header))
+    schema = ", ".join(f"{quoted(name)} {_TYPES.get(name, 'string')}" for name in header)
+    # No cell holds a line break, so Spark may cut large files into splits.
+    rows = workspace.read(SIDES[side], schema, multiLine=False)
     return rows.selectExpr(*(f"{text(side)} AS split" if name == "split" else name for name in _TYPES))
 
 
+def working_side(workspace: Workspace, side: str) -> DataFrame:
+    """Like `read_side`, parsed once into Parquet for jobs that pass over the rows several times."""
+    parsed = durable(read_side(workspace, side))
+    dealt = spread(parsed, KEY)
+    return parsed if dealt is parsed else durable(dealt)
+
+
 def read_split(workspace: Workspace) -> Split:
     train, test = for_each(workspace.spark, lambda side: read_side(workspace, side), SIDES)
     return Split(train.union(test), workspace.read_document(MEDIANS), read_cuts(workspace))

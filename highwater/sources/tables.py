@@ -48,7 +48,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *spread_by: str) -> DataFrame:
-    """Read an input table. Jobs with much work per row name key columns to spread small inputs by."""
+    """Read an input table. Jobs with much work per row name a unique key to spread small inputs by."""
     table = tuned(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return spread(table, *spread_by) if spread_by else table
 
@@ -66,12 +66,12 @@ def once_per_request(rows: DataFrame) -> DataFrame:
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """All live requests, each once."""
-    return once_per_request(read_table(spark, data_dir, "live_inputs", "request_id"))
+    return once_per_request(read_table(spark, data_dir, "live_inputs"))
 
 
 def valid_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live inputs that may be scored, redelivered copies still among them."""
-    return read_table(spark, data_dir, "live_inputs", "request_id").where(in_range())
+    return read_table(spark, data_dir, "live_inputs").where(in_range())
 
 
 def valid_districts(spark: SparkSession, data_dir: str, *spread_by: str) -> DataFrame:

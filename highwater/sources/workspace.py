@@ -71,8 +71,8 @@ class Workspace:
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         for_each(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def read(self, name: str, schema: str | StructType | None = None) -> DataFrame:
-        return formats.reader(self.spark, name).load(self.require(name), schema=schema)
+    def read(self, name: str, schema: str | StructType | None = None, **options: object) -> DataFrame:
+        return formats.reader(self.spark, name).load(self.require(name), schema=schema, **options)
 
     def publish(self, name: str, table: DataFrame) -> DataFrame:
         """Store a table and return the stored rows, so that using them computes nothing again."""

@@ -189,7 +189,7 @@ def _csv_lines(rng: np.random.Generator) -> list[dict]:
     untidy = ['"1","a, ""b""",0.5\r', " 2 ,x,NA", "inf,,1e-1", "", "high,x,0.5", '3,"open,0.5', "4,x", "5,x,0.5,extra"]
     return [
         *file_lines("full.csv", header, *regular, header, regular[0]),
-        *file_lines("untidy.csv", '﻿ siltation ,"remark",risk\r', *untidy),
+        *file_lines("untidy.csv", '\ufeff siltation ,"remark",risk\r', *untidy),
         *file_lines("bare.csv", "SILTATION,y"),
     ]
 

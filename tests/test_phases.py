@@ -2,7 +2,7 @@
 
 import pytest
 
-from highwater.domain import KEY, LABEL, LEVELS, TARGET
+from highwater.domain import KEY, LABEL, LEVELS, PROBABILITIES, TARGET
 from highwater.errors import LeakageError, MissingOutputError, PhaseError, SchemaError
 from highwater.ml.linear import BalancedLogistic
 from highwater.ml.trees import RandomForest
@@ -67,10 +67,12 @@ def test_all_five_candidates_compete_and_are_stored(run, supplied):
         assert load_model(result.workspace, name)
 
 
-def test_a_winner_other_than_logistic_is_calibrated(awkward, workspace):
-    preparation.prepare(workspace, awkward)
-    assert training.train(workspace, {"forest": QUICK["forest"]}).first().calibration in ("sigmoid", "isotonic")
+@pytest.mark.slow
+def test_a_winner_other_than_logistic_is_calibrated_and_evaluated(spark, awkward, workspace):
+    answers = frame(phases.run_all_phases(spark, awkward, workspace.root, classifiers={"forest": QUICK["forest"]}))
+    assert workspace.read(REGISTRY).first().calibration in ("sigmoid", "isotonic")
     assert len(load_model(workspace, FINAL_MODEL).curves) == 5
+    assert answers[list(PROBABILITIES)].sum(axis=1).to_numpy() == pytest.approx(1)
 
 
 def test_a_newly_trained_model_can_be_served(spark, awkward, workspace):
