@@ -30,6 +30,7 @@ METHOD_LIMIT = "8000"
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 64 << 10
 _MAX_SPREAD_TASKS = 64
+_MAX_BUCKETS = 100_000
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -67,16 +68,58 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def durable(table: DataFrame) -> DataFrame:
-    """Compute a table once and keep it as Parquet in the shared folder, where it outlives any executor.
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+class Scratch:
+    """Tables that are computed once and kept as Parquet in the shared folder, where they outlive any executor.
 
-    The new folder made for it is removed when the application ends.
+    Each gets a new folder. It is removed when the table is released, at the end of a `with`
+    block, or else when the application ends.
     """
-    spark = table.sparkSession
-    folder = f"{shared_folder(spark)}/highwater-scratch/{uuid4().hex}"
-    table.write.parquet(folder)
-    Files(spark, folder).remove_on_exit(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+
+    def __init__(self, compression: str = "snappy"):
+        self._compression = compression
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, table: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Store a table. With `bucket_by`, grouping by that column later needs no shuffle."""
+        spark, name = table.sparkSession, f"highwater_scratch_{uuid4().hex}"
+        folder = f"{shared_folder(spark)}/{name}"
+        writer = table.write.format("parquet").option("compression", self._compression)
+        if bucket_by:
+            writer.bucketBy(min(shuffle_partitions(spark), _MAX_BUCKETS), bucket_by).saveAsTable(name, path=folder)
+            stored = spark.table(name)
+            # The frame now knows its files and buckets, so the catalog entry is of no further use.
+            spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.save(folder)
+            stored = spark.read.schema(table.schema).parquet(folder)
+        Files(spark, folder).remove_on_exit(folder)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        for table in tables:
+            folder = self._folders.pop(table)
+            Files(table.sparkSession, folder).remove(folder)
+
+
+def durable(table: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the shared folder until the application ends."""
+    return Scratch().keep(table)
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs shuffled to. Spark does so only after a garbage collection."""
+    spark._jvm.System.gc()
 
 
 def checkpointed(table: DataFrame) -> DataFrame:

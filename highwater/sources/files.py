@@ -22,6 +22,11 @@ class Files:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(scratch_folder))
 
+    def remove(self, scratch_folder: str) -> None:
+        """Remove a folder that this application made."""
+        self._system.cancelDeleteOnExit(self._path(scratch_folder))
+        self._system.delete(self._path(scratch_folder), True)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
