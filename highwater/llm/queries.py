@@ -154,3 +154,11 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     if not folder:
         raise HighwaterError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
     return Vocabulary(Path(folder, VOCABULARY_FILE).read_text(encoding="utf-8"))
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+
+def _listed(findings: Column) -> Column:
+    return F.array_join(F.transform(findings, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"])), ",")
