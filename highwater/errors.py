@@ -23,3 +23,7 @@ class IntegrityError(HighwaterError):
 
 class PhaseError(HighwaterError):
     """One phase of an end-to-end run failed."""
+
+
+class SettingsError(HighwaterError):
+    """A setting is unknown or has an unusable value."""

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame
 from highwater.functions import strict_json
 from highwater.functions.sql import aggregate, aliased, first_match, text
 from highwater.operators.joins import salted_join
-from highwater.operators.ordering import running_totals
 from highwater.runtime import durable
 
 MANIFEST = "checksums.json"
-ENTRIES_PER_PIECE = 10_000
 
 _FILE = ["folder", "file_name"]
 
@@ -65,26 +63,30 @@ def merge_hashes(inventory: DataFrame) -> DataFrame:
     return merged.selectExpr(*_FILE, "coalesce(actual, expected) AS sha256", f"{change} AS change")
 
 
-def render_manifests(entries: DataFrame, entries_per_piece: int = ENTRIES_PER_PIECE) -> DataFrame:
-    """Each folder's entries as the `json` text of one object, sorted by name.
-
-    An ordinary folder gets a single row. The text of a huge one continues over rows with
-    rising `piece`, so that no task has to hold it whole.
-    """
-    numbered = running_totals(entries.selectExpr(*_FILE, "sha256", "1L AS place"), ["folder"], ["file_name"], ["place"])
-    members = numbered.selectExpr("*", "to_json(map(file_name, sha256)) AS alone").selectExpr(
-        "folder",
-        "running_place",
-        f"(running_place - 1) DIV {entries_per_piece} AS piece",
-        """concat(IF(running_place = 1, '{', ','), substr(alone, 2, length(alone) - 2),
-                  IF(running_place = total_place, '}', '')) AS member""",
+def manifest_lines(entries: DataFrame) -> DataFrame:
+    """The lines that make up each folder's entries as one JSON object, when ordered by `part` and `file_name`."""
+    firsts = aggregate(entries, ["folder"], {"first": "min(file_name)"})
+    members = salted_join(entries, firsts, "folder", salt="file_name").selectExpr(
+        "*", "to_json(map(file_name, sha256)) AS alone"
     )
-    joined = "array_join(sort_array(collect_list(struct(running_place, member))).member, '')"
-    return aggregate(members, ["folder", "piece"], {"json": joined})
+    line = "concat(IF(file_name = first, ' ', ','), substr(alone, 2, length(alone) - 2))"
+    braces = firsts.selectExpr("folder", "stack(2, 0, '{', 2, '}') AS (part, line)")
+    return members.selectExpr(*_FILE, "1 AS part", f"{line} AS line").unionByName(braces, allowMissingColumns=True)
+
+
+def without_manifests(inventory: DataFrame) -> DataFrame:
+    return inventory.where(f"file_name != {text(MANIFEST)}")
+
+
+def with_manifests(inventory: DataFrame, manifests: DataFrame) -> DataFrame:
+    """An inventory in which the folders listed in `manifests` have that `manifest` in place of their own."""
+    own = inventory.where(f"file_name = {text(MANIFEST)}").join(manifests, "folder", "anti")
+    given = manifests.selectExpr("folder", f"{text(MANIFEST)} AS file_name", "manifest")
+    return without_manifests(inventory).unionByName(own).unionByName(given, allowMissingColumns=True)
 
 
 def _hashed_files(inventory: DataFrame) -> DataFrame:
-    return inventory.where(f"file_name != {text(MANIFEST)}").drop("manifest")
+    return without_manifests(inventory).drop("manifest")
 
 
 def _manifests(inventory: DataFrame) -> DataFrame:

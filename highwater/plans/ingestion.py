@@ -15,7 +15,7 @@ from highwater.functions.sql import text, with_columns
 from highwater.operators import deliveries, drift
 from highwater.operators.profiling import audit_values
 from highwater.runtime import durable, for_each
-from highwater.sources.raw_files import read_lines
+from highwater.sources.raw_files import delivered_lines
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
 
@@ -32,7 +32,7 @@ def ingest_factor_csv(
     Returns every data line with its status: MALFORMED, NOT_NUMERIC or OK. Factors are found by
     name in each file's own header; a file that does not name the target has it in its last column.
     """
-    typed = durable(deliveries.typed_lines(_delivered_lines(spark, data_dir, files)))
+    typed = durable(deliveries.typed_lines(delivered_lines(spark, data_dir, files)))
     accepted = typed.where("status = 'OK'").drop("line", "status")
     refused = typed.where("status != 'OK'").select("file_name", "line_no", "status", "line")
     Workspace(spark, out_dir).write_all({FACTOR_TABLE: accepted, LINE_QUARANTINE: refused})
@@ -45,7 +45,7 @@ def csv_schema_check(spark: SparkSession, data_dir: str, files: str | None = Non
     `status` is OK, MISSING, FORBIDDEN for a total over the row, or UNKNOWN. Cells of well-formed lines are
     counted as `numbers`, `gaps` or `texts`.
     """
-    return deliveries.schema_report(_delivered_lines(spark, data_dir, files))
+    return deliveries.schema_report(delivered_lines(spark, data_dir, files))
 
 
 def csv_proxy_columns(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
@@ -53,13 +53,13 @@ def csv_proxy_columns(spark: SparkSession, data_dir: str, files: str | None = No
 
     A column `leaks` if its correlation with the target of its own file is 0.85 or more in size.
     """
-    return deliveries.proxy_report(_delivered_lines(spark, data_dir, files))
+    return deliveries.proxy_report(delivered_lines(spark, data_dir, files))
 
 
 def delivery_drift(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Before deliveries join the surveys, compare the two in every numeric column they share, the target included."""
     surveys = read_table(spark, data_dir, "surveys")
-    delivered = deliveries.typed_lines(_delivered_lines(spark, data_dir, files)).where("status = 'OK'")
+    delivered = deliveries.typed_lines(delivered_lines(spark, data_dir, files)).where("status = 'OK'")
     columns = drift.shared_numeric_columns(surveys, delivered)
     report = drift.ks_test(drift.both_sides(surveys, delivered, columns), columns)
     return report.withColumnsRenamed({"factor": "column_name", "n_live": "n_delivered"})
@@ -91,7 +91,3 @@ def export_by_extension(spark: SparkSession, data_dir: str, out_dir: str | None
         return workspace.publish(f"exports/{target}", scenarios).selectExpr(f"{text(target)} AS target", "*")
 
     return reduce(DataFrame.union, for_each(spark, export, EXPORT_TARGETS))
-
-
-def _delivered_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    return read_lines(spark, files) if files else read_table(spark, data_dir, "csv_lines", "file_name", "line_no")

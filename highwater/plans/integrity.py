@@ -1,41 +1,83 @@
 """Jobs that keep the files left by training runs honest. They read the files and never load or alter one.
 
 Files come from the table `artifacts` or, if `files` names a folder, from the folders below it.
+Updated manifests are stored in `out_dir`, and there take the place of those that lie among the files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from highwater.functions.sql import aggregate
 from highwater.operators import checksums
+from highwater.operators.joins import salted_join
 from highwater.runtime import durable
-from highwater.sources.raw_files import read_artifacts
+from highwater.sources.manifests import read_manifests, write_manifests
+from highwater.sources.raw_files import inventory_of_folder
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
 
-MANIFESTS = "integrity/manifests.parquet"
+_FILE = ["folder", "file_name"]
 
 
-def verify_artifacts(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+def verify_artifacts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Check every file against its folder's manifest.
 
     `status` is the first that applies of FILE_MISSING, MANIFEST_MISSING, UNREGISTERED, MISMATCH and OK.
     """
-    return checksums.verify(_inventory(spark, data_dir, files))
+    return checksums.verify(_inventory(spark, data_dir, files, out_dir))
 
 
 def update_checksum_manifests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Merge the present hash of every file into its folder's manifest, and store the manifests as JSON text.
+    """Merge the present hash of every file into its folder's manifest, and store each manifest as one JSON file.
 
     Returns all entries, each ADDED, UPDATED, UNCHANGED or, if its file is gone, KEPT.
     """
-    entries = durable(checksums.merge_hashes(_inventory(spark, data_dir, files)))
-    Workspace(spark, out_dir).write(MANIFESTS, checksums.render_manifests(entries))
+    return _update(Workspace(spark, out_dir), _inventory(spark, data_dir, files, out_dir))
+
+
+def update_and_verify_artifacts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Verify and register all files, then prove the stored manifests by verifying and updating from them again.
+
+    A run starts from the manifests that lie among the files. Every file that exists ends OK and
+    UNCHANGED; a listed one that is gone stays FILE_MISSING, and its folder is not `folder_ok`.
+    """
+    workspace, given = Workspace(spark, out_dir), _inventory(spark, data_dir, files)
+
+    def as_stored() -> DataFrame:
+        return checksums.with_manifests(checksums.without_manifests(given), read_manifests(workspace))
+
+    before, first = checksums.verify(given), _update(workspace, given)
+    registered = as_stored()
+    after, second = durable(checksums.verify(registered)), _update(workspace, registered)
+    steps = [
+        first.selectExpr(*_FILE, "change AS first_change"),
+        checksums.manifest_entries(as_stored()).selectExpr(*_FILE, "expected AS sha256"),
+        after.selectExpr(*_FILE, "status AS status_after"),
+        second.selectExpr(*_FILE, "change AS second_change"),
+    ]
+    report = before.selectExpr(*_FILE, "status AS status_before")
+    for step in steps:
+        report = report.join(step, _FILE, "left")
+    verdicts = aggregate(after, ["folder"], {"folder_ok": "every(status = 'OK')"})
+    return salted_join(durable(report), verdicts, "folder", salt="file_name")
+
+
+def _update(workspace: Workspace, inventory: DataFrame) -> DataFrame:
+    entries = durable(checksums.merge_hashes(inventory))
+    write_manifests(workspace, entries)
     return entries
 
 
-def _inventory(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
-    contents = read_artifacts(spark, files) if files else read_table(spark, data_dir, "artifacts")
-    return checksums.take_inventory(contents)
+def _inventory(spark: SparkSession, data_dir: str, files: str | None, out_dir: str | None = None) -> DataFrame:
+    if files:
+        found = inventory_of_folder(spark, files)
+    else:
+        found = checksums.take_inventory(read_table(spark, data_dir, "artifacts"))
+    return checksums.with_manifests(found, read_manifests(Workspace(spark, out_dir))) if out_dir else found

@@ -10,6 +10,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._digests = getattr(spark._jvm, "org.apache.commons.codec.digest.DigestUtils")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -18,6 +19,11 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 
+    def stamp(self, path: str) -> str | None:
+        """A name for the present state of a file, from its size and time; None for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
     def remove_on_exit(self, scratch_folder: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(scratch_folder))
@@ -33,6 +39,29 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def files_below(self, folder: str) -> list[str]:
+        """The relative paths of all files at any depth, empty ones and those that Spark hides included.
+
+        Only the checksum that a local file system keeps beside a file is left out.
+        """
+        system = self._system.getRawFileSystem() if self._system.getUri().getScheme() == "file" else self._system
+        entries = {entry.getPath().getName(): entry.isDirectory() for entry in system.listStatus(self._path(folder))}
+        checksums = {f".{name}.crc" for name, is_folder in entries.items() if not is_folder and system != self._system}
+        found = []
+        for name, is_folder in sorted(entries.items()):
+            if is_folder:
+                found += [f"{name}/{inner}" for inner in self.files_below(f"{folder}/{name}")]
+            elif name not in checksums:
+                found.append(name)
+        return found
+
+    def sha256(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return self._digests.sha256Hex(stream)
+        finally:
+            stream.close()
+
     def write_text(self, path: str, content: str) -> None:
         stream = self._system.create(self._path(path), True)
         try:

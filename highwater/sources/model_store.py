@@ -7,16 +7,19 @@ subfolders beside it. Nothing is pickled. One manifest lists the SHA-256 of ever
 from __future__ import annotations
 
 import dataclasses
+import importlib
 import json
+import pkgutil
+import re
 from collections.abc import Callable, Mapping
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.util import DefaultParamsReader, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.errors import IntegrityError, MissingOutputError
+from highwater import ml
+from highwater.errors import HighwaterError, IntegrityError, MissingOutputError
 from highwater.ml.stage import Stage
 from highwater.operators.checksums import MANIFEST
 from highwater.runtime import concurrently, for_each
@@ -25,6 +28,8 @@ from highwater.sources.workspace import Workspace
 MODELS = "models"
 DESCRIPTION = "model.json"
 
+_HIDDEN = re.compile(r"(^|/)[._]")
+
 
 def save_models(workspace: Workspace, models: Mapping[str, Transformer]) -> None:
     """Store each model under its name, replacing an earlier copy, and merge its files into the manifest."""
@@ -43,6 +48,15 @@ def save_models(workspace: Workspace, models: Mapping[str, Transformer]) -> None
     workspace.write_document(f"{MODELS}/{MANIFEST}", manifest)
 
 
+def can_store(model: Transformer) -> bool:
+    """Whether every stage of a fitted model is a `Stage` or has an MLlib writer."""
+    if isinstance(model, PipelineModel):
+        return all(map(can_store, model.stages))
+    if isinstance(model, Stage):
+        return all(can_store(part) for part in vars(model).values() if isinstance(part, Transformer))
+    return isinstance(model, MLWritable)
+
+
 def load_model(workspace: Workspace, name: str) -> Transformer:
     """Load a stored model. Refuses if any of its files is altered, absent or not in the manifest."""
     folder = workspace.require(f"{MODELS}/{name}")
@@ -74,12 +88,25 @@ def _prefix(workspace: Workspace, folder: str) -> str:
 
 
 def _hashes(workspace: Workspace, folder: str) -> dict[str, str | None]:
-    """Hash a model's files on the executors. A file that cannot be read gets no hash."""
+    """Hash a model's files on the executors, and here the few that Spark skips. An unreadable file gets no hash."""
     files = workspace.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, ignoreCorruptFiles=True)
+    prefix, hashes = _prefix(workspace, folder), {}
     digests = files.selectExpr("path", "sha2(content, 256)").collect()
-    prefix = _prefix(workspace, folder)
-    paths = [(unquote(uri), None) for uri in files.inputFiles()] + digests
-    return dict(sorted({prefix + path.rpartition(f"/{prefix}")[2]: digest for path, digest in paths}.items()))
+    read = {path.rpartition(f"/{prefix}")[2]: digest for path, digest in digests}
+    for name in workspace.files.files_below(folder):
+        path = f"{folder}/{name}"
+        skipped = name not in read and (_HIDDEN.search(name) or not workspace.files.size(path))
+        hashes[prefix + name] = workspace.files.sha256(path) if skipped else read.get(name)
+    return hashes
+
+
+def _stage_class(name: str) -> type[Stage]:
+    """A stage of the library, or one of the user's whose module has been imported."""
+    for module in pkgutil.iter_modules(ml.__path__, f"{ml.__name__}."):
+        importlib.import_module(module.name)
+    if name not in Stage.known:
+        raise HighwaterError(f"Import the module that defines the stage {name} before loading this model")
+    return Stage.known[name]
 
 
 def _describe(spark: SparkSession, value: object, folder: str, writes: list[Callable[[], None]]) -> object:
@@ -118,7 +145,7 @@ def _restore(spark: SparkSession, description: object, folder: str):
 
     match description:
         case {"@": "stage", "class": name, "fields": fields}:
-            return Stage.known[name](**restored(fields))
+            return _stage_class(name)(**restored(fields))
         case {"@": "chain", "stages": stages}:
             return PipelineModel(restored(stages))
         case {"@": "mllib", "part": part}:

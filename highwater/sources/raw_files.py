@@ -2,11 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+import posixpath
+from collections.abc import Iterator
+from functools import partial, reduce
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.functions.sql import aggregate, over
+from highwater.functions.sql import aggregate, over, with_columns
+from highwater.operators.checksums import MANIFEST
 from highwater.operators.joins import salted_join
-from highwater.runtime import durable
+from highwater.runtime import durable, small_table
+from highwater.sources.tables import read_table
+
+_FILE_SCHEMA = "folder string, file_name string"
+_READ_BYTES = 1 << 20
+
+
+def delivered_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    """The lines of the CSV files in the folder `files` or, without one, the table `csv_lines`."""
+    return read_lines(spark, files) if files else read_table(spark, data_dir, "csv_lines", "file_name", "line_no")
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
@@ -27,12 +46,50 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
     return numbered.selectExpr("split.file_name", "serial + shift AS line_no", "line")
 
 
-def read_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """The `folder`, `file_name` and `content` of the files below `root`.
+def inventory_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Like `checksums.take_inventory`, for all files below `root`. Folders are named relative to it.
 
-    As everywhere in Spark, empty files and names that start with a dot or an underscore are skipped.
+    Spark's readers skip empty files and names that start with a dot or an underscore, and hold a
+    file in memory. So executors list the folders level by level and stream each file through
+    its hash, with pyarrow, which must be able to open `root`.
     """
-    files = spark.read.format("binaryFile").load(str(root), recursiveFileLookup=True)
-    return files.selectExpr(
-        "regexp_replace(path, '/[^/]*$', '') AS folder", "substring_index(path, '/', -1) AS file_name", "content"
-    )
+    root = str(root) if urlsplit(str(root)).scheme else os.path.abspath(root)
+    tasks, listings = spark.sparkContext.defaultParallelism, []
+    folders = small_table(spark, [("",)], "folder string")
+    while not folders.isEmpty():
+        listed = folders.repartition(tasks).mapInArrow(partial(_list, root), f"{_FILE_SCHEMA}, is_folder boolean")
+        listings.append(durable(listed))
+        folders = listings[-1].where("is_folder").selectExpr("concat_ws('/', nullif(folder, ''), file_name) AS folder")
+    files = reduce(DataFrame.union, listings).where("NOT is_folder").drop("is_folder").repartition(tasks)
+    hashed = files.mapInArrow(partial(_hash, root), f"{_FILE_SCHEMA}, actual string, size_bytes long, manifest binary")
+    return durable(with_columns(hashed, {"manifest": "try_validate_utf8(string(manifest))"}))
+
+
+def _list(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = fs.FileSystem.from_uri(root)
+    for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+        if entries := system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"folder": folder, "file_name": entry.base_name, "is_folder": entry.type == fs.FileType.Directory}
+                    for entry in entries
+                ]
+            )
+
+
+def _hash(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, base = fs.FileSystem.from_uri(root)
+
+    def facts(folder: str, file_name: str) -> tuple[str, int, bytes | None]:
+        digest, size, manifest = hashlib.sha256(), 0, bytearray()
+        with system.open_input_stream(posixpath.join(base, folder, file_name), compression=None) as stream:
+            while content := stream.read(_READ_BYTES):
+                digest.update(content)
+                size += len(content)
+                manifest += content if file_name == MANIFEST else b""
+        return digest.hexdigest(), size, bytes(manifest) or None
+
+    for batch in batches:
+        actual, sizes, manifests = zip(*(facts(**row) for row in batch.to_pylist()))
+        found = {"actual": actual, "size_bytes": sizes, "manifest": pa.array(manifests, pa.binary())}
+        yield pa.record_batch({"folder": batch["folder"], "file_name": batch["file_name"]} | found)

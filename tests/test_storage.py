@@ -1,8 +1,10 @@
 """Workspaces, plain files, manifests, the registry and stored models."""
 
+import hashlib
 import json
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pandas as pd
 import pytest
@@ -11,7 +13,8 @@ from highwater.errors import IntegrityError, MissingOutputError
 from highwater.ml.transforms import Fill
 from highwater.operators import checksums
 from highwater.plans import ingestion, integrity
-from highwater.runtime import durable, shared_folder, small_table
+from highwater.runtime import Scratch, durable, shared_folder, small_table
+from highwater.sources.manifests import MANIFESTS, write_manifests
 from highwater.sources.model_store import load_model, save_models
 from highwater.sources.registry import registered_version, upsert_entries
 from tests import samples
@@ -22,6 +25,9 @@ TAMPERING = {
     "altered": lambda folder: (folder / "model.json").write_text("{}"),
     "absent": lambda folder: (folder / "model.json").unlink(),
     "unlisted": lambda folder: (folder / "extra.bin").write_text("extra"),
+    "unlisted.*_extra": lambda folder: (folder / "_extra").write_text("extra"),
+    "unlisted.*extra.crc": lambda folder: (folder / ".extra.crc").write_text("extra"),
+    "unlisted.*empty": lambda folder: (folder / "empty").touch(),
 }
 
 
@@ -40,6 +46,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in durable(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_keep_their_buckets_and_go_with_their_block(spark, capsys):
+    with Scratch() as scratch:
+        stored = scratch.keep(spark.range(100).selectExpr("id % 7 AS key"), bucket_by="key")
+        stored.groupBy("key").count().explain()
+        paths = [Path(urlsplit(uri).path) for uri in stored.inputFiles()]
+        assert stored.count() == 100 and all(path.exists() for path in paths)
+    assert "Exchange" not in capsys.readouterr().out
+    assert not any(path.exists() for path in paths)
+
+
 def test_csv_files_are_ingested_like_their_lines(spark, run, awkward, workspace, tmp_path):
     for name, own in pd.DataFrame(samples.default_rows()["csv_lines"]).groupby("file_name"):
         (tmp_path / name).write_bytes("\n".join(own.line).encode())
@@ -51,29 +67,57 @@ def test_csv_files_are_ingested_like_their_lines(spark, run, awkward, workspace,
     assert workspace.read(ingestion.FACTOR_TABLE).count() == found.count() - len(refused)
 
 
-def test_files_on_disk_are_verified_like_their_table(spark, run, awkward, tmp_path):
-    for row in samples.default_rows()["artifacts"]:
-        (tmp_path / row["folder"]).mkdir(exist_ok=True)
-        (tmp_path / row["folder"] / row["file_name"]).write_bytes(row["content"] or b"filled")
-    found = frame(integrity.verify_artifacts(spark, awkward, files=str(tmp_path)), "folder", "file_name")
-    assert list(found.status) == list(run(integrity.verify_artifacts, awkward).frame("folder", "file_name").status)
-
-
-def test_updated_manifests_verify_and_stay_unchanged(spark, run, awkward, tables):
-    manifests = run(integrity.update_checksum_manifests, awkward).stored(integrity.MANIFESTS)
-    files = [row for row in samples.default_rows()["artifacts"] if row["file_name"] != checksums.MANIFEST]
-    for row in manifests.itertuples():
-        files.append({"folder": row.folder, "file_name": checksums.MANIFEST, "content": row.json.encode()})
-    updated = tables(artifacts=files)
-    assert set(frame(integrity.verify_artifacts(spark, updated)).status) == {"OK", "FILE_MISSING"}
-    assert set(run(integrity.update_checksum_manifests, updated).frame().change) == {"UNCHANGED", "KEPT"}
-
-
-def test_the_pieces_of_a_long_manifest_form_one_object(spark):
-    entries = spark.range(25).selectExpr("'run' AS folder", "concat('\"', id) AS file_name", "string(id) AS sha256")
-    pieces = frame(checksums.render_manifests(entries, entries_per_piece=10), "piece").json
-    assert len(pieces) == 3
-    assert json.loads("".join(pieces)) == {f'"{number}': str(number) for number in range(25)}
+def write_artifacts(root: Path, rows: list[dict]) -> str:
+    for row in rows:
+        (root / row["folder"]).mkdir(exist_ok=True, parents=True)
+        (root / row["folder"] / row["file_name"]).write_bytes(row["content"])
+    return str(root)
+
+
+def test_files_on_disk_are_verified_like_their_table(spark, tables, tmp_path):
+    hidden = {"empty.bin": b"", "_meta": b"1", ".x": b"2", "data.gz": b"3"}
+    manifest = json.dumps({name: hashlib.sha256(content).hexdigest() for name, content in hidden.items()})
+    rows = samples.default_rows()["artifacts"] + [
+        {"folder": "_deep/.run 100%", "file_name": name, "content": content}
+        for name, content in (hidden | {checksums.MANIFEST: manifest.encode()}).items()
+    ]
+    data_dir = tables(artifacts=rows)
+    found = integrity.verify_artifacts(spark, data_dir, files=write_artifacts(tmp_path, rows))
+    assert_same_rows(found.toArrow(), integrity.verify_artifacts(spark, data_dir).toArrow())
+    assert found.where("startswith(folder, '_deep') AND status = 'OK'").count() == len(hidden)
+
+
+def test_updated_manifests_verify_stay_unchanged_and_expose_later_changes(spark, awkward, workspace, tmp_path):
+    files = write_artifacts(tmp_path / "files", samples.default_rows()["artifacts"])
+    integrity.update_checksum_manifests(spark, awkward, workspace.root, files)
+    again = integrity.update_checksum_manifests(spark, awkward, workspace.root, files)
+    assert set(frame(again).change) == {"UNCHANGED", "KEPT"}
+    Path(files, "bare", "a.bin").write_bytes(b"altered")
+    failed = integrity.verify_artifacts(spark, awkward, workspace.root, files).where("status != 'OK'")
+    assert dict(failed.select("file_name", "status").collect()) == {"a.bin": "MISMATCH", "lost.bin": "FILE_MISSING"}
+
+
+def test_the_checksum_loop_reports_every_step(run, awkward, sparse):
+    found = run(integrity.update_and_verify_artifacts, awkward).frame("folder", "file_name")
+    assert {key: tuple(row) for key, row in found.drop(columns="sha256").iterrows()} == {
+        ("bare", "a.bin"): ("MANIFEST_MISSING", "ADDED", "OK", "UNCHANGED", True),
+        ("cut off", "a.bin"): ("MANIFEST_MISSING", "ADDED", "OK", "UNCHANGED", True),
+        ("listed", "a.bin"): ("OK", "UNCHANGED", "OK", "UNCHANGED", False),
+        ("listed", "b.bin"): ("MISMATCH", "UPDATED", "OK", "UNCHANGED", False),
+        ("listed", "c.bin"): ("MISMATCH", "UPDATED", "OK", "UNCHANGED", False),
+        ("listed", "d.bin"): ("UNREGISTERED", "UPDATED", "OK", "UNCHANGED", False),
+        ("listed", "lost.bin"): ("FILE_MISSING", "KEPT", "FILE_MISSING", "KEPT", False),
+        ("listed", "ü nlisted.bin"): ("UNREGISTERED", "ADDED", "OK", "UNCHANGED", False),
+    }
+    assert found.sha256["listed", "d.bin"] == hashlib.sha256(b"").hexdigest()
+    assert run(integrity.update_and_verify_artifacts, sparse).table.num_rows == 0
+
+
+def test_a_long_manifest_is_stored_as_one_object(spark, workspace):
+    entries = spark.range(10_001).selectExpr("'run' AS folder", "concat('\"', id) AS file_name", "string(id) AS sha256")
+    write_manifests(workspace, entries)
+    (stored,) = Path(workspace.require(MANIFESTS)).glob("files/*/part-*")
+    assert json.loads(stored.read_text()) == {f'"{number}': str(number) for number in range(10_001)}
 
 
 def test_registry_updates_keep_other_entries_and_fields(spark, workspace):
