@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame
 
 from highwater import plans, streaming
 from highwater.errors import HighwaterError
+from highwater.plans.configured import run_with_settings
 from highwater.plans.phases import PHASES
 from highwater.runtime import build_session
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -43,19 +46,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
     given = vars(_parser().parse_args(arguments))
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("highwater").setLevel(logging.INFO)
-    job, spark = jobs()[given["job"]], build_session()
-    workspace, name = Workspace(spark, given["out_dir"]), f"results/{given['job']}.{given['format']}"
-    accepted = inspect.signature(job).parameters
     try:
-        result = job(spark, **{option: value for option, value in given.items() if option in accepted})
+        settings, job = _settings(given.pop("settings_file"), given.pop("changes")), jobs()[given.pop("job")]
+        spark, name = build_session(), f"results/{job.__name__}.{given.pop('format')}"
+        result = run_with_settings(spark, settings=settings, job=job, **given)
     except HighwaterError as error:
         log.error("%s", error)
         return 1
+    workspace = Workspace(spark, given["out_dir"])
     workspace.publish(name, result).show(truncate=30)
     log.info("The result is in %s", workspace.require(name))
     return 0
 
 
+def _settings(file: str | None, changes: Sequence[str]) -> Settings:
+    """A value on the command line is read as JSON or else taken as text, and overrides the file."""
+    values = {}
+    for name, _, value in (change.partition("=") for change in changes):
+        try:
+            values[name] = json.loads(value)
+        except ValueError:
+            values[name] = value
+    return (Settings.from_file(file) if file else DEFAULTS).changed(values)
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function, eval_str=True)
     takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
@@ -72,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", dest="data_dir", required=True, help="the folder of input tables")
         command.add_argument("--out", dest="out_dir", required=True, help="the folder for all outputs")
         command.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of the result")
+        command.add_argument("--settings", dest="settings_file", metavar="FILE", help="a TOML or JSON file of settings")
+        command.add_argument(
+            "--set", dest="changes", action="append", default=[], metavar="NAME=VALUE", help="change one setting"
+        )
         for option in _OPTIONS.keys() & inspect.signature(job).parameters.keys():
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser

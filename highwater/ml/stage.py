@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Transformer
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
 from highwater.domain import PROBABILITIES
@@ -14,6 +16,8 @@ from highwater.functions.sql import aliased, quoted, total, with_columns, with_c
 # The array of numbers that feature stages hand to classifiers.
 VECTOR = "vector"
 
+ArrayFunction = Callable[[np.ndarray], np.ndarray]
+
 
 class Stage(Transformer):
     """A transformer that is fully described by its fields, and can be stored by them."""
@@ -27,6 +31,10 @@ class Stage(Transformer):
     def __post_init__(self):
         super().__init__()
 
+    def on_arrays(self) -> ArrayFunction | None:
+        """This stage as a function for use inside a task, if it can be one; see `array_function`."""
+        return None
+
 
 class Learner(Estimator):
     """An estimator whose settings are its fields."""
@@ -35,6 +43,17 @@ class Learner(Estimator):
         super().__init__()
 
 
+def array_function(model: Transformer) -> ArrayFunction | None:
+    """A model as a function between matrices with one column per row, or None unless all its stages offer that.
+
+    A whole model takes complete profiles in factor order and gives the probabilities in level order.
+    """
+    if not isinstance(model, PipelineModel):
+        return model.on_arrays() if isinstance(model, Stage) else None
+    steps = [array_function(stage) for stage in model.stages]
+    return (lambda matrix: reduce(lambda values, step: step(values), steps, matrix)) if all(steps) else None
+
+
 def with_softmax(table: DataFrame, scores: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Append the three probabilities for one score per level, dropping columns that only served the scores."""
     names = [f"_score_{place}" for place in range(len(scores))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from highwater.functions.features import all_features, feature_arrays
 from highwater.functions.matrices import softmax
 from highwater.functions.ratings import filled_within
 from highwater.functions.sql import aliased, number, text, total, with_variants
-from highwater.ml.stage import Stage, with_softmax
+from highwater.ml.stage import ArrayFunction, Stage, with_softmax
 from highwater.runtime import collect_settings, for_each
 
 _UNCAPPED = (None, None)
@@ -50,8 +50,7 @@ class StoredModel(Stage):
                 own.append(f"{number(slope)} * coalesce({features[name]} - {number(centre)}, 0D)")
         return [total(own) for own in terms]
 
-    def on_arrays(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The model as a function from a `factors x rows` matrix of complete profiles to a `levels x rows` one."""
+    def on_arrays(self) -> ArrayFunction:
         caps = np.array([self.caps.get(factor, _UNCAPPED) for factor in FACTORS], float)
         names = self.features_used
         centres = np.array([centre for _, centre, _ in self._terms()])[:, None]

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
 from highwater.domain import FACTORS, FEATURES, INDICES, PRODUCT_PAIRS, ROW_TOTALS
 from highwater.errors import HighwaterError
-from highwater.functions.features import derived_features
+from highwater.functions.features import derived_features, feature_arrays
 from highwater.functions.ratings import filled, finite
 from highwater.functions.sql import array, first_match, number, quoted, with_columns
-from highwater.ml.stage import VECTOR, Learner, Stage
+from highwater.ml.stage import VECTOR, ArrayFunction, Learner, Stage
 from highwater.operators.quantiles import column_medians, column_quantiles
 from highwater.operators.significance import rank_features
 
@@ -27,6 +28,9 @@ class Fill(Stage):
 
     values: Mapping[str, float | None]
 
+    def on_arrays(self) -> ArrayFunction:
+        return lambda complete: complete
+
     def _transform(self, table: DataFrame) -> DataFrame:
         return with_columns(table, {column: filled(column, value) for column, value in self.values.items()})
 
@@ -47,6 +51,12 @@ class Caps(Stage):
 
     bounds: Mapping[str, Sequence[float | None]]
 
+    def on_arrays(self) -> ArrayFunction | None:
+        if list(self.bounds) != list(FACTORS):
+            return None
+        low, high = np.array(list(self.bounds.values()), float).T[:, :, None]
+        return lambda rows: np.vstack([np.fmin(np.fmax(rows[: len(FACTORS)], low), high), rows[len(FACTORS) :]])
+
     def expression(self, column: str) -> str:
         low, high = map(number, self.bounds[column])
         cases = [(f"isnan({column})", "NULL"), (f"{column} < {low}", low), (f"{column} > {high}", high)]
@@ -74,6 +84,12 @@ class DomainFeatures(Stage):
     indices: Mapping[str, Sequence[str]] = field(default_factory=INDICES.copy)
     product_pairs: Sequence[Sequence[str]] = PRODUCT_PAIRS
 
+    def on_arrays(self) -> ArrayFunction | None:
+        names = {factor: factor for factor in FACTORS}
+        if derived_features(names, self.indices, self.product_pairs) != derived_features(names):
+            return None
+        return lambda rows: np.array(list(feature_arrays(dict(zip(FACTORS, rows))).values()))
+
     def _transform(self, table: DataFrame) -> DataFrame:
         kept = table.drop(*ROW_TOTALS)
         inputs = {column: finite(quoted(column)) for column in kept.columns}
@@ -88,6 +104,13 @@ class ScaledVector(Stage):
     spreads: Mapping[str, float | None]
     selected: Sequence[str]
 
+    def on_arrays(self) -> ArrayFunction | None:
+        if not set(self.selected) <= set(FEATURES):
+            return None
+        places = [FEATURES.index(name) for name in self.selected]
+        scales = np.array([(self.centres[name], self.spreads[name]) for name in self.selected], float)
+        return lambda features: np.nan_to_num((features[places] - scales[:, :1]) / scales[:, 1:])
+
     def _transform(self, table: DataFrame) -> DataFrame:
         scaled = (f"({name} - {number(self.centres[name])}) / {number(self.spreads[name])}" for name in self.selected)
         return with_columns(table, {VECTOR: array(f"coalesce({value}, 0D)" for value in scaled)})

@@ -1,16 +1,4 @@
-"""Random forests and gradient-boosted trees that train in a few passes over sharded rows.
-
-MLlib runs one job per level of each boosted tree and only boosts two classes, which makes
-some 8,000 passes over the data for 300 iterations on three levels. Here, rows are hashed into
-shards of bounded size, and the work on a tree is divided in two:
-
-* its splits are chosen on one shard, different trees on different shards in parallel;
-* its leaf values are fitted on all rows: every shard routes its rows through the tree, and
-  Spark adds up the sums per leaf.
-
-A model's size depends on its settings, not on the number of rows, and neither row order nor
-the size of the cluster affects the result.
-"""
+"""The tree ensembles: MLlib's random forest over all rows, and gradient boosting on a bounded number of them."""
 
 from __future__ import annotations
 
@@ -20,83 +8,87 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highwater.domain import LEVELS, PROBABILITIES, SEED
+from highwater.functions.levels import level_code
 from highwater.functions.matrices import as_lists, as_matrix, softmax
 from highwater.functions.sql import with_column_once, with_columns
-from highwater.ml.shards import SUM_UNIT, Shard, ShardedRows, binned
-from highwater.ml.stage import VECTOR, Learner, Stage
-from highwater.ml.tree_growth import Growth, Tree, grow
-from highwater.ml.tree_table import leaf_adder, node_counts, with_leaf_values
-
-
-@dataclass(eq=False)
-class TreeEnsemble(Stage):
-    """Adds up one leaf of every tree: scores to take the softmax of if `boosted`, otherwise votes.
-
-    `trees` has one row per tree, so its size is bounded by their number and depth.
-    """
-
-    edges: Sequence[Sequence[float]]
-    trees: pa.Table
-    boosted: bool
+from highwater.ml.linear import MllibClassifier, MllibModel, balanced_weights, level_counts
+from highwater.ml.stage import VECTOR, ArrayFunction, Learner, Stage
+from highwater.ml.tree_growth import BINS, Growth, Tree, grow
+from highwater.ml.tree_table import TREE_SCHEMA, leaf_adder, pack_trees
+from highwater.operators.quantiles import even_shares, exact_quantiles
+from highwater.operators.sampling import simple_sample
+from highwater.runtime import concurrently
 
-    def _transform(self, table: DataFrame) -> DataFrame:
-        edges, boosted, shared = self.edges, self.boosted, table.sparkSession.sparkContext.broadcast(self.trees)
-
-        @F.arrow_udf("array<double>")
-        def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            add_leaves = leaf_adder(shared.value)
-            for vectors in batches:
-                sums = add_leaves(binned(as_matrix(vectors), edges))
-                yield as_lists((softmax(sums) if boosted else sums / sums.sum(axis=0)).T)
+MAX_FIT_ROWS = 1_000_000
 
-        listed = {probability: f"_shares[{code}]" for code, probability in enumerate(PROBABILITIES)}
-        return with_columns(with_column_once(table, "_shares", shares(VECTOR)), listed, drop=["_shares"])
+# Every task of a forest sends a histogram per node, so tasks grow in size as well as in number:
+# n of them hold n times this many rows each.
+_FOREST_TASK_ROWS = 2_000
 
 
 @dataclass(eq=False)
 class RandomForest(Learner):
-    """A class-balanced forest. Each tree sees a bootstrap sample, and each node a random few features."""
+    """A class-balanced forest, whose every split is chosen from histograms summed over all rows.
+
+    A leaf holds `min_leaf_share` of the weight at least, so the model's size does not grow with the table.
+    """
 
     key: str
     label: str
     trees: int = 300
     max_depth: int = 15
+    min_leaf_share: float = 0.005
     seed: int = SEED
 
-    def _fit(self, table: DataFrame) -> TreeEnsemble:
-        data = ShardedRows.of(table, self.key, self.label, balanced=True, seed=self.seed)
-        growers, max_depth, seed = data.growers(self.trees), self.max_depth, self.seed
+    def _fit(self, table: DataFrame) -> MllibModel:
+        forest = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minWeightFractionPerNode=self.min_leaf_share,
+            weightCol="weight",
+            seed=self.seed,
+        )
+        # MLlib's draws follow the layout of the rows, so these get one that depends on their keys alone.
+        tasks = math.isqrt(table.count() // _FOREST_TASK_ROWS) + 1
+        laid_out = table.repartition(tasks, self.key).sortWithinPartitions(self.key)
+        return MllibClassifier(self.label, forest).fit(laid_out)
 
-        def grow_trees(shard: Shard) -> Iterator[tuple[int, Tree]]:
-            limits = Growth(max_depth, min_weight=1e-6, ridge=0.0, candidates=math.isqrt(len(shard.bins)))
-            size = len(shard.weights)
-            for number in np.flatnonzero(growers == shard.number):
-                rng = np.random.default_rng([seed, number])
-                weights = shard.weights * np.bincount(rng.integers(size, size=size), minlength=size)
-                drawn = weights > 0
-                bins, targets = shard.bins.compress(drawn, axis=1), (shard.truth * weights)[:, drawn]
-                yield number, grow(bins, targets, weights[drawn], limits, rng)
 
-        def count_votes(shard: Shard, trees: list[Tree]) -> Iterator[np.ndarray]:
-            votes = shard.truth * shard.weights
-            return (_per_node(tree, tree.leaves(shard.bins), votes) for tree in trees)
+@dataclass(eq=False)
+class BoostedModel(Stage):
+    """The softmax of the sum of one leaf of every tree. Its size is bounded by their number and depth."""
 
-        trees = data.grow(grow_trees, growers)
-        votes = data.leaf_sums(trees, count_votes, len(LEVELS))
-        values = votes / np.maximum(votes.sum(axis=1, keepdims=True), SUM_UNIT)
-        return TreeEnsemble(data.edges, with_leaf_values(trees, values), boosted=False)
+    edges: Sequence[Sequence[float]]
+    trees: pa.Table
+
+    def on_arrays(self) -> ArrayFunction:
+        return _scorer(self.edges, self.trees)
+
+    def _transform(self, table: DataFrame) -> DataFrame:
+        edges, shared = self.edges, table.sparkSession.sparkContext.broadcast(self.trees)
+
+        @F.arrow_udf("array<double>")
+        def shares(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            score = _scorer(edges, shared.value)
+            return (as_lists(score(as_matrix(vectors).T).T) for vectors in batches)
+
+        listed = {probability: f"_shares[{code}]" for code, probability in enumerate(PROBABILITIES)}
+        return with_columns(with_column_once(table, "_shares", shares(VECTOR)), listed, drop=["_shares"])
 
 
 @dataclass(eq=False)
 class BoostedTrees(Learner):
-    """Newton boosting of the softmax loss: each iteration adds one tree per level.
+    """Newton boosting of the softmax loss. Each iteration adds one tree, with a value per level in its leaves.
 
-    One pass over the data covers `iterations_per_pass` iterations. Within it, each shard
-    moves its scores by its own leaf values; after it, all shards take the merged ones.
+    Every level of every tree depends on the one before, so spreading the fit over a cluster would
+    take thousands of jobs; MLlib does that, and for two classes only. Instead one task fits the
+    model, on at most `max_fit_rows` rows. Up to that bound, every row counts in every split. Beyond
+    it, a repeatable random sample of exactly that size does. Bins and class weights come from all rows.
     """
 
     key: str
@@ -106,61 +98,59 @@ class BoostedTrees(Learner):
     iterations: int = 300
     learning_rate: float = 0.05
     ridge: float = 1.0
-    min_leaf_weight: float = 1.0
-    iterations_per_pass: int = 30
+    min_leaf_weight: float = 5.0
+    min_split_gain: float = 2.0
+    max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
 
-    def _fit(self, table: DataFrame) -> TreeEnsemble:
-        data = ShardedRows.of(table, self.key, self.label, self.balanced, self.seed)
-        growers, passes = data.growers(self.iterations), []
-        for first in range(0, self.iterations, self.iterations_per_pass):
-            if passes:
-                data = data.advanced_by(passes[-1])
-            trees = self._grow(data, first, growers[first : first + self.iterations_per_pass])
-            passes.append(self._fit_leaves(data, trees))
-        return TreeEnsemble(data.edges, pa.concat_tables(passes), boosted=True)
-
-    def _grow(self, data: ShardedRows, first: int, growers: np.ndarray) -> pa.Table:
-        # Between two of its own trees, a shard allows for the steps that the other growers take.
-        stride = 1 - (1 - self.learning_rate) ** len(set(growers))
-        limits, seed = Growth(self.max_depth, self.min_leaf_weight, self.ridge, len(data.edges)), self.seed
-
-        def grow_trees(shard: Shard) -> Iterator[tuple[int, Tree]]:
-            rng = np.random.default_rng(seed)
-            for iteration in first + np.flatnonzero(growers == shard.number):
-                for code, slopes in enumerate(_slopes(shard)):
-                    tree = grow(shard.bins, slopes[:1], slopes[1], limits, rng)
-                    _newton_step(shard, code, tree, slopes, stride, limits.ridge)
-                    yield iteration * len(LEVELS) + code, tree
-
-        return data.grow(grow_trees, growers)
-
-    def _fit_leaves(self, data: ShardedRows, trees: pa.Table) -> pa.Table:
-        rate, ridge = self.learning_rate, self.ridge
-
-        def sum_slopes(shard: Shard, listed: list[Tree]) -> Iterator[np.ndarray]:
-            for start in range(0, len(listed), len(LEVELS)):
-                for code, slopes in enumerate(_slopes(shard)):
-                    yield _newton_step(shard, code, listed[start + code], slopes, rate, ridge)
-
-        residual, curvature = data.leaf_sums(trees, sum_slopes, 2).T
-        codes = np.repeat(trees["tree"].to_numpy() % len(LEVELS), node_counts(trees))
-        return with_leaf_values(trees, np.eye(len(LEVELS))[codes] * (rate * residual / (curvature + ridge))[:, None])
-
-
-def _slopes(shard: Shard) -> np.ndarray:
-    """Per level, the weighted residual and a bound on the curvature of the loss."""
-    shares = softmax(shard.scores)
-    return np.stack([shard.truth - shares, 2 * shares * (1 - shares)], axis=1) * shard.weights
-
-
-def _newton_step(shard: Shard, code: int, tree: Tree, slopes: np.ndarray, rate: float, ridge: float) -> np.ndarray:
-    """Move a shard's scores for one level by a step in each leaf, and return the sums it was taken from."""
-    leaves = tree.leaves(shard.bins)
-    sums = _per_node(tree, leaves, slopes)
-    shard.scores[code] += (rate * sums[0] / (sums[1] + ridge)).take(leaves)
-    return sums
-
-
-def _per_node(tree: Tree, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(leaves, amount, len(tree.child)) for amount in amounts])
+    def _fit(self, table: DataFrame) -> BoostedModel:
+        spark = table.sparkSession
+        counts, edges = concurrently(spark, lambda: level_counts(table, self.label), lambda: _bin_edges(table))
+        weights = balanced_weights(counts) if self.balanced else {}
+        level_weights = np.array([weights.get(level, 1.0) for level in LEVELS])
+        limits = Growth(self.max_depth, self.min_leaf_weight, self.ridge, self.min_split_gain)
+        rate, iterations = self.learning_rate, self.iterations
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = pa.Table.from_batches(batches).sort_by("key")
+            bins, codes = _binned(as_matrix(rows[VECTOR]).T, edges), rows["code"].to_numpy()
+            yield pack_trees(_boost(bins, codes, level_weights[codes], limits, rate, iterations))
+
+        coded = table.selectExpr(f"{self.key} AS key", VECTOR, f"{level_code(self.label)} AS code")
+        bounded = simple_sample(coded, "key", self.max_fit_rows, f"fit{self.seed}")
+        return BoostedModel(edges, bounded.repartition(1).mapInArrow(fit, TREE_SCHEMA).toArrow())
+
+
+def _boost(
+    bins: np.ndarray, codes: np.ndarray, weights: np.ndarray, limits: Growth, rate: float, iterations: int
+) -> Iterator[tuple[Tree, np.ndarray]]:
+    truth = np.eye(len(LEVELS))[:, codes]
+    scores = np.zeros(truth.shape)
+    for _ in range(iterations):
+        shares = softmax(scores)
+        residuals, curvatures = (truth - shares) * weights, 2 * shares * (1 - shares) * weights
+        tree, leaves = grow(bins, residuals, curvatures.mean(axis=0), limits)
+        residual, curvature = (
+            [np.bincount(leaves, own, len(tree.child)) for own in amounts] for amounts in (residuals, curvatures)
+        )
+        steps = rate * np.array(residual) / (np.array(curvature) + limits.ridge)
+        scores += steps.take(leaves, axis=1)
+        yield tree, steps.T
+
+
+def _scorer(edges: Sequence[Sequence[float]], trees: pa.Table) -> ArrayFunction:
+    add_leaves = leaf_adder(trees)
+    return lambda features: softmax(add_leaves(_binned(features, edges)))
+
+
+def _binned(features: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """The bin numbers of a `features x rows` matrix."""
+    return np.array([np.searchsorted(own, values) for own, values in zip(edges, features)], np.int8)
+
+
+def _bin_edges(table: DataFrame) -> list[list[float]]:
+    """Midpoints between each feature's distinct quantiles, so that rounding noise moves no value across."""
+    values = table.selectExpr(f"posexplode({VECTOR}) AS (position, value)")
+    quantiles = exact_quantiles(values, ["position"], even_shares(BINS - 1))
+    distinct = [np.unique(np.round(found, 12)) for _, found in sorted(quantiles.items())]
+    return [((found[:-1] + found[1:]) / 2 + 1e-9).tolist() for found in distinct]

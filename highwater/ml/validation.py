@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
+from highwater.domain import SEED
 from highwater.ml.stage import VECTOR
 from highwater.operators.metrics import F1_WEIGHTED, measure
 from highwater.operators.sampling import FOLDS, with_folds
-from highwater.runtime import durable, for_each
+from highwater.runtime import Scratch, for_each
 
 
 @dataclass(frozen=True)
@@ -35,24 +36,27 @@ def cross_validate(
     classifiers: Mapping[str, Estimator],
     rule: str = F1_WEIGHTED,
     folds: int = FOLDS,
+    seed: int = SEED,
 ) -> list[FoldResult]:
     """Score classifiers on the same stratified folds. Within a fold they share one fit of `transforms`.
 
     `transforms` must end in the column `vector`; `rule` is an expression on `metrics.tally`.
     """
     spark = rows.sparkSession
-    folded = durable(with_folds(rows, key, label, folds))
-    sizes = dict(folded.groupBy("fold").count().collect())
 
     def run_fold(fold: int) -> FoldResult:
         fitted = transforms.fit(folded.where(f"fold != {fold}"))
-        vectors = durable(fitted.transform(folded).selectExpr(key, label, VECTOR, f"fold = {fold} AS held_out"))
+        vectors = scratch.keep(fitted.transform(folded).selectExpr(key, label, VECTOR, f"fold = {fold} AS held_out"))
         train, valid = vectors.where("NOT held_out"), vectors.where("held_out")
         scores = for_each(spark, partial(_score, train, valid, label, rule), classifiers.values())
+        scratch.release(vectors)
         n_valid = sizes.get(fold, 0)
         return FoldResult(fold, sum(sizes.values()) - n_valid, n_valid, fitted, dict(zip(classifiers, scores)))
 
-    return for_each(spark, run_fold, range(folds))
+    with Scratch() as scratch:
+        folded = scratch.keep(with_folds(rows, key, label, folds, f"fold{seed}"))
+        sizes = dict(folded.groupBy("fold").count().collect())
+        return for_each(spark, run_fold, range(folds))
 
 
 def summarise(results: Sequence[FoldResult], name: str) -> tuple[float, float]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from highwater.domain import FACTORS
+from highwater.domain import CONFIDENCE_FLOOR, FACTORS
 from highwater.functions import strict_json
 from highwater.functions.levels import answer
 from highwater.functions.ratings import first_off_scale
@@ -14,13 +14,15 @@ from highwater.functions.sql import aliased, first_match, over, text, texts, wit
 MAX_BATCH_ITEMS = 100
 
 
-def answer_single_calls(calls: DataFrame, model: Transformer) -> DataFrame:
+def answer_single_calls(calls: DataFrame, model: Transformer, floor: float = CONFIDENCE_FLOOR) -> DataFrame:
     """Each call with its `status`, the first offending `field`, and its answer if it is OK."""
     checked = _with_checked_profile(calls.select("call_id", "body"), strict_json.marked("body"))
-    return model.transform(checked).selectExpr("call_id", "body", "status", "field", *_answer_if_ok())
+    return model.transform(checked).selectExpr("call_id", "body", "status", "field", *_answer_if_ok(floor))
 
 
-def answer_batch_calls(calls: DataFrame, model: Transformer, max_items: int = MAX_BATCH_ITEMS) -> DataFrame:
+def answer_batch_calls(
+    calls: DataFrame, model: Transformer, floor: float = CONFIDENCE_FLOOR, max_items: int = MAX_BATCH_ITEMS
+) -> DataFrame:
     """One answered row per item of an accepted call, and one row with its `body` for a refused call.
 
     A call is refused as a whole. Oversized ones are never unpacked, so no group exceeds `max_items`.
@@ -45,7 +47,7 @@ def answer_batch_calls(calls: DataFrame, model: Transformer, max_items: int = MA
     kept = with_columns(judged, {"status": first_match(refusals, "'OK'")}).where("status = 'OK' OR place = 0")
     position = "IF(status = 'OK', place + 1, 0) AS position"
     return model.transform(kept).selectExpr(
-        "call_id", "body", position, "status", "item_count", "first_invalid", *_answer_if_ok()
+        "call_id", "body", position, "status", "item_count", "first_invalid", *_answer_if_ok(floor)
     )
 
 
@@ -68,5 +70,5 @@ def _with_checked_profile(table: DataFrame, marked_json: str) -> DataFrame:
     return with_columns(with_columns(profiles, offenders), verdict).drop("json_names", "json_values", *offenders)
 
 
-def _answer_if_ok() -> list[str]:
-    return aliased({name: f"IF(status = 'OK', {value}, NULL)" for name, value in answer().items()})
+def _answer_if_ok(floor: float) -> list[str]:
+    return aliased({name: f"IF(status = 'OK', {value}, NULL)" for name, value in answer(floor).items()})

@@ -24,7 +24,7 @@ from highwater.domain import FACTORS, LEVELS, PROBABILITIES, SEED
 from highwater.functions.levels import top_level
 from highwater.functions.matrices import as_lists
 from highwater.functions.sql import aggregate, aliased, array, numbers, over, text, with_variants
-from highwater.ml.stage import with_probabilities
+from highwater.ml.stage import ArrayFunction, array_function, with_probabilities
 from highwater.operators.reshape import name_at
 from highwater.runtime import small_table
 
@@ -33,7 +33,7 @@ STARTING_POINTS = 4
 
 # Rows take one of several sets of orders, so that the errors of different rows average out.
 _DESIGNS = 64
-_CACHED_ROWS = 2_048
+_CACHED_ROWS = 512
 _PHI = tuple(f"phi_{level.lower()}" for level in LEVELS)
 
 
@@ -57,9 +57,12 @@ def shapley_values(
     assigned = profiles.selectExpr(key, *FACTORS, f"pmod(hash({', '.join(FACTORS)}), {len(designs)}) AS design")
     starts = [Background(entry.profile, entry.weight / (2 * starting_points)) for entry in background]
     starts = [start for start in starts for _ in range(2 * starting_points)]
-    walk = _walk_in_arrays if hasattr(model, "on_arrays") else _walk_in_rows
+    if probabilities := array_function(model):
+        walked = _walk_in_arrays(assigned, key, probabilities, designs, starts)
+    else:
+        walked = _walk_in_rows(assigned, key, model, designs, starts)
     levels = ({"level": text(level), "phi": phi} for level, phi in zip(LEVELS, _PHI))
-    return with_variants(walk(assigned, key, model, designs, starts), levels).drop(*_PHI)
+    return with_variants(walked, levels).drop(*_PHI)
 
 
 def explanations(
@@ -139,23 +142,28 @@ def _walk_in_rows(
 
 
 def _walk_in_arrays(
-    profiles: DataFrame, key: str, model: Transformer, designs: np.ndarray, starts: Sequence[Background]
+    profiles: DataFrame, key: str, probabilities: ArrayFunction, designs: np.ndarray, starts: Sequence[Background]
 ) -> DataFrame:
-    """For a model that offers `on_arrays`: the task that reads a row walks it, so nothing is multiplied or shuffled."""
-    probabilities = model.on_arrays()
+    """For a model that works on arrays: the task that reads a row walks it, so nothing is multiplied or shuffled."""
+    at_origins = probabilities(np.array([start.profile for start in starts], float).T)
+    inner_steps = np.arange(1, len(FACTORS))[:, None]
 
     def credits(rows: pa.RecordBatch) -> np.ndarray:
         own, phi = np.array([rows[factor] for factor in FACTORS]), 0
+        worth = np.empty((len(LEVELS), len(FACTORS) + 1, len(rows)))
+        worth[:, -1] = probabilities(own)
         for walk, (origin, share) in enumerate(starts):
-            turns, origin = designs[rows["design"], walk].T.copy(), np.array(origin)[:, None]
-            worth = [probabilities(np.where(turns < step, own, origin)) for step in range(len(FACTORS) + 1)]
-            phi += share * np.take_along_axis(np.diff(worth, axis=0), turns[:, None], axis=0)
+            turns = designs[rows["design"], walk].T.copy()
+            between = np.where(turns[:, None] < inner_steps, own[:, None], np.array(origin)[:, None, None])
+            worth[:, 0] = at_origins[:, walk, None]
+            worth[:, 1:-1] = probabilities(between.reshape(len(FACTORS), -1)).reshape(len(LEVELS), -1, len(rows))
+            phi += share * np.take_along_axis(np.diff(worth, axis=1), turns[None], axis=1)
         return phi
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pa.Table.from_batches([batch]).to_batches(_CACHED_ROWS):
-                yield pa.record_batch([rows[key], *map(as_lists, credits(rows).transpose(1, 2, 0))], [key, *_PHI])
+                yield pa.record_batch([rows[key], *map(as_lists, credits(rows).transpose(0, 2, 1))], [key, *_PHI])
 
     schema = ", ".join([f"{key} {dict(profiles.dtypes)[key]}", *(f"{phi} array<double>" for phi in _PHI)])
     listed = profiles.mapInArrow(run, schema).selectExpr("*", f"explode(sequence(0, {len(FACTORS) - 1})) AS position")

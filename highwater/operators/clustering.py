@@ -7,26 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from highwater.domain import FACTORS, SEED
 from highwater.functions.sql import aggregate, array
-from highwater.operators.sampling import simple_sample
 
 CENTRES = 10
-SEEDING_ROWS = 30_000
 
 # A centre is settled once each coordinate is this close to the mean of its members.
 SETTLED_WITHIN = 0.09
 _CENTRE_DECIMALS = 6
 
-# Seeding ends once no centre moves farther than this, in all coordinates together.
-_SEEDING_STEP = 0.05
-_SEEDING_TASKS = 2
-
 
 class Centre(NamedTuple):
     profile: list[float]
@@ -35,20 +27,17 @@ class Centre(NamedTuple):
 
 
 def typical_profiles(
-    profiles: DataFrame,
-    key: str,
-    factors: Sequence[str] = FACTORS,
-    count: int = CENTRES,
-    seeding_rows: int = SEEDING_ROWS,
+    profiles: DataFrame, key: str, factors: Sequence[str] = FACTORS, count: int = CENTRES, seed: int = SEED
 ) -> list[Centre]:
     """Cluster all rows of complete profiles by k-means; fewer than `count` groups only if no more are distinct.
 
-    The many early iterations need no precision, so they run on a sample. From there, a few
-    iterations over all rows move every centre to the mean of its members.
+    The first centres are drawn by a hash of the key, and every iteration covers all rows, so the
+    result does not depend on how they are stored. A centre that is lost restarts at the farthest row.
     """
-    if profiles.isEmpty():
+    drawn = profiles.orderBy(F.xxhash64(key, F.lit(seed)), key).select(*factors).take(count)
+    if not drawn:
         return []
-    centres = _starting_centres(simple_sample(profiles, key, seeding_rows), key, factors, count)
+    centres = np.array(drawn)
     while True:
         centres = np.unique(centres.round(_CENTRE_DECIMALS), axis=0)
         groups = _groups(profiles.select(*factors), centres)
@@ -61,16 +50,6 @@ def typical_profiles(
         centres = moved
 
 
-def _starting_centres(sample: DataFrame, key: str, factors: Sequence[str], count: int) -> np.ndarray:
-    """MLlib's draws follow the layout of the rows, so the sample is given a fixed one."""
-    ordered = sample.repartition(_SEEDING_TASKS, key).sortWithinPartitions(key)
-    points = ordered.select(array_to_vector(F.expr(array(factors))).alias("features")).cache()
-    try:
-        return np.array(KMeans(k=count, seed=SEED, maxIter=100, tol=_SEEDING_STEP).fit(points).clusterCenters())
-    finally:
-        points.unpersist()
-
-
 def _groups(profiles: DataFrame, centres: np.ndarray) -> list[Row]:
     """Assign each row to its nearest centre, the first on a tie, and summarise the groups in their order."""
 

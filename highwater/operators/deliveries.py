@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from highwater.domain import FACTORS, LEAKAGE_LIMIT, ROW_TOTALS, TARGET
 from highwater.functions.csv_text import bare_line, cell_number, cells, is_gap
 from highwater.functions.ratings import is_present
-from highwater.functions.sql import aggregate, aliased, first_match, text, texts, with_columns_once
+from highwater.functions.sql import aggregate, aliased, first_match, names_where, text, texts, with_columns_once
 from highwater.operators.correlation import leaks, pearson
 from highwater.operators.joins import salted_join
 
@@ -75,6 +75,19 @@ def proxy_report(lines: DataFrame, limit: float = LEAKAGE_LIMIT) -> DataFrame:
     )
 
 
+def screen(lines: DataFrame) -> DataFrame:
+    """Each file's `reasons` for refusal, of MISSING_FACTOR, FORBIDDEN and LEAK, and whether it is `admitted`."""
+    leaking = aggregate(proxy_report(lines), ["file_name"], {"leaks": "bool_or(leaks)"})
+    files = lines.select("file_name").distinct().join(_headers(lines), "file_name", "left")
+    faults = {
+        "MISSING_FACTOR": f"header IS NULL OR size(array_except({texts(FACTORS)}, header)) > 0",
+        "FORBIDDEN": f"arrays_overlap(header, {texts(ROW_TOTALS)})",
+        "LEAK": "leaks",
+    }
+    judged = files.join(leaking, "file_name", "left").selectExpr("file_name", f"{names_where(faults)} AS reasons")
+    return judged.selectExpr("*", "size(reasons) = 0 AS admitted")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Each file's column names and where, from 0, it keeps the expected ones; the target defaults to last."""
     named = lines.where("line_no = 1").selectExpr("file_name", f"{bare_line('line')} AS bare")

@@ -76,13 +76,17 @@ def sensitivity(inputs: DataFrame, keep: int = SENSITIVITY_CASES) -> DataFrame:
     return varied.selectExpr("district_id", "rank", *SENSITIVITY_GRID, "annual_savings", "npv")
 
 
-def prioritise(choices: DataFrame, districts: DataFrame) -> DataFrame:
-    """Append the annual loss that going from `baseline_high` to `new_high` avoids, and rank by it."""
+def with_avoided_loss(choices: DataFrame, districts: DataFrame) -> DataFrame:
+    """Append the annual loss that going from `baseline_high` to `new_high` avoids."""
     inputs = districts.selectExpr("district_id", *_filled_inputs())
     exposures = inputs.selectExpr("district_id", f"{_EXPOSURE} AS exposure")
     avoided = "exposure * (baseline_high - new_high) AS avoided_loss"
-    valued = choices.join(exposures, "district_id").selectExpr("* EXCEPT (exposure)", avoided)
-    return with_rank(valued, "priority", [F.desc("avoided_loss"), "district_id"])
+    return choices.join(exposures, "district_id").selectExpr("* EXCEPT (exposure)", avoided)
+
+
+def prioritise(choices: DataFrame, districts: DataFrame) -> DataFrame:
+    """Append the avoided loss, and rank by it."""
+    return with_rank(with_avoided_loss(choices, districts), "priority", [F.desc("avoided_loss"), "district_id"])
 
 
 def _filled_inputs() -> list[str]:

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from highwater.domain import FACTORS, MAX_RATING, MIN_RATING
+from highwater.domain import CONFIDENCE_FLOOR, FACTORS, MAX_RATING, MIN_RATING
 from highwater.functions.ratings import clipped, default_profile
 from highwater.functions.sql import aggregate, aliased, array, numbers, text, with_columns, with_columns_once
 from highwater.operators.scenarios import risk_change, with_verdict
@@ -29,13 +29,15 @@ def parse_templates(interventions: DataFrame) -> Templates:
     return dict(templates)
 
 
-def try_each(districts: DataFrame, templates: Templates, model: Transformer) -> DataFrame:
+def try_each(
+    districts: DataFrame, templates: Templates, model: Transformer, floor: float = CONFIDENCE_FLOOR
+) -> DataFrame:
     """One row per district and intervention, comparing the changed profile with the baseline."""
-    baselines = with_verdict(districts.selectExpr("district_id", *aliased(default_profile())), model, "baseline")
+    baselines = with_verdict(districts.selectExpr("district_id", *aliased(default_profile())), model, "baseline", floor)
     options = baselines.selectExpr("*", f"explode({_deltas_by_name(templates)}) AS (intervention, deltas)")
     changed = with_columns(options, {factor: _moved(factor, f"deltas[{at}]") for at, factor in enumerate(FACTORS)})
     compared = aliased(risk_change("baseline", "new"))
-    return with_verdict(changed, model, "new").selectExpr("district_id", "intervention", *compared)
+    return with_verdict(changed, model, "new", floor).selectExpr("district_id", "intervention", *compared)
 
 
 def most_effective(impacts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from highwater.domain import FACTORS
+from highwater.domain import CONFIDENCE_FLOOR, FACTORS
 from highwater.functions import strict_json
 from highwater.functions.levels import answer, decision
 from highwater.functions.ratings import finite
@@ -33,15 +33,15 @@ def input_hash() -> str:
     return f"left(sha2(concat('{{', {members}, '}}'), 256), {HASH_DIGITS})"
 
 
-def prediction_records(requests: DataFrame, model: Transformer) -> DataFrame:
+def prediction_records(requests: DataFrame, model: Transformer, floor: float = CONFIDENCE_FLOOR) -> DataFrame:
     """One log record per request. It carries the fingerprint of the input, never its values."""
-    served = answer()
+    served = answer(floor)
     return model.transform(requests.selectExpr("*", f"{input_hash()} AS input_hash")).selectExpr(
         "request_id",
         "input_hash",
         f"{served['served_class']} AS predicted_class",
         f"{served['confidence']} AS confidence",
-        f"{decision()} AS decision",
+        f"{decision(floor)} AS decision",
     )
 
 

@@ -9,17 +9,13 @@ from highwater.functions.levels import level_of
 from highwater.functions.ratings import is_present
 from highwater.functions.sql import aggregate
 
-# Of a request's reports the greatest counts: the latest, and the larger value on a tie.
-REPORT = f"struct(reported_at, {TARGET})"
-REPORTED_LEVEL = level_of(f"report.{TARGET}")
 
-
-def labelled_reports(outcomes: DataFrame) -> DataFrame:
-    """The reports that carry a value, as `request_id` and a comparable `report`. `outcomes` may be a stream."""
-    return outcomes.where(is_present(TARGET)).selectExpr("request_id", f"{REPORT} AS report")
+def final_reports(outcomes: DataFrame) -> DataFrame:
+    """Each request's reported target: that of its latest report with a value, the larger on a tie."""
+    latest = f"max(struct(reported_at, {TARGET})).{TARGET}"
+    return aggregate(outcomes.where(is_present(TARGET)), ["request_id"], {TARGET: latest})
 
 
 def with_outcome(requests: DataFrame, outcomes: DataFrame, how: str = "inner") -> DataFrame:
     """Append `actual`, the level of each request's final report, to a table with one row per request."""
-    final = aggregate(labelled_reports(outcomes), ["request_id"], {"report": "max(report)"})
-    return requests.join(final.selectExpr("request_id", f"{REPORTED_LEVEL} AS actual"), "request_id", how)
+    return requests.join(final_reports(outcomes).selectExpr("request_id", f"{level_of()} AS actual"), "request_id", how)

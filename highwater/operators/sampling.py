@@ -14,6 +14,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from highwater.domain import SEED
 from highwater.functions.draws import ticket
@@ -36,7 +37,9 @@ class _Search(NamedTuple):
 
 
 def simple_sample(table: DataFrame, key: str, size: int, seed: int | str = SEED) -> DataFrame:
-    """A sample without replacement: the `size` rows with the lowest tickets."""
+    """A sample without replacement: the `size` rows with the lowest tickets. A small one takes a single scan."""
+    if size <= _FEW_TICKETS:
+        return table.orderBy(F.expr(ticket(key, seed))).limit(size)
     parted = _with_part(table, key, "'all'", seed, lambda rows: [min(size, rows)])
     return parted.where("_part = 0").drop("_part")
 

@@ -8,7 +8,7 @@ from itertools import starmap
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from highwater.domain import DOMAIN_FEATURES, FACTORS, PROBABILITIES
+from highwater.domain import CONFIDENCE_FLOOR, DOMAIN_FEATURES, FACTORS, PROBABILITIES
 from highwater.functions.features import derived_features
 from highwater.functions.levels import served_class, shown
 from highwater.functions.ratings import default_profile, in_range
@@ -23,9 +23,9 @@ MATCH_TOLERANCE = 0.5
 LISTED_CHANGES = 10
 
 
-def with_verdict(profiles: DataFrame, model: Transformer, side: str) -> DataFrame:
+def with_verdict(profiles: DataFrame, model: Transformer, side: str, floor: float = CONFIDENCE_FLOOR) -> DataFrame:
     """Append `<side>_class` and `<side>_high`: the served class and the shown probability of High."""
-    verdict = {f"{side}_class": served_class(), f"{side}_high": shown("p_high")}
+    verdict = {f"{side}_class": served_class(floor), f"{side}_high": shown("p_high")}
     return with_columns(with_probabilities(model, profiles), verdict).drop(*PROBABILITIES)
 
 
@@ -37,11 +37,14 @@ def risk_change(before: str, after: str) -> dict[str, str]:
     return {name: name for name in verdicts} | {"delta_points": points, "impact": impact}
 
 
-def what_if(scenarios: DataFrame, districts: DataFrame, model: Transformer) -> DataFrame:
+def what_if(
+    scenarios: DataFrame, districts: DataFrame, model: Transformer, floor: float = CONFIDENCE_FLOOR
+) -> DataFrame:
     """How each scenario changes its district's risk. Both sides are scored before they are joined."""
 
     def judged(profiles: DataFrame, side: str) -> DataFrame:
-        return with_verdict(profiles.selectExpr("*", f"{in_range()} AS {side}_valid"), model, side).drop(*FACTORS)
+        checked = profiles.selectExpr("*", f"{in_range()} AS {side}_valid")
+        return with_verdict(checked, model, side, floor).drop(*FACTORS)
 
     planned = judged(scenarios.selectExpr("scenario_id", "district_id", *FACTORS), "scenario")
     baselines = judged(districts.selectExpr("district_id", *FACTORS), "baseline")

@@ -22,8 +22,8 @@ from highwater.operators.sampling import HOLDOUT_SHARE, with_holdout
 # The percentiles of the target at which Low and Medium end.
 TERTILES = (0.33333, 0.66667)
 
-# What a sound split looks like: the share of test rows, and ratings still on their raw scale.
-TEST_SHARE_RANGE = (0.19, 0.21)
+# What a sound split looks like: how far the share of test rows may be off, and ratings still on their raw scale.
+TEST_SHARE_TOLERANCE = Fraction(1, 100)
 RAW_MEAN_RANGE = (3.0, 7.0)
 RAW_MIN_DEVIATION = 1.5
 
@@ -97,13 +97,16 @@ def overlapping_rows(split: Split, key: str, content: Sequence[str] = (*FACTORS,
     return salted_join(split.test.selectExpr(key, "risk_level", packed), seen, "content", salt=key).drop("content")
 
 
-def quality_checks(split: Split, factors: Sequence[str] = FACTORS, target: str = TARGET) -> DataFrame:
+def quality_checks(
+    split: Split, factors: Sequence[str] = FACTORS, target: str = TARGET, test_share: Fraction | float = HOLDOUT_SHARE
+) -> DataFrame:
     """One row per check with its observed value and verdict; class shares carry no verdict."""
     content = [*factors, target]
-    return _count_checks(split, content).union(_overlap_check(split, content)).union(_scale_check(split, factors))
+    counts = _count_checks(split, content, Fraction(str(test_share)))
+    return counts.union(_overlap_check(split, content)).union(_scale_check(split, factors))
 
 
-def _count_checks(split: Split, content: Sequence[str]) -> DataFrame:
+def _count_checks(split: Split, content: Sequence[str], test_share: Fraction) -> DataFrame:
     shares = {
         f"{side}_{level}": f"coalesce(avg(IF(split = '{side}', int(risk_level <=> '{level}'), NULL)), 0D)"
         for side in ("train", "test")
@@ -111,7 +114,7 @@ def _count_checks(split: Split, content: Sequence[str]) -> DataFrame:
     }
     gaps = total(f"int({is_missing(column)})" for column in content)
     sizes = {"missing_cells": f"coalesce(sum({gaps}), 0)", "test_share": "avg(int(split = 'test'))"}
-    least, most = map(number, TEST_SHARE_RANGE)
+    least, most = number(test_share - TEST_SHARE_TOLERANCE), number(test_share + TEST_SHARE_TOLERANCE)
     cut_gap = f"({number(split.cuts[1])} - {number(split.cuts[0])})"
     checks = [
         _check("missing_cells", "missing_cells", "missing_cells = 0"),

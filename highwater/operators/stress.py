@@ -25,11 +25,10 @@ from highwater.functions.sql import (
     with_columns,
     with_variants,
 )
-from highwater.ml.stage import with_softmax
-from highwater.ml.stored import StoredModel
+from highwater.ml.ablation import overriding, seen_factors
 from highwater.operators import perturbation
 from highwater.operators.metrics import quality
-from highwater.operators.perturbation import STRESS_PERCENTS, FactorSpread
+from highwater.operators.perturbation import STRESS_PERCENTS
 from highwater.operators.quantiles import column_medians
 from highwater.operators.reshape import name_at
 
@@ -37,6 +36,9 @@ SCALE_SHIFTS = (1.2, 1.5)
 NOISE_PERCENTS = (5, 10, 15, 20)
 NOISE_TRIALS = 5
 
+# Each measure, and the column that gives its loss against the baseline.
+METRIC_DROPS = {"accuracy": "accuracy_drop", "f1_weighted": "f1_drop"}
+
 # A model is fragile or moderately sensitive if any measure drops by more than this.
 VERDICT_DROPS = {"FRAGILE": 0.15, "MODERATE": 0.05}
 ROBUST = "ROBUST"
@@ -44,10 +46,18 @@ BASELINE = "baseline"
 EDGE_CASES = "edge_cases"
 
 
-def robustness(profiles: DataFrame, key: str, label: str, model: Transformer, seed: int = SEED) -> DataFrame:
+def robustness(
+    profiles: DataFrame,
+    key: str,
+    label: str,
+    model: Transformer,
+    seed: int = SEED,
+    percents: Sequence[int] = STRESS_PERCENTS,
+    shifts: Sequence[float] = SCALE_SHIFTS,
+) -> DataFrame:
     """Accuracy and F1 under noise, lost values, scale shift and extreme profiles, with one verdict."""
     shifted = perturbation.random_half(seed=seed)
-    variants = _robustness_variants(profiles, key, perturbation.factor_spreads(profiles), shifted, seed)
+    variants = _robustness_variants(profiles, key, shifted, seed, percents, shifts)
     stacked = reduce(DataFrame.union, (variant.selectExpr("variant", label, *FACTORS) for variant in variants))
     measured = quality(model.transform(stacked), label, ["variant"])
     drops = {name: f"IF(variant = {text(EDGE_CASES)}, NULL, {drop})" for name, drop in _drops("variant").items()}
@@ -82,14 +92,21 @@ def noise_stress(
 
 
 def seen_medians(
-    profiles: DataFrame, model: StoredModel, features: Sequence[str] = FEATURES
+    profiles: DataFrame, model: Transformer, features: Sequence[str] = FEATURES
 ) -> dict[str, float | None]:
     """The median of each feature as the model sees it, filled and capped."""
-    return column_medians(profiles.selectExpr(*aliased(model.seen_features())), features)
+    derived = derived_features({factor: factor for factor in FACTORS}, complete=True)
+    return column_medians(seen_factors(profiles, model).selectExpr(*FACTORS, *aliased(derived)), features)
 
 
-def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mapping[str, float | None]) -> DataFrame:
-    """Accuracy and F1 with one feature at a time held at its median, ranked by the loss in F1.
+def ablation(
+    profiles: DataFrame,
+    label: str,
+    model: Transformer,
+    medians: Mapping[str, float | None],
+    metric: str = "f1_weighted",
+) -> DataFrame:
+    """Accuracy and F1 of any model with one feature at a time held at its median, ranked by the loss in `metric`.
 
     A held factor carries over into the features that derive from it; any other feature is held alone.
     """
@@ -101,35 +118,36 @@ def ablation(profiles: DataFrame, label: str, model: StoredModel, medians: Mappi
             for name, value in features.items()
         }
 
-    columns = {factor: factor for factor in FACTORS}
-    seen = profiles.selectExpr(label, *aliased(model.seen_factors()))
-    variants = with_columns(seen.selectExpr("*", f"explode(sequence(0, {len(medians)})) AS position"), held(columns))
-    scored = with_softmax(variants, model.scores(columns | held(derived_features(columns, complete=True))))
-    by_position = quality(scored, label, ["position"])
-    measured = by_position.selectExpr(f"{name_at(names)} AS ablated", "accuracy", "f1_weighted")
+    copies = profiles.selectExpr(label, *FACTORS, f"explode(sequence(0, {len(medians)})) AS position")
+    variants = with_columns(copies, held({factor: factor for factor in FACTORS}))
+    ablated = model if medians.keys() <= set(FACTORS) else overriding(model, held)
+    by_position = quality(ablated.transform(variants), label, ["position"])
+    measured = by_position.selectExpr(f"{name_at(names)} AS ablated", "n", *METRIC_DROPS)
     compared = with_columns(measured, _drops("ablated"))
-    return compared.selectExpr("*", f"row_number() {over(order='f1_drop DESC, ablated')} AS rank")
+    return compared.selectExpr("*", f"row_number() {over(order=f'{METRIC_DROPS[metric]} DESC, ablated')} AS rank")
 
 
 def _drops(variant: str) -> dict[str, str]:
     return {
         drop: f"max(IF({variant} = {text(BASELINE)}, {measure}, NULL)) {over()} - {measure}"
-        for drop, measure in {"accuracy_drop": "accuracy", "f1_drop": "f1_weighted"}.items()
+        for measure, drop in METRIC_DROPS.items()
     }
 
 
 def _robustness_variants(
-    profiles: DataFrame, key: str, spreads: Mapping[str, FactorSpread], shifted: Sequence[str], seed: int
+    profiles: DataFrame, key: str, shifted: Sequence[str], seed: int, percents: Sequence[int], shifts: Sequence[float]
 ) -> list[DataFrame]:
+    spreads = perturbation.factor_spreads(profiles)
+
     def at_percents(kind: str) -> DataFrame:
-        variants = ({"variant": text(f"{kind}_{percent / 100}"), "percent": percent} for percent in STRESS_PERCENTS)
+        variants = ({"variant": text(f"{kind}_{percent / 100}"), "percent": percent} for percent in percents)
         return with_variants(profiles, variants)
 
     noisy = with_columns(at_percents("noise"), perturbation.noisy_factors(spreads, "percent", [key, seed]))
     lossy = perturbation.with_lost_factors(at_percents("drop"), f"int({len(FACTORS)} * percent DIV 100)", [key, seed])
     refilled = with_columns(lossy, perturbation.refilled_factors({name: own.median for name, own in spreads.items()}))
 
-    scales = {BASELINE: 1.0, EDGE_CASES: 1.0} | {f"scale_{shift}": shift for shift in SCALE_SHIFTS}
+    scales = {BASELINE: 1.0, EDGE_CASES: 1.0} | {f"scale_{shift}": shift for shift in shifts}
     multipliers = ({"variant": text(name), "scale": number(scale)} for name, scale in scales.items())
     scaled = with_variants(profiles, multipliers)
     extremes = (

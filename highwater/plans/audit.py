@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import DERIVED_FEATURES, DOMAIN_FEATURES, FACTORS, FEATURES, KEY, LABEL, SIGNIFICANCE, TARGET
 from highwater.functions.levels import level_code
 from highwater.functions.ratings import default_profile
 from highwater.functions.sql import aggregate, aliased, number, over, text, with_columns
-from highwater.ml.stored import StoredModel
 from highwater.ml.transforms import DomainFeatures
 from highwater.operators import correlation, significance, stress
 from highwater.operators.splitting import Split
 from highwater.plans.preparation import compare_sides, split_workspace
 from highwater.runtime import durable, for_each, frozen, small_table
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model
 from highwater.sources.splits import read_split
 from highwater.sources.tables import labelled_surveys, read_table
+from highwater.sources.workspace import Workspace
 
 AUDIT_REPORT = "audit/report.json"
 AUDIT_COUNTS = "audit/summary_counts.csv"
 
+_INFLATION_BANDS = ("SEVERE", "MODERATE", "LOW")
+
 # Which columns of each section's full table make up its lines in the audit's summary.
 _SUMMARY_COLUMNS = {
     "anova": {"item": "factor", "statistic": "f_statistic", "p_value": "p_value"},
@@ -108,14 +113,21 @@ def target_leakage_check(spark: SparkSession, data_dir: str, strict: bool = Fals
     return report
 
 
-def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def statistical_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Run all seven checks on the stored splits, store them as one JSON report and as CSV, and summarise them.
 
     A line is `flagged` if its p-value is below 0.05 or its variance inflation above 5.
     """
-    workspace = split_workspace(spark, data_dir, out_dir)
-    split = read_split(workspace)
-    sections = _sections(replace(split, rows=durable(split.rows)), current_model(spark, data_dir))
+    workspace = split_workspace(spark, data_dir, out_dir, settings)
+    return publish_audit(workspace, workspace, current_model(spark, data_dir, settings), settings)
+
+
+def publish_audit(workspace: Workspace, splits: Workspace, model: Transformer, settings: Settings) -> DataFrame:
+    """What `statistical_audit` stores and returns, for any model and the split stored in `splits`."""
+    spark, split = workspace.spark, read_split(splits)
+    sections = _sections(replace(split, rows=durable(split.rows)), model, settings)
 
     def run(name: str) -> tuple[list[dict], DataFrame]:
         section = sections[name]()
@@ -131,18 +143,27 @@ def statistical_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     flagged = f"(p_value < {number(SIGNIFICANCE)} OR {inflated}) IS TRUE"
     lines = with_columns(reduce(DataFrame.union, summaries), {"flagged": flagged})
     counts = {"items": "count(*)", "flagged": "count_if(flagged)", "largest_statistic": "max(abs(statistic))"}
+    concerns = Counter(record["concern"] for record in records[list(sections).index("vif")])
+    counts |= {f"vif_{band.lower()}": f"IF(section = 'vif', {concerns[band]}, NULL)" for band in _INFLATION_BANDS}
     workspace.write(AUDIT_COUNTS, aggregate(lines.coalesce(1), ["section"], counts))
     return lines.selectExpr("*", f"sum(int(flagged)) {over(['section'])} AS section_flagged")
 
 
-def _sections(split: Split, model: StoredModel) -> dict[str, Callable[[], DataFrame]]:
+def _sections(split: Split, model: Transformer, settings: Settings) -> dict[str, Callable[[], DataFrame]]:
     train, test = split.train, with_columns(split.test, default_profile())
+
+    def ablation() -> DataFrame:
+        medians = stress.seen_medians(train, model, DOMAIN_FEATURES)
+        return stress.ablation(test, LABEL, model, medians, settings.ablation_metric)
+
     return {
         "anova": lambda: significance.anova(train, FACTORS, LABEL),
         "chi2": lambda: significance.chi_square(train, FACTORS, LABEL),
         "pearson": lambda: correlation.correlation_tests(train, FACTORS, level_code(LABEL)),
         "vif": lambda: correlation.variance_inflation(train, FACTORS),
         "ks_drift": lambda: compare_sides(split),
-        "ablation": lambda: stress.ablation(test, LABEL, model, stress.seen_medians(train, model, DOMAIN_FEATURES)),
-        "noise_stress": lambda: stress.noise_stress(test, KEY, LABEL, model),
+        "ablation": ablation,
+        "noise_stress": lambda: stress.noise_stress(
+            test, KEY, LABEL, model, settings.noise_percents, seed=settings.seed
+        ),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, Transformer
@@ -18,10 +19,12 @@ from highwater.operators import attribution
 from highwater.operators.metrics import F1_MACRO
 from highwater.plans.explanation import median_background
 from highwater.runtime import concurrently
-from highwater.sources.model_store import save_models
+from highwater.sources.model_store import can_store, save_models
 from highwater.sources.tables import labelled_surveys
 from highwater.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def fit_with_user_stages(
     spark: SparkSession,
@@ -32,13 +35,13 @@ def fit_with_user_stages(
     classifier: Estimator | None = None,
     rule: str = F1_MACRO,
 ) -> DataFrame:
-    """Cross-validate, fit, store and explain a model built from the user's own parts.
+    """Cross-validate, fit and explain a model built from the user's own parts, and store it if they allow that.
 
     `stages` are any `pyspark.ml` stages; they run on the filled and capped features, and the
     `new_features` they add compete in the selection. `classifier` is any probabilistic MLlib
-    classifier, and `rule` any expression on the columns of `metrics.tally`. Every stage is fitted
-    again inside each fold. By default, the factor categories are added as indices, and
-    Gaussian naive Bayes is judged by macro F1.
+    classifier, or an estimator that learns `level` from `vector` and appends the three probabilities.
+    `rule` is any expression on the columns of `metrics.tally`. Every stage is fitted again inside each
+    fold. By default, the factor categories are added as indices, and Gaussian naive Bayes is judged by macro F1.
 
     Returns each factor's importance to the final model, beside the rule's score in every fold.
     """
@@ -46,7 +49,8 @@ def fit_with_user_stages(
         stages, new_features = [DomainFeatures(indices=CATEGORIES, product_pairs=())], list(CATEGORIES)
     selector = FeatureSelector("level", columns=[*FEATURES, *new_features])
     transforms = [MedianImputer(), OutlierCapper(), DomainFeatures(), *stages, selector]
-    learner = MllibClassifier("level", classifier or NaiveBayes(modelType="gaussian", weightCol="weight"))
+    classifier = classifier or NaiveBayes(modelType="gaussian", weightCol="weight")
+    learner = MllibClassifier("level", classifier) if classifier.hasParam("featuresCol") else classifier
     surveys = labelled_surveys(spark, data_dir, KEY)
     folds, model, background = concurrently(
         spark,
@@ -54,10 +58,13 @@ def fit_with_user_stages(
         lambda: Pipeline(stages=[*transforms, learner]).fit(surveys),
         lambda: median_background(surveys),
     )
-    save_models(Workspace(spark, out_dir), {"custom": model})
+    if can_store(model):
+        save_models(Workspace(spark, out_dir), {"custom": model})
+    else:
+        log.warning("The model is not stored, since one of its stages is neither a Stage nor has an MLlib writer")
 
     profiles = with_columns(surveys.select(KEY, *FACTORS), default_profile())
-    ranking = attribution.importance(attribution.shapley_values(profiles, KEY, model, background, starting_points=1))
+    ranking = attribution.importance(attribution.shapley_values(profiles, KEY, model, background))
     mean, deviation = map(number, summarise(folds, "custom"))
     scores = {"fold_scores": numbers(fold.scores["custom"] for fold in folds), "cv_mean": mean, "cv_std": deviation}
     return with_columns(ranking.where("level = 'ALL'").select("factor", "n", "mean_abs_phi", "rank"), scores)

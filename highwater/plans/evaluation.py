@@ -11,6 +11,7 @@ from highwater.functions.sql import aliased, first_match, text, texts, with_colu
 from highwater.ml.stored import StoredModel, score_with_each
 from highwater.operators import metrics
 from highwater.runtime import concurrently, durable, frozen
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model, registered_version, stored_models, upsert_entries
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -93,25 +94,25 @@ def per_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.selectExpr("* EXCEPT (brier)", "brier")
 
 
-def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the current model's whole one-against-rest ROC curve for each level.
 
     There is one point per distinct probability in millionths, `score_ppm`, to choose an operating point from.
     """
-    return metrics.roc_points(_scored_by_current(spark, data_dir), "level")
+    return metrics.roc_points(_scored_by_current(spark, data_dir, settings), "level")
 
 
-def high_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Try thresholds from 10% to 85% on the current model's probability of High, and mark the one with the best F1.
 
     A warning service may want to flag High well before it becomes the most probable level.
     """
-    return metrics.threshold_sweep(_scored_by_current(spark, data_dir), "level")
+    return metrics.threshold_sweep(_scored_by_current(spark, data_dir, settings), "level")
 
 
-def confidence_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_floor_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what moving the floor for UNCERTAIN would do to the current model's coverage and accuracy."""
-    return metrics.floor_sweep(_scored_by_current(spark, data_dir), "level")
+    return metrics.floor_sweep(_scored_by_current(spark, data_dir, settings), "level")
 
 
 def high_miss_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +124,8 @@ def high_miss_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.miss_cost(tallies, _MODEL)
 
 
-def _scored_by_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_model(spark, data_dir).transform(labelled_surveys(spark, data_dir))
+def _scored_by_current(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return current_model(spark, data_dir, settings).transform(labelled_surveys(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str, models: Sequence[StoredModel]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import DEFAULT_RATING, FACTORS, KEY
@@ -9,11 +10,13 @@ from highwater.errors import HighwaterError
 from highwater.functions.levels import top_level
 from highwater.functions.ratings import default_profile, in_range
 from highwater.functions.sql import aliased, with_columns_once
+from highwater.ml.stage import with_probabilities
 from highwater.operators import attribution
 from highwater.operators.attribution import Background
 from highwater.operators.clustering import Centre, typical_profiles
 from highwater.operators.quantiles import column_medians
 from highwater.runtime import durable, small_table
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model
 from highwater.sources.tables import read_table, valid_districts
 from highwater.sources.workspace import Workspace
@@ -44,52 +47,62 @@ def background_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def shapley_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attribute each district's three probabilities to its twenty factors, against the median survey.
 
     For each level, `base_value` plus a district's twenty `phi` gives its `probability`.
     """
     background = median_background(read_table(spark, data_dir, "surveys"))
-    districts, model = _districts(spark, data_dir), current_model(spark, data_dir)
+    districts, model = _districts(spark, data_dir), current_model(spark, data_dir, settings)
     explained = attribution.explanations(districts, _DISTRICT, model, background)
     return explained.select(_DISTRICT, "level", *_ATTRIBUTION)
 
 
-def high_risk_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_waterfall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show factor by factor how each High-risk district's probability builds up from that of the median survey.
 
     Steps go from the strongest factor to the weakest, and `running_total` ends at the probability of High.
     """
-    model, background = current_model(spark, data_dir), median_background(read_table(spark, data_dir, "surveys"))
-    scored = model.transform(_districts(spark, data_dir))
+    model = current_model(spark, data_dir, settings)
+    background = median_background(read_table(spark, data_dir, "surveys"))
+    scored = with_probabilities(model, _districts(spark, data_dir))
     at_risk = with_columns_once(scored, {"top": top_level()}).where("top = 'High'")
     steps = attribution.waterfall(attribution.explanations(at_risk, _DISTRICT, model, background), _DISTRICT, "High")
     return steps.select(_DISTRICT, *_ATTRIBUTION, "step", "running_total")
 
 
-def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_importance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain every survey, and rank the factors by their mean absolute attribution, per level and overall.
 
     This shows what the model relies on in practice, derived features traced back to their factors.
     """
     background = median_background(read_table(spark, data_dir, "surveys"))
     profiles = read_table(spark, data_dir, "surveys", KEY).selectExpr(KEY, *aliased(default_profile()))
-    return attribution.importance(attribution.shapley_values(profiles, KEY, current_model(spark, data_dir), background))
+    model = current_model(spark, data_dir, settings)
+    return attribution.importance(attribution.shapley_values(profiles, KEY, model, background))
 
 
-def explain_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def explain_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give the five factors that most drive each district's top level, against ten typical survey profiles.
 
     The background, all attributions and their mean size per level and factor are stored as well.
     """
-    workspace, centres = Workspace(spark, out_dir), _survey_centres(spark, data_dir)
+    return publish_explanations(Workspace(spark, out_dir), data_dir, current_model(spark, data_dir, settings))
+
+
+def publish_explanations(workspace: Workspace, data_dir: str, model: Transformer) -> DataFrame:
+    """What `explain_predictions` stores and returns, for any model."""
+    spark = workspace.spark
+    centres = _survey_centres(spark, data_dir)
     if not centres:
         raise HighwaterError("There are no in-range surveys to make a background of")
     size = sum(centre.members for centre in centres)
     background = [Background(centre.profile, centre.members / size) for centre in centres]
     records = [{"weight": own.weight, **dict(zip(FACTORS, own.profile))} for own in background]
     workspace.write_document(BACKGROUND, records)
-    districts, model = _districts(spark, data_dir), current_model(spark, data_dir)
+    districts = _districts(spark, data_dir)
     explained = durable(attribution.explanations(districts, _DISTRICT, model, background, _CLUSTERED_STARTING_POINTS))
     workspace.write_all({ATTRIBUTIONS: explained.drop("position"), IMPORTANCE: attribution.importance(explained)})
     return attribution.strongest_factors(explained, _DISTRICT, LISTED_FACTORS).selectExpr(

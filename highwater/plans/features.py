@@ -10,9 +10,10 @@ from highwater.domain import FACTORS, FEATURES, INDICES, KEY, LABEL, PRODUCT_PAI
 from highwater.functions.ratings import is_missing
 from highwater.functions.sql import names_where, texts, total, with_columns
 from highwater.ml.stage import VECTOR
-from highwater.ml.transforms import KEPT_FEATURES, DomainFeatures, Fill, MedianImputer, OutlierCapper, feature_chain
+from highwater.ml.transforms import DomainFeatures, Fill, MedianImputer, OutlierCapper, feature_chain
 from highwater.operators.significance import rank_features
 from highwater.plans.preparation import working_split
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.model_store import save_models
 from highwater.sources.tables import labelled_surveys, read_table, requests, table_path
 from highwater.sources.workspace import Workspace
@@ -61,7 +62,7 @@ def engineer_features(
     return extended.drop(*(set(surveys.columns) - {KEY}))
 
 
-def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_top_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all features of the filled and capped surveys by how well they separate the levels; select twelve.
 
     `centre` and `spread` are the mean and the population deviation that scaling would use.
@@ -69,17 +70,19 @@ def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_surveys(spark, data_dir, KEY)
     for learner in (MedianImputer(), OutlierCapper()):
         rows = learner.fit(rows).transform(rows)
-    return rank_features(DomainFeatures().transform(rows), FEATURES, "level", KEPT_FEATURES)
+    return rank_features(DomainFeatures().transform(rows), FEATURES, "level", settings.kept_features)
 
 
-def model_input_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_input_vectors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fit and store the transform chain on train, and give the twelve numbers a classifier sees for every row.
 
     The chain caps the factors, derives the other features, standardises them and keeps those with the largest
     F.
     """
-    split = working_split(spark, data_dir)
-    chain = feature_chain(LABEL).fit(split.train)
+    split = working_split(spark, data_dir, settings)
+    chain = feature_chain(LABEL, settings.kept_features).fit(split.train)
     save_models(Workspace(spark, out_dir), {"transforms": chain})
     features = f"{texts(chain.stages[-1].selected)} AS features"
     return chain.transform(split.rows).selectExpr(KEY, "split", LABEL, features, VECTOR)

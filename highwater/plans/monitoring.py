@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import FACTORS, FEATURES, PROBABILITIES, UNCERTAIN
+from highwater.domain import FACTORS, FEATURES, LABEL, PROBABILITIES, UNCERTAIN
 from highwater.functions.levels import served_class
 from highwater.functions.ratings import in_range
 from highwater.functions.sql import aliased, text, with_columns
@@ -15,7 +16,8 @@ from highwater.operators import drift, logs, metrics
 from highwater.operators.outcomes import with_outcome
 from highwater.operators.quantiles import estimated_percentiles
 from highwater.runtime import concurrently, durable, small_table, spread
-from highwater.sources.registry import current_model
+from highwater.settings import DEFAULTS, Settings
+from highwater.sources.registry import current_model, served_model
 from highwater.sources.tables import REQUEST_TIME, labelled_surveys, once_per_request, read_table, requests
 
 log = logging.getLogger(__name__)
@@ -36,14 +38,14 @@ _TRIGGER_SCHEMA = (
 )
 
 
-def drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def drift_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each factor's exact Kolmogorov-Smirnov distance between surveys and requests; warn where it exceeds 0.20.
 
     The distance is the widest gap between the two cumulative distributions. A model cannot be trusted on inputs
     unlike those it learned from.
     """
     sides = drift.both_sides(read_table(spark, data_dir, "surveys"), requests(spark, data_dir), FACTORS)
-    report = drift.ks_test(sides, FACTORS)
+    report = drift.ks_test(sides, FACTORS, settings.drift_threshold)
     lines = report.collect()
     for line in lines:
         if line.drifted:
@@ -60,7 +62,7 @@ def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.stability_index(read_table(spark, data_dir, "surveys"), requests(spark, data_dir), FACTORS)
 
 
-def district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Locate drift by comparing each district's requests with its own surveys, factor by factor.
 
     A district and factor is listed if both sides have twenty values or more.
@@ -68,16 +70,17 @@ def district_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "surveys").withColumnRenamed("survey_id", "row_id")
     live = requests(spark, data_dir).withColumnRenamed("request_id", "row_id")
     sides = drift.both_sides(history, live, ["district_id", "row_id", *FACTORS])
-    return drift.with_drift_count(drift.ks_by_group(sides, FACTORS, "district_id", salt="row_id"), "district_id")
+    distances = drift.ks_by_group(sides, FACTORS, "district_id", "row_id", settings.drift_threshold)
+    return drift.with_drift_count(distances, "district_id")
 
 
-def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen all 34 features for drift, estimating each distance to within 0.002.
 
     Derived features can drift while every factor looks stable, if the factors start to move together.
     """
     sides = drift.both_sides(read_table(spark, data_dir, "surveys", "survey_id"), requests(spark, data_dir), FACTORS)
-    return drift.estimated_ks(DomainFeatures().transform(sides), FEATURES, DISTANCE_ERROR)
+    return drift.estimated_ks(DomainFeatures().transform(sides), FEATURES, DISTANCE_ERROR, settings.drift_threshold)
 
 
 def approx_feature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +94,19 @@ def approx_log_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.daily_latency(logs.logged_predictions(spread(read_table(spark, data_dir, "service_log"))))
 
 
-def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_live_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Track per week how many requests are rejected or left uncertain, and how right the others prove.
 
     A request is `monitored` once it has an outcome: its latest report with a value. `decided_accuracy` leaves
     out the requests that were answered UNCERTAIN.
     """
     facts = {"week_start": f"trunc(date({REQUEST_TIME}), 'week')", "valid": in_range()}
-    scored = current_model(spark, data_dir).transform(read_table(spark, data_dir, "live_inputs"))
-    answers = once_per_request(scored.selectExpr("request_id", *aliased(facts), *PROBABILITIES))
+    inputs = with_columns(read_table(spark, data_dir, "live_inputs"), facts)
+    scored = current_model(spark, data_dir, settings).transform(inputs)
+    answers = once_per_request(scored.select("request_id", *facts, *PROBABILITIES))
     matched = with_outcome(answers, read_table(spark, data_dir, "outcomes"), "left")
-    served = with_columns(
-        matched, {"served": f"IF(valid, {served_class()}, NULL)", "actual": "IF(valid, actual, NULL)"}
-    )
+    answer = f"IF(valid, {served_class(settings.confidence_floor)}, NULL)"
+    served = with_columns(matched, {"served": answer, "actual": "IF(valid, actual, NULL)"})
     counts = {
         "requests": "count(*)",
         "rejected": "count_if(NOT valid)",
@@ -115,21 +118,37 @@ def weekly_live_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.selectExpr("week_start", *counts, *aliased(measures), *decided)
 
 
-def retraining_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+def retraining_trigger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Decide from stability, drift and live F1 whether the current model must be retrained, and give the reasons.
 
     The reasons are PSI (any index above 0.20), KS (three factors drifted) and F1 (down by more than 5% against
     the surveys). A measure without data triggers nothing.
     """
-    model, surveys = current_model(spark, data_dir), read_table(spark, data_dir, "surveys")
     live = durable(requests(spark, data_dir).selectExpr("request_id", *FACTORS))
     monitored = with_outcome(live.where(in_range()), read_table(spark, data_dir, "outcomes"))
+    past = labelled_surveys(spark, data_dir).withColumnRenamed("level", LABEL)
+    now = monitored.withColumnRenamed("actual", LABEL)
+    model, version = served_model(spark, data_dir, settings)
+    return retraining_decision(read_table(spark, data_dir, "surveys"), live, past, now, model, version, settings)
+
+
+def retraining_decision(
+    history: DataFrame,
+    live: DataFrame,
+    labelled_history: DataFrame,
+    labelled_live: DataFrame,
+    model: Transformer,
+    version: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The one row of `retraining_trigger`, for any model and profiles. The labelled ones have a `risk_level`."""
+    spark, sides = history.sparkSession, drift.both_sides(history, live, FACTORS)
     max_psi, drifted, past_f1, now = concurrently(
         spark,
-        lambda: drift.stability_index(surveys, live, FACTORS).selectExpr("max(psi)").collect()[0][0],
-        lambda: drift.ks_test(drift.both_sides(surveys, live, FACTORS), FACTORS).where("drifted").count(),
-        lambda: metrics.measure(model.transform(labelled_surveys(spark, data_dir)), "level"),
-        lambda: metrics.quality(model.transform(monitored), "actual").collect()[0],
+        lambda: drift.stability_index(history, live, FACTORS).selectExpr("max(psi)").collect()[0][0],
+        lambda: drift.ks_test(sides, FACTORS, settings.drift_threshold).where("drifted").count(),
+        lambda: metrics.measure(model.transform(labelled_history), LABEL),
+        lambda: metrics.quality(model.transform(labelled_live), LABEL).collect()[0],
     )
     f1_drop = (past_f1 - now.f1_weighted) / past_f1 if past_f1 and now.n else None
     triggers = {
@@ -138,5 +157,5 @@ def retraining_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
         "F1": f1_drop is not None and f1_drop > RETRAIN_F1_DROP,
     }
     reasons = [reason for reason, holds in triggers.items() if holds]
-    line = (model.version, max_psi, drifted, now.n, past_f1, now.f1_weighted, f1_drop, reasons, bool(reasons))
+    line = (version, max_psi, drifted, now.n, past_f1, now.f1_weighted, f1_drop, reasons, bool(reasons))
     return small_table(spark, [line], _TRIGGER_SCHEMA)

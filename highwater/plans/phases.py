@@ -14,17 +14,17 @@ from highwater.domain import KEY, LABEL, PROBABILITIES
 from highwater.errors import PhaseError
 from highwater.functions.levels import served_class
 from highwater.functions.sql import aliased, number, text
-from highwater.ml.candidates import candidates
 from highwater.operators import attribution, metrics
 from highwater.plans.evaluation import publish_comparison, registry_fields
 from highwater.plans.explanation import median_background
 from highwater.plans.exploration import explore
 from highwater.plans.preparation import prepare
 from highwater.plans.stress import publish_robustness
-from highwater.plans.training import FINAL_MODEL, train
+from highwater.plans.training import default_candidates, train
 from highwater.runtime import concurrently, durable, for_each
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.model_store import load_model
-from highwater.sources.registry import registered_version, upsert_entries
+from highwater.sources.registry import FINAL_MODEL, registered_version, upsert_entries
 from highwater.sources.splits import read_side, working_side
 from highwater.sources.tables import valid_districts
 from highwater.sources.workspace import Workspace
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 
 PHASES = ("prepare", "explore", "train", "evaluate", "score")
 RUN_REPORT = "phases.json"
+CANDIDATES = "training/candidates.csv"
 SUMMARY = "evaluation/summary.json"
 DISTRICT_SCORES = "district_scores.parquet"
 
@@ -43,19 +44,20 @@ def run_all_phases(
     out_dir: str | None = None,
     start_at: str = PHASES[0],
     classifiers: Mapping[str, Estimator] | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Prepare, explore, train and evaluate, then score the in-range districts with the new model.
 
     Phases hand over only through `out_dir`, so a run can be taken up again with `start_at`. The
     first failure stops the run. Each phase's outcome and duration are kept in `phases.json`.
     """
-    workspace, classifiers = Workspace(spark, out_dir), classifiers or candidates(KEY, LABEL)
+    workspace, classifiers = Workspace(spark, out_dir), classifiers or default_candidates(settings)
     steps = {
-        "prepare": lambda: prepare(workspace, data_dir),
+        "prepare": lambda: prepare(workspace, data_dir, settings),
         "explore": lambda: explore(workspace),
-        "train": lambda: workspace.write("training/candidates.csv", train(workspace, classifiers).coalesce(1)),
-        "evaluate": lambda: evaluate(workspace, list(classifiers)),
-        "score": lambda: score_districts(workspace, valid_districts(spark, data_dir)),
+        "train": lambda: workspace.write(CANDIDATES, train(workspace, classifiers, settings).coalesce(1)),
+        "evaluate": lambda: evaluate(workspace, list(classifiers), settings),
+        "score": lambda: score_districts(workspace, valid_districts(spark, data_dir), settings),
     }
     first = PHASES.index(start_at)
     earlier = workspace.read_document(RUN_REPORT) if workspace.has_document(RUN_REPORT) else {}
@@ -65,7 +67,7 @@ def run_all_phases(
     return workspace.read(DISTRICT_SCORES)
 
 
-def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
+def evaluate(workspace: Workspace, candidate_names: list[str], settings: Settings = DEFAULTS) -> None:
     """Compare the stored models on the stored test set, examine the final one, and register its measures."""
     spark, names = workspace.spark, [*candidate_names, FINAL_MODEL]
     test = working_side(workspace, "test")
@@ -76,7 +78,7 @@ def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
 
     def publish_importance() -> None:
         background = median_background(read_side(workspace, "train"))
-        values = attribution.shapley_values(test, KEY, models[FINAL_MODEL], background, starting_points=1)
+        values = attribution.shapley_values(test, KEY, models[FINAL_MODEL], background)
         workspace.write("evaluation/importance.csv", attribution.importance(values))
 
     scored = dict(zip(names, for_each(spark, predict, names)))
@@ -89,14 +91,14 @@ def evaluate(workspace: Workspace, candidate_names: list[str]) -> None:
     board, *_ = concurrently(
         spark,
         lambda: publish_comparison(workspace, reduce(DataFrame.union, scored.values()), LABEL, "model", names),
-        lambda: publish_robustness(workspace, test, LABEL, models[FINAL_MODEL]),
+        lambda: publish_robustness(workspace, test, LABEL, models[FINAL_MODEL], settings),
         lambda: workspace.write_all(details),
         publish_importance,
     )
     _record_result(workspace, board.where(f"model = {text(FINAL_MODEL)}"))
 
 
-def score_districts(workspace: Workspace, districts: DataFrame) -> None:
+def score_districts(workspace: Workspace, districts: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Score districts with the verified final model, noting on each row how that model did."""
     summary = workspace.read_document(SUMMARY)
     provenance = {
@@ -106,9 +108,8 @@ def score_districts(workspace: Workspace, districts: DataFrame) -> None:
         "test_f1": number(summary["test_f1"]),
     }
     scored = load_model(workspace, FINAL_MODEL).transform(districts)
-    answers = scored.selectExpr(
-        "district_id", *aliased(provenance), *PROBABILITIES, f"{served_class()} AS served_class"
-    )
+    served = f"{served_class(settings.confidence_floor)} AS served_class"
+    answers = scored.selectExpr("district_id", *aliased(provenance), *PROBABILITIES, served)
     workspace.write(DISTRICT_SCORES, answers)
 
 

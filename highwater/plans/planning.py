@@ -8,8 +8,10 @@ from highwater.functions.features import derived_features
 from highwater.functions.levels import risk_band, risk_score, served_class, shown
 from highwater.functions.ratings import default_profile, in_range, offence
 from highwater.functions.sql import aliased, with_columns
+from highwater.ml.stage import with_probabilities
 from highwater.operators import economics, interventions, scenarios
 from highwater.runtime import concurrently
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model
 from highwater.sources.tables import read_table, valid_districts
 from highwater.sources.workspace import Workspace
@@ -20,29 +22,32 @@ SET_ASIDE_DISTRICTS = "planning/out_of_range_districts.parquet"
 HEADLINE_INDICES = ("environmental_risk", "infrastructure_vulnerability", "anthropogenic_pressure")
 
 
-def district_risk_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_risk_gauge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every in-range district its served class, a 0-100 risk score with its band, and three indices.
 
     The score gives High 100 points, Medium 50 and Low 10, each weighted by its probability.
     """
-    scored = current_model(spark, data_dir).transform(valid_districts(spark, data_dir))
+    scored = current_model(spark, data_dir, settings).transform(valid_districts(spark, data_dir))
     indices = derived_features(default_profile(), complete=True)
     return with_columns(scored, {"risk_score": risk_score()}).selectExpr(
         "district_id",
         "district_name",
-        f"{served_class()} AS served_class",
+        f"{served_class(settings.confidence_floor)} AS served_class",
         "risk_score",
         f"{risk_band('risk_score')} AS band",
         *aliased({name: indices[name] for name in HEADLINE_INDICES}),
     )
 
 
-def what_if_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def what_if_analysis(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Compare every saved scenario with its district's baseline: the class, and the probability of High in points.
 
     A scenario that cannot be compared keeps its row, with the status NO_DISTRICT or OUT_OF_RANGE.
     """
-    compared = scenarios.what_if(*_scenarios_and_districts(spark, data_dir), current_model(spark, data_dir))
+    model = current_model(spark, data_dir, settings)
+    compared = scenarios.what_if(*_scenarios_and_districts(spark, data_dir), model, settings.confidence_floor)
     return Workspace(spark, out_dir).publish(WHAT_IF_REPORT, compared)
 
 
@@ -70,35 +75,38 @@ def detect_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.matching_interventions(*_scenarios_and_districts(spark, data_dir), _templates(spark, data_dir))
 
 
-def intervention_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def intervention_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Try every intervention template on every in-range district, and report the change in risk.
 
     Each one starts from the baseline. `delta_points` is the shift in the probability of High.
     """
-    districts = valid_districts(spark, data_dir, "district_id")
-    return interventions.try_each(districts, _templates(spark, data_dir), current_model(spark, data_dir))
+    districts, model = valid_districts(spark, data_dir, "district_id"), current_model(spark, data_dir, settings)
+    return interventions.try_each(districts, _templates(spark, data_dir), model, settings.confidence_floor)
 
 
-def apply_planned_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_planned_interventions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply each district's planned interventions in order, skipping unknown ones, and score the result.
 
     Ratings are clipped to the scale after every step, so the order can matter.
     """
     changed = interventions.apply_in_order(valid_districts(spark, data_dir), _templates(spark, data_dir))
-    verdict = {"served_class": served_class(), "p_high": shown("p_high")}
-    return current_model(spark, data_dir).transform(changed).selectExpr(*changed.columns, *aliased(verdict))
+    verdict = {"served_class": served_class(settings.confidence_floor), "p_high": shown("p_high")}
+    scored = with_probabilities(current_model(spark, data_dir, settings), changed)
+    return scored.selectExpr(*changed.columns, *aliased(verdict))
 
 
-def best_intervention_by_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_intervention_by_loss(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each district's most effective intervention, and rank districts by the annual loss it would avoid.
 
     `priority` 1 is where a budget does most good. Districts that no template helps are left out.
     """
-    choices = interventions.most_effective(intervention_impact(spark, data_dir))
+    choices = interventions.most_effective(intervention_impact(spark, data_dir, settings))
     return economics.prioritise(choices, read_table(spark, data_dir, "districts"))
 
 
-def business_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def business_impact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Value an early-warning system for each in-range district, and decide whether to deploy it there.
 
     Expected annual loss is the exposed value times vulnerability and flood frequency, raised by the probability
@@ -107,20 +115,21 @@ def business_impact(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     workspace = Workspace(spark, out_dir)
     invalid = read_table(spark, data_dir, "districts").where(f"NOT {in_range()}")
+    cases = economics.business_case(_economic_inputs(spark, data_dir, settings))
     report, _ = concurrently(
         spark,
-        lambda: workspace.publish(BUSINESS_REPORT, economics.business_case(_economic_inputs(spark, data_dir))),
+        lambda: workspace.publish(BUSINESS_REPORT, cases),
         lambda: workspace.write(SET_ASIDE_DISTRICTS, invalid.selectExpr("*", *aliased(offence()))),
     )
     return report
 
 
-def sensitivity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitivity_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Vary flood frequency, vulnerability and mitigation per district, and keep the twenty most valuable cases.
 
     These three are the least certain inputs of the business case.
     """
-    return economics.sensitivity(_economic_inputs(spark, data_dir))
+    return economics.sensitivity(_economic_inputs(spark, data_dir, settings))
 
 
 def _scenarios_and_districts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -131,5 +140,5 @@ def _templates(spark: SparkSession, data_dir: str) -> interventions.Templates:
     return interventions.parse_templates(read_table(spark, data_dir, "interventions"))
 
 
-def _economic_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return economics.economic_inputs(valid_districts(spark, data_dir), current_model(spark, data_dir))
+def _economic_inputs(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return economics.economic_inputs(valid_districts(spark, data_dir), current_model(spark, data_dir, settings))

@@ -17,6 +17,7 @@ from highwater.operators.profiling import class_balance
 from highwater.operators.sampling import with_folds, with_holdout
 from highwater.operators.splitting import Split
 from highwater.runtime import concurrently, durable, spread
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.splits import read_split, write_split
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -26,24 +27,25 @@ log = logging.getLogger(__name__)
 UNLABELLED = "splits/unlabelled.parquet"
 
 
-def survey_split(spark: SparkSession, data_dir: str) -> Split:
+def survey_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Split:
     """The standard split of the surveys, as a view that stores nothing."""
-    return splitting.stratified_split(read_table(spark, data_dir, "surveys"), KEY)
+    surveys = read_table(spark, data_dir, "surveys")
+    return splitting.stratified_split(surveys, KEY, test_share=settings.test_share, seed=settings.seed)
 
 
-def working_split(spark: SparkSession, data_dir: str) -> Split:
+def working_split(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Split:
     """The standard split, computed once for jobs that pass over it several times."""
-    split = survey_split(spark, data_dir)
+    split = survey_split(spark, data_dir, settings)
     return replace(split, rows=durable(spread(split.rows, KEY)))
 
 
-def prepare(workspace: Workspace, data_dir: str) -> None:
+def prepare(workspace: Workspace, data_dir: str, settings: Settings = DEFAULTS) -> None:
     """Store the standard split with its medians and cut points, and set unlabelled surveys aside."""
     spark = workspace.spark
     surveys = read_table(spark, data_dir, "surveys")
     *_, complete = concurrently(
         spark,
-        lambda: write_split(workspace, survey_split(spark, data_dir)),
+        lambda: write_split(workspace, survey_split(spark, data_dir, settings)),
         lambda: workspace.write(UNLABELLED, surveys.where(is_missing(TARGET))),
         surveys.where(" OR ".join(map(is_missing, FACTORS))).isEmpty,
     )
@@ -51,44 +53,51 @@ def prepare(workspace: Workspace, data_dir: str) -> None:
         log.warning("The raw factors hold missing values; they are filled with the medians of the train rows")
 
 
-def split_workspace(spark: SparkSession, data_dir: str, out_dir: str | None) -> Workspace:
+def split_workspace(
+    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings = DEFAULTS
+) -> Workspace:
     """Where a job finds the stored split. `out_dir` must hold one already; without it, a new one is prepared."""
     workspace = Workspace(spark, out_dir)
     if out_dir is None:
-        prepare(workspace, data_dir)
+        prepare(workspace, data_dir, settings)
     return workspace
 
 
-def prepare_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_splits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Split the labelled surveys 80/20 within each decile of the target, store both sets and return them.
 
     Missing factors are filled with medians, and `risk_level` cuts the target at its tertiles.
     Both are learned from the train rows alone. Ratings stay on their raw scale.
     """
     workspace = Workspace(spark, out_dir)
-    prepare(workspace, data_dir)
+    prepare(workspace, data_dir, settings)
     return read_split(workspace).rows
 
 
-def split_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_quality_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check the stored sets for gaps, size, shared rows, raw scale and ordered cut points; report class shares.
 
     Every check is reported with its `observed` value and whether it `passed`; a failure stops no other.
     """
-    return splitting.quality_checks(read_split(split_workspace(spark, data_dir, out_dir)))
+    split = read_split(split_workspace(spark, data_dir, out_dir, settings))
+    return splitting.quality_checks(split, test_share=settings.test_share)
 
 
-def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the test surveys whose factors and target also occur in train, and would flatter an evaluation."""
-    return splitting.overlapping_rows(survey_split(spark, data_dir), KEY)
+    return splitting.overlapping_rows(survey_split(spark, data_dir, settings), KEY)
 
 
-def split_ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ks_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test for each factor whether train and test follow the same distribution.
 
     If they do not, test measures say little about the model. A p-value below 0.05 is flagged.
     """
-    return compare_sides(survey_split(spark, data_dir))
+    return compare_sides(survey_split(spark, data_dir, settings))
 
 
 def compare_sides(split: Split) -> DataFrame:
@@ -129,10 +138,11 @@ def balanced_level_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance(labelled_surveys(spark, data_dir), "level")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assign each labelled survey one of five folds and, independently, a fifth of each level to a hold-out.
 
     Both follow a hash of the survey's id, so they are the same however the rows are stored.
     """
     surveys = labelled_surveys(spark, data_dir).select(KEY, "level")
-    return with_holdout(with_folds(surveys, KEY, "level"), KEY, "level")
+    folded = with_folds(surveys, KEY, "level", settings.folds, f"fold{settings.seed}")
+    return with_holdout(folded, KEY, "level", seed=f"holdout{settings.seed}")

@@ -1,10 +1,11 @@
 """Jobs that answer incoming profiles with the current model.
 
-With `trained`, they use the model that `train_and_register` has left in `out_dir` instead.
+`trained` is short for setting `model_dir` to `out_dir`: the model in use there answers instead.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from highwater.domain import FACTORS, LEVELS, PROBABILITIES
@@ -13,7 +14,8 @@ from highwater.functions.ratings import in_range, offence
 from highwater.functions.sql import aggregate, aliased, struct, text, total, with_columns
 from highwater.operators import api_calls, logs
 from highwater.operators.copies import drop_copies
-from highwater.runtime import concurrently, durable, spread
+from highwater.runtime import durable, spread
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import served_model
 from highwater.sources.tables import once_per_request, read_table, requests
 from highwater.sources.workspace import Workspace
@@ -34,46 +36,42 @@ _RESULT = {
 }
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score every request once, store the predictions, and quarantine profiles that lie beyond the scale.
 
     `decision` is PREDICTED, UNCERTAIN if the model gives no level 65%, or REJECTED.
     `defaulted` counts the factors that were not given.
     """
     workspace = Workspace(spark, out_dir)
-    model, version = served_model(workspace, data_dir, trained)
-    facts = {
-        "model_version": text(version),
-        "defaulted": total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS),
-    }
-    inputs = with_columns(read_table(spark, data_dir, "live_inputs"), facts)
-
-    scored = once_per_request(
-        model.transform(inputs.where(in_range())).select("request_id", "defaulted", *PROBABILITIES)
-    )
-    verdict = {"model_version": facts["model_version"], "decision": decision(), "defaulted": "defaulted"}
-    answers = scored.selectExpr("request_id", *aliased(verdict | answer()))
-    refusals = inputs.where(f"NOT {in_range()}").selectExpr(
-        "request_id", *facts, "'REJECTED' AS decision", *aliased(offence())
-    )
-    accepted, rejected = concurrently(
-        spark,
-        lambda: workspace.publish(PREDICTIONS, answers),
-        lambda: workspace.publish(REJECTED_REQUESTS, once_per_request(refusals)),
+    model, version = _model(workspace, data_dir, trained, settings)
+    defaulted = total(f"int(nanvl({name}, NULL) IS NULL)" for name in FACTORS)
+    inputs = with_columns(read_table(spark, data_dir, "live_inputs"), {"defaulted": defaulted} | offence())
+    floor, stamp = settings.confidence_floor, f"{text(version)} AS model_version"
+    verdict = {name: f"IF(bad_factor IS NULL, {value}, NULL)" for name, value in answer(floor).items()}
+    verdict["decision"] = f"IF(bad_factor IS NULL, {decision(floor)}, 'REJECTED')"
+    scored = once_per_request(model.transform(inputs).select("request_id", "defaulted", *offence(), *PROBABILITIES))
+    judged = durable(with_columns(scored, verdict)).selectExpr("*", stamp)
+    common = ["request_id", "model_version", "decision", "defaulted"]
+    accepted, rejected = judged.where("bad_factor IS NULL"), judged.where("bad_factor IS NOT NULL")
+    workspace.write_all(
+        {PREDICTIONS: accepted.select(*common, *answer()), REJECTED_REQUESTS: rejected.select(*common, *offence())}
     )
-    everything = accepted.unionByName(rejected, allowMissingColumns=True)
-    return everything.selectExpr("request_id", "model_version", "decision", "bad_factor", "defaulted", *answer())
+    return judged.select("request_id", "model_version", "decision", "bad_factor", "defaulted", *answer())
 
 
-def score_api_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False) -> DataFrame:
+def score_api_calls(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check each single-profile call against the closed request schema; answer it or quarantine it.
 
     `status` is the first that applies of MALFORMED, MISSING_FIELD, UNKNOWN_FIELD, NOT_NUMERIC,
     OUT_OF_RANGE and OK, and `field` names the first offender.
     """
     workspace = Workspace(spark, out_dir)
-    model, version = served_model(workspace, data_dir, trained)
-    answered = api_calls.answer_single_calls(_calls(spark, data_dir, "/predict"), model)
+    model, version = _model(workspace, data_dir, trained, settings)
+    answered = api_calls.answer_single_calls(_calls(spark, data_dir, "/predict"), model, settings.confidence_floor)
     calls = _kept(answered, version)
     answers = calls.where("status = 'OK'").selectExpr("call_id", *aliased(_RESULT))
     refused = calls.where("status != 'OK'").select("call_id", "status", "field", "body")
@@ -82,15 +80,16 @@ def score_api_calls(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def score_api_batches(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Accept or refuse each batch call as a whole, and answer the items of accepted ones in order.
 
     `status` is MALFORMED, BAD_SIZE (not 1 to 100 items), INVALID_ITEM or OK. A refused call has position 0.
     """
     workspace = Workspace(spark, out_dir)
-    model, version = served_model(workspace, data_dir, trained)
-    items = _kept(api_calls.answer_batch_calls(_calls(spark, data_dir, "/predict/batch"), model), version)
+    model, version = _model(workspace, data_dir, trained, settings)
+    calls = _calls(spark, data_dir, "/predict/batch")
+    items = _kept(api_calls.answer_batch_calls(calls, model, settings.confidence_floor), version)
     results = f"sort_array(collect_list({struct({'position': 'position'} | _RESULT)}))"
     answers = aggregate(items.where("status = 'OK'"), ["call_id"], {"results": results, "count": "count(*)"})
     refused = items.where("status != 'OK'").select("call_id", "status", "first_invalid", "body")
@@ -99,15 +98,15 @@ def score_api_batches(
 
 
 def write_prediction_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append a JSON line for every in-range request that is not logged yet, and return the whole log.
 
     A record identifies its input by a short hash, so the log can be shared without the ratings.
     """
     workspace = Workspace(spark, out_dir)
-    model, _ = served_model(workspace, data_dir, trained)
-    records = logs.prediction_records(requests(spark, data_dir).where(in_range()), model)
+    model, _ = _model(workspace, data_dir, trained, settings)
+    records = logs.prediction_records(requests(spark, data_dir).where(in_range()), model, settings.confidence_floor)
     unlogged = records
     if workspace.find(PREDICTION_LOG):
         unlogged = records.join(workspace.read(PREDICTION_LOG, "request_id bigint"), "request_id", "left_anti")
@@ -115,6 +114,11 @@ def write_prediction_log(
     return workspace.read(PREDICTION_LOG, records.schema)
 
 
+def _model(workspace: Workspace, data_dir: str, trained: bool, settings: Settings) -> tuple[Transformer, str]:
+    chosen = settings.changed({"model_dir": workspace.root}) if trained else settings
+    return served_model(workspace.spark, data_dir, chosen)
+
+
 def _calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     calls = read_table(spark, data_dir, "api_calls").where(f"endpoint = {text(endpoint)}")
     return spread(drop_copies(calls.select("call_id", "body"), ["call_id"]), "call_id")

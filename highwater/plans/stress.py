@@ -13,6 +13,7 @@ from highwater.functions.ratings import default_profile
 from highwater.functions.sql import with_columns
 from highwater.operators import perturbation, stress
 from highwater.runtime import small_table
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model
 from highwater.sources.tables import labelled_surveys, read_table
 from highwater.sources.workspace import Workspace
@@ -25,38 +26,47 @@ ROBUSTNESS_REPORT = "evaluation/robustness.json"
 _SECTIONS = {"noise": "noise", "drop": "lost_values", "scale": "scale_shift"}
 
 
-def inject_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+def inject_noise(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Copy every survey with normal noise of 10% and of 20% of each factor's deviation, kept within its range."""
     surveys = with_columns(read_table(spark, data_dir, "surveys", KEY), default_profile())
-    return perturbation.noisy_copies(surveys, KEY).selectExpr(KEY, "noise_percent", *FACTORS)
+    copies = perturbation.noisy_copies(surveys, KEY, settings.stress_percents, settings.seed)
+    return copies.selectExpr(KEY, "noise_percent", *FACTORS)
 
 
-def dropout_and_refill(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropout_and_refill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Copy every survey with 10% and with 20% of its factors, drawn at random, replaced by their medians."""
     surveys = with_columns(read_table(spark, data_dir, "surveys", KEY), default_profile())
-    return perturbation.dropout_copies(surveys, KEY).selectExpr(KEY, "drop_percent", "n_dropped", "dropped", *FACTORS)
+    copies = perturbation.dropout_copies(surveys, KEY, settings.stress_percents, settings.seed)
+    return copies.selectExpr(KEY, "drop_percent", "n_dropped", "dropped", *FACTORS)
 
 
-def noise_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def noise_stress_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Trace the current model's weighted F1 over four noise levels, with five trials each."""
-    return stress.noise_stress(_complete_surveys(spark, data_dir), KEY, "level", current_model(spark, data_dir))
+    surveys, model = _complete_surveys(spark, data_dir), current_model(spark, data_dir, settings)
+    return stress.noise_stress(surveys, KEY, "level", model, settings.noise_percents, seed=settings.seed)
 
 
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank all features by how much the current model loses when each is held at its median."""
-    surveys, model = labelled_surveys(spark, data_dir, KEY), current_model(spark, data_dir)
-    return stress.ablation(surveys, "level", model, stress.seen_medians(surveys, model))
+    surveys, model = labelled_surveys(spark, data_dir, KEY), current_model(spark, data_dir, settings)
+    medians = stress.seen_medians(surveys, model)
+    return stress.ablation(surveys, "level", model, medians, settings.ablation_metric).drop("n")
 
 
-def robustness_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def robustness_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure the current model under noise, lost values, scale shift and extreme profiles, and give a verdict."""
-    surveys = _complete_surveys(spark, data_dir)
-    return publish_robustness(Workspace(spark, out_dir), surveys, "level", current_model(spark, data_dir))
+    surveys, model = _complete_surveys(spark, data_dir), current_model(spark, data_dir, settings)
+    return publish_robustness(Workspace(spark, out_dir), surveys, "level", model, settings)
 
 
-def publish_robustness(workspace: Workspace, surveys: DataFrame, label: str, model: Transformer) -> DataFrame:
+def publish_robustness(
+    workspace: Workspace, surveys: DataFrame, label: str, model: Transformer, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Store any model's robustness report as JSON, warn unless it is ROBUST, and return its lines."""
-    report = stress.robustness(surveys, KEY, label, model)
+    levels = (settings.stress_percents, settings.scale_shifts)
+    report = stress.robustness(surveys, KEY, label, model, settings.seed, *levels)
     lines, sections = sorted(report.collect()), defaultdict(dict)
     for line in lines:
         sections[_SECTIONS.get(line.variant.partition("_")[0], line.variant)][line.variant] = line.asDict()

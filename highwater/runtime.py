@@ -21,16 +21,27 @@ from highwater.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SETTINGS_ROWS = 100_000
 
-# The JVM never compiles a method longer than 8,000 bytes. Expressions over twenty factors
-# can exceed that, and then run far faster as several small methods than as one fused stage.
-METHOD_LIMIT_SETTING = "spark.sql.codegen.hugeMethodLimit"
-METHOD_LIMIT = "8000"
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a method longer than 8,000 bytes. Expressions over twenty factors
+    # can exceed that, and then run far faster as several small methods than as one fused stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Spark cuts no splits below 4 MB, although a far smaller piece of ratings is worth a task of its own.
 _MIN_SPLIT_BYTES = 4 << 20
 _MIN_TASK_BYTES = 64 << 10
 _MAX_SPREAD_TASKS = 64
 _MAX_BUCKETS = 100_000
+_MAX_CONCURRENT_ACTIONS = 6
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -38,19 +49,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     builder = SparkSession.builder.appName("highwater")
     if master:
         builder = builder.master(master)
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    }
-    return tuned(builder.config(map=defaults | (settings or {})).getOrCreate())
+    return builder.config(map=SESSION_DEFAULTS | STATE_ON_DISK | (settings or {})).getOrCreate()
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """Keep generated code small enough to be compiled, unless the session says otherwise."""
-    if spark.conf.get(METHOD_LIMIT_SETTING, None) is None:
-        spark.conf.set(METHOD_LIMIT_SETTING, METHOD_LIMIT)
-    return spark
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session for running a stream, with defaults to suit that. The original is left as it is.
+
+    Every shuffle partition has a state store to commit in each batch, so one machine gets only one per core.
+    """
+    partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    copy = spark.newSession()
+    for key, value in (SESSION_DEFAULTS | STATE_ON_DISK | partitions | spark.conf.getAll).items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    return copy
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -151,8 +163,8 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    """Run independent Spark actions, a few side by side, and return their results in order."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from highwater.errors import MissingOutputError, SettingsError
 from highwater.ml.stored import StoredModel, parse_models
+from highwater.runtime import collect_settings, small_table
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.model_store import load_model
 from highwater.sources.tables import read_table
 from highwater.sources.workspace import Workspace
@@ -17,8 +20,8 @@ UNKNOWN_VERSION = "unknown"
 # The name under which training stores the model that it registers.
 FINAL_MODEL = "final"
 
-# An aggregate over registry entries: the version trained last, the greatest on a tie.
-_CURRENT_VERSION = "max_by(model_version, struct(trained_at, model_version))"
+# What entries of trained models have beyond delivered ones: their name in the model store, and whether they took over.
+_OWN_FIELDS = "stored_as string, promoted boolean"
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
@@ -26,16 +29,30 @@ def stored_models(spark: SparkSession, data_dir: str) -> list[StoredModel]:
     return parse_models(read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "model_terms"))
 
 
-def current_model(spark: SparkSession, data_dir: str) -> StoredModel:
-    return stored_models(spark, data_dir)[-1]
+def served_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> tuple[Transformer, str]:
+    """The model to answer with, verified if it was trained here, and its version.
 
+    That is the delivered model trained last, unless the settings name a folder with a registry of its own.
+    """
+    if not settings.model_dir:
+        if settings.model_name:
+            raise SettingsError("A model_name needs the model_dir that holds it")
+        model = stored_models(spark, data_dir)[-1]
+        return model, model.version
+    workspace = Workspace(spark, settings.model_dir)
+    if settings.model_name:
+        return load_model(workspace, settings.model_name), settings.model_name
+    entry = entry_in_use(workspace)
+    if entry and entry.stored_as:
+        return load_model(workspace, entry.stored_as), entry.model_version
+    for model in stored_models(spark, data_dir) if entry else ():
+        if model.version == entry.model_version:
+            return model, model.version
+    raise MissingOutputError(f"{workspace.root} has no model in use")
 
-def served_model(workspace: Workspace, data_dir: str, trained: bool) -> tuple[Transformer, str]:
-    """The model to answer with and its version: the current one or, if `trained`, the workspace's verified own."""
-    if trained:
-        return load_model(workspace, FINAL_MODEL), registered_version(workspace)
-    model = current_model(workspace.spark, data_dir)
-    return model, model.version
+
+def current_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Transformer:
+    return served_model(spark, data_dir, settings)[0]
 
 
 def upsert_entries(workspace: Workspace, entries: DataFrame) -> DataFrame:
@@ -49,8 +66,26 @@ def upsert_entries(workspace: Workspace, entries: DataFrame) -> DataFrame:
     return workspace.publish(REGISTRY, entries.coalesce(1))
 
 
-def registered_version(workspace: Workspace) -> str:
-    """The current version in the workspace's registry, or "unknown" if there is none."""
+def registry_entries(workspace: Workspace) -> list[Row]:
     if not workspace.find(REGISTRY):
-        return UNKNOWN_VERSION
-    return workspace.read(REGISTRY).selectExpr(_CURRENT_VERSION).collect()[0][0] or UNKNOWN_VERSION
+        return []
+    own_fields = small_table(workspace.spark, [], _OWN_FIELDS)
+    return collect_settings(workspace.read(REGISTRY).unionByName(own_fields, allowMissingColumns=True))
+
+
+def entry_in_use(workspace: Workspace) -> Row | None:
+    """The entry promoted last or else the delivered one trained last, with the greatest version on a tie."""
+    eligible = (entry for entry in registry_entries(workspace) if entry.promoted is not False)
+    return max(eligible, key=lambda entry: (bool(entry.promoted), entry.trained_at, entry.model_version), default=None)
+
+
+def entry_of_final_model(workspace: Workspace) -> Row | None:
+    """The entry of the last run that trained and stored all candidates in this workspace."""
+    entries = (entry for entry in registry_entries(workspace) if entry.stored_as == FINAL_MODEL)
+    return max(entries, key=lambda entry: entry.trained_at, default=None)
+
+
+def registered_version(workspace: Workspace) -> str:
+    """The version in use in the workspace's registry, or "unknown" if there is none."""
+    entry = entry_in_use(workspace)
+    return entry.model_version if entry else UNKNOWN_VERSION

@@ -24,6 +24,10 @@ def write_split(workspace: Workspace, split: Split) -> None:
     workspace.write_document(CUT_POINTS, {"cut_points": split.cuts, "levels": LEVELS})
 
 
+def has_split(workspace: Workspace) -> bool:
+    return workspace.has_document(CUT_POINTS)
+
+
 def read_side(workspace: Workspace, side: str) -> DataFrame:
     """The stored train or test rows. Fails if they are absent, lack a factor or carry a row total."""
     header = workspace.read(SIDES[side]).columns

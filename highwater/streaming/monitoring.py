@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import FACTORS, LEVELS, UNCERTAIN
+from highwater.domain import CONFIDENCE_FLOOR, FACTORS, LEVELS
 from highwater.functions.levels import served_class
 from highwater.functions.ratings import in_range
 from highwater.functions.sql import aggregate
 from highwater.operators import logs
 from highwater.operators.drift import StabilityBaseline
-from highwater.operators.outcomes import REPORTED_LEVEL, labelled_reports
 from highwater.runtime import for_each, small_table
+from highwater.settings import DEFAULTS, Settings
 from highwater.sources.registry import current_model
 from highwater.sources.tables import REQUEST_TIME, once_per_request, read_table
 from highwater.sources.workspace import Workspace
+from highwater.streaming.matching import SERVED_CLASSES, cell_changes
 from highwater.streaming.replay import replay
 from highwater.streaming.sinks import Following, KeyedTable, Streams
 
 DAILY_STABILITY = "live/daily_stability"
-MATCHES = "live/matched_outcomes"
 CONFUSION = "live/confusion"
 HOURLY_LOG = "live/hourly_log"
 UNREADABLE_LINES = "live/unreadable_lines"
@@ -33,20 +33,22 @@ def stream_daily_stability(spark: SparkSession, data_dir: str, out_dir: str | No
 
     A request belongs to the day on which it was rated, so a late one revises a past day.
     """
-    workspace, baseline = Workspace(spark, out_dir), StabilityBaseline.fit(
-        read_table(spark, data_dir, "surveys"), FACTORS
-    )
+    workspace = Workspace(spark, out_dir)
+    baseline = StabilityBaseline.fit(read_table(spark, data_dir, "surveys"), FACTORS)
     return follow_stability(replay(workspace, data_dir, "live_inputs"), baseline, Streams(workspace)).finish()
 
 
-def stream_outcome_confusion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_outcome_confusion(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Match the streams of live inputs and of outcomes, keep the confusion matrix current, and return it.
 
     Returns twelve counts: each reported level against each served class, UNCERTAIN included.
     """
     workspace = Workspace(spark, out_dir)
     inputs, outcomes = for_each(spark, lambda name: replay(workspace, data_dir, name), ["live_inputs", "outcomes"])
-    return follow_confusion(inputs, outcomes, current_model(spark, data_dir), Streams(workspace)).finish()
+    model = current_model(spark, data_dir, settings)
+    return follow_confusion(inputs, outcomes, model, Streams(workspace), settings.confidence_floor).finish()
 
 
 def stream_log_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,33 +65,21 @@ def follow_stability(inputs: DataFrame, baseline: StabilityBaseline, streams: St
     return Following([streams.on_change(indices, DAILY_STABILITY, table.upsert)], table.read)
 
 
-def follow_confusion(inputs: DataFrame, outcomes: DataFrame, model: Transformer, streams: Streams) -> Following:
+def follow_confusion(
+    inputs: DataFrame, outcomes: DataFrame, model: Transformer, streams: Streams, floor: float = CONFIDENCE_FLOOR
+) -> Following:
     """Count each request with an outcome in one cell, and move it when a later report corrects the outcome.
 
-    Both streams update one small state row per request, so either side may come first and
-    neither copies nor repeated reports add state, as they would in a stream-to-stream join.
+    A batch touches only the state of its own requests and the twelve counts, however old the stream is.
     """
-    workspace = streams.workspace
-    answers = model.transform(inputs.where(in_range())).selectExpr("request_id", f"{served_class()} AS served_class")
-    events = answers.unionByName(labelled_reports(outcomes), allowMissingColumns=True)
-    known = aggregate(events, ["request_id"], {"served_class": "max(served_class)", "report": "max(report)"})
-    matched = known.selectExpr("request_id", f"{REPORTED_LEVEL} AS actual", "served_class").dropna()
-
-    cells = [(actual, served, 0) for actual in LEVELS for served in (*LEVELS, UNCERTAIN)]
-    zeros = small_table(workspace.spark, cells, "actual string, served_class string, n bigint")
-    matches = KeyedTable(workspace, MATCHES, ["request_id"], matched.schema)
-    counts = KeyedTable(workspace, CONFUSION, _CELL, zeros.schema)
-
-    def added_up(parts: DataFrame) -> DataFrame:
-        return aggregate(zeros.union(parts), _CELL, {"n": "sum(n)"})
-
-    def move_requests(changed: DataFrame, batch_id: int) -> None:
-        matches.upsert(changed, batch_id)
-        before, arrived = f"batch_id < {batch_id}", matches.read(f"batch_id = {batch_id}")
-        moves = arrived.selectExpr(*_CELL, "1L").union(matches.read(before, among=arrived).selectExpr(*_CELL, "-1L"))
-        counts.upsert(added_up(counts.read(before).union(moves)), batch_id)
-
-    return Following([streams.on_change(matched, CONFUSION, move_requests)], lambda: added_up(counts.read()))
+    scored = model.transform(inputs.where(in_range()))
+    answers = scored.selectExpr("request_id", f"{served_class(floor)} AS served_class")
+    counts = aggregate(cell_changes(answers, outcomes), _CELL, {"n": "sum(change)"})
+    table = KeyedTable(streams.workspace, CONFUSION, _CELL, counts.schema)
+    cells = [(actual, served, 0) for actual in LEVELS for served in SERVED_CLASSES]
+    zeros = small_table(streams.workspace.spark, cells, counts.schema)
+    query = streams.on_change(counts, CONFUSION, table.upsert)
+    return Following([query], lambda: aggregate(zeros.union(table.read()), _CELL, {"n": "sum(n)"}))
 
 
 def follow_log(lines: DataFrame, streams: Streams) -> Following:

@@ -6,6 +6,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from highwater.runtime import stream_session
+from highwater.sources.files import Files
 from highwater.sources.tables import SCHEMAS, read_table, table_path
 from highwater.sources.workspace import Workspace
 
@@ -14,19 +16,27 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def replay(workspace: Workspace, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream an input table, with its declared schema, in about `batches` batches.
+    """Stream an input table, with its declared schema, in up to `batches` batches.
 
-    A folder of enough files is streamed where it lies, and files added later are picked up by
-    the next run. Spark cannot cut a batch within a file, so a table of fewer files is first
-    copied into consecutive pieces, once per workspace.
+    A folder is streamed where it lies, however few files it has, and the next run picks up those
+    added since. Spark can neither stream a lone file nor end a batch inside it, so every state of
+    such a file that the workspace has not seen is cut into pieces there, and these are streamed.
     """
-    table, folder, copy = read_table(workspace.spark, data_dir, name), table_path(data_dir, name), f"arrivals/{name}"
-    if not workspace.find(copy) and len(table.inputFiles()) < batches:
-        with workspace.new_version(copy) as pieces:
-            table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(pieces)
-    folder = workspace.find(copy) or folder
-    files = len(workspace.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    return workspace.spark.readStream.schema(SCHEMAS[name]).option(
-        "maxFilesPerTrigger", files_per_batch
-    ).parquet(folder)
+    source = table_path(data_dir, name)
+    options = {}
+    if stamp := Files(workspace.spark, source).stamp(source):
+        source, options = _cut_into_pieces(workspace, data_dir, name, stamp, batches), {"recursiveFileLookup": True}
+    files = len(workspace.spark.read.schema(SCHEMAS[name]).parquet(source, **options).inputFiles())
+    options["maxFilesPerTrigger"] = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
+    return stream_session(workspace.spark).readStream.schema(SCHEMAS[name]).options(**options).parquet(source)
+
+
+def _cut_into_pieces(workspace: Workspace, data_dir: str, name: str, stamp: str, pieces: int) -> str:
+    """Rows that a changed file repeats arrive twice, like any redelivery, and the jobs count them once."""
+    arrivals = workspace.path(f"arrivals/{name}")
+    if not workspace.files.exists(f"{arrivals}/_{stamp}"):
+        table = read_table(workspace.spark, data_dir, name)
+        writer = table.write.mode("append").option("maxRecordsPerFile", math.ceil(table.count() / pieces))
+        writer.parquet(f"{arrivals}/{stamp}")
+        workspace.files.write_text(f"{arrivals}/_{stamp}", "")
+    return arrivals

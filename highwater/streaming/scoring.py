@@ -5,54 +5,72 @@ from __future__ import annotations
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from highwater.domain import PROBABILITIES
+from highwater.domain import CONFIDENCE_FLOOR, FACTORS, PROBABILITIES
 from highwater.functions.levels import answer, risk_score, served_class
 from highwater.functions.ratings import in_range, offence
-from highwater.functions.sql import aggregate, aliased, text
-from highwater.sources.registry import current_model
+from highwater.functions.sql import aggregate, aliased, struct, text
+from highwater.settings import DEFAULTS, Settings
+from highwater.sources.registry import current_model, served_model
 from highwater.sources.tables import REQUEST_TIME, once_per_request
 from highwater.sources.workspace import Workspace
 from highwater.streaming.replay import replay
 from highwater.streaming.sinks import Following, KeyedTable, Streams
 
-PREDICTIONS = "live/predictions"
-QUARANTINE = "live/quarantine"
+# The partitions `kind=predictions` and `kind=quarantine` of this table are committed together.
+REQUESTS = "live/requests"
 DISTRICT_RISK = "live/district_risk"
 
-_REQUEST = ("request_id", "district_id", f"{REQUEST_TIME} AS request_time")
+_REQUEST = {"request_id": "request_id", "district_id": "district_id", "request_time": REQUEST_TIME}
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Score the live inputs as a stream, each request once however late its copies come; return all predictions."""
-    workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
-    return follow_requests(
-        replay(workspace, data_dir, "live_inputs"), model, model.version, Streams(workspace)
-    ).finish()
+    workspace, (model, version) = Workspace(spark, out_dir), served_model(spark, data_dir, settings)
+    inputs = replay(workspace, data_dir, "live_inputs")
+    return follow_requests(inputs, model, version, Streams(workspace), settings.confidence_floor).finish()
 
 
-def stream_district_risk_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_district_risk_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Keep a table of each district's latest assessment from the stream of live inputs, and return it.
 
     A late, older request never replaces a newer one.
     """
-    workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir)
-    return follow_district_risk(replay(workspace, data_dir, "live_inputs"), model, Streams(workspace)).finish()
+    workspace, model = Workspace(spark, out_dir), current_model(spark, data_dir, settings)
+    inputs = replay(workspace, data_dir, "live_inputs")
+    return follow_district_risk(inputs, model, Streams(workspace), settings.confidence_floor).finish()
 
 
-def follow_requests(inputs: DataFrame, model: Transformer, version: str, streams: Streams) -> Following:
-    """Append each in-range request's answer to the predictions, and each other request to the quarantine."""
-    columns = aliased({"model_version": text(version)} | answer())
-    answers = once_per_request(_scored(inputs, model)).selectExpr("request_id", "district_id", "request_time", *columns)
-    refused = once_per_request(inputs.where(f"NOT {in_range()}").selectExpr("*", *aliased(offence())))
-    queries = [streams.append(answers, PREDICTIONS), streams.append(refused, QUARANTINE)]
-    return Following(queries, lambda: streams.appended(PREDICTIONS, answers.schema))
+def follow_requests(
+    inputs: DataFrame, model: Transformer, version: str, streams: Streams, floor: float = CONFIDENCE_FLOOR
+) -> Following:
+    """Append each in-range request's answer to the predictions, and each other request to the quarantine.
+
+    One query reads and deduplicates for both. A quarantined row has its ratings and its offence in `refusal`.
+    """
+    refusal = struct(offence() | {factor: factor for factor in FACTORS})
+    scored = model.transform(inputs.selectExpr("*", f"IF({in_range()}, NULL, {refusal}) AS refusal"))
+    served = {"model_version": text(version)} | answer(floor)
+    answers = {name: f"IF(refusal IS NULL, {value}, NULL)" for name, value in served.items()}
+    rows = once_per_request(scored.selectExpr(*aliased(_REQUEST | answers), "refusal"))
+    rows = rows.selectExpr("*", "IF(refusal IS NULL, 'predictions', 'quarantine') AS kind")
+
+    def predictions() -> DataFrame:
+        return streams.appended(REQUESTS, rows.schema).where("kind = 'predictions'").select(*_REQUEST, *served)
+
+    return Following([streams.append(rows, REQUESTS, "kind")], predictions)
 
 
-def follow_district_risk(inputs: DataFrame, model: Transformer, streams: Streams) -> Following:
+def follow_district_risk(
+    inputs: DataFrame, model: Transformer, streams: Streams, floor: float = CONFIDENCE_FLOOR
+) -> Following:
     """Upsert each district's newest request. A maximum ignores copies and late arrivals, and is combined map-side."""
     newest = f"max(struct(request_time, request_id, {', '.join(PROBABILITIES)}))"
     districts = aggregate(_scored(inputs.where("district_id IS NOT NULL"), model), ["district_id"], {"newest": newest})
-    verdict = aliased({"served_class": served_class(), "risk_score": risk_score()})
+    verdict = aliased({"served_class": served_class(floor), "risk_score": risk_score()})
     risks = districts.select("district_id", "newest.*").selectExpr(
         "district_id", "request_id", "request_time", *verdict
     )
@@ -61,4 +79,4 @@ def follow_district_risk(inputs: DataFrame, model: Transformer, streams: Streams
 
 
 def _scored(inputs: DataFrame, model: Transformer) -> DataFrame:
-    return model.transform(inputs.where(in_range())).selectExpr(*_REQUEST, *PROBABILITIES)
+    return model.transform(inputs.where(in_range())).selectExpr(*aliased(_REQUEST), *PROBABILITIES)

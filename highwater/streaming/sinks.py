@@ -5,22 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from highwater.functions.sql import over
-from highwater.runtime import is_local, small_table
+from highwater.runtime import small_table
 from highwater.sources.workspace import Workspace
 
 COMPACT_EVERY = 20
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -46,11 +40,9 @@ class KeyedTable:
         else:
             self.workspace.append(self.name, stamped)
 
-    def read(self, batches: str = "true", among: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally as a condition on `batch_id` leaves them, or for some keys only."""
-        changes = self._changes().where(batches)
-        wanted = changes if among is None else changes.join(among, list(self.keys), "left_semi")
-        return self._latest(wanted).selectExpr(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self._changes()).selectExpr(*self.schema.names)
 
     def _changes(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
@@ -58,9 +50,8 @@ class KeyedTable:
         return self.workspace.read(self.name, schema) if exists else small_table(self.workspace.spark, [], schema)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return changes.selectExpr(
-            "*", f"row_number() {over(self.keys, 'batch_id DESC')} AS _age"
-        ).where("_age = 1").drop("_age")
+        aged = changes.selectExpr("*", f"row_number() {over(self.keys, 'batch_id DESC')} AS _age")
+        return aged.where("_age = 1").drop("_age")
 
 
 @dataclass(frozen=True)
@@ -73,9 +64,10 @@ class Streams:
     workspace: Workspace
     interval: str | None = None
 
-    def append(self, rows: DataFrame, name: str) -> StreamingQuery:
+    def append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append a stream to a Parquet table, exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", self.workspace.path(name)), name)
+        writer = rows.writeStream.format("parquet").option("path", self.workspace.path(name))
+        return self._start(writer.partitionBy(*partition_by), name)
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
         """The rows that `append` has committed."""
@@ -86,19 +78,8 @@ class Streams:
         return self._start(groups.writeStream.outputMode("update").foreachBatch(handle), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        conf, wanted = self.workspace.spark.conf, _state_settings(self.workspace.spark)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # A query takes a copy of the session's settings when it starts.
-        defaults = {key: value for key, value in wanted.items() if conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                conf.set(key, value)
-            return writer.trigger(**trigger).option(
-                "checkpointLocation", self.workspace.path(f"checkpoints/{name}")
-            ).start()
-        finally:
-            for key in defaults:
-                conf.unset(key)
+        return writer.trigger(**trigger).start(checkpointLocation=self.workspace.path(f"checkpoints/{name}"))
 
 
 @dataclass(frozen=True)
@@ -123,9 +104,3 @@ class Following:
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Every shuffle partition has a state store to commit in each batch, so one machine gets only one per core."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return _STATE_ON_DISK | ({"spark.sql.shuffle.partitions": cores} if is_local(spark) else {})

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 
 from highwater.domain import FACTORS, LEVELS
 from highwater.operators import attribution
@@ -68,8 +69,9 @@ def test_any_transformer_is_explained_like_a_stored_model(spark, awkward):
     profiles = spark.createDataFrame(brute_force.filled(districts_in(awkward)).reset_index())
     background = [attribution.Background([4.0] * 20, 0.25), attribution.Background([6.0] * 20, 0.75)]
     model = current_model(spark, awkward)
+    opaque = PipelineModel([SQLTransformer(statement="SELECT * FROM __THIS__"), model])
     in_arrays, in_rows = (
-        attribution.shapley_values(profiles, "district_id", own, background) for own in (model, PipelineModel([model]))
+        attribution.shapley_values(profiles, "district_id", own, background) for own in (model, opaque)
     )
     assert_same_rows(in_arrays.toArrow(), in_rows.toArrow())
 
@@ -118,7 +120,7 @@ def test_centres_lie_at_the_mean_of_their_nearest_surveys(run, supplied):
     assert centres.squared_error.sum() <= 0.85 * np.square(points - points.mean()).to_numpy().sum()
 
 
-def test_profiles_that_the_seeding_sample_misses_still_get_centres(spark):
+def test_rare_profiles_still_get_centres(spark):
     rows = spark.range(1000).selectExpr("id", "double(IF(id < 3, id + 1, 0)) AS x")
-    centres = typical_profiles(rows, "id", ["x"], seeding_rows=5)
+    centres = typical_profiles(rows, "id", ["x"])
     assert [(centre.profile, centre.members) for centre in centres] == [([0], 997), ([1], 1), ([2], 1), ([3], 1)]

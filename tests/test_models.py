@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from highwater.domain import FACTORS, LEVELS, PROBABILITIES
 from highwater.ml.linear import BalancedLogistic
 from highwater.ml.transforms import DomainFeatures, FeatureSelector, MedianImputer, OutlierCapper
 from highwater.ml.trees import BoostedTrees, RandomForest
 from highwater.ml.validation import cross_validate
+from highwater.operators.metrics import ACCURACY
 from highwater.plans import custom_stages, features, preparation, training
 from highwater.runtime import small_table
 from highwater.sources.model_store import load_model
@@ -72,6 +74,24 @@ def test_ensembles_learn_rings_whatever_the_layout(spark, learner):
     assert first.equals(second)
 
 
+@pytest.mark.parametrize("learner", ENSEMBLES, ids=["forest", "boosted"])
+def test_a_pattern_of_twenty_rows_in_forty_thousand_is_learned(spark, learner):
+    rows = spark.range(40_000).selectExpr(
+        "id",
+        "array(double(id % 50), double(id DIV 50 % 40)) AS vector",
+        "CASE WHEN id % 2000 = 1999 THEN 'High' WHEN id % 50 < 25 THEN 'Low' ELSE 'Medium' END AS level",
+    )
+    found = frame(learner.fit(rows).transform(rows.where("id < 2000")), "id")
+    assert (brute_force.top_levels(found[SHARES]) == found.level).all()
+
+
+def test_boosting_samples_only_beyond_its_bound(spark):
+    rows = spark.range(300).selectExpr("id", "array(id % 7D) AS vector", "IF(id % 7 < 3, 'Low', 'High') AS level")
+    learners = (BoostedTrees("id", "level", 2, False, iterations=3, max_fit_rows=bound) for bound in (10**6, 300, 200))
+    unbounded, at_the_bound, sampled = (learner.fit(rows).trees for learner in learners)
+    assert unbounded.equals(at_the_bound) and not unbounded.equals(sampled)
+
+
 @pytest.mark.parametrize("learner", [*ENSEMBLES, BalancedLogistic("level")], ids=["forest", "boosted", "logistic"])
 def test_a_few_rows_of_one_level_are_enough_to_fit(spark, learner):
     rows = spark.range(3).selectExpr("id", "array(1D, 0D) AS vector", "'Low' AS level")
@@ -123,3 +143,39 @@ def test_user_stages_are_validated_stored_and_explained(run, supplied):
     assert set(ranking.index) == set(FACTORS)
     assert (ranking.cv_mean > 0.55).all()
     assert "meteorology" in load_model(result.workspace, "custom").stages[-2].centres
+
+
+class AddColumn(Transformer):
+    def __init__(self, expression):
+        super().__init__()
+        self.expression = expression
+
+    def _transform(self, table):
+        return table.selectExpr("*", self.expression)
+
+
+class CentreBurden(Estimator):
+    def __init__(self):
+        super().__init__()
+        self.sizes = []
+
+    def _fit(self, table):
+        size, mean = table.selectExpr("count(*)", "avg(burden)").first()
+        self.sizes.append(size)
+        return AddColumn(f"burden - {mean}D AS excess")
+
+
+def test_plain_user_stages_classifier_and_rule_are_fitted_inside_each_fold(spark, supplied, workspace, caplog):
+    centring, size = CentreBurden(), len(brute_force.labelled(supplied))
+    ranking = custom_stages.fit_with_user_stages(
+        spark,
+        supplied,
+        workspace.root,
+        stages=[AddColumn(f"{' + '.join(FACTORS)} AS burden"), centring],
+        new_features=["excess"],
+        classifier=DecisionTreeClassifier(maxDepth=3),
+        rule=f"100 * {ACCURACY}",
+    )
+    assert 80 < ranking.first().cv_mean <= 100
+    assert len(centring.sizes) == 6 and sum(centring.sizes) == 5 * size
+    assert "not stored" in caplog.text and not workspace.find("models/custom")

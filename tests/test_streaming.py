@@ -32,17 +32,27 @@ def deliver(folder: Path, piece: int) -> None:
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_resumed_job_takes_in_only_what_is_new(spark, awkward, workspace, tmp_path, job):
+def test_a_job_resumed_on_one_file_and_on_two_takes_in_all_that_is_new(spark, awkward, workspace, tmp_path, job):
     for name in samples.default_rows().keys() - STREAMED:
         samples.write_table(tmp_path / f"{name}.parquet", name, samples.default_rows()[name])
-    for piece in range(1, PIECES):
-        deliver(tmp_path, piece)
-    job(spark, str(tmp_path), workspace.root)
-    deliver(tmp_path, 0)
-    resumed = job(spark, str(tmp_path), workspace.root)
+    for pieces in ([3], [1], [0, 2]):
+        for piece in pieces:
+            deliver(tmp_path, piece)
+        resumed = job(spark, str(tmp_path), workspace.root)
     assert_same_rows(resumed.toArrow(), run_sql(load_statements()[job.__name__], awkward))
 
 
+def test_a_lone_file_is_read_in_batches_and_again_once_it_has_grown(spark, awkward, tables, workspace):
+    rows, before = samples.default_rows()["live_inputs"], spark.conf.getAll
+    data_dir = tables(live_inputs=rows[:100])
+    scoring.stream_score_requests(spark, data_dir, workspace.root)
+    assert workspace.files.names_in(workspace.path(f"checkpoints/{scoring.REQUESTS}/commits")) == ["0", "1", "2"]
+    samples.write_table(Path(data_dir, "live_inputs.parquet"), "live_inputs", rows)
+    resumed = scoring.stream_score_requests(spark, data_dir, workspace.root)
+    assert_same_rows(resumed.toArrow(), run_sql(load_statements()["stream_score_requests"], awkward))
+    assert spark.conf.getAll == before
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, awkward, workspace, monkeypatch):
     upsert = KeyedTable.upsert
 
@@ -60,7 +70,8 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, awkward, w
 
 def test_bad_input_is_set_aside_once(spark, run, awkward):
     requests = brute_force.read(awkward, "live_inputs")
-    refused = spark.read.parquet(run(scoring.stream_score_requests, awkward).workspace.path(scoring.QUARANTINE))
+    stored = spark.read.parquet(run(scoring.stream_score_requests, awkward).workspace.path(scoring.REQUESTS))
+    refused = stored.where("kind = 'quarantine' AND refusal.bad_factor IS NOT NULL")
     assert by_key(refused, "request_id").keys() == set(requests.index) - set(brute_force.in_range(requests).index)
     unreadable = run(monitoring.stream_log_monitor, awkward).workspace.path(monitoring.UNREADABLE_LINES)
     assert spark.read.parquet(unreadable).count() == 3
