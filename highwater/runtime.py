@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -142,6 +143,19 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def broadcast_by_value(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size with the code of its class, so executors do not need this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled:
+    def __init__(self, content: bytes):
+        self._content = content
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)
+
+
 def frozen(report: DataFrame) -> DataFrame:
     """Compute a report of a few lines once, for several uses."""
     return small_table(report.sparkSession, report.collect(), report.schema)
