@@ -60,7 +60,8 @@ class PassageIndex:
             some = passages[first : first + _ALIGNED_AT_ONCE]
             edits, ends = self._align(letters, some, diagonals[first : first + _ALIGNED_AT_ONCE])
             holders = np.searchsorted(starts, ends - (self._lengths[some] + 1) // 2, "right") - 1
-            for holder, passage, count in np.column_stack([holders, some, edits])[edits <= self._budgets[some]].tolist():
+            matches = np.column_stack([holders, some, edits])[edits <= self._budgets[some]]
+            for holder, passage, count in matches.tolist():
                 fewest[holder, passage] = min(count, fewest.get((holder, passage), count))
         return ((holder, self.passages[passage], count) for (holder, passage), count in fewest.items())
 

@@ -18,7 +18,7 @@ from highwater.llm import arrays
 from highwater.llm.blocks import BLOCK_BYTES, Blocks, Columns
 from highwater.llm.vocabulary import Vocabulary
 from highwater.operators.joins import salted_join
-from highwater.runtime import Scratch, drop_finished_shuffles, durable
+from highwater.runtime import Scratch, broadcast_by_value, drop_finished_shuffles, durable
 
 CHUNK_BYTES = 512
 
@@ -40,7 +40,7 @@ def encode_documents(
     Repeated rows get equal results. Other columns pass through, unless they are named like these two.
     """
     spark = docs.sparkSession
-    shared, blocks = spark.sparkContext.broadcast(vocabulary), Blocks(docs, block_bytes)
+    shared, blocks = broadcast_by_value(spark, vocabulary), Blocks(docs, block_bytes)
     with Scratch("zstd") as scratch:
         uses = scratch.keep(blocks.map(partial(_count_chunks, chunk_bytes), "digest binary, uses long"))
         # Ownership goes by a hash, so that no block ends up encoding all the common chunks.
@@ -56,7 +56,7 @@ def encode_documents(
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text that a column of token ids stands for, special tokens included. Null gives an empty text."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = broadcast_by_value(spark, vocabulary)
 
     def of_batch(lists: pa.Array) -> pa.Array:
         parts = arrays.portions(lists.value_lengths().fill_null(0).to_numpy(), _DECODED_AT_ONCE)
@@ -111,7 +111,9 @@ def repair_joins(chunks: Sequence[bytes], encodings: Sequence[list[int]], vocabu
 
 def _ends_word(content: bytes, offset: int) -> bool:
     """Whether white space begins here. No token spans such a place, and neither side bears on the other's tokens."""
-    return content[offset] in b" \n" and not content[max(offset - 3, 0) : offset].decode(errors="replace")[-1:].isspace()
+    if content[offset] not in b" \n":
+        return False
+    return not content[max(offset - 3, 0) : offset].decode(errors="replace")[-1:].isspace()
 
 
 def _count_chunks(chunk_bytes: int, texts: pa.Array) -> Columns:

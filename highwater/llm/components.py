@@ -55,7 +55,8 @@ def _flattened(parents: DataFrame, size: int, scratch: Scratch) -> DataFrame:
 def _lifted(rows: DataFrame, column: str, salt: str, forest: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in `column` by their parents, where they have one."""
     parents = forest.toDF(column, "parent")
-    joined = salted_join(rows, parents, column, salt, "left") if size > MIN_LANE_ROWS else rows.join(parents, column, "left")
+    may_be_hot = size > MIN_LANE_ROWS
+    joined = salted_join(rows, parents, column, salt, "left") if may_be_hot else rows.join(parents, column, "left")
     return joined.withColumn(column, F.coalesce("parent", column)).drop("parent")
 
 

@@ -17,7 +17,7 @@ from highwater.llm.alignment import PassageIndex, gram_length
 from highwater.llm.arrays import text_portions
 from highwater.llm.tables import document_key, packed, unpacked
 from highwater.operators.joins import salted_join
-from highwater.runtime import Scratch, durable
+from highwater.runtime import Scratch, broadcast_by_value, durable
 
 # The passages indexed and broadcast together. At the default length their index takes about 60 MB at most.
 PASSAGES_PER_SCAN = 4_000
@@ -64,15 +64,15 @@ def find_quotes(
     Its distinct passages are counted, then broadcast in groups of about `passages_per_scan`, each
     for one scan of the documents. No text is shuffled, and no match within the budget is missed.
     """
-    context, texts = docs.sparkSession.sparkContext, docs.select(document_key(), F.col("text").alias("text"))
+    spark, texts = docs.sparkSession, docs.select(document_key(), F.col("text").alias("text"))
     found = texts.selectExpr("document", "string(NULL) AS passage", "int(NULL) AS edits").schema
     with Scratch() as scratch:
         items = scratch.keep(_item_passages(benchmark, matching))
         passages = items.select("passage").distinct()
         scans, matches = max(math.ceil(passages.count() / passages_per_scan), 1), []
         for scan in range(scans):
-            group = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan)
-            indexes = context.broadcast(_indexes([row.passage for row in group.collect()], matching.max_edit_rate))
+            group = passages.where(F.pmod(F.xxhash64("passage"), F.lit(scans)) == scan).collect()
+            indexes = broadcast_by_value(spark, _indexes([row.passage for row in group], matching.max_edit_rate))
             matches.append(scratch.keep(texts.mapInArrow(partial(_search, indexes), found)))
             indexes.destroy()
         quotes = salted_join(reduce(DataFrame.union, matches), items, "passage", "document")
@@ -127,5 +127,6 @@ def _search(indexes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             if matches := [match for index in indexes.value for match in index.search(texts)]:
                 holders, passages, edits = zip(*matches)
                 documents = batch["document"].take([first + holder for holder in holders])
-                yield pa.record_batch({"document": documents, "passage": passages, "edits": pa.array(edits, pa.int32())})
+                columns = {"document": documents, "passage": passages, "edits": pa.array(edits, pa.int32())}
+                yield pa.record_batch(columns)
             first += len(portion)

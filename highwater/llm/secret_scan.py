@@ -92,7 +92,8 @@ def _scanned(rules: Sequence[SecretRule]) -> Column:
         return [(version, *span) for version in versions for span in by_version[version].spans(content)]
 
     def of_batch(contents: pa.Array, versions: pa.Array) -> pa.Array:
-        return pa.array([scan(content.as_py() or "", own.as_py()) for content, own in zip(contents, versions)], findings)
+        found = [scan(content.as_py() or "", own.as_py()) for content, own in zip(contents, versions)]
+        return pa.array(found, findings)
 
     return F.arrow_udf(of_batch, _FINDINGS)("text", "versions")
 

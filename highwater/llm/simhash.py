@@ -11,11 +11,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from highwater.functions.sql import aggregate
 from highwater.llm.components import component_roots
 from highwater.llm.tables import document_key, packed, unpacked
 from highwater.llm.vantage import VantageTree, close_pairs, depth_for
 from highwater.operators.joins import salted_join
-from highwater.runtime import Scratch, durable
+from highwater.runtime import Scratch, broadcast_by_value, durable
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -25,9 +26,11 @@ _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
 _MIN_SHARD_FINGERPRINTS = 1 << 11
 # The tree of shards has at most 2^18 leaves and is fitted on about 24 fingerprints for each. That bounds
-# the sample at 50 MB and the tree at 3 MB. The sample balances the shards and has no bearing on results.
+# the sample at 50 MB, and all that is broadcast at a few. The sample only balances the shards.
 _MAX_DEPTH = 18
 _SAMPLE_PER_SHARD = 24
+# The visitors of a busy shard are dealt over lanes of this many times its size, each with a copy of the residents.
+_LANE_SHARDS = 4
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -87,9 +90,9 @@ def link_fingerprints(
     lower-numbered ones whose boundary it overlaps. Each shard searches a tree of its own residents
     and reduces the pairs that it finds to a spanning forest.
     """
-    context = fingerprints.sparkSession.sparkContext
-    tree = _shard_tree(fingerprints, shard_size, context.defaultParallelism)
-    shared = context.broadcast(tree)
+    spark = fingerprints.sparkSession
+    tree = _shard_tree(fingerprints, shard_size, spark.sparkContext.defaultParallelism)
+    shared = broadcast_by_value(spark, tree)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,8 +103,13 @@ def link_fingerprints(
                 yield pa.record_batch(visits).filter(shards <= homes[asking])
 
     routed = fingerprints.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, resident boolean")
-    shards = routed.repartition(1 << tree.depth, "shard").groupBy("shard")
-    return shards.applyInArrow(lambda shard: _spanning_links(shard, max_distance), "a long, b long")
+    with Scratch() as scratch:
+        routed = scratch.keep(routed)
+        loads = aggregate(routed, ["shard"], {"lanes": f"ceil(count(*) / {_LANE_SHARDS * shard_size})"})
+        lanes = "explode(IF(resident, sequence(0, lanes - 1), array(pmod(xxhash64(fingerprint), lanes)))) AS lane"
+        laid_out = routed.join(F.broadcast(loads), "shard").selectExpr("shard", "fingerprint", "resident", lanes)
+        groups = laid_out.repartition(1 << tree.depth, "shard", "lane").groupBy("shard", "lane")
+        return durable(groups.applyInArrow(lambda lane: _spanning_links(lane, max_distance), "a long, b long"))
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:

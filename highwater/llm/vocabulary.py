@@ -54,7 +54,7 @@ class Vocabulary:
         return self._general.encode(text, add_special_tokens=False).ids
 
     def decode(self, ids: pa.ListArray) -> list[str]:
-        """The text of each list of ids. Null lists are empty, unknown ids are skipped, broken characters become U+FFFD."""
+        """The text of each list of ids. Null is empty, unknown ids are skipped, broken characters become U+FFFD."""
         known = ids.flatten().fill_null(-1).to_numpy()
         known = np.where((known >= 0) & (known < len(self._pieces)), known, len(self._pieces))
         data, bounds = flat_bytes(self._piece_array.take(known))
@@ -92,7 +92,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and all(re.fullmatch("[!-~]+", token["content"]) for token in settings["added_tokens"])
-        and not any(token[option] for token in settings["added_tokens"] for option in ("lstrip", "rstrip", "single_word"))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )
     if not plain:
         raise ValueError("Only byte-level BPE without normalisation, prefix space or dropout can be encoded in chunks")

@@ -40,7 +40,8 @@ def awkward_rows() -> list[tuple[int | None, str | None]]:
     texts += [original] * 5 + [edited(original, n, 1 + n % 3) for n in range(15)]
     texts += [*ODD_TEXTS, f"{prose(3, 50)} {prose(4, 30)} {prose(3, 50)}", f"{prose(5, 30_000)} {passage}"]
     twice = (900, prose(6, 70))
-    return [*enumerate(texts), twice, twice, (901, prose(7, 70)), (901, prose(8, 70)), (None, prose(9, 70)), (None, None)]
+    odd_ids = [(901, prose(7, 70)), (901, prose(8, 70)), (None, prose(9, 70)), (None, None)]
+    return [*enumerate(texts), twice, twice, *odd_ids]
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

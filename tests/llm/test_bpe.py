@@ -59,7 +59,8 @@ def test_joins_are_repaired_wherever_they_fall(vocabulary, tokenizer, chunks):
 
 def test_every_character_is_split_off_as_the_tokenizer_does(vocabulary, tokenizer):
     points = [*range(0xD800), *range(0xE000, 0x34000)]
-    texts = ["".join(f"{chr(point)}'s {chr(point)}1\n\n{chr(point)}" for point in points[at : at + 64]) for at in range(0, len(points), 64)]
+    contexts = [f"{chr(point)}'s {chr(point)}1\n\n{chr(point)}" for point in points]
+    texts = ["".join(contexts[at : at + 64]) for at in range(0, len(points), 64)]
     expected = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts)]
     assert [hex(ord(text[0])) for text, ids in zip(texts, expected) if vocabulary.encode(text) != ids] == []
 

@@ -44,7 +44,8 @@ def test_search_equals_full_alignment(rate):
     texts = ["", "ab" * 200]
     for passage in passages * 15:
         n_edits = max(edit_budget(len(passage), rate) + rng.randint(-1, 2), 0)
-        texts.append(prose(rng.random(), rng.randrange(3)) + damaged(passage, rng, n_edits) + prose(0, rng.randrange(2)))
+        before = prose(rng.random(), rng.randrange(3))
+        texts.append(before + damaged(passage, rng, n_edits) + prose(0, rng.randrange(2)))
     distances = [(n, passage, fewest_edits(passage, text)) for n, text in enumerate(texts) for passage in passages]
     index = PassageIndex(passages, min(gram_length(len(passage), rate) for passage in passages), rate)
     assert set(index.search(texts)) == {match for match in distances if match[2] <= edit_budget(len(match[1]), rate)}

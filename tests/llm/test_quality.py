@@ -27,7 +27,7 @@ def test_measures_equal_direct_counts(spark):
         assert row["n_symbols"] == sum(letter in "#*$%&|<>" for letter in text)
         assert row["n_dup_lines"] == len(lines) - len(set(lines))
         assert row["n_repeat_words"] == len(in_repeats(words, 3))
-        assert row["repeat_chars"] == sum(len(words[place]) for place in in_repeats(words, QualityRules.min_repeat_words))
+        assert row["repeat_chars"] == sum(len(words[at]) for at in in_repeats(words, QualityRules.min_repeat_words))
         assert not row["longest_repeat"] or in_repeats(words, row["longest_repeat"])
         assert not in_repeats(words, row["longest_repeat"] + 1)
 

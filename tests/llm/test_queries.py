@@ -20,7 +20,6 @@ from highwater.llm.sharding import assign_shards
 from highwater.llm.simhash import group_near_copies
 from highwater.llm.substring_dedup import remove_repeated_passages
 from highwater.llm.suffix_dedup import remove_repeated_bytes
-from highwater.runtime import small_table
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, by_key
 
@@ -33,7 +32,7 @@ OPERATORS = {
     "slot": lambda docs: assign_shards(docs, 3),
     "fingerprint": group_near_copies,
     "ids": lambda docs: bpe.encode_documents(docs, queries.load_vocabulary()),
-    "contaminated": lambda docs: flag_contaminated(docs, small_table(docs.sparkSession, [(1, ITEM)], "item_id long, text string")),
+    "contaminated": lambda docs: flag_contaminated(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "base_failed": assess_quality,
     "findings": lambda docs: scan_history(docs, Ledger(docs.sparkSession)),
     "n_lines": remove_repeated_lines,
@@ -97,7 +96,8 @@ def test_reports_digest_the_operators_outputs(spark, tmp_path):
         (len(ids), digest(",".join(map(str, ids))), digest(text), 0),
         (0, digest(""), digest(""), 0),
     ]
-    assert [row[:3] for row in report(queries.rendezvous_sharding)] == [(59, zlib.crc32(text.encode()), "key"), (16, 0, "key")]
+    placed = [row[:3] for row in report(queries.rendezvous_sharding)]
+    assert placed == [(59, zlib.crc32(text.encode()), "key"), (16, 0, "key")]
     assert report(queries.simhash_near_dedup)[1] == ("0" * 16, 2)
 
 
@@ -116,11 +116,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         *[twice, twice, (9, None), (None, prose(16, 80))],
     ]
     expected = {1: rows[0][1], 2: prose(12, 80), 5: rows[4][1], 8: twice[1], None: prose(16, 80)}
-    found, vocabulary = by_key(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)), "doc_id"), queries.load_vocabulary()
+    found = by_key(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)), "doc_id")
+    vocabulary = queries.load_vocabulary()
     assert {key: (row.ids, row.n_chars) for key, row in found.items()} == {
         key: (vocabulary.encode(text), len(text)) for key, text in expected.items()
     }
-    assert {(row.round_trip, row.kept, row.kept_text, row.row, row.document) for row in found.values()} == {(True, *["own"] * 4)}
+    assert all(row.round_trip for row in found.values())
+    assert {(row.kept, row.kept_text, row.row, row.document) for row in found.values()} == {("own",) * 4}
 
 
 def test_the_pipeline_accepts_an_empty_corpus(spark, tmp_path):

@@ -29,7 +29,8 @@ def test_slots_are_gapless_whatever_the_keys_and_partitions(spark):
     found = in_order(assign_shards(documents(spark, rows), 4))
     assert found == in_order(assign_shards(documents(spark, rows, partitions=5), 4))
     sizes = Counter(row["shard"] for row in found)
-    assert sorted((row["shard"], row["slot"]) for row in found) == [(n, slot) for n in range(4) for slot in range(sizes[n])]
+    gapless = [(shard, slot) for shard in range(4) for slot in range(sizes[shard])]
+    assert sorted((row["shard"], row["slot"]) for row in found) == gapless
     assert len({(row["doc_id"], row["shard"]) for row in found}) == len({doc_id for doc_id, _ in rows})
 
 

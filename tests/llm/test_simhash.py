@@ -74,13 +74,15 @@ def test_the_tree_prunes_most_leaves():
 def test_links_reach_across_shard_boundaries(spark):
     points = clustered_fingerprints(1_500)
     signed = points.view(np.int64).tolist()
-    links = link_fingerprints(small_table(spark, zip(signed), "fingerprint long"), 2, shard_size=50).collect()
-    assert components(signed, links) == components(signed, [(signed[a], signed[b]) for a, b in all_close_pairs(points, 2)])
+    links = link_fingerprints(small_table(spark, zip(signed), "fingerprint long"), 2, shard_size=10).collect()
+    all_links = [(signed[a], signed[b]) for a, b in all_close_pairs(points, 2)]
+    assert components(signed, links) == components(signed, all_links)
 
 
 def test_union_find_follows_chains_stars_and_cycles(spark):
     shuffled = random.Random(0).sample(range(100), 100)
-    links = [*zip(shuffled, shuffled[1:]), *((n, 250) for n in range(200, 240)), (-1, -2), (-2, -3), (-3, -1), (500, 500)]
+    star, cycles = [(n, 250) for n in range(200, 240)], [(-1, -2), (-2, -3), (-3, -1), (500, 500)]
+    links = [*zip(shuffled, shuffled[1:]), *star, *cycles]
     expected = components({node for link in links for node in link}, links)
     found = component_roots(small_table(spark, links * 2, "a long, b long")).collect()
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in expected.items() if node != root)

@@ -62,11 +62,13 @@ def test_shrunk_rates_are_close_to_the_posterior_under_the_true_prior(spark):
 
 
 def test_no_pages_give_no_verdicts(spark):
-    assert judge_urls(small_table(spark, [], "url string"), small_table(spark, [], "url string, bad boolean")).count() == 0
+    nothing = small_table(spark, [], "url string, bad boolean")
+    assert judge_urls(nothing, nothing).count() == 0
 
 
 def test_a_page_takes_the_labels_of_its_document(spark):
     urls = ["http://a/en/1", "http://a/2.html?p=1", "http://a/3/", "http://a/4", "http://1/", None]
-    labels = small_table(spark, [(1, 1, 0), (2, 0, None), (3, 1, 1), (None, 0, 1)], "doc_id long, quality int, toxic int")
+    rows = [(1, 1, 0), (2, 0, None), (3, 1, 1), (None, 0, 1)]
+    labels = small_table(spark, rows, "doc_id long, quality int, toxic int")
     found = page_outcomes(small_table(spark, enumerate(urls), "page_id long, url string"), labels)
     assert dict(found.collect()) == dict(zip(urls, [False, True, True]))
