@@ -1,4 +1,4 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations only."""
+"""Removing lines that repeat across a corpus, exactly or nearly."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from highwater.functions.sql import aggregate, with_columns_once
-from highwater.llm.minhash import LineSimilarity, similar_line_roots
+from highwater.llm.line_similarity import LineSimilarity
+from highwater.llm.minhash import similar_line_roots
 from highwater.llm.tables import document_key, packed, unpacked
+from highwater.operators.joins import lookup_side
 from highwater.runtime import Scratch, drop_finished_shuffles, durable
 
 _BLANKS = r"' \t\r\u000b\u000c'"
@@ -18,6 +20,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
 
     Lines end at a line feed and are compared without the white space around them. A group is all
     that a chain of alike lines reaches, within one document or across many. Blank lines always stay.
+    All of this runs in DataFrame operations, unless `similarity` is an `ArrowLineSimilarity`.
 
     Adds `n_lines` (those that are not blank), `n_removed` and `kept_text`. A null text stays null
     and has no lines; a text that loses every line becomes empty. Null ids come last, and equal
@@ -29,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
         drop_finished_shuffles(docs.sparkSession)
         firsts = lines.select("id", "first")
         losers = _all_but_first(firsts, similar_line_roots(lines, similarity), scratch)
-        places = firsts.join(losers.hint("shuffle_hash"), "id", "anti").select("first.*")
+        places = firsts.join(lookup_side(scratch.keep(losers)), "id", "anti").select("first.*")
         kept = durable(places.groupBy("document").agg(F.collect_list("position").alias("kept")))
     drop_finished_shuffles(docs.sparkSession)
     rows = packed(docs, document_key()).join(kept.hint("shuffle_hash"), "document", "left")
@@ -44,18 +47,21 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct `line` with the place where it `first` occurs, a unique `id`, and the `part` that stores it.
 
-    Much-copied lines get the smallest ids. They tend to be the originals of their near copies, and so make the best leaders.
+    Much-copied lines get the smallest ids. They tend to be the originals of their near copies, and so
+    make the best leaders.
     """
     pieces = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("position", "piece"))
-    lines = pieces.selectExpr("struct(document, position) AS place", f"btrim(piece, {_BLANKS}) AS line").where("line != ''")
+    trimmed = pieces.selectExpr("struct(document, position) AS place", f"btrim(piece, {_BLANKS}) AS line")
+    lines = trimmed.where("line != ''")
     counted = aggregate(lines, ["line"], {"first": "min(place)", "copies": "count(*)"})
     rarity = "shiftleft(bigint(63 - floor(log2(copies))), 56)"
-    return counted.selectExpr("spark_partition_id() AS part", f"{rarity} + monotonically_increasing_id() AS id", "line", "first")
+    identity = ["spark_partition_id() AS part", f"{rarity} + monotonically_increasing_id() AS id"]
+    return counted.selectExpr(*identity, "line", "first")
 
 
 def _all_but_first(firsts: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of the lines that have an earlier one in their component."""
     members = roots.toDF("id", "root").union(roots.selectExpr("root AS id", "root").distinct())
-    members = scratch.keep(firsts.join(members.hint("shuffle_hash"), "id"))
+    members = scratch.keep(firsts.join(lookup_side(scratch.keep(members)), "id"))
     winners = members.groupBy("root").agg(F.min_by("id", "first").alias("id"))
     return members.select("id").join(winners, "id", "anti")

@@ -1,44 +1,20 @@
-"""Linking similar lines by MinHash banding and exact Jaccard similarity, in DataFrame operations only."""
+"""Linking alike lines through the buckets of MinHash bands, without listing all pairs of a bucket."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from highwater.functions.sql import aggregate, array, number, with_columns_once
+from highwater.functions.sql import aggregate
 from highwater.llm.components import component_roots
-from highwater.operators.joins import salted_join
+from highwater.llm.line_similarity import LineSimilarity
+from highwater.operators.joins import lookup_side, salted_join
 from highwater.runtime import Scratch, drop_finished_shuffles
 
-# Lines are cut as UTF-32, where a character is found without walking the line from its start.
-_CHAR_BYTES = 4
-# Shingles that share one exploded row, and so one lookup of their line in the aggregate.
-_SHINGLES_PER_ROW = 8
 # Lines on each side of one tile of a bucket's remaining comparisons.
 _TILE_LINES = 128
 
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Two lines are alike if their sets of `shingle_chars` characters have a Jaccard similarity of `threshold` or more.
-
-    They are compared if they agree in one of `bands` bands of `rows` MinHash values. The defaults
-    find 99.5% of the pairs right at the threshold and 99.998% at 0.9. A line shorter than a shingle
-    is like its exact copies only.
-    """
-
-    threshold: float = 0.8
-    shingle_chars: int = 8
-    bands: int = 10
-    rows: int = 4
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and min(self.shingle_chars, self.bands, self.rows) >= 1):
-            raise ValueError("The threshold must lie in (0, 1], and shingles, bands and rows cannot be empty")
-
-
 def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components of alike lines, as in `component_roots`.
 
@@ -48,51 +24,26 @@ def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFram
     bucket is then compared exhaustively, so the result is that of verifying every candidate pair.
     """
     with Scratch() as scratch:
-        members = scratch.keep(_shared_buckets(scratch.keep(_band_keys(lines, similarity))))
+        signed = scratch.keep(similarity.band_keys(lines))
+        drop_finished_shuffles(lines.sparkSession)
+        members = scratch.keep(_shared_buckets(signed, scratch))
+        scratch.release(signed)
         drop_finished_shuffles(lines.sparkSession)
-        texts = scratch.keep(lines.select("id", "line").join(members.select("id").distinct(), "id", "semi"))
-        roots = component_roots(_links_to_leaders(members, texts, similarity, scratch))
+        wanted = lookup_side(scratch.keep(members.select("id").distinct()))
+        texts = scratch.keep(lines.select("id", "line").join(wanted, "id", "semi"))
+        pairs = scratch.keep(members.where("id != leader").select("id", "leader").distinct().join(texts, "id"))
+        pairs = salted_join(pairs.toDF("a", "b", "line"), texts.toDF("b", "other_line"), "b", "a")
+        roots = component_roots(similarity.alike_pairs(pairs))
         unsettled = scratch.keep(_unsettled(members, roots, scratch).join(texts, "id"))
-        links = scratch.keep(_links_across_components(unsettled, similarity))
+        links = scratch.keep(similarity.links_in_tiles(*_tiled(unsettled)).distinct())
         return roots if links.isEmpty() else component_roots(links.union(roots))
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `buckets` of each line, one for each band.
-
-    A shingle is hashed once. Each row of a band orders the hashes by other leading bits, and each
-    band flips these bits with another mask.
-    """
-    width, slots = _CHAR_BYTES * similarity.shingle_chars, range(_SHINGLES_PER_ROW)
-    encoded = lines.selectExpr("part", "id", "encode(line, 'UTF-32') AS chars")
-    bounded = encoded.selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last")
-    strides = bounded.selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW})) AS at")
-    hashes = [f"xxhash64(substring(chars, least(at + {_CHAR_BYTES * n}, last), {width})) AS hash_{n}" for n in slots]
-    shift = 52 // similarity.rows
-
-    def least(band: int, row: int) -> str:
-        mask = (band << 64) // similarity.bands - (1 << 63) + 1
-        return "min(least(" + ", ".join(f"shiftleft(hash_{n}, {shift * row}) ^ {mask}L" for n in slots) + "))"
-
-    keys = (
-        f"xxhash64({band}, {', '.join(least(band, row) for row in range(similarity.rows))})"
-        for band in range(similarity.bands)
-    )
-    return aggregate(strides.selectExpr("part", "id", *hashes), ["part", "id"], {"buckets": array(keys)}).drop("part")
-
-
-def _shared_buckets(signed: DataFrame) -> DataFrame:
+def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of each `bucket` that has several, with its `leader` and `size`."""
     entries = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = aggregate(entries, ["bucket"], {"leader": "min(id)", "size": "count(*)"}).where("size > 1")
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
-
-
-def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    pairs = scratch.keep(members.where("id != leader").select("id", "leader").distinct().join(texts, "id"))
-    pairs = salted_join(pairs, texts.toDF("leader", "leader_line"), "leader", "id")
-    sets = {"own": _shingles("line", similarity), "other": _shingles("leader_line", similarity)}
-    return with_columns_once(pairs, sets).where(_alike("own", "other", similarity)).selectExpr("id AS a", "leader AS b")
+    return entries.join(lookup_side(scratch.keep(shared)), "bucket")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -101,39 +52,26 @@ def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
     The largest of them is the bucket's `core`; `strays` counts the members outside it.
     `earlier` lists the line's unsettled buckets with smaller keys.
     """
-    followers = members.where("size > 2 AND id != leader").join(roots.toDF("id", "root"), "id", "left")
+    followers = members.where("size > 2 AND id != leader").join(lookup_side(roots.toDF("id", "root")), "id", "left")
     followers = scratch.keep(followers.selectExpr("bucket", "id", "coalesce(root, id) AS root"))
     shape = {"core": "max_by(root, count)", "size": "sum(count)", "strays": "sum(count) - max(count)"}
     mixed = aggregate(followers.groupBy("bucket", "root").count(), ["bucket"], shape).where("strays > 0")
-    earlier = "collect_list(bucket) OVER (PARTITION BY id ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return salted_join(followers, scratch.keep(mixed), "bucket", "id").selectExpr("*", f"{earlier} AS earlier")
+    before = Window.partitionBy("id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    unsettled = salted_join(followers, scratch.keep(mixed), "bucket", "id")
+    return unsettled.withColumn("earlier", F.collect_list("bucket").over(before))
 
 
-def _links_across_components(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Compare every stray with the rest of its bucket, in tiles of bounded size and only in the first bucket they share."""
-    tile, rows, columns = ["bucket", "tile_row", "tile_column"], f"ceil(strays / {_TILE_LINES})", f"ceil(size / {_TILE_LINES})"
+def _tiled(unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lay each bucket's strays and all its members along the sides of a grid of tiles of bounded size."""
 
-    def tiled(members: DataFrame, row: str, column: str) -> DataFrame:
-        placed = members.selectExpr("*", f"{row} AS tile_row", f"{column} AS tile_column").repartition(*tile)
-        return with_columns_once(placed, {"shingles": _shingles("line", similarity)})
+    def own(count: str) -> str:
+        return f"pmod(xxhash64(id), ceil({count} / {_TILE_LINES}))"
 
-    strays = tiled(unsettled.where("root != core"), f"pmod(xxhash64(id), {rows})", f"explode(sequence(0, {columns} - 1))")
-    others = tiled(unsettled, f"explode(sequence(0, {rows} - 1))", f"pmod(xxhash64(id), {columns})")
-    due = "a.root != b.root AND (b.root = b.core OR a.id < b.id) AND NOT arrays_overlap(a.earlier, b.earlier)"
-    same_tile = " AND ".join(f"a.{key} = b.{key}" for key in tile)
-    linked = F.expr(f"{same_tile} AND {due} AND {_alike('a.shingles', 'b.shingles', similarity)}")
-    return strays.alias("a").join(others.alias("b").hint("merge"), linked).selectExpr("a.root AS a", "b.root AS b").distinct()
+    def every(count: str) -> str:
+        return f"explode(sequence(0, ceil({count} / {_TILE_LINES}) - 1))"
 
-
-def _shingles(line: str, similarity: LineSimilarity) -> str:
-    """The set of a line's shingles, as 64-bit hashes."""
-    width = _CHAR_BYTES * similarity.shingle_chars
-    starts = f"sequence(1, greatest(length(chars) - {width - 1}, 1), {_CHAR_BYTES})"
-    hashes = f"transform({starts}, at -> xxhash64(substring(chars, at, {width})))"
-    return f"array_distinct(transform(array(encode({line}, 'UTF-32')), chars -> {hashes})[0])"
-
-
-def _alike(left: str, right: str, similarity: LineSimilarity) -> str:
-    share = number(similarity.threshold / (1 + similarity.threshold))
-    needed = f"{share} * (size({left}) + size({right})) - 1e-6D"
-    return f"least(size({left}), size({right})) >= {needed} AND size(array_intersect({left}, {right})) >= {needed}"
+    strays = unsettled.where("root != core")
+    return (
+        strays.selectExpr("*", f"{own('strays')} AS tile_row", f"{every('size')} AS tile_column"),
+        unsettled.selectExpr("*", f"{every('strays')} AS tile_row", f"{own('size')} AS tile_column"),
+    )

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from highwater.llm.line_dedup import remove_repeated_lines
-from highwater.llm.minhash import LineSimilarity
+from highwater.llm.line_similarity import LineSimilarity
 from tests.llm.corpora import awkward_rows, components, documents, edited, in_order, prose
 
 BLANKS = " \t\r\x0b\x0c"
