@@ -15,6 +15,7 @@ from highwater.errors import HighwaterError
 from highwater.llm import bpe
 from highwater.llm.decontamination import flag_contaminated
 from highwater.llm.line_dedup import remove_repeated_lines
+from highwater.llm.line_similarity_arrow import ArrowLineSimilarity
 from highwater.llm.quality import assess_quality
 from highwater.llm.secret_rules import BASE_RULES
 from highwater.llm.secret_scan import Ledger, scan_history
@@ -118,7 +119,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """List the secrets in each document. With a `ledger_dir`, texts that earlier runs have seen are not scanned again."""
+    """List the secrets in each document. With a `ledger_dir`, texts that earlier runs saw are not scanned again."""
     scanned = scan_history(read_documents(spark, data_dir), Ledger(spark, ledger_dir))
     kinds = [rule.kind for rule in BASE_RULES]
     counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
@@ -128,7 +129,7 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = Non
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the lines that repeat an earlier one of the corpus, exactly or nearly."""
-    return remove_repeated_lines(read_documents(spark, data_dir)).drop("text")
+    return remove_repeated_lines(read_documents(spark, data_dir), ArrowLineSimilarity()).drop("text")
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,21 @@
 
 from itertools import combinations
 
+import pytest
+
 from highwater.llm.line_dedup import remove_repeated_lines
 from highwater.llm.line_similarity import LineSimilarity
+from highwater.llm.line_similarity_arrow import ArrowLineSimilarity
 from tests.llm.corpora import awkward_rows, components, documents, edited, in_order, prose
 
 BLANKS = " \t\r\x0b\x0c"
 
 
+@pytest.fixture(params=[LineSimilarity(), ArrowLineSimilarity()], ids=["sql", "arrow"])
+def deduplicated(request, spark):
+    return lambda rows: in_order(remove_repeated_lines(documents(spark, rows), request.param))
+
+
 def shingles(line):
     width = LineSimilarity.shingle_chars
     return {line[at : at + width] for at in range(max(len(line) - width + 1, 1))}
@@ -22,21 +30,21 @@ def texts_after_comparing_all_pairs(rows):
             if line.strip(BLANKS):
                 firsts.setdefault(line.strip(BLANKS), (row, position))
     sets, places = [shingles(line) for line in firsts], list(firsts.values())
-    pairs = (pair for pair in combinations(range(len(sets)), 2) if 0.8 <= len(sets[pair[0]]) / len(sets[pair[1]]) <= 1.25)
+    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if 0.8 <= len(sets[a]) / len(sets[b]) <= 1.25)
     links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     kept = {places[root] for root in components(range(len(sets)), links).values()}
     for row in rows:
         lines = enumerate((row[1] or "").split("\n"))
-        yield row[1] and "\n".join(line for position, line in lines if (row, position) in kept or not line.strip(BLANKS))
+        yield row[1] and "\n".join(line for at, line in lines if (row, at) in kept or not line.strip(BLANKS))
 
 
 def distinct_letters(first, count):
     return "".join(map(chr, range(0x20000 + first, 0x20000 + first + count)))
 
 
-def test_one_line_of_each_component_stays(spark):
+def test_one_line_of_each_component_stays(deduplicated):
     rows = awkward_rows() + [(1000, "Menu\n\n  Menu\r\n \nmenu\n"), (1001, "Menu")]
-    found = in_order(remove_repeated_lines(documents(spark, rows)))
+    found = deduplicated(rows)
     assert [row["kept_text"] for row in found] == list(texts_after_comparing_all_pairs(rows))
     assert [(row["n_lines"], row["n_removed"], row["kept_text"]) for row in found[-3:]] == [
         (0, 0, None),
@@ -45,21 +53,21 @@ def test_one_line_of_each_component_stays(spark):
     ]
 
 
-def test_links_that_bypass_a_buckets_leader_are_found(spark):
+def test_links_that_bypass_a_buckets_leader_are_found(deduplicated):
     original = prose(1, 60)
     cousins = [edited(original, n, 5) for n in range(200)]
     rows = list(enumerate(cousins + [cousin + "!" for cousin in cousins]))
     expected = list(texts_after_comparing_all_pairs(rows))
     assert 50 < sum(map(bool, expected)) <= 200
-    assert [row["kept_text"] for row in in_order(remove_repeated_lines(documents(spark, rows)))] == expected
+    assert [row["kept_text"] for row in deduplicated(rows)] == expected
 
 
-def test_pairs_right_at_the_threshold_are_found_and_those_below_it_stay(spark):
+def test_pairs_right_at_the_threshold_are_found_and_those_below_it_stay(deduplicated):
     extra = LineSimilarity.shingle_chars - 1
     texts = [
         f"{distinct_letters(100 * n, 50 + extra)}\n{distinct_letters(100 * n, shared + extra)}"
         for n, shared in enumerate([40] * 500 + [39] * 100)
     ]
-    removed = [row["n_removed"] for row in in_order(remove_repeated_lines(documents(spark, enumerate(texts))))]
+    removed = [row["n_removed"] for row in deduplicated(enumerate(texts))]
     assert sum(removed[:500]) >= 490
     assert sum(removed[500:]) == 0
