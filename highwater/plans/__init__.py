@@ -1,5 +1,5 @@
 """The batch jobs. Each takes a session and the folder of input tables, and returns its result.
 
 A job that stores something also takes `out_dir`; without one it writes to a new folder under
-`spark.checkpoint.dir`.
+`spark.checkpoint.dir`. Where a job takes `settings`, the numbers in its description are their defaults.
 """

@@ -29,6 +29,7 @@ from highwater.sources.workspace import Workspace
 REASONS = "retraining/reasons.json"
 NEW_DECISION = "retraining/new_model_decision.json"
 
+_MIN_OUTCOMES_PER_FOLD = 4
 _SCHEMA = (
     "request_id bigint, actual string, old_level string, new_level string, p_low double, p_medium double, "
     "p_high double, model_name string, training_samples bigint, old_f1 double, new_f1 double, promoted boolean"
@@ -49,13 +50,13 @@ def retrain_on_outcomes(
     after its data and settings, so a rerun trains and registers nothing new.
 
     Returns the held-out requests with both models' levels. There are no rows if the rule does not
-    fire, or if the outcomes are too few to give every fold a row of each level.
+    fire, or if there are fewer than four outcomes per fold to learn from.
     """
     workspace, classifiers = Workspace(spark, out_dir), classifiers or training.default_candidates(settings)
     decision = retraining_trigger(spark, data_dir, settings).first()
     workspace.write_document(REASONS, decision.asDict())
     upsert_entries(workspace, read_table(spark, data_dir, "model_registry"))
-    if not decision.retrain or decision.monitored < 4 * settings.folds:
+    if not decision.retrain or decision.monitored < _MIN_OUTCOMES_PER_FOLD * settings.folds:
         return small_table(spark, [], _SCHEMA)
 
     rows = _reported_requests(spark, data_dir)

@@ -39,7 +39,7 @@ def district_briefing(
     `n_reducing` counts the saved scenarios that lower the probability of High. The intervention's
     columns are null where none helps. The settings' `model_name` picks a candidate in place of the winner.
     """
-    models = trained_workspace(spark, data_dir, out_dir, settings)
+    models = trained_workspace(spark, data_dir, out_dir, settings, with_candidates=bool(settings.model_name))
     workspace, winner = Workspace(spark, out_dir), entry_in_use(models)
     model, floor = load_model(models, settings.model_name or winner.stored_as), settings.confidence_floor
     everywhere, districts = read_table(spark, data_dir, "districts"), valid_districts(spark, data_dir, _DISTRICT)
@@ -81,7 +81,7 @@ def audit_trained_models(
     A feature is held at its median over the capped train rows, and nothing is refitted. The final
     model's full statistical audit is stored, its ablation ranked by the settings' `ablation_metric`.
     """
-    models = trained_workspace(spark, data_dir, out_dir, settings)
+    models = trained_workspace(spark, data_dir, out_dir, settings, with_candidates=True)
     names = [*entry_of_final_model(models).candidates, FINAL_MODEL]
     loaded = dict(zip(names, for_each(spark, lambda name: load_model(models, name), names)))
     test = working_side(models, "test")

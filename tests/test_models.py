@@ -78,8 +78,8 @@ def test_ensembles_learn_rings_whatever_the_layout(spark, learner):
 def test_a_pattern_of_twenty_rows_in_forty_thousand_is_learned(spark, learner):
     rows = spark.range(40_000).selectExpr(
         "id",
-        "array(double(id % 50), double(id DIV 50 % 40)) AS vector",
-        "CASE WHEN id % 2000 = 1999 THEN 'High' WHEN id % 50 < 25 THEN 'Low' ELSE 'Medium' END AS level",
+        "array(id % 20D, id DIV 20 % 10D, id DIV 200 % 10D) AS vector",
+        "CASE WHEN id % 2000 = 1999 THEN 'High' WHEN id % 20 < 10 THEN 'Low' ELSE 'Medium' END AS level",
     )
     found = frame(learner.fit(rows).transform(rows.where("id < 2000")), "id")
     assert (brute_force.top_levels(found[SHARES]) == found.level).all()
