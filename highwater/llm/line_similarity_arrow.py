@@ -1,8 +1,8 @@
-"""The work on the shingles of lines in Python workers, where it costs far less than in SQL functions."""
+"""The work on the shingles of lines in numpy, where it costs far less than in SQL functions."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, product
 from operator import itemgetter
@@ -16,43 +16,52 @@ from highwater.functions.matrices import as_lists
 from highwater.llm import arrays
 from highwater.llm.line_similarity import TILE, LineSimilarity
 
-_PORTION_BYTES = 1 << 17
+_PORTION_CHARS = 1 << 17
+# Sorting keys hold a line's or pair's number above this many bits of a shingle's hash.
+_HASH_BITS = 44
+
+# The ends of a possible link, and their lines.
+Candidate = tuple[int, int, str, str]
 
 
 @dataclass(frozen=True)
 class ArrowLineSimilarity(LineSimilarity):
-    """The same similarity and recall as `LineSimilarity`, on Arrow batches. Shingles are verified as text."""
+    """The same similarity and recall as `LineSimilarity`, computed on Arrow batches."""
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
         def of_batch(texts: pa.Array) -> pa.Array:
-            portions = arrays.text_portions(texts, _PORTION_BYTES)
+            portions = arrays.text_portions(texts, _PORTION_CHARS)
             return as_lists(np.concatenate([self._keys(portion.to_pylist()) for portion in portions]))
 
         return lines.select("id", F.arrow_udf(of_batch, "array<long>")("line").alias("buckets"))
 
     def alike_pairs(self, pairs: DataFrame) -> DataFrame:
-        def of_batch(lines: pa.Array, other_lines: pa.Array) -> pa.Array:
-            sets = (map(self._shingle_set, side.to_pylist()) for side in (lines, other_lines))
-            return pa.array(map(self._alike_sets, *sets), pa.bool_())
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._verified(row for batch in batches for row in zip(*batch.to_pydict().values()))
 
-        return pairs.where(F.arrow_udf(of_batch, "boolean")("line", "other_line")).select("a", "b")
+        return pairs.select("a", "b", "line", "other_line").mapInArrow(run, "a long, b long")
 
     def links_in_tiles(self, strays: DataFrame, others: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, tile in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*TILE)):
-                if links := self._links(list(tile)):
-                    yield pa.record_batch(dict(zip("ab", zip(*links))))
+            tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*TILE))
+            return self._verified(candidate for _, tile in tiles for candidate in _due_in(list(tile)))
 
         sides = strays.withColumn("stray", F.lit(True)).union(others.withColumn("stray", F.lit(False)))
-        return sides.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(run, "a long, b long")
+        tiled = sides.drop("size", "strays").repartition(*TILE).sortWithinPartitions(*TILE)
+        return tiled.mapInArrow(run, "a long, b long")
 
-    def _keys(self, lines: list[str]) -> np.ndarray:
-        """A `lines x bands` matrix. Multiplying by an odd number permutes the 32-bit hashes of the shingles."""
+    def _hashes(self, lines: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all shingles, line after line, and how many each line has."""
         padded = [line.ljust(self.shingle_chars, "\n") for line in lines]
-        bounds = arrays.bounds_of(np.array([len(line) for line in padded]))
+        sizes = np.array([len(line) for line in padded])
         hashes = arrays.rolling_hashes(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"), self.shingle_chars)
-        hashes = hashes.astype(np.uint32)[arrays.window_starts(bounds, self.shingle_chars)[: len(hashes)]]
-        firsts = bounds[:-1] - (self.shingle_chars - 1) * np.arange(len(lines))
+        whole = arrays.window_starts(arrays.bounds_of(sizes), self.shingle_chars)
+        return hashes[whole[: len(hashes)]], sizes - self.shingle_chars + 1
+
+    def _keys(self, lines: list[str]) -> np.ndarray:
+        """A `lines x bands` matrix. Multiplying by an odd number permutes the 32-bit hashes of the shingles."""
+        hashes, counts = self._hashes(lines)
+        hashes, firsts = hashes.astype(np.uint32), arrays.bounds_of(counts)[:-1]
         factors = arrays.mixed(np.arange(1, self.rows * self.bands + 1, dtype=np.uint64)).astype(np.uint32) | 1
         minima = np.array([np.minimum.reduceat(hashes * factor, firsts) for factor in factors])
         keys = np.arange(self.bands, dtype=np.uint64)[:, None] << 32
@@ -60,22 +69,39 @@ class ArrowLineSimilarity(LineSimilarity):
             keys = arrays.mixed(keys ^ row)
         return keys.view(np.int64).T
 
-    def _links(self, tile: list[dict]) -> set[tuple[int, int]]:
-        sets, links = {line: self._shingle_set(line) for line in {row["line"] for row in tile}}, set()
-        strays, others = ([row for row in tile if row["stray"] == side] for side in (True, False))
-        for stray, other in product(strays, others):
-            roots = (stray["root"], other["root"])
-            apart = roots[0] != roots[1] and roots not in links
-            due = apart and (other["root"] == other["core"] or stray["id"] < other["id"])
-            if due and set(stray["earlier"]).isdisjoint(other["earlier"]):
-                if self._alike_sets(sets[stray["line"]], sets[other["line"]]):
-                    links.add(roots)
-        return links
-
-    def _shingle_set(self, line: str) -> set[str]:
-        width = self.shingle_chars
-        return {line[at : at + width] for at in range(max(len(line) - width + 1, 1))}
-
-    def _alike_sets(self, left: set[str], right: set[str]) -> bool:
-        needed = self.threshold / (1 + self.threshold) * (len(left) + len(right)) - 1e-6
-        return min(len(left), len(right)) >= needed and len(left) - len(left - right) >= needed
+    def _verified(self, candidates: Iterable[Candidate]) -> Iterator[pa.RecordBatch]:
+        """The links among candidates, taken in portions in which each distinct line is cut into shingles once."""
+        numbers, pairs, size = {}, [], 0
+        for a, b, *lines in candidates:
+            size += 1 + sum(len(line) for line in lines if line not in numbers)
+            pairs.append([a, b, *(numbers.setdefault(line, len(numbers)) for line in lines)])
+            if size >= _PORTION_CHARS:
+                yield self._links(numbers, np.array(pairs))
+                numbers, pairs, size = {}, [], 0
+        if pairs:
+            yield self._links(numbers, np.array(pairs))
+
+    def _links(self, lines: Iterable[str], pairs: np.ndarray) -> pa.RecordBatch:
+        hashes, counts = self._hashes(lines)
+        keys = _sorted_by_owner((hashes >> (64 - _HASH_BITS)).view(np.int64), counts)
+        owners, shingles = np.divmod(keys[arrays.changes(keys)], 1 << _HASH_BITS)
+        sizes, sides = np.bincount(owners), pairs[:, 2:]
+        firsts, totals, shared = arrays.bounds_of(sizes), sizes[sides].sum(axis=1), []
+        for part in arrays.portions(totals, _PORTION_CHARS):
+            both = sides[part].ravel()
+            keys = _sorted_by_owner(shingles[arrays.ranges(firsts[both], sizes[both])], totals[part])
+            shared.append(np.add.reduceat(~arrays.changes(keys), arrays.bounds_of(totals[part])[:-1], dtype=np.int64))
+        alike = np.concatenate(shared) >= self.threshold / (1 + self.threshold) * totals - 1e-6
+        return pa.record_batch({"a": pairs[alike, 0], "b": pairs[alike, 1]})
+
+
+def _sorted_by_owner(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.sort(np.repeat(np.arange(len(counts)) << _HASH_BITS, counts) | hashes)
+
+
+def _due_in(tile: list[dict]) -> Iterator[Candidate]:
+    strays, others = ([row for row in tile if row["stray"] == side] for side in (True, False))
+    for (stray, earlier), other in product([(stray, set(stray["earlier"])) for stray in strays], others):
+        if stray["root"] != other["root"] and earlier.isdisjoint(other["earlier"]):
+            if other["root"] == other["core"] or stray["id"] < other["id"]:
+                yield stray["root"], other["root"], stray["line"], other["line"]

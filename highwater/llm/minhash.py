@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from highwater.functions.sql import aggregate
 from highwater.llm.components import component_roots
 from highwater.llm.line_similarity import LineSimilarity
-from highwater.operators.joins import lookup_side, salted_join
+from highwater.operators.joins import salted_join
 from highwater.runtime import Scratch, drop_finished_shuffles
 
 # Lines on each side of one tile of a bucket's remaining comparisons.
@@ -26,10 +26,10 @@ def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFram
     with Scratch() as scratch:
         signed = scratch.keep(similarity.band_keys(lines))
         drop_finished_shuffles(lines.sparkSession)
-        members = scratch.keep(_shared_buckets(signed, scratch))
+        members = scratch.keep(_shared_buckets(signed))
         scratch.release(signed)
         drop_finished_shuffles(lines.sparkSession)
-        wanted = lookup_side(scratch.keep(members.select("id").distinct()))
+        wanted = members.select("id").distinct().hint("shuffle_hash")
         texts = scratch.keep(lines.select("id", "line").join(wanted, "id", "semi"))
         pairs = scratch.keep(members.where("id != leader").select("id", "leader").distinct().join(texts, "id"))
         pairs = salted_join(pairs.toDF("a", "b", "line"), texts.toDF("b", "other_line"), "b", "a")
@@ -39,11 +39,11 @@ def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFram
         return roots if links.isEmpty() else component_roots(links.union(roots))
 
 
-def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
+def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The members of each `bucket` that has several, with its `leader` and `size`."""
     entries = signed.select("id", F.explode("buckets").alias("bucket"))
     shared = aggregate(entries, ["bucket"], {"leader": "min(id)", "size": "count(*)"}).where("size > 1")
-    return entries.join(lookup_side(scratch.keep(shared)), "bucket")
+    return entries.join(shared.hint("shuffle_hash"), "bucket")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
@@ -52,7 +52,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFr
     The largest of them is the bucket's `core`; `strays` counts the members outside it.
     `earlier` lists the line's unsettled buckets with smaller keys.
     """
-    followers = members.where("size > 2 AND id != leader").join(lookup_side(roots.toDF("id", "root")), "id", "left")
+    followers = members.where("size > 2 AND id != leader").join(roots.toDF("id", "root"), "id", "left")
     followers = scratch.keep(followers.selectExpr("bucket", "id", "coalesce(root, id) AS root"))
     shape = {"core": "max_by(root, count)", "size": "sum(count)", "strays": "sum(count) - max(count)"}
     mixed = aggregate(followers.groupBy("bucket", "root").count(), ["bucket"], shape).where("strays > 0")
