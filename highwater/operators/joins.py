@@ -10,12 +10,6 @@ from highwater.functions.sql import first_match
 
 _SLOTS = 1024
 MIN_LANE_ROWS = 50_000
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def lookup_side(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A stored table of a few numeric columns, to be broadcast if a count finds it small and else hash-joined."""
-    return stored.hint("broadcast" if stored.count() <= max_rows else "shuffle_hash")
 
 
 def salted_join(
