@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highwater.functions.sql import aggregate, with_columns_once
+from highwater.functions.sql import aggregate, text, with_columns_once
 from highwater.llm.line_similarity import LineSimilarity
 from highwater.llm.minhash import similar_line_roots
 from highwater.llm.tables import document_key, packed, unpacked
 from highwater.runtime import Scratch, drop_finished_shuffles, durable
 
-_BLANKS = r"' \t\r\u000b\u000c'"
+_BLANKS = " \t\r\x0b\x0c"
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -36,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     drop_finished_shuffles(docs.sparkSession)
     rows = packed(docs, document_key()).join(kept.hint("shuffle_hash"), "document", "left")
     rows = with_columns_once(rows, {"lines": r"split(row.text, '\n')", "positions": "coalesce(kept, array())"})
-    blanks = f"array_compact(transform(lines, (line, position) -> IF(btrim(line, {_BLANKS}) = '', position, NULL)))"
+    blanks = f"array_compact(transform(lines, (line, position) -> IF({_unindented('line')} = '', position, NULL)))"
     rows = rows.withColumn("blanks", F.expr(blanks))
     n_lines = F.coalesce(F.size("lines") - F.size("blanks"), F.lit(0)).cast("long")
     kept_text = F.expr(r"array_join(transform(sort_array(positions || blanks), position -> lines[position]), '\n')")
@@ -50,14 +50,24 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     make the best leaders.
     """
     pieces = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("position", "piece"))
-    trimmed = pieces.selectExpr("struct(document, position) AS place", f"btrim(piece, {_BLANKS}) AS line")
-    lines = trimmed.where("line != ''")
+    filled = pieces.where(f"{_unindented('piece')} != ''")
+    lines = filled.selectExpr("struct(document, position) AS place", f"{_trimmed('piece')} AS line")
     counted = aggregate(lines, ["line"], {"first": "min(place)", "copies": "count(*)"})
     rarity = "shiftleft(bigint(63 - floor(log2(copies))), 56)"
     identity = ["spark_partition_id() AS part", f"{rarity} + monotonically_increasing_id() AS id"]
     return counted.selectExpr(*identity, "line", "first")
 
 
+def _unindented(line: str) -> str:
+    return f"trim(LEADING {text(_BLANKS)} FROM {line})"
+
+
+def _trimmed(line: str) -> str:
+    """Spark walks a whole line to trim its end, so that is done only where there is something to trim."""
+    padded = " OR ".join(f"endswith({line}, {text(blank)})" for blank in _BLANKS)
+    return f"IF({padded}, btrim({line}, {text(_BLANKS)}), {_unindented(line)})"
+
+
 def _all_but_first(firsts: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of the lines that have an earlier one in their component."""
     members = roots.toDF("id", "root").union(roots.selectExpr("root AS id", "root").distinct())

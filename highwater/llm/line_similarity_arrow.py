@@ -43,7 +43,7 @@ class ArrowLineSimilarity(LineSimilarity):
 
     def links_in_tiles(self, strays: DataFrame, others: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tiles = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*TILE))
+            tiles = groupby((row for batch in batches for row in _records(batch)), itemgetter(*TILE))
             return self._verified(candidate for _, tile in tiles for candidate in _due_in(list(tile)))
 
         sides = strays.withColumn("stray", F.lit(True)).union(others.withColumn("stray", F.lit(False)))
@@ -99,6 +99,13 @@ def _sorted_by_owner(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.sort(np.repeat(np.arange(len(counts)) << _HASH_BITS, counts) | hashes)
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Like `to_pylist`, several times faster."""
+    columns = {name: batch[name].to_numpy(zero_copy_only=False).tolist() for name in batch.column_names}
+    columns["earlier"] = [buckets.tolist() for buckets in columns["earlier"]]
+    return (dict(zip(columns, values)) for values in zip(*columns.values()))
+
+
 def _due_in(tile: list[dict]) -> Iterator[Candidate]:
     strays, others = ([row for row in tile if row["stray"] == side] for side in (True, False))
     for (stray, earlier), other in product([(stray, set(stray["earlier"])) for stray in strays], others):
