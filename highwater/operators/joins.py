@@ -21,13 +21,26 @@ def salted_join(
     and next to no shuffle. A slot far above the average is split into lanes, and its lookup rows
     are repeated in each. Whether the lookup is small enough to broadcast is left to Spark.
     """
-    slot = f"pmod(xxhash64({key}), {_SLOTS})"
-    loads = dict(facts.selectExpr(f"{slot} AS slot").groupBy("slot").count().collect())
-    lane_rows = max(min_lane_rows, 2 * sum(loads.values()) / _SLOTS)
-    hot = {number: math.ceil(load / lane_rows) for number, load in sorted(loads.items()) if load > lane_rows}
+    hot = _lanes_of_hot_slots(facts, key, min_lane_rows)
     if not hot:
         return facts.join(lookup, key, how)
-    lanes = first_match(((f"{slot} = {number}", str(count)) for number, count in hot.items()), "1")
+    lanes = first_match(((f"{_slot(key)} = {number}", str(count)) for number, count in hot.items()), "1")
     salted = facts.selectExpr("*", f"int(pmod(xxhash64({salt}), {lanes})) AS _lane")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
     return salted.join(repeated, [key, "_lane"], how).drop("_lane")
+
+
+def hot_keys(facts: DataFrame, key: str, min_lane_rows: int = MIN_LANE_ROWS) -> str | None:
+    """A condition that holds for the rows which `salted_join` would spread over lanes, if there are any."""
+    hot = _lanes_of_hot_slots(facts, key, min_lane_rows)
+    return f"{_slot(key)} IN ({', '.join(map(str, hot))})" if hot else None
+
+
+def _slot(key: str) -> str:
+    return f"pmod(xxhash64({key}), {_SLOTS})"
+
+
+def _lanes_of_hot_slots(facts: DataFrame, key: str, min_lane_rows: int) -> dict[int, int]:
+    loads = dict(facts.selectExpr(f"{_slot(key)} AS slot").groupBy("slot").count().collect())
+    lane_rows = max(min_lane_rows, 2 * sum(loads.values()) / _SLOTS)
+    return {number: math.ceil(load / lane_rows) for number, load in sorted(loads.items()) if load > lane_rows}
