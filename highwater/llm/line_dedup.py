@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highwater.functions.sql import aggregate, text, with_columns_once
+from highwater.functions.sql import aggregate, text, with_column_once, with_columns_once
 from highwater.llm.line_similarity import LineSimilarity
 from highwater.llm.minhash import similar_line_roots
+from highwater.llm.row_ids import picked, with_ids
 from highwater.llm.tables import document_key, packed, unpacked
 from highwater.runtime import Scratch, drop_finished_shuffles, durable
 
@@ -19,20 +20,22 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
 
     Lines end at a line feed and are compared without the white space around them. A group is all
     that a chain of alike lines reaches, within one document or across many. Blank lines always stay.
-    All of this runs in DataFrame operations, unless `similarity` is an `ArrowLineSimilarity`.
+    All of this runs in DataFrame operations.
 
     Adds `n_lines` (those that are not blank), `n_removed` and `kept_text`. A null text stays null
     and has no lines; a text that loses every line becomes empty. Null ids come last, and equal
     ids are ordered by a hash of their texts. Rows equal in id and text are one document and get
     equal results. Other columns pass through, unless they are named like these three.
     """
-    with Scratch("zstd") as scratch:
+    with Scratch() as scratch:
         lines = scratch.keep(_distinct_lines(docs), bucket_by="part")
         drop_finished_shuffles(docs.sparkSession)
-        firsts = lines.select("id", "first")
+        firsts = lines.drop("line")
         losers = _all_but_first(firsts, similar_line_roots(lines, similarity), scratch)
-        places = firsts.join(losers.hint("shuffle_hash"), "id", "anti").select("first.*")
-        kept = durable(places.groupBy("document").agg(F.collect_list("position").alias("kept")))
+        places = picked(firsts, losers, "anti").select("first.*").repartition("document")
+        # As in `_distinct_lines`, a leading hash speeds up the sort behind the aggregate.
+        listed = places.groupBy("document.content", "document").agg(F.collect_list("position").alias("kept"))
+        kept = durable(listed.select("document", "kept"))
     drop_finished_shuffles(docs.sparkSession)
     rows = packed(docs, document_key()).join(kept.hint("shuffle_hash"), "document", "left")
     rows = with_columns_once(rows, {"lines": r"split(row.text, '\n')", "positions": "coalesce(kept, array())"})
@@ -49,13 +52,14 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     Much-copied lines get the smallest ids. They tend to be the originals of their near copies, and so
     make the best leaders.
     """
-    pieces = docs.select(document_key(), F.posexplode(F.split("text", "\n")).alias("position", "piece"))
+    keyed = with_column_once(docs.select("doc_id", "text"), "document", document_key())
+    pieces = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "piece"))
     filled = pieces.where(f"{_unindented('piece')} != ''")
     lines = filled.selectExpr("struct(document, position) AS place", f"{_trimmed('piece')} AS line")
-    counted = aggregate(lines, ["line"], {"first": "min(place)", "copies": "count(*)"})
-    rarity = "shiftleft(bigint(63 - floor(log2(copies))), 56)"
-    identity = ["spark_partition_id() AS part", f"{rarity} + monotonically_increasing_id() AS id"]
-    return counted.selectExpr(*identity, "line", "first")
+    # The aggregate sorts by its keys, and with a hash in front it seldom has to compare texts.
+    hashed = lines.withColumn("hash", F.xxhash64("line"))
+    counted = aggregate(hashed, ["hash", "line"], {"first": "min(place)", "copies": "count(*)"})
+    return with_ids(counted, rank="63 - floor(log2(copies))").select("part", "id", "line", "first")
 
 
 def _unindented(line: str) -> str:
@@ -71,6 +75,6 @@ def _trimmed(line: str) -> str:
 def _all_but_first(firsts: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of the lines that have an earlier one in their component."""
     members = roots.toDF("id", "root").union(roots.selectExpr("root AS id", "root").distinct())
-    members = scratch.keep(firsts.join(members.hint("shuffle_hash"), "id"))
+    members = scratch.keep(picked(firsts, members).join(members, "id"))
     winners = members.groupBy("root").agg(F.min_by("id", "first").alias("id"))
     return members.select("id").join(winners, "id", "anti")

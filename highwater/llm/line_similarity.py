@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from highwater.functions.sql import aggregate, array, number, with_columns_once
 
-TILE = ["bucket", "tile_row", "tile_column"]
-
 # Lines are cut as UTF-32, where a character is found without walking the line from its start.
 _CHAR_BYTES = 4
-# Shingles that share one exploded row, and so one lookup of their line in the aggregate.
-_SHINGLES_PER_ROW = 8
+# The size of a line's bitmap of shingles, in 64-bit words.
+_BITMAP_WORDS = 32
+# Bins that an empty one tries in compiled code, before the far slower search through all of them.
+_QUICK_DONORS = 3
 
 
 @dataclass(frozen=True)
@@ -22,8 +22,8 @@ class LineSimilarity:
     """Lines are alike if their sets of shingles of `shingle_chars` characters reach a Jaccard `threshold`.
 
     They are compared if they agree in one of `bands` bands of `rows` MinHash values. The defaults
-    find 99.5% of the pairs right at the threshold and 99.998% at 0.9. A line shorter than a shingle
-    is like its exact copies only.
+    find about 99.5% of the pairs right at the threshold and nearly all at 0.9. A line shorter than
+    a shingle is like its exact copies only.
     """
 
     threshold: float = 0.8
@@ -38,55 +38,74 @@ class LineSimilarity:
     def band_keys(self, lines: DataFrame) -> DataFrame:
         """The `id` of each line and its `buckets`, one for each band. Bucketing by `part` spares a shuffle.
 
-        A shingle is hashed once. Each row of a band orders the hashes by other leading bits, and each
-        band flips these bits with another mask.
+        The signature is a one-permutation MinHash: every shingle is hashed once into one of its bins,
+        and each bin keeps its least hash. An empty bin borrows from the first filled one in a random
+        order of its own (Shrivastava 2017), so lines agree in a bin as often as their similarity says.
         """
-        width, slots = _CHAR_BYTES * self.shingle_chars, range(_SHINGLES_PER_ROW)
-        encoded = lines.selectExpr("part", "id", "encode(line, 'UTF-32') AS chars")
-        bounded = encoded.selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last")
-        strides = bounded.selectExpr("*", f"explode(sequence(1, last, {_CHAR_BYTES * _SHINGLES_PER_ROW})) AS at")
-        hashes = [f"xxhash64(substring(chars, least(at + {_CHAR_BYTES * n}, last), {width})) AS h{n}" for n in slots]
+        count = self.bands * self.rows
 
-        def least(band: int, row: int) -> str:
-            shift, mask = 52 // self.rows * row, (band << 64) // self.bands - (1 << 63) + 1
-            return "min(least(" + ", ".join(f"shiftleft(h{n}, {shift}) ^ {mask}L" for n in slots) + "))"
+        def filled(own: int) -> str:
+            order = [own, *(other for other in random.Random(own).sample(range(count), count) if other != own)]
+            searched = f"filter({array(map(str, order))}, donor -> bins[donor] IS NOT NULL)[0]"
+            return f"coalesce({', '.join(f'bins[{donor}]' for donor in [*order[: 1 + _QUICK_DONORS], searched])})"
 
         def key(band: int) -> str:
-            return f"xxhash64({band}, {', '.join(least(band, row) for row in range(self.rows))})"
+            return f"xxhash64({band}, {', '.join(filled(band * self.rows + row) for row in range(self.rows))})"
 
-        keys = {"buckets": array(map(key, range(self.bands)))}
-        return aggregate(strides.selectExpr("part", "id", *hashes), ["part", "id"], keys).drop("part")
+        encoded = lines.selectExpr("part", "id", "encode(line, 'UTF-32') AS chars")
+        starts = encoded.selectExpr("*", f"explode({self._starts}) AS at")
+        minima = _binned(starts.selectExpr("part", "id", f"{self._hash} AS hash"), "min(hash)", count)
+        return minima.selectExpr("id", f"{array(map(key, range(self.bands)))} AS buckets")
 
-    def alike_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The (a, b) of the rows whose `line` and `other_line` are alike."""
-        sets = with_columns_once(pairs, {"own": self._shingles("line"), "other": self._shingles("other_line")})
-        return sets.where(self._alike("own", "other")).select("a", "b")
+    def with_outlines(self, lines: DataFrame) -> DataFrame:
+        """The `id`, `line` and `outline` of each line: how many distinct shingles it has, and a bitmap of them.
 
-    def links_in_tiles(self, strays: DataFrame, others: DataFrame) -> DataFrame:
-        """The roots (a, b) of each stray and other line of one `TILE` that are alike.
+        Each shingle flips one bit, so those that two lines share cancel out, however long the lines are.
+        """
+        sets = with_columns_once(lines, {"shingles": f"array_distinct({self._shingles('line')})"})
+        hashes = sets.selectExpr("id", "size(shingles) AS size", "explode(shingles) AS hash")
+        bitmaps = _binned(hashes, "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58))))", _BITMAP_WORDS)
+        outline = "struct(size, transform(bins, bits -> coalesce(bits, 0L)) AS words) AS outline"
+        return lines.join(bitmaps, "id").selectExpr("id", "line", outline)
 
-        A pair is skipped if it lies in one component, comes up the other way round, or shares an `earlier` bucket.
+    def may_be_alike(self, left: str, right: str) -> str:
+        """A cheap condition on two outlines that all alike lines meet.
+
+        Every bit in which the bitmaps differ proves a shingle that just one of the lines has.
         """
-        left, right = (
-            with_columns_once(side.repartition(*TILE), {"shingles": self._shingles("line")})
-            for side in (strays, others)
-        )
-        conditions = [
-            *(f"a.{key} = b.{key}" for key in TILE),
-            "a.root != b.root AND (b.root = b.core OR a.id < b.id) AND NOT arrays_overlap(a.earlier, b.earlier)",
-            self._alike("a.shingles", "b.shingles"),
-        ]
-        linked = left.alias("a").join(right.alias("b").hint("merge"), F.expr(" AND ".join(conditions)))
-        return linked.selectExpr("a.root AS a", "b.root AS b")
+        counts = f"zip_with({left}.words, {right}.words, (own, other) -> bit_count(own ^ other))"
+        unshared = [f"abs({left}.size - {right}.size)", f"aggregate({counts}, 0, (bits, more) -> bits + more)"]
+        allowed = f"double({left}.size) + {right}.size - 2 * {self._needed(left, right)}"
+        return " AND ".join(f"{proven} <= {allowed}" for proven in unshared)
+
+    def alike_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The (a, b) of the rows whose `line` and `other_line` are alike, given `outline` and `other_outline`."""
+        shared = f"size(array_intersect({self._shingles('line')}, {self._shingles('other_line')}))"
+        counted = with_columns_once(pairs, {"shared": shared})
+        return counted.where(f"shared >= {self._needed('outline', 'other_outline')}").select("a", "b")
+
+    def _needed(self, left: str, right: str) -> str:
+        """How many shingles the lines with these outlines must share."""
+        return f"({number(self.threshold / (1 + self.threshold))} * (double({left}.size) + {right}.size) - 1e-6D)"
 
     def _shingles(self, line: str) -> str:
-        """The set of a line's shingles, as 64-bit hashes."""
-        width = _CHAR_BYTES * self.shingle_chars
-        starts = f"sequence(1, greatest(length(chars) - {width - 1}, 1), {_CHAR_BYTES})"
-        hashes = f"transform({starts}, at -> xxhash64(substring(chars, at, {width})))"
-        return f"array_distinct(transform(array(encode({line}, 'UTF-32')), chars -> {hashes})[0])"
-
-    def _alike(self, left: str, right: str) -> str:
-        needed = f"{number(self.threshold / (1 + self.threshold))} * (size({left}) + size({right})) - 1e-6D"
-        sizes_allow = f"least(size({left}), size({right})) >= {needed}"
-        return f"{sizes_allow} AND size(array_intersect({left}, {right})) >= {needed}"
+        """A line's shingles, as 64-bit hashes."""
+        hashes = f"transform({self._starts}, at -> {self._hash})"
+        return f"transform(array(encode({line}, 'UTF-32')), chars -> {hashes})[0]"
+
+    @property
+    def _starts(self) -> str:
+        """Where the shingles of `chars` start."""
+        return f"sequence(1, greatest(length(chars) - {_CHAR_BYTES * self.shingle_chars - 1}, 1), {_CHAR_BYTES})"
+
+    @property
+    def _hash(self) -> str:
+        """The hash of the shingle of `chars` that starts `at` a byte."""
+        return f"xxhash64(substring(chars, at, {_CHAR_BYTES * self.shingle_chars}))"
+
+
+def _binned(hashes: DataFrame, measure: str, count: int) -> DataFrame:
+    """Per group of the other columns, deal the `hash` values into `bins` and measure each. Empty bins are null."""
+    dealt = hashes.selectExpr("*", f"shiftright((hash & 65535) * {count}, 16) AS bin")
+    bins = array(f"{measure} FILTER (WHERE bin = {at})" for at in range(count))
+    return aggregate(dealt, hashes.drop("hash").columns, {"bins": bins})

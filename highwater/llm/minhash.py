@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from highwater.functions.sql import aggregate
+from highwater.functions.sql import aggregate, over
 from highwater.llm.components import component_roots
 from highwater.llm.line_similarity import LineSimilarity
-from highwater.operators.joins import salted_join
+from highwater.llm.row_ids import picked
+from highwater.operators.joins import hot_keys, salted_join
 from highwater.runtime import Scratch, drop_finished_shuffles
 
 # Lines on each side of one tile of a bucket's remaining comparisons.
 _TILE_LINES = 128
+_TILE = ["bucket", "tile_row", "tile_column"]
 
 
 def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components of alike lines, as in `component_roots`.
 
-    `lines` is a stored table of distinct texts `line` with a unique `id`, bucketed by `part`.
+    `lines` is a stored table of distinct texts `line`, numbered by `with_ids` and bucketed by `part`.
     Each line of a band's bucket is first compared with its leader, the smallest id, which settles
     a group of near copies in linear time. Whatever that leaves in different components of one
     bucket is then compared exhaustively, so the result is that of verifying every candidate pair.
@@ -26,24 +28,59 @@ def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFram
     with Scratch() as scratch:
         signed = scratch.keep(similarity.band_keys(lines))
         drop_finished_shuffles(lines.sparkSession)
-        members = scratch.keep(_shared_buckets(signed))
+        members = scratch.keep(shared_buckets(signed))
         scratch.release(signed)
         drop_finished_shuffles(lines.sparkSession)
-        wanted = members.select("id").distinct().hint("shuffle_hash")
-        texts = scratch.keep(lines.select("id", "line").join(wanted, "id", "semi"))
-        pairs = scratch.keep(members.where("id != leader").select("id", "leader").distinct().join(texts, "id"))
-        pairs = salted_join(pairs.toDF("a", "b", "line"), texts.toDF("b", "other_line"), "b", "a")
-        roots = component_roots(similarity.alike_pairs(pairs))
-        unsettled = scratch.keep(_unsettled(members, roots, scratch).join(texts, "id"))
-        links = scratch.keep(similarity.links_in_tiles(*_tiled(unsettled)).distinct())
+        texts = scratch.keep(similarity.with_outlines(picked(lines, members)))
+        roots = component_roots(similarity.alike_pairs(_pairs_with_leaders(members, texts, similarity, scratch)))
+        drop_finished_shuffles(lines.sparkSession)
+        unsettled = scratch.keep(_unsettled(members, roots, scratch)).join(texts, "id")
+        links = scratch.keep(similarity.alike_pairs(_pairs_in_tiles(unsettled, similarity)).distinct())
         return roots if links.isEmpty() else component_roots(links.union(roots))
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has several, with its `leader` and `size`."""
-    entries = signed.select("id", F.explode("buckets").alias("bucket"))
-    shared = aggregate(entries, ["bucket"], {"leader": "min(id)", "size": "count(*)"}).where("size > 1")
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """The `id` of the members of each `bucket` that has several, with its `leader` and `size`.
+
+    Nearly all buckets have one member, so a single sort is the cheapest way to find the others.
+    Buckets that may be too large for a task are counted before the shuffle and joined in lanes instead.
+    """
+    entries = signed.select(F.explode("buckets").alias("bucket"), "id")
+    measures = {"leader": "min(id)", "size": "count(*)"}
+    per_bucket = [f"{measure} {over(['bucket'])} AS {name}" for name, measure in measures.items()]
+    is_hot = hot_keys(entries, "bucket")
+    if is_hot is None:
+        return entries.selectExpr("*", *per_bucket).where("size > 1")
+    hot, cool = entries.where(is_hot), entries.where(f"NOT {is_hot}")
+    joined = salted_join(hot, aggregate(hot, ["bucket"], measures), "bucket", "id")
+    return cool.selectExpr("*", *per_bucket).unionByName(joined).where("size > 1")
+
+
+def _pairs_with_leaders(
+    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch
+) -> DataFrame:
+    """The ids (a, b) and texts of each line and its leaders, unless their outlines tell them apart."""
+    pairs = scratch.keep(members.where("id != leader").selectExpr("id AS a", "leader AS b").distinct())
+    led = salted_join(pairs, texts.toDF("b", "other_line", "other_outline"), "b", "a")
+    both = led.join(texts.withColumnRenamed("id", "a"), "a")
+    return both.where(similarity.may_be_alike("outline", "other_outline"))
+
+
+def _pairs_in_tiles(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The roots (a, b) and texts of each stray and other line of one tile, unless their outlines tell them apart.
+
+    A pair is skipped if it lies in one component, comes up the other way round, or shares an `earlier` bucket.
+    """
+    strays, others = _tiled(unsettled)
+    conditions = [
+        *(f"a.{key} = b.{key}" for key in _TILE),
+        "a.root != b.root AND (b.root = b.core OR a.id < b.id)",
+        similarity.may_be_alike("a.outline", "b.outline"),
+        "NOT arrays_overlap(a.earlier, b.earlier)",
+    ]
+    pairs = strays.alias("a").join(others.alias("b").hint("merge"), F.expr(" AND ".join(conditions)))
+    texts = ["a.line", "a.outline", "b.line AS other_line", "b.outline AS other_outline"]
+    return pairs.selectExpr("a.root AS a", "b.root AS b", *texts)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:

@@ -6,15 +6,17 @@ import pytest
 
 from highwater.llm.line_dedup import remove_repeated_lines
 from highwater.llm.line_similarity import LineSimilarity
-from highwater.llm.line_similarity_arrow import ArrowLineSimilarity
+from highwater.llm.minhash import shared_buckets
+from highwater.llm.row_ids import picked, with_ids
+from highwater.runtime import Scratch
 from tests.llm.corpora import awkward_rows, components, documents, edited, in_order, prose
 
 BLANKS = " \t\r\x0b\x0c"
 
 
-@pytest.fixture(params=[LineSimilarity(), ArrowLineSimilarity()], ids=["sql", "arrow"])
-def deduplicated(request, spark):
-    return lambda rows: in_order(remove_repeated_lines(documents(spark, rows), request.param))
+@pytest.fixture
+def deduplicated(spark):
+    return lambda rows: in_order(remove_repeated_lines(documents(spark, rows)))
 
 
 def shingles(line):
@@ -71,3 +73,45 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_it_stay(deduplic
     removed = [row["n_removed"] for row in deduplicated(enumerate(texts))]
     assert sum(removed[:500]) >= 490
     assert sum(removed[500:]) == 0
+
+
+def test_bands_find_pairs_at_the_threshold_whether_bins_are_empty_or_full(spark):
+    sizes, each, extra = [5, 15, 50, 500], 1000, LineSimilarity.shingle_chars - 1
+    rows = [
+        (size, 2 * n + side, distinct_letters(530 * n, length + extra))
+        for size in sizes
+        for n in range(each)
+        for side, length in enumerate([size, size * 4 // 5])
+    ]
+    lines = spark.createDataFrame(rows, "part int, id long, line string")
+    keys = dict(LineSimilarity().band_keys(lines.selectExpr("part", "part * 10000 + id AS id", "line")).collect())
+    for size in sizes:
+        firsts = range(size * 10000, size * 10000 + 2 * each, 2)
+        assert sum(not set(keys[first]).isdisjoint(keys[first + 1]) for first in firsts) >= 0.985 * each
+
+
+def test_outlines_pass_every_alike_pair_and_few_others(spark):
+    texts = [edited(prose(words, words), n, 1 + n % 6) for words in (20, 80, 900) for n in range(12)]
+    texts += ["abcdefghij" * 5, "abcdefghij" * 40, "a" * 500, "a" * 9, "short"]
+    similarity, sets = LineSimilarity(), list(map(shingles, texts))
+    outlined = similarity.with_outlines(spark.createDataFrame(enumerate(texts), "id long, line string"))
+    pairs = spark.createDataFrame(combinations(range(len(texts)), 2), "a long, b long")
+    both = pairs.join(outlined.toDF("a", "line", "own"), "a").join(outlined.toDF("b", "other_line", "other"), "b")
+    for a, b, passed in both.selectExpr("a", "b", similarity.may_be_alike("own", "other")).collect():
+        jaccard = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert passed == (jaccard >= 0.8) or 0.7 < jaccard < 0.8
+
+
+def test_hot_buckets_get_the_same_leaders_and_sizes_as_others(spark):
+    signed = spark.range(120_000).selectExpr("id", "array(IF(id % 2 = 1, -1, id), 1000000 + id div 3) AS buckets")
+    right = "IF(bucket = -1, leader = 1 AND size = 60000, leader = id - id % 3 AND size = 3)"
+    assert shared_buckets(signed).selectExpr("count(*)", f"count_if({right})").first() == (180_000, 180_000)
+
+
+def test_picking_by_bitmaps_equals_a_join_on_ids(spark):
+    with Scratch() as scratch:
+        stored = scratch.keep(with_ids(spark.range(0, 5000, 1, 5).toDF("n"), "n % 128"), bucket_by="part")
+        wanted = {0, 63, 64, 700, 999, 3130, 3131}
+        ids = stored.where(stored["n"].isin(wanted)).select("id")
+        for how, expected in [("semi", wanted), ("anti", set(range(5000)) - wanted)]:
+            assert sorted(row["n"] for row in picked(stored, ids.union(ids), how).collect()) == sorted(expected)
