@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from highwater.functions.sql import aggregate, array, number, with_columns_once
+from highwater.functions.sql import aggregate, array, number
 
 # Lines are cut as UTF-32, where a character is found without walking the line from its start.
 _CHAR_BYTES = 4
 # The size of a line's bitmap of shingles, in 64-bit words.
-_BITMAP_WORDS = 32
+BITMAP_WORDS = 32
 # Bins that an empty one tries in compiled code, before the far slower search through all of them.
 _QUICK_DONORS = 3
 
@@ -62,9 +62,10 @@ class LineSimilarity:
 
         Each shingle flips one bit, so those that two lines share cancel out, however long the lines are.
         """
-        sets = with_columns_once(lines, {"shingles": f"array_distinct({self._shingles('line')})"})
-        hashes = sets.selectExpr("id", "size(shingles) AS size", "explode(shingles) AS hash")
-        bitmaps = _binned(hashes, "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58))))", _BITMAP_WORDS)
+        sets = lines.selectExpr("id", f"array_distinct({self._shingles('line')}) AS shingles")
+        # No set is empty, but before a plain `explode` Spark would build each once more to check that.
+        hashes = sets.selectExpr("id", "size(shingles) AS size", "explode_outer(shingles) AS hash")
+        bitmaps = _binned(hashes, "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58))))", BITMAP_WORDS)
         outline = "struct(size, transform(bins, bits -> coalesce(bits, 0L)) AS words) AS outline"
         return lines.join(bitmaps, "id").selectExpr("id", "line", outline)
 
@@ -78,11 +79,11 @@ class LineSimilarity:
         allowed = f"double({left}.size) + {right}.size - 2 * {self._needed(left, right)}"
         return " AND ".join(f"{proven} <= {allowed}" for proven in unshared)
 
-    def alike_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The (a, b) of the rows whose `line` and `other_line` are alike, given `outline` and `other_outline`."""
-        shared = f"size(array_intersect({self._shingles('line')}, {self._shingles('other_line')}))"
-        counted = with_columns_once(pairs, {"shared": shared})
-        return counted.where(f"shared >= {self._needed('outline', 'other_outline')}").select("a", "b")
+    def alike(self, left: str, right: str) -> str:
+        """The exact condition on the two sides of a join, each with a `line` and its `outline`."""
+        outlines = f"{left}.outline", f"{right}.outline"
+        shared = f"size(array_intersect({self._shingles(f'{left}.line')}, {self._shingles(f'{right}.line')}))"
+        return f"{self.may_be_alike(*outlines)} AND {shared} >= {self._needed(*outlines)}"
 
     def _needed(self, left: str, right: str) -> str:
         """How many shingles the lines with these outlines must share."""

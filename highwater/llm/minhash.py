@@ -32,10 +32,10 @@ def similar_line_roots(lines: DataFrame, similarity: LineSimilarity) -> DataFram
         scratch.release(signed)
         drop_finished_shuffles(lines.sparkSession)
         texts = scratch.keep(similarity.with_outlines(picked(lines, members)))
-        roots = component_roots(similarity.alike_pairs(_pairs_with_leaders(members, texts, similarity, scratch)))
+        roots = component_roots(_links_to_leaders(members, texts, similarity, scratch))
         drop_finished_shuffles(lines.sparkSession)
         unsettled = scratch.keep(_unsettled(members, roots, scratch)).join(texts, "id")
-        links = scratch.keep(similarity.alike_pairs(_pairs_in_tiles(unsettled, similarity)).distinct())
+        links = scratch.keep(_links_in_tiles(unsettled, similarity).distinct())
         return roots if links.isEmpty() else component_roots(links.union(roots))
 
 
@@ -56,31 +56,27 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return cool.selectExpr("*", *per_bucket).unionByName(joined).where("size > 1")
 
 
-def _pairs_with_leaders(
-    members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch
-) -> DataFrame:
-    """The ids (a, b) and texts of each line and its leaders, unless their outlines tell them apart."""
-    pairs = scratch.keep(members.where("id != leader").selectExpr("id AS a", "leader AS b").distinct())
-    led = salted_join(pairs, texts.toDF("b", "other_line", "other_outline"), "b", "a")
-    both = led.join(texts.withColumnRenamed("id", "a"), "a")
-    return both.where(similarity.may_be_alike("outline", "other_outline"))
+def _links_to_leaders(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """The ids (a, b) of each line and those of its leaders that it is like."""
+    pairs = scratch.keep(members.where("id != leader").select("id", "leader").distinct())
+    leaders = salted_join(pairs, texts.withColumnRenamed("id", "leader"), "leader", "id")
+    linked = texts.alias("a").join(leaders.alias("b"), F.expr(f"a.id = b.id AND {similarity.alike('a', 'b')}"))
+    return linked.selectExpr("a.id AS a", "b.leader AS b")
 
 
-def _pairs_in_tiles(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The roots (a, b) and texts of each stray and other line of one tile, unless their outlines tell them apart.
+def _links_in_tiles(unsettled: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The roots (a, b) of each stray and other line of one tile that are alike.
 
     A pair is skipped if it lies in one component, comes up the other way round, or shares an `earlier` bucket.
     """
     strays, others = _tiled(unsettled)
     conditions = [
         *(f"a.{key} = b.{key}" for key in _TILE),
-        "a.root != b.root AND (b.root = b.core OR a.id < b.id)",
-        similarity.may_be_alike("a.outline", "b.outline"),
-        "NOT arrays_overlap(a.earlier, b.earlier)",
+        "a.root != b.root AND (b.root = b.core OR a.id < b.id) AND NOT arrays_overlap(a.earlier, b.earlier)",
+        similarity.alike("a", "b"),
     ]
-    pairs = strays.alias("a").join(others.alias("b").hint("merge"), F.expr(" AND ".join(conditions)))
-    texts = ["a.line", "a.outline", "b.line AS other_line", "b.outline AS other_outline"]
-    return pairs.selectExpr("a.root AS a", "b.root AS b", *texts)
+    linked = strays.alias("a").join(others.alias("b").hint("merge"), F.expr(" AND ".join(conditions)))
+    return linked.selectExpr("a.root AS a", "b.root AS b")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from highwater.llm.line_dedup import remove_repeated_lines
 from highwater.llm.line_similarity import LineSimilarity
+from highwater.llm.line_similarity_arrow import ArrowLineSimilarity
 from highwater.llm.minhash import shared_buckets
 from highwater.llm.row_ids import picked, with_ids
 from highwater.runtime import Scratch
@@ -14,9 +15,14 @@ from tests.llm.corpora import awkward_rows, components, documents, edited, in_or
 BLANKS = " \t\r\x0b\x0c"
 
 
+@pytest.fixture(params=[LineSimilarity(), ArrowLineSimilarity()], ids=["sql", "arrow"])
+def similarity(request):
+    return request.param
+
+
 @pytest.fixture
-def deduplicated(spark):
-    return lambda rows: in_order(remove_repeated_lines(documents(spark, rows)))
+def deduplicated(spark, similarity):
+    return lambda rows: in_order(remove_repeated_lines(documents(spark, rows), similarity))
 
 
 def shingles(line):
@@ -75,7 +81,7 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_it_stay(deduplic
     assert sum(removed[500:]) == 0
 
 
-def test_bands_find_pairs_at_the_threshold_whether_bins_are_empty_or_full(spark):
+def test_bands_find_pairs_at_the_threshold_whether_bins_are_empty_or_full(spark, similarity):
     sizes, each, extra = [5, 15, 50, 500], 1000, LineSimilarity.shingle_chars - 1
     rows = [
         (size, 2 * n + side, distinct_letters(530 * n, length + extra))
@@ -84,16 +90,16 @@ def test_bands_find_pairs_at_the_threshold_whether_bins_are_empty_or_full(spark)
         for side, length in enumerate([size, size * 4 // 5])
     ]
     lines = spark.createDataFrame(rows, "part int, id long, line string")
-    keys = dict(LineSimilarity().band_keys(lines.selectExpr("part", "part * 10000 + id AS id", "line")).collect())
+    keys = dict(similarity.band_keys(lines.selectExpr("part", "part * 10000 + id AS id", "line")).collect())
     for size in sizes:
         firsts = range(size * 10000, size * 10000 + 2 * each, 2)
         assert sum(not set(keys[first]).isdisjoint(keys[first + 1]) for first in firsts) >= 0.985 * each
 
 
-def test_outlines_pass_every_alike_pair_and_few_others(spark):
+def test_outlines_pass_every_alike_pair_and_few_others(spark, similarity):
     texts = [edited(prose(words, words), n, 1 + n % 6) for words in (20, 80, 900) for n in range(12)]
     texts += ["abcdefghij" * 5, "abcdefghij" * 40, "a" * 500, "a" * 9, "short"]
-    similarity, sets = LineSimilarity(), list(map(shingles, texts))
+    sets = list(map(shingles, texts))
     outlined = similarity.with_outlines(spark.createDataFrame(enumerate(texts), "id long, line string"))
     pairs = spark.createDataFrame(combinations(range(len(texts)), 2), "a long, b long")
     both = pairs.join(outlined.toDF("a", "line", "own"), "a").join(outlined.toDF("b", "other_line", "other"), "b")
