@@ -3,6 +3,9 @@
 If a passage of m characters occurs with k edits, at least m + 1 - q(k + 1) of its q-grams are
 intact, and they lie on k + 1 adjacent diagonals (the q-gram lemma; Rasmussen, Stoye and Myers 2006).
 Bands of twice that many diagonals, overlapping by half, therefore catch every occurrence whole.
+
+Of the m // q grams that lie end to end, an edit breaks one at most. Where that leaves two or more
+intact, only these grams are listed, which loses no occurrence and makes q times fewer hits to count.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from highwater.llm.arrays import STRIP, bounds_of, changes, portions, ranges, ro
 
 MAX_GRAM = 8
 
-_SLOTS_PER_GRAM = 8
+_SLOTS_PER_LETTER = 8
+_MIN_SLOT_BITS = 18
 _MAX_HITS = 1 << 20
 _ALIGNED_AT_ONCE = 1 << 12
 
@@ -37,12 +41,14 @@ class PassageIndex:
         self.passages, self._gram = passages, gram
         self._lengths = np.array([len(passage) for passage in passages])
         self._budgets = np.array([edit_budget(len(passage), max_edit_rate) for passage in passages])
-        self._needed = self._lengths + 1 - gram * (self._budgets + 1)
+        steps = np.where(self._lengths // gram - self._budgets >= 2, gram, 1)
+        self._needed = (self._lengths - gram) // steps + 1 - self._budgets * (gram // steps)
         self._half_band, self._longest = int(self._budgets.max()) + 1, int(self._lengths.max())
         letters = _code_points("".join(passage.ljust(self._longest) for passage in passages))
         self._letters = letters.reshape(len(passages), self._longest)
         places = ranges(np.arange(len(passages)) * self._longest, self._lengths - gram + 1)
-        self._slot_bits = (_SLOTS_PER_GRAM * len(places)).bit_length()
+        self._slot_bits = max((_SLOTS_PER_LETTER * len(places)).bit_length(), _MIN_SLOT_BITS)
+        places = places[places % self._longest % steps[places // self._longest] == 0]
         slots = self._slots(letters)[places]
         self._owners, self._offsets = np.divmod(places[np.argsort(slots)].astype(np.int32), self._longest)
         loads = np.bincount(slots, minlength=1 << self._slot_bits)
@@ -98,12 +104,16 @@ class PassageIndex:
         regions = sliding_window_view(letters, self._longest + width)[diagonals]
         wanted, across = self._letters[passages], np.arange(width, dtype=np.int32)
         costs = np.zeros((len(passages), width), np.int32)
-        final = costs.copy()
+        # Costs never fall, so a band is given up once all of them are over budget. It keeps a cost beyond any budget.
+        final, live = np.full_like(costs, self._half_band), np.arange(len(passages))
         for row in range(lengths.max()):
-            stepped = costs + (regions[:, row : row + width] != wanted[:, row, None])
+            stepped = costs + (regions[live, row : row + width] != wanted[live, row, None])
             np.minimum(stepped[:, :-1], costs[:, 1:] + 1, out=stepped[:, :-1])
             costs = np.minimum.accumulate(stepped - across, axis=1) + across
-            final[lengths == row + 1] = costs[lengths == row + 1]
+            ended = lengths[live] == row + 1
+            final[live[ended]] = costs[ended]
+            going_on = ~ended & (costs.min(axis=1) <= self._budgets[passages[live]])
+            live, costs = live[going_on], costs[going_on]
         return final.min(axis=1), diagonals + lengths + final.argmin(axis=1)
 
 

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from highwater.llm.alignment import PassageIndex, gram_length
+from highwater.llm.alignment import PassageIndex, edit_budget, gram_length
 from highwater.llm.arrays import text_portions
 from highwater.llm.tables import document_key, packed, unpacked
 from highwater.operators.joins import salted_join
@@ -29,10 +29,11 @@ _PORTION_BYTES = 2 << 20
 class Matching:
     """What counts as quoting a benchmark item. Texts are compared case-folded, with white space as one space.
 
-    An item is cut into equal passages of `passage_chars` to twice as many characters, which overlap
-    by half; a shorter item is one passage. A document quotes the item if it holds any of them with
-    at most `max_edit_rate` edits per character. That catches every copy of the whole item within
-    the rate, and long excerpts too. Items under `min_item_chars` are too common to tell and match nothing.
+    A document quotes an item if it holds one of its passages with at most `max_edit_rate` edits per
+    character. The passages are the item's `parts` and `windows`. That always catches a copy of the whole
+    item within the rate, and a verbatim excerpt of `passage_chars`, wherever it starts. With the defaults,
+    76 verbatim characters are enough, and so are 87 with up to 8 edits. Items under `min_item_chars`
+    are too common to tell and match nothing.
     """
 
     max_edit_rate: float = 0.1
@@ -47,9 +48,22 @@ class Matching:
         item = normalised(item)
         if len(item) < self.min_item_chars:
             return []
+        return list(dict.fromkeys(self.parts(item) + self.windows(item)))
+
+    def parts(self, item: str) -> list[str]:
+        """Equal pieces of `passage_chars` to twice as many characters, overlapping by half; a shorter item is one.
+
+        Every other part makes up the item, so a copy within the rate holds one of them within the rate.
+        """
         halves = 2 * max(len(item) // self.passage_chars, 1)
         return [item[half * len(item) // halves : (half + 2) * len(item) // halves] for half in range(halves - 1)]
 
+    def windows(self, item: str) -> list[str]:
+        """Pieces of exactly `passage_chars`, from end to end, as far apart as one of them may have edits."""
+        last, stride = len(item) - self.passage_chars, max(edit_budget(self.passage_chars, self.max_edit_rate), 1)
+        starts = [*range(0, last, stride), last] if last >= 0 else []
+        return [item[start : start + self.passage_chars] for start in starts]
+
 
 def normalised(text: str | None) -> str:
     return " ".join((text or "").casefold().split())

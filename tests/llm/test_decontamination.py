@@ -79,8 +79,27 @@ def test_a_large_benchmark_is_searched_in_several_scans(spark):
     assert sorted(row.passage for row in quotes.collect()) == sorted(Matching().passages(ITEMS[1][1]))
 
 
-def test_every_other_passage_makes_up_the_item():
-    assert "".join(Matching().passages(ITEMS[1][1])[::2]) == normalised(ITEMS[1][1])
+def test_every_other_part_makes_up_the_item():
+    parts = Matching().parts(normalised(ITEMS[1][1]))
+    assert "".join(parts[::2]) == normalised(ITEMS[1][1])
+    assert set(parts) <= set(Matching().passages(ITEMS[1][1]))
+
+
+def test_excerpts_are_caught_wherever_they_start(spark):
+    # Items of random letters, and quotes of them corrupted on purpose, all made up for this test.
+    rng = random.Random(5)
+    items = ["".join(rng.choices("abcdefghijklmnop", k=length)) for length in (100, 159, 160, 239, 401)]
+    quotes = [
+        damaged(item[start : start + length], rng, n_edits)
+        for item in items
+        for length, n_edits in [(76, 0), (87, 8), (130, 0), (140, 0)]
+        for start in range(len(item) - length + 1)
+    ]
+    # This whole item is within the rate, although none of its windows is.
+    quotes.append(items[0][:45] + "#" * 10 + items[0][55:])
+    too_short = [item[:71] for item in items]
+    kept = drop_contaminated(documents(spark, enumerate(quotes + too_short)), benchmark(spark, enumerate(items)))
+    assert [row["text"] for row in in_order(kept)] == too_short
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
