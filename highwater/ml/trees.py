@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,9 +17,10 @@ from highwater.domain import LEVELS, PROBABILITIES, SEED
 from highwater.functions.levels import level_code
 from highwater.functions.matrices import as_lists, as_matrix, softmax
 from highwater.functions.sql import with_column_once, with_columns
+from highwater.ml.boosting import Block, SpreadBlocks, boost
 from highwater.ml.linear import MllibClassifier, MllibModel, balanced_weights, level_counts
 from highwater.ml.stage import VECTOR, ArrayFunction, Learner, Stage
-from highwater.ml.tree_growth import BINS, Growth, Tree, grow
+from highwater.ml.tree_growth import BINS, Growth
 from highwater.ml.tree_table import TREE_SCHEMA, leaf_adder, pack_trees
 from highwater.operators.quantiles import even_shares, exact_quantiles
 from highwater.operators.sampling import simple_sample
@@ -85,10 +87,12 @@ class BoostedModel(Stage):
 class BoostedTrees(Learner):
     """Newton boosting of the softmax loss. Each iteration adds one tree, with a value per level in its leaves.
 
-    Every level of every tree depends on the one before, so spreading the fit over a cluster would
-    take thousands of jobs; MLlib does that, and for two classes only. Instead one task fits the
-    model, on at most `max_fit_rows` rows. Up to that bound, every row counts in every split. Beyond
-    it, a repeatable random sample of exactly that size does. Bins and class weights come from all rows.
+    Rows are dealt into blocks of about `block_rows` at most. Every split is chosen from histograms
+    built per block and summed by Spark, in one job per level of a tree. A lone block has nothing to sum,
+    so its task runs all rounds at once. The model is the same for any number of blocks.
+
+    Up to `max_fit_rows`, every row counts in every split. Beyond it, a repeatable random sample of
+    exactly that size does. Bins and class weights come from all rows.
     """
 
     key: str
@@ -102,6 +106,7 @@ class BoostedTrees(Learner):
     min_split_gain: float = 2.0
     max_fit_rows: int = MAX_FIT_ROWS
     seed: int = SEED
+    block_rows: int = 125_000
 
     def _fit(self, table: DataFrame) -> BoostedModel:
         spark = table.sparkSession
@@ -111,31 +116,25 @@ class BoostedTrees(Learner):
         limits = Growth(self.max_depth, self.min_leaf_weight, self.ridge, self.min_split_gain)
         rate, iterations = self.learning_rate, self.iterations
 
+        def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            if filled := [batch for batch in batches if len(batch)]:
+                rows = pa.Table.from_batches(filled)
+                bins, codes = _binned(as_matrix(rows[VECTOR]).T, edges), rows["code"].to_numpy()
+                yield Block(bins, codes, level_weights[codes], np.zeros((len(LEVELS), len(rows))))
+
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches).sort_by("key")
-            bins, codes = _binned(as_matrix(rows[VECTOR]).T, edges), rows["code"].to_numpy()
-            yield pack_trees(_boost(bins, codes, level_weights[codes], limits, rate, iterations))
+            return (pack_trees(boost(block, limits, rate, iterations)) for block in blocks_in(batches))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"block": [pickle.dumps(block.arrays())]}) for block in blocks_in(batches))
 
         coded = table.selectExpr(f"{self.key} AS key", VECTOR, f"{level_code(self.label)} AS code")
         bounded = simple_sample(coded, "key", self.max_fit_rows, f"fit{self.seed}")
-        return BoostedModel(edges, bounded.repartition(1).mapInArrow(fit, TREE_SCHEMA).toArrow())
-
-
-def _boost(
-    bins: np.ndarray, codes: np.ndarray, weights: np.ndarray, limits: Growth, rate: float, iterations: int
-) -> Iterator[tuple[Tree, np.ndarray]]:
-    truth = np.eye(len(LEVELS))[:, codes]
-    scores = np.zeros(truth.shape)
-    for _ in range(iterations):
-        shares = softmax(scores)
-        residuals, curvatures = (truth - shares) * weights, 2 * shares * (1 - shares) * weights
-        tree, leaves = grow(bins, residuals, curvatures.mean(axis=0), limits)
-        residual, curvature = (
-            [np.bincount(leaves, own, len(tree.child)) for own in amounts] for amounts in (residuals, curvatures)
-        )
-        steps = rate * np.array(residual) / (np.array(curvature) + limits.ridge)
-        scores += steps.take(leaves, axis=1)
-        yield tree, steps.T
+        blocks = math.ceil(min(sum(counts.values()), self.max_fit_rows) / self.block_rows)
+        if blocks <= 1:
+            return BoostedModel(edges, bounded.repartition(1).mapInArrow(fit, TREE_SCHEMA).toArrow())
+        with SpreadBlocks(bounded.repartition(blocks, "key").mapInArrow(pack, "block binary")) as rows:
+            return BoostedModel(edges, pa.Table.from_batches([pack_trees(boost(rows, limits, rate, iterations))]))
 
 
 def _scorer(edges: Sequence[Sequence[float]], trees: pa.Table) -> ArrayFunction:

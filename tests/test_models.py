@@ -1,5 +1,7 @@
 """Feature stages and classifiers, against exact solutions and by held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import Estimator, Pipeline, Transformer
@@ -92,6 +94,13 @@ def test_boosting_samples_only_beyond_its_bound(spark):
     assert unbounded.equals(at_the_bound) and not unbounded.equals(sampled)
 
 
+def test_boosting_over_several_blocks_gives_the_same_trees(spark):
+    level = "CASE WHEN id % 7 < 3 THEN 'Low' WHEN id % 11 < 4 THEN 'Medium' ELSE 'High' END AS level"
+    rows = spark.range(900).selectExpr("id", "array(id % 7D, id % 11D, id % 13D) AS vector", level)
+    learner = BoostedTrees("id", "level", max_depth=2, balanced=True, iterations=22)
+    assert replace(learner, block_rows=300).fit(rows).trees.to_pylist() == learner.fit(rows).trees.to_pylist()
+
+
 @pytest.mark.parametrize("learner", [*ENSEMBLES, BalancedLogistic("level")], ids=["forest", "boosted", "logistic"])
 def test_a_few_rows_of_one_level_are_enough_to_fit(spark, learner):
     rows = spark.range(3).selectExpr("id", "array(1D, 0D) AS vector", "'Low' AS level")
