@@ -24,6 +24,9 @@ class LineSimilarity:
     They are compared if they agree in one of `bands` bands of `rows` MinHash values. The defaults
     find about 99.5% of the pairs right at the threshold and nearly all at 0.9. A line shorter than
     a shingle is like its exact copies only.
+
+    A character replaced in mid-line changes `shingle_chars` shingles. With the defaults, that breaks
+    the link between lines of under 79 characters, unless their shingles repeat.
     """
 
     threshold: float = 0.8

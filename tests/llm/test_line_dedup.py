@@ -121,3 +121,11 @@ def test_picking_by_bitmaps_equals_a_join_on_ids(spark):
         ids = stored.where(stored["n"].isin(wanted)).select("id")
         for how, expected in [("semi", wanted), ("anti", set(range(5000)) - wanted)]:
             assert sorted(row["n"] for row in picked(stored, ids.union(ids), how).collect()) == sorted(expected)
+
+
+def test_a_replaced_character_keeps_lines_alike_from_79_characters_on(deduplicated):
+    # Lines made up for this test, in which no character repeats, and copies corrupted on purpose.
+    short, long = ("".join(map(chr, range(first, first + length))) for first, length in [(0x4E00, 78), (0x5E00, 79)])
+    lines = [short, short[:40] + "#" + short[41:], long, long[:40] + "#" + long[41:]]
+    (row,) = deduplicated([(1, "\n".join(lines))])
+    assert row["kept_text"] == "\n".join(lines[:3])
