@@ -33,7 +33,7 @@ def verify_artifacts(
 def update_checksum_manifests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Merge the present hash of every file into its folder's manifest, and store each manifest as one JSON file.
+    """Merge the present hash of every file into its folder's manifest, and store each manifest as one JSON object.
 
     Returns all entries, each ADDED, UPDATED, UNCHANGED or, if its file is gone, KEPT.
     """

@@ -1,25 +1,37 @@
-"""Checksum manifests as a workspace stores them: one JSON file for each folder of artifacts."""
+"""Checksum manifests as a workspace stores them: one JSON object for each folder of artifacts.
+
+Most manifests are tiny, and creating a file costs far more than filling it. So many objects share a
+file, each followed by a blank line, and an index tells where a folder's object lies.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
+from highwater.functions.sql import over
 from highwater.operators.checksums import manifest_lines
 from highwater.runtime import durable, shuffle_partitions, small_table
 from highwater.sources.workspace import Workspace
 
 MANIFESTS = "integrity/manifests"
 
-# A name for a folder that any file system accepts, and that still hints at the original.
-_SAFE_NAME = "concat(right(regexp_replace(folder, '[^A-Za-z0-9]+', '-'), 60), '-', left(sha2(folder, 256), 32))"
+ENTRIES_PER_FILE = 20_000
 
 
 def write_manifests(workspace: Workspace, entries: DataFrame) -> None:
-    """Replace the stored manifests. Each is streamed line by line into `files/of=<name>/`; `index` gives the names."""
-    lines = manifest_lines(entries).selectExpr("*", f"{_SAFE_NAME} AS of")
-    by_folder = lines.repartition(shuffle_partitions(workspace.spark), "of")
-    ordered = by_folder.sortWithinPartitions("of", "part", "file_name")
-    index = entries.select("folder").distinct().selectExpr("folder", f"{_SAFE_NAME} AS of")
+    """Replace the stored manifests. Each is streamed line by line into a file in `files/of=<number>/`.
+
+    `index` gives each folder that number, and the `place` of its object in the file.
+    """
+    files = math.ceil(entries.count() / ENTRIES_PER_FILE) or 1
+    number = f"pmod(xxhash64(folder), {files})"
+    lines = manifest_lines(entries).selectExpr("*", f"{number} AS of")
+    by_file = lines.repartition(shuffle_partitions(workspace.spark), "of")
+    ordered = by_file.sortWithinPartitions("of", "folder", "part", "file_name")
+    folders = entries.select("folder").distinct().selectExpr("folder", f"string({number}) AS of")
+    index = folders.selectExpr("*", f"row_number() {over(['of'], 'folder')} - 1 AS place")
     with workspace.new_version(MANIFESTS) as version:
         ordered.select("of", "line").write.partitionBy("of").option("maxRecordsPerFile", 0).text(f"{version}/files")
         index.write.parquet(f"{version}/index")
@@ -32,4 +44,7 @@ def read_manifests(workspace: Workspace) -> DataFrame:
         return small_table(spark, [], "folder string, manifest string")
     files = spark.read.text(f"{version}/files", wholetext=True, recursiveFileLookup=True)
     named = files.selectExpr("value", "regexp_extract(_metadata.file_path, 'of=([^/]+)/[^/]+$') AS of")
-    return durable(named.join(spark.read.parquet(f"{version}/index"), "of").selectExpr("folder", "value AS manifest"))
+    objects = named.selectExpr("of", r"posexplode(split(value, '\n\n')) AS (place, manifest)")
+    # An index without places belongs to a store that has a file for each folder.
+    index = spark.read.schema("folder string, of string, place int").parquet(f"{version}/index").fillna({"place": 0})
+    return durable(objects.join(index, ["of", "place"]).select("folder", "manifest"))

@@ -14,7 +14,7 @@ from highwater.ml.transforms import Fill
 from highwater.operators import checksums
 from highwater.plans import ingestion, integrity
 from highwater.runtime import Scratch, durable, shared_folder, small_table
-from highwater.sources.manifests import MANIFESTS, write_manifests
+from highwater.sources.manifests import MANIFESTS, read_manifests, write_manifests
 from highwater.sources.model_store import load_model, save_models
 from highwater.sources.registry import registered_version, upsert_entries
 from tests import samples
@@ -120,6 +120,24 @@ def test_a_long_manifest_is_stored_as_one_object(spark, workspace):
     assert json.loads(stored.read_text()) == {f'"{number}': str(number) for number in range(10_001)}
 
 
+def test_many_manifests_share_a_few_files_and_come_back_under_their_folders(spark, workspace):
+    names = [r"concat('run\n\n', id DIV 3) AS folder", r"concat('\n\n', id % 3) AS file_name"]
+    write_manifests(workspace, spark.range(45_000).selectExpr(*names, "string(id) AS sha256"))
+    assert len(list(Path(workspace.require(MANIFESTS)).glob("files/*/part-*"))) == 3
+    assert {folder: json.loads(manifest) for folder, manifest in read_manifests(workspace).collect()} == {
+        f"run\n\n{run}": {f"\n\n{file}": str(3 * run + file) for file in range(3)} for run in range(15_000)
+    }
+
+
+def test_a_store_with_a_file_for_each_folder_is_still_read(spark, workspace):
+    with workspace.new_version(MANIFESTS) as version:
+        workspace.files.write_text(f"{version}/files/of=run-1f/part-0.txt", '{\n "a":"b"\n}\n')
+        small_table(spark, [("run", "run-1f")], "folder string, of string").write.parquet(f"{version}/index")
+    assert [(row.folder, json.loads(row.manifest)) for row in read_manifests(workspace).collect()] == [
+        ("run", {"a": "b"})
+    ]
+
+
 def test_registry_updates_keep_other_entries_and_fields(spark, workspace):
     assert registered_version(workspace) == "unknown"
     entries = [("9", datetime(2024, 1, 1)), ("10", datetime(2024, 2, 1))]
