@@ -4,21 +4,24 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import SQLTransformer
 
 from highwater.domain import FACTORS, LEVELS, PROBABILITIES
 from highwater.ml.linear import BalancedLogistic
+from highwater.ml.stage import array_function
 from highwater.ml.transforms import DomainFeatures, FeatureSelector, MedianImputer, OutlierCapper
 from highwater.ml.trees import BoostedTrees, RandomForest
 from highwater.ml.validation import cross_validate
+from highwater.operators.attribution import Background, shapley_values
 from highwater.operators.metrics import ACCURACY
 from highwater.plans import custom_stages, features, preparation, training
 from highwater.runtime import small_table
 from highwater.sources.model_store import load_model
 from highwater.sources.splits import read_side
 from tests import brute_force, samples
-from tests.support import INF, NAN, frame, profile
+from tests.support import INF, NAN, assert_same_rows, frame, profile
 
 SHARES = list(PROBABILITIES)
 ENSEMBLES = [
@@ -154,6 +157,15 @@ def test_user_stages_are_validated_stored_and_explained(run, supplied):
     assert "meteorology" in load_model(result.workspace, "custom").stages[-2].centres
 
 
+def test_user_indices_and_naive_bayes_are_explained_inside_the_reading_task(spark, run, supplied):
+    model = load_model(run(custom_stages.fit_with_user_stages, supplied).workspace, "custom")
+    assert array_function(model)
+    profiles = spark.createDataFrame(brute_force.filled(brute_force.labelled(supplied)).head(40).reset_index())
+    opaque = PipelineModel([SQLTransformer(statement="SELECT * FROM __THIS__"), model])
+    values = (shapley_values(profiles, "survey_id", own, [Background([5.0] * 20)]) for own in (model, opaque))
+    assert_same_rows(*(own.toArrow() for own in values))
+
+
 class AddColumn(Transformer):
     def __init__(self, expression):
         super().__init__()
