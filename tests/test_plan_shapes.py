@@ -5,10 +5,13 @@ import re
 import pytest
 
 from highwater.operators.copies import drop_copies
+from highwater.operators.significance import variance_analysis
 from highwater.plans import evaluation, explanation, features, planning, preparation, stress
+from highwater.runtime import compiled_apart
 from highwater.sources.tables import read_table
 from highwater.streaming.replay import replay
 from highwater.streaming.sinks import Streams
+from tests.support import session_settings
 
 
 @pytest.fixture
@@ -59,6 +62,14 @@ def test_scans_read_only_the_columns_in_use(spark, awkward, plan_of):
     assert "ReadSchema: struct<flood_probability:double>" in plan_of(preparation.balanced_level_weights(spark, awkward))
 
 
+def test_features_are_ranked_in_generated_code_of_their_own(spark, plan_of):
+    rows = spark.range(0, 100, 1, 5).selectExpr("sqrt(id) AS x", "IF(id < 50, 'Low', 'High') AS level")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = plan_of(variance_analysis(rows, ["x"], "level"))
+    assert len(set(re.findall(r"^\(\d+\) (?:Range|Generate) \[codegen id : (\d+)", plan, re.MULTILINE))) == 2
+    assert compiled_apart(rows).rdd.getNumPartitions() == 5
+
+
 def test_a_stream_drops_most_copies_before_it_shuffles(spark, awkward, workspace):
     query = Streams(workspace).append(drop_copies(replay(workspace, awkward, "live_inputs"), ["request_id"]), "once")
     query.awaitTermination()
