@@ -8,6 +8,7 @@ from highwater.llm.line_dedup import remove_repeated_lines
 from highwater.llm.line_similarity import LineSimilarity
 from highwater.llm.line_similarity_arrow import ArrowLineSimilarity
 from highwater.llm.minhash import shared_buckets
+from highwater.llm.queries import line_dedup
 from highwater.llm.row_ids import picked, with_ids
 from highwater.runtime import Scratch
 from tests.llm.corpora import awkward_rows, components, documents, edited, in_order, prose
@@ -123,6 +124,22 @@ def test_picking_by_bitmaps_equals_a_join_on_ids(spark):
             assert sorted(row["n"] for row in picked(stored, ids.union(ids), how).collect()) == sorted(expected)
 
 
+def test_the_report_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
+    keep = Scratch.keep
+
+    def explained(scratch, table, bucket_by=None):
+        table.explain()
+        return keep(scratch, table, bucket_by)
+
+    documents(spark, [(1, "one\ntwo"), (2, "two\nthree")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(Scratch, "keep", explained)
+    report = line_dedup(spark, str(tmp_path))
+    report.explain()
+    plans = capsys.readouterr().out
+    assert "buckets" in plans and "Python" not in plans and "Arrow" not in plans
+    assert dict(report.select("doc_id", "kept_text").collect()) == {1: "one\ntwo", 2: "three"}
+
+
 def test_a_replaced_character_keeps_lines_alike_from_79_characters_on(deduplicated):
     # Lines made up for this test, in which no character repeats, and copies corrupted on purpose.
     short, long = ("".join(map(chr, range(first, first + length))) for first, length in [(0x4E00, 78), (0x5E00, 79)])
