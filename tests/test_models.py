@@ -9,6 +9,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer
 
 from highwater.domain import FACTORS, LEVELS, PROBABILITIES
+from highwater.ml.boosting import tasks_for
 from highwater.ml.linear import BalancedLogistic
 from highwater.ml.stage import array_function
 from highwater.ml.transforms import DomainFeatures, FeatureSelector, MedianImputer, OutlierCapper
@@ -104,6 +105,22 @@ def test_boosting_over_several_blocks_gives_the_same_trees(spark):
     assert replace(learner, block_rows=300).fit(rows).trees.to_pylist() == learner.fit(rows).trees.to_pylist()
 
 
+def test_blocks_beyond_the_cores_share_tasks_and_give_the_same_trees(spark):
+    context, cores = spark.sparkContext, spark.sparkContext.defaultParallelism
+    level = "CASE WHEN id % 7 < 3 THEN 'Low' WHEN id % 11 < 4 THEN 'Medium' ELSE 'High' END AS level"
+    rows = spark.range(200 * cores).selectExpr("id", "array(id % 7D, id % 11D, id % 13D) AS vector", level)
+    learner = BoostedTrees("id", "level", max_depth=2, balanced=True, iterations=3)
+    in_blocks, tracker = replace(learner, block_rows=100).fit(rows), context.statusTracker()
+    last_job = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    assert tracker.getStageInfo(max(last_job.stageIds)).numTasks == max(cores, 2)
+    assert in_blocks.trees.to_pylist() == learner.fit(rows).trees.to_pylist()
+
+
+def test_fits_that_share_the_cores_take_fewer_tasks_with_a_few_blocks_each():
+    assert [tasks_for(blocks=6, cores=12, fits=fits) for fits in (1, 2, 4, 12, 100)] == [6, 6, 3, 2, 2]
+    assert tasks_for(blocks=400, cores=12, fits=12) == 100
+
+
 @pytest.mark.parametrize("learner", [*ENSEMBLES, BalancedLogistic("level")], ids=["forest", "boosted", "logistic"])
 def test_a_few_rows_of_one_level_are_enough_to_fit(spark, learner):
     rows = spark.range(3).selectExpr("id", "array(1D, 0D) AS vector", "'Low' AS level")
