@@ -1,11 +1,13 @@
 """The random forest over blocks of rows, against MLlib's."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from highwater.domain import LEVELS, PROBABILITIES
+from highwater.ml import bagging
 from highwater.ml.stage import array_function
 from highwater.ml.trees import RandomForest
 from highwater.runtime import small_table
@@ -57,3 +59,18 @@ def test_the_forest_reloads_unchanged_and_scores_inside_a_task(sides, model, wor
 def test_rows_of_one_level_give_trees_without_splits(spark):
     rows = spark.range(30).selectExpr("id", "array(1D, id % 3D) AS vector", "'Low' AS level")
     assert (frame(replace(FOREST, block_rows=10).fit(rows).transform(rows)).p_low == 1).all()
+
+
+def test_every_draw_of_a_long_block_is_counted_in_little_memory():
+    rng, size, tried = np.random.default_rng(2), 500_001, np.array([[0, 2], [1, 0]])
+    bins, codes = rng.integers(0, 64, (3, size), np.int8), rng.integers(0, 3, size, np.int8)
+    places, times = rng.integers(0, 3, size, np.uint8), rng.integers(1, 3, size)
+    lots = (np.where(times == 1, 0.5, 0.8) * 2**32).astype(np.uint32)
+    tracemalloc.start()
+    counts = bagging._class_counts(bins, codes, lots, places, tried)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    for code, node, slot in np.ndindex(counts.shape[:3]):
+        rows = (codes == code) & (places == node + 1)
+        assert (counts[code, node, slot] == np.bincount(bins[tried[node, slot], rows], times[rows])).all()
+    assert peak < 2 << 20
