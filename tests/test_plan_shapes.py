@@ -6,8 +6,8 @@ import pytest
 
 from highwater.operators.copies import drop_copies
 from highwater.operators.significance import variance_analysis
-from highwater.plans import evaluation, explanation, features, planning, preparation, stress
-from highwater.runtime import compiled_apart
+from highwater.plans import evaluation, explanation, features, planning, preparation, serving, stress
+from highwater.runtime import compiled_apart, durable
 from highwater.sources.tables import read_table
 from highwater.streaming.replay import replay
 from highwater.streaming.sinks import Streams
@@ -70,6 +70,18 @@ def test_features_are_ranked_in_generated_code_of_their_own(spark, plan_of):
     assert compiled_apart(rows).rdd.getNumPartitions() == 5
 
 
+def test_scored_requests_lose_their_copies_without_a_sort(spark, awkward, plan_of, monkeypatch):
+    plans = []
+
+    def recorded(table):
+        plans.append(plan_of(table))
+        return durable(table)
+
+    monkeypatch.setattr(serving, "durable", recorded)
+    serving.score_requests(spark, awkward)
+    assert [count_nodes(plans[0], name) for name in ("HashAggregate", "Sort")] == [2, 0]
+
+
 def test_a_stream_drops_most_copies_before_it_shuffles(spark, awkward, workspace):
     query = Streams(workspace).append(drop_copies(replay(workspace, awkward, "live_inputs"), ["request_id"]), "once")
     query.awaitTermination()

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import Transformer
 
 from highwater.domain import FACTORS
+from highwater.operators.stress import EDGE_CASES, robustness
 from highwater.plans import stress
 from tests import brute_force, samples
 
@@ -75,3 +77,22 @@ def test_robustness_variants_match_their_definitions(run, awkward):
     assert set(found.verdict) == {"FRAGILE" if worst > 0.15 else "MODERATE" if worst > 0.05 else "ROBUST"}
     sections = result.workspace.read_document(stress.ROBUSTNESS_REPORT)
     assert set(sections) == {"baseline", "noise", "lost_values", "scale_shift", "edge_cases"}
+
+
+class HighAboveFive(Transformer):
+    def __init__(self):
+        super().__init__()
+        self.edge_rows = 0
+
+    def _transform(self, table):
+        self.edge_rows += table.where(table.variant == EDGE_CASES).count()
+        return table.selectExpr("*", "double(siltation <= 5) p_low", "0D p_medium", "double(siltation > 5) p_high")
+
+
+def test_extreme_profiles_are_scored_once_and_judged_against_every_row(spark):
+    ratings, model = (f"id % 10D AS {factor}" for factor in FACTORS), HighAboveFive()
+    rows = spark.range(100).selectExpr("id", "IF(id < 70, 'Low', 'High') AS level", *ratings)
+    line = robustness(rows, "id", "level", model).where(f"variant = '{EDGE_CASES}'").first()
+    right = {"unchanged": 54, "maximum": 30, "minimum": 70, "median": 70}
+    assert (line.n, line.accuracy) == (400, sum(right.values()) / 400)
+    assert model.edge_rows == 100 + 3
